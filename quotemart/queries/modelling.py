@@ -1,0 +1,62 @@
+"""Fitted models and their forecasts. Scores on held-out data are logged."""
+
+from __future__ import annotations
+
+import logging
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quotemart.learning import anomalies, clusters, factor, forecasts, garch, sectors
+from quotemart.operators.market import return_series, risk_profiles
+from quotemart.operators.metrics import rolling_windows
+from quotemart.queries.common import bars, companies
+from quotemart.sources.feeds import OVERVIEW
+from quotemart.sources.inputs import read_raw
+
+log = logging.getLogger(__name__)
+
+# Forecasts learn from outcomes before this date and are made for the sessions from it on.
+SPLIT_DATE = date(2026, 3, 1)
+
+
+def volatility_forecast(spark: SparkSession, folder: str, split: date = SPLIT_DATE) -> DataFrame:
+    """Each ticker's volatility 30 sessions ahead, beside today's and the one that came."""
+    predicted = forecasts.forecast_volatility(rolling_windows(bars(spark, folder)), split)
+    log.info("volatility forecast: %s", forecasts.volatility_errors(predicted).first())
+    return predicted
+
+
+def trend_flip_forecast(spark: SparkSession, folder: str, split: date = SPLIT_DATE) -> DataFrame:
+    """The chance that a ticker's trend has turned five sessions on, and whether it did."""
+    predicted = forecasts.forecast_trend_flips(rolling_windows(bars(spark, folder)), split)
+    log.info("trend flip forecast: %s", forecasts.flip_ranking_quality(predicted).first())
+    return predicted
+
+
+def garch_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """A GARCH(1,1) model of each ticker's returns, and its volatility for the next session."""
+    return garch.fit_garch(return_series(bars(spark, folder)))
+
+
+def leading_return_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest common factor in all returns, and each ticker's loading on it."""
+    return factor.leading_factor(return_series(bars(spark, folder)))
+
+
+def ticker_risk_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Five groups of tickers with similar return, volatility and beta."""
+    return clusters.risk_clusters(risk_profiles(bars(spark, folder)))
+
+
+def sector_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """A sector for every company from its description, for where the profile has no good one."""
+    descriptions = sectors.latest_descriptions(read_raw(spark, folder, OVERVIEW))
+    suggestions = sectors.suggest_sectors(companies(spark, folder), descriptions)
+    log.info("sector suggestions: %s", sectors.held_out_accuracy(suggestions).first())
+    return suggestions
+
+
+def bad_tick_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """All bars, ranked by how much they look like data errors."""
+    return anomalies.score_bars(bars(spark, folder))

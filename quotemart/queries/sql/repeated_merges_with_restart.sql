@@ -1,0 +1,18 @@
+-- A run always stores the newest session that it sees, so that sets the next run's cutoff.
+-- uses: price_observations
+WITH runs (_loaded_at) AS (
+    VALUES (TIMESTAMPTZ '2026-01-01 00:00:00+00'), (TIMESTAMPTZ '2026-04-01 00:00:00+00'),
+           (TIMESTAMPTZ '2026-06-25 00:00:00+00'), (TIMESTAMPTZ '2026-06-28 12:00:00+00')
+), seen AS (
+    SELECT *
+    FROM price_observations
+    JOIN runs ON _extracted_at < _loaded_at OR _loaded_at = TIMESTAMPTZ '2026-06-28 12:00:00+00'
+    QUALIFY _extracted_at = max(_extracted_at) OVER (PARTITION BY ticker, trade_date, _loaded_at)
+), cutoffs AS (
+    SELECT _loaded_at, lag(max(trade_date)) OVER (ORDER BY _loaded_at) - 3 AS cutoff
+    FROM seen GROUP BY _loaded_at
+)
+SELECT md5(ticker || '-' || trade_date) AS daily_price_key, seen.*
+FROM seen JOIN cutoffs USING (_loaded_at)
+WHERE coalesce(trade_date >= cutoff, true)
+QUALIFY _loaded_at = max(_loaded_at) OVER (PARTITION BY ticker, trade_date)
