@@ -44,21 +44,14 @@ def parse_date(text: Column) -> Column:
 class TextType:
     """How one kind of raw text is read.
 
-    ``always_readable`` matches everyday spellings that cannot fail, which lets a search for bad
-    values skip the conversion for nearly every row.
+    ``everyday`` is a pattern for common spellings that cannot fail, which lets a search for bad
+    values pass over nearly every row without converting anything.
     """
 
     parse: Callable[[Column], Column]
-    always_readable: str | None = None
+    everyday: str
 
-    def is_unreadable(self, text: Column) -> Column:
-        """Whether there is text and it cannot be read. Never null."""
-        suspect = text.isNotNull()
-        if self.always_readable:
-            suspect &= ~text.rlike(self.always_readable)
-        return F.when(suspect, self.parse(text).isNull()).otherwise(False)
 
-
-MONEY_TEXT = TextType(parse_money, r"^[0-9]{1,18}+(?:\.[0-9]*+)?\z")
-COUNT_TEXT = TextType(parse_count)
-DATE_TEXT = TextType(parse_date)
+MONEY_TEXT = TextType(parse_money, r"[0-9]{1,18}+(?:\.[0-9]*+)?+")
+COUNT_TEXT = TextType(parse_count, r"[0-9]{1,18}+")
+DATE_TEXT = TextType(parse_date, r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])")

@@ -42,7 +42,7 @@ def score_bars(bars: DataFrame) -> DataFrame:
     }
     distance = F.sqrt(sum(value * value for value in excess.values()))
     largest = F.greatest(
-        *(F.struct(value.alias("size"), F.lit(name).alias("name")) for name, value in excess.items())
+        *(F.struct(excess[name].alias("size"), F.lit(name).alias("name")) for name in MEASURES)
     )
     scored = materialize(
         measured.join(_normal_behaviour(measured), "ticker").select(

@@ -1,4 +1,4 @@
-"""Connected components by alternating star contractions.
+"""Connected components by turning them into stars, step by step.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Its
 passes grow with the logarithm of a chain's length, and it never adds to the number of edges.
@@ -46,5 +46,7 @@ def _join_lesser_neighbours(edges: DataFrame) -> DataFrame:
 def _is_set_of_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_greater", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_greater").alias("leaf"), F.count("*").alias("edges"))
+    degrees = ends.groupBy("end").agg(
+        F.max("is_greater").alias("leaf"), F.count("*").alias("edges")
+    )
     return degrees.where((F.col("leaf") == 1) & (F.col("edges") > 1)).isEmpty()

@@ -56,6 +56,22 @@ def restatements(observations: DataFrame) -> DataFrame:
     )
 
 
+def restatement_ages(restated: DataFrame) -> DataFrame:
+    """How many restatements came how many days after their session, and the share up to there.
+
+    The window has no partition key because its input has only one row per age.
+    """
+    age = F.datediff(utc_date("restated_at"), "trade_date").cast("bigint")
+    youngest_first = Window.orderBy("age_days")
+    everything = youngest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.sum("restatements")
+    return (
+        restated.groupBy(age.alias("age_days"))
+        .agg(F.count("*").alias("restatements"))
+        .withColumn("share_up_to_age", total.over(youngest_first) / total.over(everything))
+    )
+
+
 def bar_versions(observations: DataFrame) -> DataFrame:
     """The price log without its repetition: a row per version of a bar, and when it held."""
     return SESSION_LOG.versions(observations, BAR_VALUES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.clock import instant
@@ -45,14 +45,23 @@ def performance_fact(rolling: DataFrame, run_at: datetime | None = None) -> Data
     return rolling.select(*PERFORMANCE_COLUMNS, instant(run_at).alias(LOADED_AT))
 
 
+def latest_session(bars: DataFrame) -> Column:
+    """The greatest date of any ticker's bar, as a scalar subquery.
+
+    It is phrased to need the same rows and columns from staging as a join on ticker does. If the
+    bars aren't stored, Spark then reuses the staging shuffles instead of reading the log again.
+    """
+    newest = F.max(F.struct("trade_date", EXTRACTED_AT))["trade_date"]
+    return bars.where(F.isnotnull("ticker")).agg(newest).scalar()
+
+
 def ticker_report(performance: DataFrame, companies: DataFrame) -> DataFrame:
     """The flat dashboard table: performance with company attributes, a label and recency.
 
     Tickers without a profile drop out, but their sessions still count for the latest date. The
     dimension grows with the market, so Spark chooses the join from its measured size.
     """
-    latest = performance.agg(F.max("trade_date")).scalar()
-    days_behind = F.datediff(latest, "trade_date").cast("bigint")
+    days_behind = F.datediff(latest_session(performance), "trade_date").cast("bigint")
     return (
         performance.withColumn("days_from_latest", days_behind)
         .join(companies.select("ticker", *PROFILE), "ticker")

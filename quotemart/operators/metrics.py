@@ -170,8 +170,10 @@ def _trailing_mean(length: int, history: WindowSpec) -> Column:
     quotient for its ninth place to be right.
     """
     digits = len(str(length))
-    total = F.col("_total") - F.lag("_total", length, 0).over(history)
-    closes = F.col("_closes") - F.lag("_closes", length, 0).over(history)
+    total, closes = (
+        F.col(name) - F.coalesce(F.lag(name, length).over(history), F.lit(0))
+        for name in ("_total", "_closes")
+    )
     return F.try_divide(
         total.cast(DecimalType(MONEY.precision + digits, MONEY.scale)),
         closes.cast(DecimalType(digits, 0)),

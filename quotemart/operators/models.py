@@ -20,28 +20,33 @@ PRICE_FACT = "fct_daily_prices"
 PERFORMANCE = "ticker_performance"
 REPORT = "ticker_report"
 
-VIEWS = (STAGED_PRICES, STAGED_COMPANIES, RETURNS, ROLLING)
 MARTS = (DIMENSION, PRICE_FACT, PERFORMANCE, REPORT)
 
 
+def derive_views(measured_bars: DataFrame, companies: DataFrame) -> dict[str, DataFrame]:
+    """The staging and intermediate models, from the output of ``with_metrics`` and the profiles."""
+    return {
+        STAGED_PRICES: measured_bars.select(*STAGED_PRICE_COLUMNS),
+        STAGED_COMPANIES: companies,
+        RETURNS: measured_bars.select(*RETURN_COLUMNS),
+        ROLLING: measured_bars.select(*ROLLING_COLUMNS),
+    }
+
+
 def derive_models(
     measured_bars: DataFrame, companies: DataFrame, run_at: datetime | None = None
 ) -> dict[str, DataFrame]:
-    """All models from staged companies and the output of ``with_metrics``.
+    """The four views and the four marts.
 
-    Every price model has one row per bar and a subset of those columns. So storing that one
-    frame serves all six of them, and the raw log is read only once.
+    All six price models draw their columns from the measured bars. So storing that one frame
+    serves them all, and the raw log is staged only once.
     """
     run_at = utc(run_at)
-    bars = measured_bars.select(*STAGED_PRICE_COLUMNS)
+    views = derive_views(measured_bars, companies)
     performance = marts.performance_fact(measured_bars, run_at)
-    return {
-        STAGED_PRICES: bars,
-        STAGED_COMPANIES: companies,
-        RETURNS: measured_bars.select(*RETURN_COLUMNS),
-        ROLLING: measured_bars.select(*ROLLING_COLUMNS),
+    return views | {
         DIMENSION: marts.company_dimension(companies, run_at),
-        PRICE_FACT: marts.price_fact(bars, run_at),
+        PRICE_FACT: marts.price_fact(views[STAGED_PRICES], run_at),
         PERFORMANCE: performance,
         REPORT: marts.ticker_report(performance, companies),
     }

@@ -182,7 +182,7 @@ def _column_sources(unpacked: DataFrame) -> DataFrame:
     """
     own = per_feed(lambda feed: F.lit(list(feed.leading_columns)))
     claims = F.posexplode(F.concat(own, _field_names_in_order())).alias("place", "field_name")
-    is_echo = (F.col("table_name") == OVERVIEW.table) & (F.lower("column_name") == "symbol")
+    is_echo = (F.col("table_name") == OVERVIEW.table) & F.col("column_name").rlike("(?i)^symbol$")
     return (
         unpacked.where(F.size("records") > 0)
         .select("table_name", "function", "response_id", EXTRACTED_AT, claims)

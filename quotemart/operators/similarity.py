@@ -25,10 +25,12 @@ ship_with_tasks(__name__)
 
 
 def banding(tickers: int, threshold: float, miss_rate: float, bucket_size: int) -> tuple[int, int]:
-    """Bits per band to keep buckets near ``bucket_size``, and bands to keep within ``miss_rate``."""
+    """The bits per band that give buckets of that size, and the bands that give that miss rate."""
     bits = max(1, math.ceil(math.log2(max(tickers, 1) / bucket_size)))
     same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)) if same_bucket < 1 else 1
+    if same_bucket == 1:
+        return bits, 1
+    return bits, math.ceil(math.log(miss_rate) / math.log1p(-same_bucket))
 
 
 def similar_pairs(

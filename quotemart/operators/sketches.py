@@ -45,7 +45,8 @@ def log_profile(price_logs: Mapping[str, DataFrame]) -> DataFrame:
     even_if_empty = literal_rows(
         rows.sparkSession, [(name, 0) for name in price_logs], "table_name string, rows bigint"
     )
-    periods = F.array_compact(F.array(F.left(F.col("month").cast("string"), F.lit(7)), F.lit("all")))
+    year_and_month = F.substring(F.col("month").cast("string"), 1, 7)
+    periods = F.array_compact(F.array(year_and_month, F.lit("all")))
     return (
         months.unionByName(even_if_empty, allowMissingColumns=True)
         .withColumn("period", F.explode(periods))

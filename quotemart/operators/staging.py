@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.clock import instant
 from quotemart.functions.parsing import COUNT_TEXT, DATE_TEXT, MONEY_TEXT, TextType
-from quotemart.functions.rows import all_of, any_of, once
+from quotemart.functions.rows import all_of, once
 from quotemart.operators.frames import greatest_per_key
 from quotemart.schemas import (
     BAR_KEY,
@@ -71,13 +71,20 @@ class RawLog:
 
     def unreadable_rows(self, raw: DataFrame) -> DataFrame:
         """The rows to quarantine, unchanged, with ``unreadable`` mapping bad columns to text."""
-        tests = {name: kind.is_unreadable(F.col(name)) for name, kind in self.types.items()}
-        bad_text = F.map_from_arrays(
-            F.array(*map(F.lit, tests)),
-            F.array(*(F.when(test, F.col(name)) for name, test in tests.items())),
+        # One match per row is several times cheaper than one per value.
+        line = F.array_join(F.array(*self.types), ",", null_replacement="")
+        everyday = ",".join(kind.everyday for kind in self.types.values())
+        failures = (
+            F.when(
+                F.isnotnull(name) & kind.parse(F.col(name)).isNull(),
+                F.struct(F.lit(name).alias("column"), F.col(name).alias("text")),
+            )
+            for name, kind in self.types.items()
         )
-        return raw.where(any_of(tests.values())).withColumn(
-            "unreadable", F.map_filter(bad_text, lambda _, text: text.isNotNull())
+        return (
+            raw.where(~line.rlike(rf"^{everyday}\z"))
+            .select("*", once(unreadable=F.map_from_entries(F.array_compact(F.array(*failures)))))
+            .where(F.size("unreadable") > 0)
         )
 
     def unreadable_values(self, raw: DataFrame) -> DataFrame:

@@ -69,8 +69,9 @@ def compare_in_tiles(
     group = list(group)
     sizes = members.groupBy(*group).agg(F.count("*").alias("size")).where(F.col("size") > 1)
     blocks = F.ceil(F.col("size") / block_size)
+    block = F.pmod(F.xxhash64("ticker"), blocks)
     placed = members.join(sizes, group).select(
-        *group, "ticker", blocks.alias("blocks"), F.pmod(F.xxhash64("ticker"), blocks).alias("block")
+        *group, "ticker", blocks.alias("blocks"), block.alias("block")
     )
     copies = (
         placed.join(series, "ticker")

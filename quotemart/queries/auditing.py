@@ -14,13 +14,22 @@ from quotemart.queries.common import bars, scratch_table
 from quotemart.schemas import BAR_KEY
 from quotemart.session import run_together
 from quotemart.sources.feeds import DAILY, OVERVIEW
-from quotemart.sources.inputs import read_raw
+from quotemart.sources.inputs import on_all_cores, read_raw
 from quotemart.sources.scratch import scratch_folder
 
 
+def _price_observations(spark: SparkSession, folder: str) -> DataFrame:
+    return price_observations(on_all_cores(read_raw(spark, folder, DAILY)))
+
+
 def price_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Every time the service changed a bar that it had reported before."""
-    return history.restatements(price_observations(read_raw(spark, folder, DAILY)))
+    return history.restatements(_price_observations(spark, folder))
+
+
+def restatement_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """How late corrections come, which tells how far back a merge should look."""
+    return history.restatement_ages(price_restatements(spark, folder))
 
 
 def raw_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +38,7 @@ def raw_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
     compacted = scratch_table(spark, "bar_versions")
     run_together(
         spark,
-        partial(compacted.replace, history.bar_versions(price_observations(raw))),
+        partial(compacted.replace, history.bar_versions(_price_observations(spark, folder))),
         partial(quarantine, raw, DAILY, scratch_folder(spark, "compaction")),
     )
     return compacted.read()
@@ -37,7 +46,7 @@ def raw_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 def signals_as_known(spark: SparkSession, folder: str) -> DataFrame:
     """The trend signal as it stood after each extract, and whether later data overturned it."""
-    return history.signals_as_known(price_observations(read_raw(spark, folder, DAILY)))
+    return history.signals_as_known(_price_observations(spark, folder))
 
 
 def _company_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,8 @@ from quotemart.operators.models import ROLLING, derive_models
 from quotemart.operators.staging import PRICE_LOG, PROFILE_LOG
 from quotemart.plans.build import CHECK_RESULTS
 from quotemart.quality import freshness, suite
-from quotemart.quality.checks import Relations, count_rule_failures, list_rule_failures, run_checks
-from quotemart.quality.gate import Verdict
+from quotemart.quality.checks import Relations, count_rule_failures, list_rule_failures
+from quotemart.quality.gate import audit
 from quotemart.queries.common import (
     EARLIER_RUN_AT,
     RUN_AT,
@@ -25,8 +25,8 @@ from quotemart.queries.common import (
     companies,
     responses,
     scratch_table,
+    twice_merged_fact,
 )
-from quotemart.queries.merging import twice_merged_fact
 from quotemart.schemas import BAR_KEY
 from quotemart.sources.feeds import FEEDS, Feed
 from quotemart.sources.inputs import read_raw, read_raw_tables
@@ -54,18 +54,16 @@ def _stored_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str, today: date = RUN_AT.date()) -> DataFrame:
     """All 113 checks with their failures, severity and status. The overall verdict is logged."""
     relations = _relations(spark, folder, _stored_metrics(spark, folder), FEEDS)
-    results = run_checks(suite.full_suite(today), relations)
-    stored = scratch_table(spark, CHECK_RESULTS).replace(results.hint("rebalance")).read()
-    verdict = Verdict.of(stored)
+    verdict = audit(suite.full_suite(today), relations)
     log.info("the suite %s; errors: %s", "passes" if verdict.passed else "fails", verdict.errors)
-    return stored
+    return scratch_table(spark, CHECK_RESULTS).replace(verdict.report(spark)).read()
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The number of nulls in every column that must be filled."""
     relations = _relations(spark, folder, _stored_bars(spark, folder), FEEDS)
     return count_rule_failures(suite.NOT_NULL_CHECKS, relations).select(
-        "relation", F.substring_index("check_name", ":", -1).alias("column_name"), "failures"
+        "relation", F.split("check_name", ":")[1].alias("column_name"), "failures"
     )
 
 
@@ -118,6 +116,12 @@ def check_metric_rules(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumnRenamed("check_name", "rule")
 
 
+def metric_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions behind the failures that ``check_metric_rules`` counts."""
+    relations = _relations(spark, folder, _stored_metrics(spark, folder))
+    return list_rule_failures(suite.METRIC_RULES, relations, BAR_KEY)
+
+
 def check_marts_agree(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions on which the merged price fact and the rebuilt performance fact disagree."""
     performance = performance_fact(with_metrics(bars(spark, folder)), RUN_AT)

@@ -9,14 +9,14 @@ from quotemart.operators.frames import tagged_union
 from quotemart.queries.common import FACT_GRAIN, RESPONSES_TABLE, companies
 from quotemart.schemas import EXTRACTED_AT, RESPONSES
 from quotemart.sources.feeds import DAILY, FEEDS
-from quotemart.sources.inputs import parquet_path, read_loaded, read_stream
+from quotemart.sources.inputs import parquet_path, read_loaded, read_raw_stream, read_stream
 from quotemart.sources.scratch import scratch_folder
 from quotemart.sources.tables import Table
 from quotemart.streaming import prices, responses
 
 
 def _price_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_stream(spark, parquet_path(folder, DAILY.table), DAILY.schema)
+    return read_raw_stream(spark, folder, DAILY)
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,8 @@ def stream_ticker_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def stream_restated_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions whose close has arrived with more than one value."""
     destination = scratch_folder(spark, "live")
-    prices.watch_restatements(_price_rows(spark, folder), destination, FACT_GRAIN).awaitTermination()
+    job = prices.watch_restatements(_price_rows(spark, folder), destination, FACT_GRAIN)
+    job.awaitTermination()
     return Table(spark, f"{destination}/{prices.RESTATED_SESSIONS}").read()
 
 

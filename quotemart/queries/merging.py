@@ -12,7 +12,7 @@ from quotemart.operators.changes import merge_preview
 from quotemart.operators.models import PERFORMANCE, PRICE_FACT
 from quotemart.operators.staging import extracted_before, stage_prices
 from quotemart.plans.facts import merge_price_log, refresh_performance, repair_price_fact
-from quotemart.queries.common import EARLIER_RUN_AT, RUN_AT, bars, scratch_fact
+from quotemart.queries.common import EARLIER_RUN_AT, RUN_AT, bars, scratch_fact, twice_merged_fact
 from quotemart.sources.feeds import DAILY
 from quotemart.sources.inputs import read_raw
 from quotemart.sources.tables import Table
@@ -26,14 +26,6 @@ QUARTERLY_RUNS_AT = (
 REPAIR_AT = datetime(2026, 6, 29, tzinfo=timezone.utc)
 
 
-def twice_merged_fact(spark: SparkSession, folder: str) -> Table:
-    """A new price fact after the earlier run and the current one."""
-    raw = read_raw(spark, folder, DAILY)
-    fact = scratch_fact(spark, PRICE_FACT)
-    merge_price_log(fact, extracted_before(raw, EARLIER_RUN_AT), EARLIER_RUN_AT)
-    return merge_price_log(fact, raw, RUN_AT)
-
-
 def incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The price fact after a first load and one merge that looks back three days."""
     return twice_merged_fact(spark, folder).read()
@@ -47,7 +39,8 @@ def lookback_delta(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The merged price fact after the bars that its look-back missed have been filled in."""
-    return repair_price_fact(twice_merged_fact(spark, folder), bars(spark, folder), REPAIR_AT).read()
+    fact = twice_merged_fact(spark, folder)
+    return repair_price_fact(fact, bars(spark, folder), REPAIR_AT).read()
 
 
 def performance_refresh(spark: SparkSession, folder: str) -> DataFrame:

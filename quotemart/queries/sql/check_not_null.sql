@@ -20,7 +20,8 @@ WITH counts AS (
     FROM daily_returns
     UNION ALL BY NAME
     SELECT 'rolling_windows' AS relation,
-           count(*) - count(COLUMNS(lambda c: NOT regexp_matches(c, 'prev_|_return|_session|_flag')))
+           count(*) - count(COLUMNS(
+               lambda c: NOT regexp_matches(c, 'prev_|_return|_session|_flag')))
     FROM rolling_windows
     UNION ALL BY NAME
     SELECT 'ticker_performance' AS relation,

@@ -1,13 +1,4 @@
--- uses: ticker_report, unreadable_values, check_price_rules, check_volatility_warmup
-WITH held_back AS (
-    SELECT symbol AS ticker FROM unreadable_values WHERE table_name <> 'raw_weekly_prices'
-    UNION SELECT ticker FROM check_price_rules
-    UNION SELECT ticker FROM check_volatility_warmup
-    UNION SELECT ticker FROM staged_prices
-          WHERE list_count([open_price, high_price, low_price, close_price, volume]) < 5
-    UNION SELECT ticker FROM staged_companies
-          WHERE company_name || sector || exchange || currency || market_cap IS NULL
-)
+-- uses: ticker_report, held_back_tickers
 SELECT * REPLACE (trade_date = max(trade_date) OVER () AS is_latest_session,
                   max(trade_date) OVER () - trade_date AS days_from_latest)
-FROM ticker_report ANTI JOIN held_back USING (ticker)
+FROM ticker_report ANTI JOIN held_back_tickers USING (ticker)

@@ -14,10 +14,24 @@ from quotemart.sources.feeds import FEEDS, Feed
 from quotemart.sources.files import Folder
 from quotemart.sources.tables import Table
 
+_STREAM_OPTIONS = {
+    # Cuts a backlog into micro-batches of bounded size. Nothing is skipped.
+    "maxBytesPerTrigger": str(64 << 30),
+    # By default a file is ignored if it is dated a week before the newest one already seen.
+    "maxFileAge": "36500d",
+}
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread out a scan that would leave most cores idle. Larger ones aren't shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
 
 def read_responses(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Landed responses, one per row, from Parquet, ORC or JSON-lines files."""
-    return spark.read.format(file_format).schema(RESPONSES).option("mode", "FAILFAST").load(path)
+    reader = spark.read.format(file_format).schema(RESPONSES).option("mode", "FAILFAST")
+    return on_all_cores(reader.load(path))
 
 
 def parquet_path(location: str, table_name: str) -> str:
@@ -71,25 +85,31 @@ def attach_raw_tables(
         table.attach(parquet_path(source, feed.table), batch="attached")
 
 
-def read_stream(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    max_batch_bytes: int = 64 << 30,
-) -> DataFrame:
-    """Parquet files as a stream. The size limit cuts a backlog into batches; it skips nothing."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
-    # By default a file is skipped if it is dated a week before the newest one already seen.
-    reader = reader.option("maxFileAge", "36500d")
+def read_stream(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """Parquet files as a stream. The options are those of Spark's file source."""
+    reader = spark.readStream.schema(schema).options(**_STREAM_OPTIONS | options)
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     parent, _, name = path.rpartition("/")
     return reader.parquet(path if Folder(spark, path).exists() else f"{parent or '.'}/{{{name}}}")
 
 
+def read_raw_stream(spark: SparkSession, location: str, feed: Feed, **options: str) -> DataFrame:
+    """A feed's raw table as a stream.
+
+    Rows of a load that was stopped and started again can come twice, as in any raw log.
+    """
+    if Folder(spark, location).has(feed.table):
+        path, options = f"{location}/{feed.table}", {"recursiveFileLookup": "true", **options}
+    else:
+        path = parquet_path(location, feed.table)
+    return read_stream(spark, path, feed.schema, **options)
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
     """A few rows, such as one per feed or check, as constants that need no Python worker."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    constants = pa.Table.from_pylist(records, to_arrow_schema(fields))
+    return spark.createDataFrame(constants, fields).coalesce(1)

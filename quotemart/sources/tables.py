@@ -108,7 +108,7 @@ class Table:
         return self
 
     def attach(self, parquet_path: str, batch: str) -> Table:
-        """Add existing Parquet files as a batch where they lie, without copying or changing them."""
+        """Add existing Parquet files as a batch. They are neither copied nor ever changed."""
         listing = self._listing_to_change()
         files = self.spark.read.option("mergeSchema", True).parquet(parquet_path)
         _, schema = _widen(listing.schema, files)

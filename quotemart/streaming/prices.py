@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemart.functions.clock import utc_date
 from quotemart.functions.prices import bar_faults, trend_label
 from quotemart.functions.rows import any_of, names_that_hold
-from quotemart.operators.frames import greatest_per_key
 from quotemart.operators.marts import keyed_bars
 from quotemart.operators.metrics import DAILY_TREND, by_session, with_metrics
 from quotemart.operators.staging import PRICE_LOG, newest_bars, stage_prices

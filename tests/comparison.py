@@ -18,7 +18,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
             path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -38,4 +39,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(got, wanted, rtol=1e-10, atol=1e-12, err_msg=field.name)
         elif not got.equals(wanted):
             row = next(i for i, (a, b) in enumerate(zip(got, wanted)) if a != b)
-            raise AssertionError(f"{actual.take([row]).to_pylist()} != {expected.take([row]).to_pylist()}")
+            mismatch = [table.take([row]).to_pylist() for table in (actual, expected)]
+            raise AssertionError("{} != {}".format(*mismatch))
