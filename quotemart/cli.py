@@ -7,11 +7,13 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemart.functions.clock import utc
 from quotemart.operators.changes import LOOKBACK_DAYS
-from quotemart.operators.models import PRICE_FACT
+from quotemart.operators.metrics import with_metrics
+from quotemart.operators.models import PRICE_FACT, derive_models
 from quotemart.operators.responses import preview, unpack
 from quotemart.operators.staging import stage_companies, stage_prices
 from quotemart.plans.build import BuildResult, FactOptions, build_marts
@@ -20,11 +22,13 @@ from quotemart.plans.load import EmptyFeedError, load_backlog, load_responses
 from quotemart.plans.nightly import run_nightly
 from quotemart.quality.checks import ERROR, PASS, WARN
 from quotemart.quality.freshness import table_freshness
+from quotemart.quality.suite import full_suite
 from quotemart.queries.catalog import all_queries
 from quotemart.schemas import RESPONSES
 from quotemart.session import build_session
 from quotemart.sources import inputs
 from quotemart.sources.feeds import DAILY, FEEDS, OVERVIEW, select_feeds
+from quotemart.sources.tables import Table
 from quotemart.streaming import prices, responses
 
 log = logging.getLogger(__name__)
@@ -100,6 +104,25 @@ def _freshness(spark: SparkSession, args: argparse.Namespace) -> bool:
     return all(table.status != ERROR for table in tables)
 
 
+def _violations(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Show the rows that fail one check, in models built afresh from the raw tables."""
+    checks = {f"{c.relation}.{c.name}": c for c in full_suite(utc(args.run_at).date())}
+    if args.check not in checks:
+        raise SystemExit(f"there is no check {args.check!r}; choose from {', '.join(checks)}")
+    raw = inputs.read_raw_tables(spark, args.raw)
+    bars, companies = stage_prices(raw[DAILY.table]), stage_companies(raw[OVERVIEW.table])
+    models = derive_models(with_metrics(bars), companies, args.run_at)
+    return _deliver(checks[args.check].violations(raw | models), args.output)
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Print the folders of replaced and unfinished writes, which the tables no longer need."""
+    for path in args.tables:
+        for folder in Table(spark, path).unused_folders():
+            print(folder)
+    return True
+
+
 _RESPONSE_STREAMS = {
     "load": responses.load_continuously,
     "health": responses.track_health,
@@ -132,9 +155,12 @@ def _stream_prices(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a ready-made query, and show its first rows or write all of them."""
-    result = all_queries()[args.name](spark, args.folder)
-    if args.output:
-        result.write.parquet(args.output)
+    return _deliver(all_queries()[args.name](spark, args.folder), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> bool:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
     return True
@@ -193,6 +219,10 @@ def build_parser() -> argparse.ArgumentParser:
     nightly.add_argument("--run-at", required=True, **_OPTIONS["--run-at"])
     command("repair", _repair, "--raw", "--destination", "--run-at", "--grain")
     command("freshness", _freshness, "--raw", "--run-at")
+    command("violations", _violations, "--raw", "--run-at", "--output").add_argument(
+        "check", metavar="RELATION.CHECK"
+    )
+    command("unused", _unused).add_argument("tables", nargs="+", metavar="TABLE")
     command(
         "stream-responses", _stream_responses, "--responses", "--destination", "--every"
     ).add_argument("job", choices=_RESPONSE_STREAMS)

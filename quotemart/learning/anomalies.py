@@ -54,7 +54,7 @@ def score_bars(bars: DataFrame) -> DataFrame:
         ),
         "bar-scores",
     )
-    return scored.join(_ranks(scored), "score").select(
+    return scored.join(F.broadcast(_ranks(scored)), "score").select(
         *BAR_KEY, "close_price", "score", "rank", "reason", "breaks_fixed_rule"
     )
 
@@ -104,7 +104,7 @@ def _normal_behaviour(measured: DataFrame) -> DataFrame:
 
 
 def _ranks(scored: DataFrame) -> DataFrame:
-    """The rank of each score. Four places of a logarithm leave few enough for one window."""
+    """The rank of each score. Scores are below 6 and have four places, so 60,000 rows at most."""
     counts = scored.groupBy("score").agg(F.count("*").alias("bars"))
     as_high_or_higher = F.sum("bars").over(Window.orderBy(F.desc("score")))
     return counts.select("score", (as_high_or_higher - F.col("bars") + 1).alias("rank"))

@@ -21,7 +21,7 @@ def _with_neighbours(bars: DataFrame) -> DataFrame:
 def _calendar(sessions: DataFrame) -> DataFrame:
     """One row per date with a bar, saying where it stands among the market days.
 
-    The windows have no partition key because their input has only one row per date.
+    Its size is bounded by the calendar, so it fits windows without a key, and a broadcast.
     """
     dates = sessions.groupBy("trade_date").agg(
         F.count("*").alias("trading"),
@@ -54,20 +54,15 @@ def missing_sessions(bars: DataFrame) -> DataFrame:
     before_gap = calendar.select(
         F.col("trade_date").alias("previous_date"), "market_days_through", "next_market_day"
     )
-    after_gap = calendar.select(
-        "trade_date",
-        "market_days_before",
-        "previous_market_day",
-        (F.col("market_days_through") > F.col("market_days_before")).alias("is_market_day"),
-    )
-    # A bar on some other day doesn't end a hole, so gaps are grouped by the market-day bars passed.
-    earlier = by_session().rowsBetween(Window.unboundedPreceding, -1)
+    after_gap = calendar.select("trade_date", "market_days_before", "previous_market_day")
     skipped = F.col("market_days_before") - F.col("market_days_through")
+    # Gaps that only a bar on some other day keeps apart are one hole, and agree in this number.
+    market_days_not_missed = F.col("market_days_before") - F.sum(skipped).over(so_far(by_session()))
     return (
-        sessions.join(before_gap, "previous_date")
-        .join(after_gap, "trade_date")
-        .withColumn("hole", F.count_if("is_market_day").over(earlier))
+        sessions.join(F.broadcast(before_gap), "previous_date")
+        .join(F.broadcast(after_gap), "trade_date")
         .where(skipped > 0)
+        .withColumn("hole", market_days_not_missed)
         .groupBy("ticker", "hole")
         .agg(
             F.min("next_market_day").alias("first_missing"),

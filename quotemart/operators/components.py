@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemart.operators.frames import join_summary
 from quotemart.sources.scratch import materialize
 
 
@@ -24,21 +25,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _join_lesser_neighbours(_skip_to_grandparents(edges))
 
 
-def _least_neighbours(edges: DataFrame, called: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root")).toDF(called, "least")
+def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add ``least``: the least of that end and all its neighbours."""
+    least = edges.groupBy("node").agg(F.min("root")).toDF(end, "least")
+    return join_summary(edges, least, [end], "left").withColumn("least", F.coalesce("least", end))
 
 
 def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
     """Point every edge at the least neighbour of its lesser end."""
-    return edges.join(_least_neighbours(edges, "root"), "root", "left").select(
-        "node", F.coalesce("least", "root").alias("root")
-    )
+    return _with_least_neighbour(edges, "root").select("node", F.col("least").alias("root"))
 
 
 def _join_lesser_neighbours(edges: DataFrame) -> DataFrame:
     """Link a node, and all its lesser neighbours, to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_least_neighbours(edges, "node"), "node").select(
+    return _with_least_neighbour(edges, "node").select(
         moved.alias("node"), F.col("least").alias("root")
     )
 

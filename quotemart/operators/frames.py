@@ -19,6 +19,17 @@ def tagged_union(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Iterable[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with an aggregate per key, where one key may hold a large share of the rows.
+
+    Adaptive execution broadcasts the summary if it measures small, and otherwise splits the hot
+    key over many tasks. It won't split a join that sits right on an aggregate, hence the hint.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
 def greatest_per_key(rows: DataFrame, keys: Iterable[str], order: Iterable[str]) -> DataFrame:
     """The keys with the greatest combination of the ``order`` columns under each, null least.
 

@@ -40,19 +40,15 @@ def restatements(observations: DataFrame) -> DataFrame:
             for field, name in zip(RAW_BAR_VALUES, BAR_VALUES)
         }
     )
-    return (
-        SESSION_LOG.with_previous(observations, BAR_VALUES)
-        .where(F.isnotnull("previous") & (F.size(changed) > 0))
-        .select(
-            *BAR_KEY,
-            F.col(EXTRACTED_AT).alias("restated_at"),
-            F.col("previous")[EXTRACTED_AT].alias("previous_extracted_at"),
-            F.array_join(changed, ",").alias("changed_fields"),
-            F.col("previous.close_price").alias("old_close"),
-            F.col("close_price").alias("new_close"),
-            F.col("previous.volume").alias("old_volume"),
-            F.col("volume").alias("new_volume"),
-        )
+    return SESSION_LOG.changes(observations, BAR_VALUES).select(
+        *BAR_KEY,
+        F.col(EXTRACTED_AT).alias("restated_at"),
+        F.col("previous")[EXTRACTED_AT].alias("previous_extracted_at"),
+        F.array_join(changed, ",").alias("changed_fields"),
+        F.col("previous.close_price").alias("old_close"),
+        F.col("close_price").alias("new_close"),
+        F.col("previous.volume").alias("old_volume"),
+        F.col("volume").alias("new_volume"),
     )
 
 
@@ -127,7 +123,7 @@ def field_changes(raw_profiles: DataFrame) -> DataFrame:
     changes = F.filter(side_by_side, lambda f: ~f["old_value"].eqNullSafe(f["new_value"]))
     previous_stamp = F.col("previous")[EXTRACTED_AT].alias("previous_extracted_at")
     return (
-        SYMBOL_LOG.with_previous(extracts, ["values"])
+        SYMBOL_LOG.changes(extracts, ["values"])
         .select("symbol", EXTRACTED_AT, previous_stamp, F.inline(changes))
         .select(
             "symbol", EXTRACTED_AT, "field_name", "previous_extracted_at", "old_value", "new_value"

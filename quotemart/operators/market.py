@@ -49,7 +49,8 @@ def moving(series: DataFrame, min_observations: int) -> DataFrame:
 def risk_profiles(bars: DataFrame, min_observations: int = MIN_OBSERVATIONS) -> DataFrame:
     """Per ticker, annualised return and volatility, and its least-squares line on the market.
 
-    The market's return on a date is the plain mean of all usable returns on it.
+    The market's return on a date is the plain mean of all usable returns on it. With one row
+    per date it is bounded by the calendar, and can be broadcast whatever the market's size.
     """
     returns = materialize(usable_returns(bars), "returns")
     own, market = F.col("daily_return"), F.col("market_return")
@@ -57,7 +58,7 @@ def risk_profiles(bars: DataFrame, min_observations: int = MIN_OBSERVATIONS) ->
     market_varies, own_varies = F.min(market) < F.max(market), F.min(own) < F.max(own)
     beta = F.when(market_varies, F.when(own_varies, F.regr_slope(own, market)).otherwise(0.0))
     return (
-        returns.join(market_returns, "trade_date")
+        returns.join(F.broadcast(market_returns), "trade_date")
         .groupBy("ticker")
         .agg(
             F.count("*").alias("observations"),

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemart.operators.frames import join_summary
 from quotemart.operators.metrics import so_far
 
 
@@ -31,18 +32,19 @@ def exact_median(
     low, high = F.col("bracket")[0], F.col("bracket")[1]
     side = F.when(value < low, -1).when(value > high, 1).otherwise(0)
     steps = (
-        values.join(brackets, "group")
-        .groupBy("group", "size", side.alias("side"), F.when(side == 0, value).alias("inside"))
+        join_summary(values, brackets, ["group"])
+        .select("group.*", "size", "bracket", "value")
+        .groupBy(*keys, "size", side.alias("side"), F.when(side == 0, value).alias("inside"))
         .agg(F.count("*").alias("count"), F.min(value).alias("least"), F.max(value).alias("most"))
     )
-    ascending = so_far(Window.partitionBy("group").orderBy("least"))
+    ascending = so_far(Window.partitionBy(*keys).orderBy("least"))
     ranked = steps.withColumn("last_rank", F.sum("count").over(ascending))
 
-    def at_rank(rank):
+    def at_rank(rank: Column) -> Column:
         # Rounding can leave a middle value just outside the bracket, as its nearest neighbour.
         nearest = F.when(F.col("side") < 0, F.col("most")).otherwise(F.col("least"))
         return F.min(F.when(F.col("last_rank") >= rank, nearest))
 
     half = F.col("size") / 2
     middle = (at_rank(F.ceil(half)) + at_rank(F.floor(half) + 1)) / 2
-    return ranked.groupBy("group").agg(middle.alias("median")).select("group.*", "median")
+    return ranked.groupBy(*keys).agg(middle.alias("median"))

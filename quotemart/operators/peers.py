@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.operators.components import connected_components
+from quotemart.operators.frames import join_summary
 from quotemart.operators.market import MIN_OBSERVATIONS, varying
 from quotemart.operators.tiles import BLOCK_SIZE, Tile, as_matrix, compare_in_tiles
 from quotemart.session import ship_with_tasks
@@ -82,7 +83,9 @@ def comovement_groups(
         .agg(F.min("root").alias("group_id"), F.sum("links").alias("links"))
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select("ticker", "group_id", "group_size", "links")
+    return join_summary(members, sizes, ["group_id"]).select(
+        "ticker", "group_id", "group_size", "links"
+    )
 
 
 def _correlations(tile: Tile, min_shared: int) -> tuple[np.ndarray, np.ndarray]:

@@ -93,6 +93,7 @@ def unpack(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
     A record is a ``trade_date`` with a map of ``fields``. A price response has one per date, in
     date order; a profile has a single one without a date; a rejected response has none.
+    ``row_count`` and the distinct ``field_names``, as first seen, spare later steps a look inside.
     """
 
     def series(feed: Feed) -> Column:
@@ -108,12 +109,18 @@ def unpack(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         .when(F.col("function") == OVERVIEW.function, F.array(profile))
         .otherwise(_bars_by_date(F.col("_series"), F.col("_dates")))
     )
+    names = F.transform("records", lambda record: F.map_keys(record["fields"]))
+    summary = {
+        "table_name": per_feed(lambda feed: feed.table),
+        "row_count": F.size("records"),
+        "field_names": F.array_distinct(F.flatten(names)),
+    }
     return (
         validate(of_feeds(responses, feeds))
         .select("*", once(_series=F.when(is_accepted(), per_feed(series))))
         .select("*", once(_dates=_sorted_keys(F.col("_series"))))
         .select("*", once(records=records))
-        .withColumn("table_name", per_feed(lambda feed: feed.table))
+        .withColumns(summary)
         .drop("body", "members", "_series", "_dates")
     )
 
@@ -149,20 +156,14 @@ def response_counts() -> list[Column]:
         F.count("*").alias("responses"),
         F.count_if(is_accepted()).alias("accepted"),
         F.count_if(~is_accepted()).alias("rejected"),
-        F.sum(F.size("records")).alias("rows_collected"),
+        F.sum("row_count").alias("rows_collected"),
     ]
 
 
-def _field_names_in_order() -> Column:
-    """An unpacked response's distinct field names, as first seen going through its records."""
-    names = F.transform("records", lambda record: F.map_keys(record["fields"]))
-    return F.array_distinct(F.flatten(names))
-
-
 def field_names(unpacked: DataFrame) -> DataFrame:
     """Every field name per endpoint, with its column name and the responses that hold it."""
     return (
-        unpacked.withColumn("field_name", F.explode(_field_names_in_order()))
+        unpacked.withColumn("field_name", F.explode("field_names"))
         .groupBy("function", "field_name")
         .agg(F.count_distinct("response_id").alias("responses"))
         .select(
@@ -181,10 +182,10 @@ def _column_sources(unpacked: DataFrame) -> DataFrame:
     dropped in any spelling.
     """
     own = per_feed(lambda feed: F.lit(list(feed.leading_columns)))
-    claims = F.posexplode(F.concat(own, _field_names_in_order())).alias("place", "field_name")
+    claims = F.posexplode(F.concat(own, "field_names")).alias("place", "field_name")
     is_echo = (F.col("table_name") == OVERVIEW.table) & F.col("column_name").rlike("(?i)^symbol$")
     return (
-        unpacked.where(F.size("records") > 0)
+        unpacked.where(F.col("row_count") > 0)
         .select("table_name", "function", "response_id", EXTRACTED_AT, claims)
         .groupBy("table_name", "field_name", (F.col("place") < F.size(own)).alias("is_own"))
         .agg(F.min(F.struct(EXTRACTED_AT, "response_id", "place")).alias("first_seen"))
@@ -257,15 +258,15 @@ def preview(unpacked: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         opening["trade_date"].alias("first_trade_date"),
         F.try_element_at(values, F.lit(-1))["value"].alias("first_value"),
     )
-    with_rows = unpacked.where(F.size("records") > 0).select(
-        "table_name", F.size("records").alias("rows"), first_row.alias("first")
+    with_rows = unpacked.where(F.col("row_count") > 0).select(
+        "table_name", "row_count", first_row.alias("first")
     )
 
     def summary(feed: Feed) -> Column:
         own = F.col("table_name") == feed.table
         return F.struct(
             F.lit(feed.table).alias("table_name"),
-            F.coalesce(F.sum(F.when(own, F.col("rows"))), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(own, F.col("row_count"))), F.lit(0)).alias("row_count"),
             F.min(F.when(own, F.col("first"))).alias("first"),
         )
 

@@ -67,9 +67,9 @@ def heavy_symbols(price_log: DataFrame, share: float = 0.01) -> DataFrame:
     """
     month = F.trunc(utc_date(EXTRACTED_AT), "month").alias("month_start")
     counts = price_log.groupBy(month, "symbol").agg(F.count("*").alias("approx_rows"))
-    totals = counts.groupBy("month_start").agg(F.sum("approx_rows").alias("month_rows"))
+    one_per_month = counts.groupBy("month_start").agg(F.sum("approx_rows").alias("month_rows"))
     return (
-        counts.join(totals, "month_start")
+        counts.join(F.broadcast(one_per_month), "month_start")
         .where(F.col("approx_rows") / F.col("month_rows") >= share)
         .select("month_start", "symbol", "month_rows", "approx_rows")
     )

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemart.operators.frames import join_summary
 from quotemart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -70,7 +71,7 @@ def compare_in_tiles(
     sizes = members.groupBy(*group).agg(F.count("*").alias("size")).where(F.col("size") > 1)
     blocks = F.ceil(F.col("size") / block_size)
     block = F.pmod(F.xxhash64("ticker"), blocks)
-    placed = members.join(sizes, group).select(
+    placed = join_summary(members, sizes, group).select(
         *group, "ticker", blocks.alias("blocks"), block.alias("block")
     )
     copies = (

@@ -14,10 +14,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemart.functions.clock import period_number
+from quotemart.functions.rows import any_of
 from quotemart.operators.metrics import so_far
 
 SLICE = "_slice"
@@ -34,23 +35,24 @@ class Timeline:
     def sliced(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(SLICE, period_number(self.time, self.slice_width))
 
-    def with_previous(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add ``previous``: the time and columns of the key's preceding row, null on its first."""
-        this = F.struct(self.time, *columns)
+    def changes(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows that differ in the columns from their key's preceding row.
+
+        ``previous`` holds that row's time and columns. A key's first row isn't a change.
+        """
+        this, previous = F.struct(self.time, *columns), F.col("previous")
+        differs = any_of(~F.col(name).eqNullSafe(previous[name]) for name in columns)
         inside = self._inside_slice(self.time)
         linked = self.sliced(rows).withColumns(
-            {
-                "previous": F.lag(this).over(inside),
-                "_opens": F.lag(self.time).over(inside).isNull(),
-                "_closes": F.lead(self.time).over(inside).isNull(),
-            }
+            {"previous": F.lag(this).over(inside), "_next": F.lead(self.time).over(inside)}
         )
-        openers = (
-            linked.where(F.col("_opens") | F.col("_closes"))
-            .withColumn("previous", F.lag(this).over(self._across_slices(self.time)))
-            .where("_opens")
+        at_edge = previous.isNull() | F.isnull("_next")
+        return (
+            _edges_together(linked.where(at_edge | differs), at_edge)
+            .withColumn("previous", F.coalesce(previous, F.lag(this).over(inside)))
+            .where(previous.isNotNull() & differs)
+            .select(*rows.columns, "previous")
         )
-        return linked.where(~F.col("_opens")).unionByName(openers).select(*rows.columns, "previous")
 
     def versions(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """One row per run of a key's consecutive rows that agree in the columns.
@@ -58,37 +60,33 @@ class Timeline:
         ``version`` counts runs from 1. ``valid_from`` and ``last_seen_at`` are a run's first and
         last time, ``valid_to`` is when the next run starts, and ``observations`` is its length.
         """
-        runs = self._runs_inside_slices(rows, columns)
         run, state = F.col("_run"), F.struct(*columns)
-        at_edge = (run == 1) | F.isnull("valid_to")
-        across = self._across_slices("valid_from")
+        in_order = self._inside_slice("valid_from")
         versions_begun = (
-            F.when(run > 1, run - F.lag(run).over(across))
-            .when(state.eqNullSafe(F.lag(state).over(across)), 0)
+            F.when(run > 1, run - F.lag(run, default=1).over(in_order))
+            .when(state.eqNullSafe(F.lag(state).over(in_order)), 0)
             .otherwise(1)
         )
-        valid_to = F.coalesce("valid_to", F.lead("valid_from").over(across))
-        edges = (
-            runs.where(at_edge)
+        valid_to = F.coalesce("valid_to", F.lead("valid_from").over(in_order))
+        runs = self._runs_inside_slices(rows, columns)
+        stitched = (
+            _edges_together(runs, at_edge=(run == 1) | F.isnull("valid_to"))
             .withColumns({"_begun": versions_begun, "valid_to": valid_to})
-            .withColumn("version", F.sum("_begun").over(so_far(across)))
-        )
-        stitched = edges.groupBy(*self.keys, "version", *columns).agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max("last_seen_at").alias("last_seen_at"),
-            F.max_by("valid_to", "valid_from").alias("valid_to"),
-            F.sum("observations").alias("observations"),
-        )
-        # Runs in the middle of a slice go on counting from the stitched run that ends before them.
-        ending_in_slice = Window.partitionBy(
-            *self.keys, period_number("last_seen_at", self.slice_width)
-        )
-        counted_on = F.min("version").over(ending_in_slice) + run - 1
-        return (
-            stitched.unionByName(runs.where(~at_edge), allowMissingColumns=True)
-            .withColumn("version", F.coalesce("version", counted_on))
-            .select(*stitched.columns)
+            .withColumn("version", F.sum("_begun").over(so_far(in_order)))
+            .groupBy(*self.keys, SLICE, "version", *columns)
+            .agg(
+                F.min("valid_from").alias("valid_from"),
+                F.max("last_seen_at").alias("last_seen_at"),
+                F.max_by("valid_to", "valid_from").alias("valid_to"),
+                F.sum("observations").alias("observations"),
+            )
         )
+        # Edge runs now have their final numbers. Those in the middle of a slice are numbered
+        # from 1, and go on from the first edge run that ends in their slice.
+        version, was_at_edge = F.col("version"), F.isnull(SLICE)
+        ending = Window.partitionBy(*self.keys, period_number("last_seen_at", self.slice_width))
+        offset = F.when(was_at_edge, 0).otherwise(F.min(F.when(was_at_edge, version)).over(ending))
+        return stitched.withColumn("version", version + offset).drop(SLICE)
 
     def as_of(self, probes: DataFrame, events: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Give each probe the columns of its key's latest event at or before the probe's time.
@@ -101,7 +99,8 @@ class Timeline:
                 probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
             )
         )
-        earlier_slices = self._across_slices(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+        earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
         carried_in = (
             stream.groupBy(*self.keys, SLICE)
             .agg(F.max("_latest").alias("_latest"), F.max("_is_probe").alias("_probed"))
@@ -136,5 +135,7 @@ class Timeline:
     def _inside_slice(self, *order: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*order)
 
-    def _across_slices(self, order: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(order)
+
+def _edges_together(rows: DataFrame, at_edge: Column) -> DataFrame:
+    """Move the edge rows of all of a key's slices into one slice of their own, numbered null."""
+    return rows.withColumn(SLICE, F.when(~at_edge, F.col(SLICE)))

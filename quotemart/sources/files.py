@@ -32,6 +32,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches, found without passing all the others to Python."""
+        matches = self._files.globStatus(self._entry(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:

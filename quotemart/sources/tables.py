@@ -160,10 +160,10 @@ class Table:
         return {name.split("=")[1]: f"{folder}/{name}" for name in names if "=" in name}
 
     def _listing(self) -> _Listing:
-        names = [name for name in self._listings.names() if name.endswith(".json")]
-        if not names:
+        newest = self._listings.last_name("*.json")
+        if not newest:
             return _Listing(0, StructType(), self._layout, {})
-        stored = json.loads(self._listings.read_text(names[-1]))
+        stored = json.loads(self._listings.read_text(newest))
         return _Listing(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     def _listing_to_change(self) -> _Listing:

@@ -18,7 +18,7 @@ from quotemart.plans.facts import fact_table
 from quotemart.schemas import BAR_KEY, EXTRACTED_AT, METRICS, TREND_FLAG
 from quotemart.session import run_together
 from quotemart.sources.tables import Partitioning, Table
-from quotemart.streaming.sinks import fold, start
+from quotemart.streaming.sinks import batch_name, fold, start
 
 LIVE_PRICES = "live_prices"
 UNREADABLE_PRICES = "unreadable_prices"
@@ -38,11 +38,11 @@ def upsert_prices(
         spark = batch.sparkSession
         fact = fact_table(spark, f"{destination}/{LIVE_PRICES}", grain)
         quarantine = Table(spark, f"{destination}/{UNREADABLE_PRICES}")
-        bars = keyed_bars(stage_prices(batch))
+        bars, unreadable = keyed_bars(stage_prices(batch)), PRICE_LOG.unreadable_rows(batch)
         run_together(
             spark,
             partial(fold, fact, bars, lambda rows: keyed_bars(newest_bars(rows))),
-            partial(quarantine.append, PRICE_LOG.unreadable_rows(batch), f"stream-{batch_id}"),
+            partial(quarantine.append, unreadable, batch_name(batch, batch_id)),
         )
 
     return start(raw.writeStream.foreachBatch(take_in), destination, LIVE_PRICES, interval)

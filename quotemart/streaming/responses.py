@@ -25,7 +25,7 @@ from quotemart.plans.load import land
 from quotemart.schemas import EXTRACTED_AT
 from quotemart.session import cached, run_together
 from quotemart.sources.tables import Partitioning, Table
-from quotemart.streaming.sinks import fold, start
+from quotemart.streaming.sinks import batch_name, fold, start
 
 LOAD_COUNTS = "load_counts"
 EXTRACT_HEALTH = "extract_health"
@@ -43,7 +43,7 @@ def load_continuously(
     """
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        spark, name = batch.sparkSession, f"stream-{batch_id}"
+        spark, name = batch.sparkSession, batch_name(batch, batch_id)
         with cached(unpack(batch)) as unpacked:
             counts = unpacked.groupBy("table_name", "symbol").agg(*response_counts())
             run_together(

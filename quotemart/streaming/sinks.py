@@ -20,6 +20,12 @@ def start(
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name that a micro-batch keeps when replayed, and that no other checkpoint's batch has."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{query_id}-{batch_id}"
+
+
 def fold(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Combine rows with the stored ones in their partitions, and return those partitions.
 

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from quotemart.operators.frames import join_summary
 from quotemart.operators.staging import stage_prices
 from quotemart.queries.catalog import all_queries
 from quotemart.sources.feeds import DAILY
@@ -69,3 +71,13 @@ def test_only_the_used_profile_columns_are_read(final_plan):
 
 def test_top_movers_are_limited_before_their_shuffle(final_plan):
     assert operators(final_plan("top_movers")).count("WindowGroupLimit") == 2
+
+
+def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, final_plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(30_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    assert "skew=true" in final_plan(join_summary(rows, rows.groupBy("key").count(), ["key"]))

@@ -1,5 +1,6 @@
 """Streams fed in pieces and out of order, with a crash and a restart on the way."""
 
+import json
 import shutil
 from datetime import timedelta
 from pathlib import Path
@@ -82,8 +83,10 @@ def test_batches_and_restarts_change_nothing(spark, tmp_path, monkeypatch, awkwa
     assert_same_rows(deliver_and_run(2), run_sql(statement(name), awkward_folder))
     if name in SIDE_TABLES:
         table, sql = SIDE_TABLES[name]
-        stored = Table(spark, f"{destination}/{table}").read()
-        assert stored.count() == run_sql(sql, awkward_folder).num_rows
+        stored = Table(spark, f"{destination}/{table}")
+        assert stored.read().count() == run_sql(sql, awkward_folder).num_rows
+        checkpoint = json.loads(next(destination.glob("_checkpoints/*/metadata")).read_text())
+        assert stored.parts() == [f"stream-{checkpoint['id']}-{number}" for number in range(3)]
 
 
 def test_a_late_failure_joins_two_bursts(spark, tmp_path):
