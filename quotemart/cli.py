@@ -1,4 +1,4 @@
-"""The command line. Exit status 1 means that a load was refused or that a check failed."""
+"""Equity price marts. Exit status 1 is a refused load or a failed check, 2 is unusable input."""
 
 from __future__ import annotations
 
@@ -25,9 +25,10 @@ from quotemart.quality.freshness import table_freshness
 from quotemart.quality.suite import full_suite
 from quotemart.queries.catalog import all_queries
 from quotemart.schemas import RESPONSES
-from quotemart.session import build_session
+from quotemart.session import build_session, cached
 from quotemart.sources import inputs
 from quotemart.sources.feeds import DAILY, FEEDS, OVERVIEW, select_feeds
+from quotemart.sources.scratch import materialize
 from quotemart.sources.tables import Table
 from quotemart.streaming import prices, responses
 
@@ -41,10 +42,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     feeds = select_feeds(*args.feeds)
     landed = inputs.read_responses(spark, args.responses, args.format)
     if args.dry_run:
-        summary = preview(unpack(landed, feeds), feeds).collect()
-        for feed in summary:
-            print(feed.asDict())
-        return summary[0].would_load
+        with cached(preview(unpack(landed, feeds), feeds)) as summary:
+            summary.show(truncate=False)
+            return summary.first().would_load
     try:
         report = load_responses(landed, args.raw, feeds, args.batch, args.replace)
     except EmptyFeedError as refusal:
@@ -98,17 +98,17 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _freshness(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Say how old the newest extract of each raw table is."""
-    tables = table_freshness(inputs.read_raw_tables(spark, args.raw), args.run_at).collect()
-    for table in tables:
-        print(table.asDict())
-    return all(table.status != ERROR for table in tables)
+    raw = inputs.read_raw_tables(spark, args.raw, select_feeds(*args.feeds))
+    with cached(table_freshness(raw, args.run_at)) as tables:
+        tables.show(truncate=False)
+        return tables.where(F.col("status") == ERROR).isEmpty()
 
 
 def _violations(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Show the rows that fail one check, in models built afresh from the raw tables."""
     checks = {f"{c.relation}.{c.name}": c for c in full_suite(utc(args.run_at).date())}
     if args.check not in checks:
-        raise SystemExit(f"there is no check {args.check!r}; choose from {', '.join(checks)}")
+        raise ValueError(f"there is no check {args.check!r}; choose from {', '.join(checks)}")
     raw = inputs.read_raw_tables(spark, args.raw)
     bars, companies = stage_prices(raw[DAILY.table]), stage_companies(raw[OVERVIEW.table])
     models = derive_models(with_metrics(bars), companies, args.run_at)
@@ -141,7 +141,8 @@ def _stream_prices(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a streaming job over the raw daily table."""
     stream = inputs.read_raw_stream(spark, args.raw, DAILY)
     if args.job == "scorecard":
-        companies = stage_companies(inputs.read_raw(spark, args.raw, OVERVIEW))
+        profiles = inputs.read_raw(spark, args.raw, OVERVIEW)
+        companies = materialize(stage_companies(profiles), "companies")
         job = prices.keep_scorecard(stream, companies, args.destination, interval=args.every)
     elif args.job == "fact":
         job = prices.upsert_prices(stream, args.destination, args.grain, args.every)
@@ -218,7 +219,7 @@ def build_parser() -> argparse.ArgumentParser:
     nightly = command("nightly", _nightly, *landing, "--destination", *gating)
     nightly.add_argument("--run-at", required=True, **_OPTIONS["--run-at"])
     command("repair", _repair, "--raw", "--destination", "--run-at", "--grain")
-    command("freshness", _freshness, "--raw", "--run-at")
+    command("freshness", _freshness, "--raw", "--feeds", "--run-at")
     command("violations", _violations, "--raw", "--run-at", "--output").add_argument(
         "check", metavar="RELATION.CHECK"
     )
@@ -239,4 +240,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(levelname)s %(message)s")
     logging.getLogger("quotemart").setLevel(logging.INFO)
-    return 0 if args.run(spark or build_session(), args) else 1
+    try:
+        return 0 if args.run(spark or build_session(), args) else 1
+    except (FileNotFoundError, ValueError) as unusable:
+        log.error("%s", unusable)
+        return 2

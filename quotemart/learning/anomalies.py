@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotemart.functions.clock import utc_date
 from quotemart.functions.prices import bar_faults
 from quotemart.functions.rows import any_of
-from quotemart.operators.metrics import by_session
+from quotemart.functions.windows import by_session
 from quotemart.schemas import BAR_KEY, EXTRACTED_AT
 from quotemart.sources.scratch import materialize
 

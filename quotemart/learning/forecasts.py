@@ -12,11 +12,12 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemart.functions.prices import SESSIONS_PER_YEAR, is_usable
-from quotemart.operators.metrics import DAILY_TREND, by_session
+from quotemart.functions.windows import by_session, so_far, trailing
+from quotemart.operators.metrics import DAILY_TREND
 from quotemart.quality.suite import IMPLAUSIBLE_VOLATILITY
 from quotemart.schemas import BAR_KEY, MA_30, MA_50, TREND_FLAG, VOLATILITY
 from quotemart.sources.scratch import materialize
@@ -39,13 +40,13 @@ def forecast_volatility(rolling: DataFrame, split: date, horizon: int = 30) -> D
     """
     square = F.when(is_usable("daily_return"), F.col("daily_return") ** 2)
 
-    def log_volatility(first_row: int) -> Column:
-        mean_square = F.avg(square).over(by_session().rowsBetween(first_row, Window.currentRow))
+    def log_volatility(memory: WindowSpec) -> Column:
+        mean_square = F.avg(square).over(memory)
         volatility = F.coalesce(F.sqrt(mean_square * SESSIONS_PER_YEAR), F.col(VOLATILITY))
         return F.log(_clamp(volatility, _LEAST_VOLATILITY, IMPLAUSIBLE_VOLATILITY))
 
-    features = [log_volatility(1 - sessions) for sessions in _MEMORY_SESSIONS]
-    features.append(log_volatility(Window.unboundedPreceding))
+    features = [log_volatility(trailing(by_session(), rows)) for rows in _MEMORY_SESSIONS]
+    features.append(log_volatility(so_far(by_session())))
     examples = _examples(rolling, VOLATILITY, features, horizon)
 
     plausible = F.col("outcome").between(_LEAST_VOLATILITY, IMPLAUSIBLE_VOLATILITY)
@@ -82,13 +83,12 @@ def forecast_trend_flips(rolling: DataFrame, split: date, horizon: int = 5) -> D
     so that positive means the trend holds.
     """
     close = F.col("close_price").cast("double")
-    past = by_session().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    price = F.last(close, ignorenulls=True).over(past)
+    price = F.last(close, ignorenulls=True).over(so_far(by_session()))
 
     def average_if_still(name: str) -> Column:
         length = DAILY_TREND.averages[name]
         staying = max(length - horizon, 1)
-        kept = F.avg(close).over(by_session().rowsBetween(1 - staying, Window.currentRow))
+        kept = F.avg(close).over(trailing(by_session(), staying))
         return (kept * staying + price * (length - staying)) / length
 
     volatility = _clamp(F.col(VOLATILITY), _LEAST_VOLATILITY, IMPLAUSIBLE_VOLATILITY)

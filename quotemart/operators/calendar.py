@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemart.operators.metrics import by_session, so_far
+from quotemart.functions.windows import by_session, earlier, so_far
 from quotemart.schemas import BAR_KEY
 from quotemart.sources.scratch import materialize
 
@@ -29,16 +29,15 @@ def _calendar(sessions: DataFrame) -> DataFrame:
         F.count_if("is_last").alias("ending"),
     )
     in_order = Window.orderBy("trade_date")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    later = earlier(Window.orderBy(F.desc("trade_date")))
     listed = F.sum(F.col("starting") - F.col("ending")).over(so_far(in_order)) + F.col("ending")
     return dates.withColumn(
         "market_day", F.when(2 * F.col("trading") > listed, F.col("trade_date"))
     ).select(
         "trade_date",
-        F.count("market_day").over(earlier).alias("market_days_before"),
+        F.count("market_day").over(earlier(in_order)).alias("market_days_before"),
         F.count("market_day").over(so_far(in_order)).alias("market_days_through"),
-        F.max("market_day").over(earlier).alias("previous_market_day"),
+        F.max("market_day").over(earlier(in_order)).alias("previous_market_day"),
         F.min("market_day").over(later).alias("next_market_day"),
     )
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.clock import utc_date
 from quotemart.functions.rows import names_that_hold, once
+from quotemart.functions.windows import so_far, whole
 from quotemart.operators.frames import greatest_per_key
-from quotemart.operators.metrics import DAILY_TREND, so_far, with_metrics, with_returns, with_trend
+from quotemart.operators.metrics import DAILY_TREND, with_metrics, with_returns, with_trend
 from quotemart.operators.timeline import SLICE, Timeline
 from quotemart.schemas import (
     BAR_KEY,
@@ -58,13 +59,11 @@ def restatement_ages(restated: DataFrame) -> DataFrame:
     The window has no partition key because its input has only one row per age.
     """
     age = F.datediff(utc_date("restated_at"), "trade_date").cast("bigint")
-    youngest_first = Window.orderBy("age_days")
-    everything = youngest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    total = F.sum("restatements")
+    by_age, total = Window.orderBy("age_days"), F.sum("restatements")
     return (
         restated.groupBy(age.alias("age_days"))
         .agg(F.count("*").alias("restatements"))
-        .withColumn("share_up_to_age", total.over(youngest_first) / total.over(everything))
+        .withColumn("share_up_to_age", total.over(so_far(by_age)) / total.over(whole(by_age)))
     )
 
 

@@ -22,7 +22,7 @@ from quotemart.schemas import (
 )
 
 PRICE_KEY = "daily_price_key"
-PERFORMANCE_COLUMNS = (*BAR_KEY, *PRICES, "daily_return", *METRICS, "volume", EXTRACTED_AT)
+PERFORMANCE_COLUMNS = (*BAR_KEY, *PRICES, "daily_return", *METRICS, "volume")
 
 
 def company_dimension(companies: DataFrame, run_at: datetime | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def price_fact(bars: DataFrame, run_at: datetime | None = None) -> DataFrame:
 
 def performance_fact(rolling: DataFrame, run_at: datetime | None = None) -> DataFrame:
     """The headline mart: price, return, averages, volatility and trend per ticker and session."""
-    return rolling.select(*PERFORMANCE_COLUMNS, instant(run_at).alias(LOADED_AT))
+    return rolling.select(*PERFORMANCE_COLUMNS, EXTRACTED_AT, instant(run_at).alias(LOADED_AT))
 
 
 def latest_session(bars: DataFrame) -> Column:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemart.functions.windows import so_far
 from quotemart.operators.frames import join_summary
-from quotemart.operators.metrics import so_far
 
 
 def exact_median(

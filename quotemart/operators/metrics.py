@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from quotemart.functions.prices import SESSIONS_PER_YEAR, fractional_change, is_usable
+from quotemart.functions.windows import by_session, so_far, trailing
 from quotemart.schemas import (
     BAR_KEY,
     EXTRACTED_AT,
@@ -102,16 +103,6 @@ WEEKLY_TREND = TrendSpec(
 )
 
 
-def by_session() -> WindowSpec:
-    """A ticker's bars in date order."""
-    return Window.partitionBy("ticker").orderBy("trade_date")
-
-
-def so_far(history: WindowSpec) -> WindowSpec:
-    """The frame from a history's first row to the current one."""
-    return history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def with_returns(bars: DataFrame, history: WindowSpec | None = None) -> DataFrame:
     """Add the preceding bar's date and close, the days since then and the simple return."""
     history = history or by_session()
@@ -138,7 +129,7 @@ def with_trend(
     because a history's first row has no return. Nulls inside a full window are skipped.
     """
     history = history or by_session()
-    recent = history.rowsBetween(1 - spec.volatility_length, Window.currentRow)
+    recent = trailing(history, spec.volatility_length)
     running = returns.withColumns(
         {
             spec.index: F.row_number().over(history).cast("bigint"),

@@ -125,6 +125,11 @@ def extracted_before(raw: DataFrame, moment: datetime) -> DataFrame:
     return raw.where(F.col(EXTRACTED_AT) < instant(moment))
 
 
+def extracted_since(raw: DataFrame, moment: datetime) -> DataFrame:
+    """The rows that a run at that moment hadn't seen yet."""
+    return raw.where(F.col(EXTRACTED_AT) >= instant(moment))
+
+
 def newest_bars(typed: DataFrame) -> DataFrame:
     """The winning row per ticker and session among typed price rows."""
     bars = greatest_per_key(typed, BAR_KEY, (EXTRACTED_AT, *BAR_VALUES))

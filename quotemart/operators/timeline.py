@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.clock import period_number
 from quotemart.functions.rows import any_of
-from quotemart.operators.metrics import so_far
+from quotemart.functions.windows import earlier, so_far
 
 SLICE = "_slice"
 
@@ -99,8 +99,7 @@ class Timeline:
                 probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
             )
         )
-        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
-        earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
+        earlier_slices = earlier(Window.partitionBy(*self.keys).orderBy(SLICE))
         carried_in = (
             stream.groupBy(*self.keys, SLICE)
             .agg(F.max("_latest").alias("_latest"), F.max("_is_probe").alias("_probed"))

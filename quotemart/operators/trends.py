@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.prices import fractional_change, trend_label
 from quotemart.functions.rows import first_case
-from quotemart.operators.metrics import by_session, so_far
+from quotemart.functions.windows import by_session, earlier, so_far, whole
 from quotemart.schemas import BAR_KEY, MA_30, MA_50, TREND_FLAG
 
 # The split ratios that are recognised, forwards and in reverse.
@@ -93,8 +93,7 @@ def split_adjusted(returns: DataFrame) -> DataFrame:
     """Closes and returns in today's shares, with splits inferred from overnight jumps."""
     ratio, close = F.col("split_ratio"), F.col("close_price").cast("double")
     # Going newest first makes "all later rows" a growing frame, which Spark computes in one pass.
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
-    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    later = earlier(Window.partitionBy("ticker").orderBy(F.desc("trade_date")))
     across_split = F.try_divide(close * ratio, F.col("prev_close_price").cast("double")) - 1
     return (
         returns.withColumn(
@@ -118,12 +117,14 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     """Each ticker's deepest fall from a peak close, and the date it was made good, if ever."""
     close, peak = F.col("close_price"), F.col("_peak")
     history = so_far(by_session())
-    whole = by_session().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sets_peak = ~peak.eqNullSafe(F.lag(peak).over(by_session()))
-    # The least of these is the deepest fall and, among equal ones, the earliest.
+    # The least of these is the deepest fall and, among equal ones, the earliest. Equal fractions
+    # can differ in a double's last digit, which must not decide.
+    change = fractional_change(peak, close)
     fall = F.struct(
-        fractional_change(peak, close).alias("change"),
+        F.rint(change * 1e14).alias("depth"),
         F.col("trade_date").alias("trough_date"),
+        change.alias("change"),
         "peak_date",
         peak.alias("peak"),
     )
@@ -134,7 +135,7 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
         .withColumn("_peak", F.max(close).over(history))
         .withColumn("peak_date", F.when(sets_peak, F.col("trade_date")))
         .withColumn("peak_date", F.max("peak_date").over(history))
-        .withColumn("worst", F.min(fall).over(whole))
+        .withColumn("worst", F.min(fall).over(whole(by_session())))
         .groupBy("ticker", "worst")
         .agg(
             F.count("*").alias("sessions"),

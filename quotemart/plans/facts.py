@@ -8,11 +8,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemart.functions.clock import instant
 from quotemart.operators.changes import LOOKBACK_DAYS, changed_bars, recomputed_tails
-from quotemart.operators.marts import PRICE_KEY, performance_fact, price_fact
+from quotemart.operators.marts import PERFORMANCE_COLUMNS, PRICE_KEY, price_fact
 from quotemart.operators.metrics import with_metrics
 from quotemart.operators.staging import stage_prices
-from quotemart.schemas import BAR_KEY, EXTRACTED_AT
+from quotemart.schemas import BAR_KEY, LOADED_AT
 from quotemart.session import cached
 from quotemart.sources.tables import Partitioning, Table
 
@@ -76,11 +77,15 @@ def repair_price_fact(fact: Table, bars: DataFrame, run_at: datetime | None = No
     return upsert(fact, price_fact(changed_bars(bars, fact.read()), run_at), [PRICE_KEY])
 
 
-def refresh_performance(mart: Table, bars: DataFrame, run_at: datetime | None = None) -> Table:
+def refresh_performance(
+    mart: Table, newer_bars: DataFrame, run_at: datetime | None = None
+) -> Table:
     """Bring a stored performance mart up to date by rewriting each ticker's affected tail.
 
+    It is enough to stage the extracts made since the last refresh; the mart supplies the rest.
     This mart has no ``_extracted_at``: every extract renews that stamp on a hundred unchanged
     bars, which would make all of them rewrites.
     """
-    rolling = recomputed_tails(bars, mart.read()) if mart.exists() else with_metrics(bars)
-    return upsert(mart, performance_fact(rolling, run_at).drop(EXTRACTED_AT), BAR_KEY)
+    tails = recomputed_tails(newer_bars, mart.read()) if mart.exists() else with_metrics(newer_bars)
+    rows = tails.select(*PERFORMANCE_COLUMNS, instant(run_at).alias(LOADED_AT))
+    return upsert(mart, rows, BAR_KEY)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemart.operators.changes import merge_preview
 from quotemart.operators.models import PERFORMANCE, PRICE_FACT
-from quotemart.operators.staging import extracted_before, stage_prices
+from quotemart.operators.staging import extracted_before, extracted_since, stage_prices
 from quotemart.plans.facts import merge_price_log, refresh_performance, repair_price_fact
 from quotemart.queries.common import EARLIER_RUN_AT, RUN_AT, bars, scratch_fact, twice_merged_fact
 from quotemart.sources.feeds import DAILY
@@ -48,7 +48,8 @@ def performance_refresh(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_raw(spark, folder, DAILY)
     mart = scratch_fact(spark, PERFORMANCE)
     refresh_performance(mart, stage_prices(extracted_before(raw, EARLIER_RUN_AT)), EARLIER_RUN_AT)
-    return refresh_performance(mart, stage_prices(raw), RUN_AT).read()
+    refresh_performance(mart, stage_prices(extracted_since(raw, EARLIER_RUN_AT)), RUN_AT)
+    return mart.read()
 
 
 class _StoppedWhileWriting(Table):

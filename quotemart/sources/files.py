@@ -19,16 +19,16 @@ class Folder:
         """The path in a form that means the same from any working directory."""
         return self._files.makeQualified(self._path).toString()
 
-    def exists(self) -> bool:
-        """Whether there is a folder, rather than a file or nothing, at the path."""
-        return self._files.isDirectory(self._path)
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        return self._files.isFile(self._path)
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
     def names(self) -> list[str]:
         """The folder's entries in sorted order; none if it doesn't exist."""
-        if not self.exists():
+        if not self._files.exists(self._path):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 

@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 from quotemart.schemas import RESPONSES
 from quotemart.sources.feeds import FEEDS, Feed
 from quotemart.sources.files import Folder
-from quotemart.sources.tables import Table
+from quotemart.sources.tables import Draft, Table
+
+_ATTACHED = "attached"
 
 _STREAM_OPTIONS = {
     # Cuts a backlog into micro-batches of bounded size. Nothing is skipped.
@@ -61,7 +63,7 @@ def read_raw(spark: SparkSession, location: str, feed: Feed, all_fields: bool =
     folder = Folder(spark, location)
     if not any(folder.has(f"{each.table}.parquet") or folder.has(each.table) for each in FEEDS):
         raise FileNotFoundError(f"there are no raw tables at {location}")
-    if folder.has(feed.table) or not folder.has(f"{feed.table}.parquet"):
+    if not folder.has(f"{feed.table}.parquet") or Table(spark, f"{location}/{feed.table}").exists():
         return read_loaded(spark, location, feed, all_fields)
     path = parquet_path(location, feed.table)
     if all_fields:
@@ -82,27 +84,33 @@ def attach_raw_tables(
     """Start a raw area as a copy of the plain Parquet tables at ``source``, sharing their files."""
     for feed in feeds:
         table = Table(spark, f"{raw_location}/{feed.table}")
-        table.attach(parquet_path(source, feed.table), batch="attached")
+        table.attach(parquet_path(source, feed.table), _ATTACHED)
+
+
+def draft_raw_table(spark: SparkSession, location: str, feed: Feed) -> Draft:
+    """The raw table to load into. The first load takes over a plain Parquet table beside it."""
+    table = Table(spark, f"{location}/{feed.table}").draft()
+    if not table.exists() and Folder(spark, location).has(f"{feed.table}.parquet"):
+        table.attach(parquet_path(location, feed.table), _ATTACHED)
+    return table
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Parquet files as a stream. The options are those of Spark's file source."""
-    reader = spark.readStream.schema(schema).options(**_STREAM_OPTIONS | options)
-    # The file source takes a folder or a pattern, so a single file is named by a pattern.
-    parent, _, name = path.rpartition("/")
-    return reader.parquet(path if Folder(spark, path).exists() else f"{parent or '.'}/{{{name}}}")
+    if Folder(spark, path).is_file():
+        # The file source takes a folder or a pattern, so a single file is named by a pattern.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).options(**_STREAM_OPTIONS | options).parquet(path)
 
 
 def read_raw_stream(spark: SparkSession, location: str, feed: Feed, **options: str) -> DataFrame:
-    """A feed's raw table as a stream.
+    """All of a feed's files under ``location`` as a stream, the loader's and plain ones alike.
 
     Rows of a load that was stopped and started again can come twice, as in any raw log.
     """
-    if Folder(spark, location).has(feed.table):
-        path, options = f"{location}/{feed.table}", {"recursiveFileLookup": "true", **options}
-    else:
-        path = parquet_path(location, feed.table)
-    return read_stream(spark, path, feed.schema, **options)
+    either_layout = f"{location}/{{{feed.table},{feed.table}.parquet}}"
+    return read_stream(spark, either_layout, feed.schema, recursiveFileLookup="true", **options)
 
 
 def literal_rows(

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemart.functions.clock import utc_date
 from quotemart.functions.prices import bar_faults, trend_label
 from quotemart.functions.rows import any_of, names_that_hold
+from quotemart.functions.windows import by_session
 from quotemart.operators.marts import keyed_bars
-from quotemart.operators.metrics import DAILY_TREND, by_session, with_metrics
+from quotemart.operators.metrics import DAILY_TREND, with_metrics
 from quotemart.operators.staging import PRICE_LOG, newest_bars, stage_prices
 from quotemart.plans.facts import fact_table
 from quotemart.schemas import BAR_KEY, EXTRACTED_AT, METRICS, TREND_FLAG

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemart.functions.clock import period_number
-from quotemart.operators.metrics import so_far
+from quotemart.functions.windows import so_far
 from quotemart.operators.responses import (
     ACCEPTED,
     REFUSED,

@@ -46,8 +46,10 @@ def test_split_bands_include_their_edges(spark):
 def test_the_earliest_of_equal_drawdowns_counts(spark):
     dates = weekdays(8)
     rows = price_history("AAA", [10, 10, 5, 0, 9, 10, 20, 10]) + price_history("UP", [1, 1, 2])
+    rows += price_history("TENTH", [3, "2.7", 10, 9])
     assert tuples(max_drawdown(bars_of(spark, rows))) == [
         ("AAA", 7, 0.5, dates[0], dates[2], dates[5]),
+        ("TENTH", 4, pytest.approx(0.1), dates[0], dates[1], dates[2]),
         ("UP", 3, 0.0, None, None, None),
     ]
 

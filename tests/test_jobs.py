@@ -120,7 +120,19 @@ def test_loading_and_freshness_report_through_the_exit_status(spark, tmp_path):
     with pytest.raises(SystemExit):
         run(spark, *load)
     assert run(spark, *load, "--feeds", "daily", "overview") == 0
-    assert run(spark, "freshness", "--raw", raw, "--run-at", "2026-07-01") == 1
+    freshness = ("freshness", "--run-at", "2026-07-01", "--feeds")
+    assert run(spark, *freshness, "overview", "--raw", raw) == 0
+    assert run(spark, *freshness, "daily", "--raw", raw) == 1
+    assert run(spark, *freshness, "daily", "--raw", tmp_path / "nowhere") == 2
+
+
+def test_the_rows_behind_a_failed_check_can_be_shown(spark, tmp_path, capsys):
+    rows = [price_row("SOUND", "2026-01-05", 5), price_row("UPSIDE", "2026-01-05", 5, high="1")]
+    raw = write_inputs(tmp_path, rows)
+    assert run(spark, "violations", "staged_prices.high_not_below_low", "--raw", raw) == 0
+    shown = capsys.readouterr().out
+    assert "UPSIDE" in shown and "SOUND" not in shown
+    assert run(spark, "violations", "no.such_check", "--raw", raw) == 2
 
 
 def test_a_query_can_be_written_out(spark, tmp_path, awkward_folder):

@@ -10,7 +10,16 @@ from quotemart.plans.load import REJECTED_RESPONSES, EmptyFeedError, load_backlo
 from quotemart.sources.feeds import DAILY, OVERVIEW, WEEKLY, select_feeds
 from quotemart.sources.inputs import read_loaded, read_raw, read_responses
 from quotemart.sources.tables import Table
-from tests.builders import STAMP, landed, price_body, profile_fields, response, tuples
+from tests.builders import (
+    STAMP,
+    landed,
+    price_body,
+    price_row,
+    profile_fields,
+    response,
+    tuples,
+    write_inputs,
+)
 
 GOOD = json.dumps(price_body({"2026-01-05": 10}))
 
@@ -141,6 +150,12 @@ def test_appends_widen_and_a_replacement_starts_afresh(spark, tmp_path):
     assert tuples(replaced, *replaced.columns[4:]) == [("e",)]
 
 
+def test_loading_beside_a_plain_parquet_table_keeps_its_history(spark, tmp_path):
+    write_inputs(tmp_path, daily=[price_row("OLD", "2026-01-02", 1)])
+    load(spark, tmp_path, [response(DAILY, GOOD, "NEW")])
+    assert tuples(read_raw(spark, str(tmp_path), DAILY), "symbol") == [("NEW",), ("OLD",)]
+
+
 def test_a_backlog_loads_each_run_whole_or_not_at_all(spark, tmp_path):
     rows = [
         response(DAILY, GOOD, "KEPT", run_id=1),

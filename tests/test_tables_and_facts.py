@@ -141,9 +141,10 @@ def test_a_refresh_rewrites_each_tickers_tail_and_equals_a_rebuild(spark, tmp_pa
     rows = price_history("AAA", closes, FIRST) + price_history("BBB", closes, FIRST)
     mart = fact_table(spark, str(tmp_path), "month")
     refresh_performance(mart, bars_of(spark, rows), FIRST)
-    corrected = bars_of(spark, [*rows, price_row("AAA", rows[80]["trade_date"], 90, SECOND)])
-    for run_at in (SECOND, THIRD):
-        refresh_performance(mart, corrected, run_at)
+    correction = price_row("AAA", rows[80]["trade_date"], 90, SECOND)
+    refresh_performance(mart, bars_of(spark, [correction]), SECOND)
+    corrected = bars_of(spark, [*rows, correction])
+    refresh_performance(mart, corrected, THIRD)
     assert by_date(mart.read(), "_loaded_at") == [FIRST] * 80 + [SECOND] * 40 + [FIRST] * 120
     rebuilt = performance_fact(with_metrics(corrected)).drop("_extracted_at", "_loaded_at")
     assert_same_rows(mart.read().drop("_loaded_at"), rebuilt)
