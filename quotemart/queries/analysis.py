@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemart.operators import peers, similarity, smoothing, trends
+from quotemart.operators import backtests, peers, similarity, smoothing, trends
 from quotemart.operators.market import return_series, risk_profiles
 from quotemart.operators.metrics import daily_returns, rolling_windows
-from quotemart.queries.common import bars, companies
+from quotemart.queries.common import bars, companies, report
 
 
 def trend_crossovers(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,6 +20,16 @@ def trend_spells(spark: SparkSession, folder: str) -> DataFrame:
     return trends.spells(rolling_windows(bars(spark, folder)))
 
 
+def trend_following_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether holding each ticker only in its uptrends would have beaten holding it throughout."""
+    return backtests.trend_following(rolling_windows(bars(spark, folder)))
+
+
+def value_at_risk_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How often losses exceeded the 99 percent limit that the published volatility implied."""
+    return backtests.value_at_risk_breaches(report(spark, folder))
+
+
 def exponential_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Exponentially weighted averages and volatility, which react sooner than fixed windows."""
     return smoothing.exponential_trend(daily_returns(bars(spark, folder)))

@@ -15,7 +15,7 @@ from quotemart.operators.metrics import rolling_windows, with_metrics
 from quotemart.operators.models import ROLLING, derive_models
 from quotemart.operators.staging import PRICE_LOG, PROFILE_LOG
 from quotemart.plans.build import CHECK_RESULTS
-from quotemart.quality import freshness, suite
+from quotemart.quality import diagnostics, freshness, suite
 from quotemart.quality.checks import Relations, count_rule_failures, list_rule_failures
 from quotemart.quality.gate import audit
 from quotemart.queries.common import (
@@ -28,7 +28,7 @@ from quotemart.queries.common import (
     twice_merged_fact,
 )
 from quotemart.schemas import BAR_KEY
-from quotemart.sources.feeds import FEEDS, Feed
+from quotemart.sources.feeds import DAILY, FEEDS, Feed
 from quotemart.sources.inputs import read_raw, read_raw_tables
 from quotemart.sources.scratch import materialize
 
@@ -167,3 +167,18 @@ def source_freshness(spark: SparkSession, folder: str, now: datetime = RUN_AT) -
 def symbol_freshness(spark: SparkSession, folder: str, now: datetime = RUN_AT) -> DataFrame:
     """For each symbol and feed, whether it is fresh, stale or was never fetched."""
     return freshness.symbol_freshness(read_raw_tables(spark, folder), responses(spark, folder), now)
+
+
+def stale_price_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of five or more sessions with the very same close."""
+    return diagnostics.stale_price_runs(bars(spark, folder))
+
+
+def repeated_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily extracts that were loaded more than once."""
+    return diagnostics.repeated_extracts(read_raw(spark, folder, DAILY))
+
+
+def symbol_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers that are probably another spelling of a main ticker, with the evidence."""
+    return diagnostics.symbol_aliases(bars(spark, folder))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemart.operators.frames import tagged_union
+from quotemart.operators.responses import is_accepted
 from quotemart.queries.common import FACT_GRAIN, RESPONSES_TABLE, companies
 from quotemart.schemas import EXTRACTED_AT, RESPONSES
 from quotemart.sources.feeds import DAILY, FEEDS
@@ -58,13 +59,13 @@ def stream_load_responses(spark: SparkSession, folder: str) -> DataFrame:
     raw_location = scratch_folder(spark, "raw")
     responses.load_continuously(_responses(spark, folder), raw_location).awaitTermination()
     tables = {feed.table: read_loaded(spark, raw_location, feed) for feed in FEEDS}
-    counts = Table(spark, f"{raw_location}/{responses.LOAD_COUNTS}").read()
+    calls = Table(spark, f"{raw_location}/{responses.LOADED_CALLS}").read()
     return (
-        counts.unionByName(tagged_union(tables, "table_name"), allowMissingColumns=True)
+        calls.unionByName(tagged_union(tables, "table_name"), allowMissingColumns=True)
         .groupBy("table_name", "symbol")
         .agg(
-            F.sum("accepted").alias("accepted"),
-            F.sum("rejected").alias("rejected"),
+            F.count_if(is_accepted()).alias("accepted"),
+            F.count_if(~is_accepted()).alias("rejected"),
             F.count(EXTRACTED_AT).alias("rows_landed"),
             F.max(EXTRACTED_AT).alias("newest_extracted_at"),
         )

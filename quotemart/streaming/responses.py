@@ -3,31 +3,29 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemart.functions.clock import period_number
+from quotemart.functions.clock import period_number, utc_date
 from quotemart.functions.windows import so_far
 from quotemart.operators.responses import (
     ACCEPTED,
     REFUSED,
     TRANSPORT_FAILURES,
     rejected,
-    response_counts,
     unpack,
     validate,
 )
 from quotemart.plans.facts import upsert
 from quotemart.plans.load import land
 from quotemart.schemas import EXTRACTED_AT
-from quotemart.session import cached, run_together
+from quotemart.session import cached
 from quotemart.sources.tables import Partitioning, Table
 from quotemart.streaming.sinks import batch_name, fold, start
 
-LOAD_COUNTS = "load_counts"
+LOADED_CALLS = "loaded_calls"
 EXTRACT_HEALTH = "extract_health"
 FAILURE_BURSTS = "failure_bursts"
 FAILED_CALLS = "failed_calls"
@@ -36,24 +34,30 @@ FAILED_CALLS = "failed_calls"
 def load_continuously(
     responses: DataFrame, raw_location: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Land responses in the three raw tables exactly once, and record rejects and counts.
+    """Land responses in the three raw tables exactly once, and record each call's outcome.
 
-    The state store drops redeliveries, at eight bytes of key per call. Writes are named after
-    their micro-batch, so a replayed batch isn't added twice.
+    Redeliveries are recognised from that record rather than in the state store, which would
+    shuffle every copy's body to one task. Copies share their stamp, so only the record of their
+    own day is read. Writes are named after their micro-batch, so a replay adds nothing twice.
     """
+    layout = Partitioning.by_date("extracted_on", "day", cluster_by=["response_id"])
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        spark, name = batch.sparkSession, batch_name(batch, batch_id)
-        with cached(unpack(batch)) as unpacked:
-            counts = unpacked.groupBy("table_name", "symbol").agg(*response_counts())
-            run_together(
-                spark,
-                partial(land, unpacked, raw_location, name),
-                partial(Table(spark, f"{raw_location}/{LOAD_COUNTS}").append, counts, name),
+        name = batch_name(batch, batch_id)
+        calls = Table(batch.sparkSession, f"{raw_location}/{LOADED_CALLS}", layout)
+        fresh = batch.dropDuplicates(["response_id"])
+        if calls.exists():
+            seen = calls.read(layout.touched_by(batch)).where(F.col("batch") != name)
+            fresh = fresh.join(seen, "response_id", "left_anti")
+        with cached(unpack(fresh)) as unpacked:
+            land(unpacked, raw_location, name)
+            outcomes = unpacked.select(
+                "response_id", "extracted_on", "table_name", "symbol", "status", "row_count"
             )
+            upsert(calls, outcomes.withColumn("batch", F.lit(name)), ["response_id"])
 
-    writer = responses.dropDuplicates(["response_id"]).writeStream.foreachBatch(take_in)
-    return start(writer, raw_location, LOAD_COUNTS, interval)
+    dated = responses.withColumn("extracted_on", utc_date(EXTRACTED_AT))
+    return start(dated.writeStream.foreachBatch(take_in), raw_location, LOADED_CALLS, interval)
 
 
 def hourly_health(responses: DataFrame) -> DataFrame:

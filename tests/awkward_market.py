@@ -83,7 +83,8 @@ def _daily_rows(rng: random.Random, closes: dict) -> list[dict]:
             rows += _extract(rng, symbol, own, stamp)
     rows.append(price_row("ÉTÉ", "2026-06-24", 50, at("2026-06-23 23:59")))
     rows.append(price_row("ÉTÉ", "2025-11-28", None, nights[0]))
-    return rows
+    loaded_twice = _extract(rng, "TWIN", closes["TWIN"], nights[1])
+    return rows + loaded_twice
 
 
 def _weekly_rows(rng: random.Random, closes: dict) -> list[dict]:
