@@ -20,7 +20,7 @@ FIRST_DIMENSION_BUILD_AT = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 def _as_view(rows: DataFrame, name: str) -> DataFrame:
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 def staged_prices(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:

@@ -94,21 +94,28 @@ def test_a_night_without_profiles_writes_nothing(spark, tmp_path):
 
 
 def test_an_unreadable_row_stops_a_build_unless_its_ticker_is_held_back(spark, tmp_path):
-    # The text 'None' is a made-up corruption.
-    prices = [*price_history("AAA", [1, 2]), price_row("BAD", "2026-01-09", "None")]
-    raw = write_inputs(tmp_path / "raw", prices, profiles=map(profile_row, ("AAA", "BAD")))
-    build = ("build", "--raw", raw, "--destination", tmp_path, "--run-at", "2026-06-02")
+    def build(prices, *options) -> int:
+        raw = write_inputs(tmp_path / "raw", prices, profiles=map(profile_row, ("AAA", "BAD")))
+        return run(spark, "build", "--raw", raw, "--destination", tmp_path, *options)
+
+    def published_tickers() -> list[set[str]]:
+        marts = (Table(spark, f"{tmp_path}/{name}").read() for name in MARTS)
+        return [{ticker for (ticker,) in tuples(mart, "ticker")} for mart in marts]
 
-    assert run(spark, *build) == 1
-    assert not any(Table(spark, f"{tmp_path}/{name}").exists() for name in MARTS)
+    sound = price_history("AAA", [1, 2]) + price_history("BAD", [1, 2])
+    assert build(sound, "--run-at", "2026-06-02") == 0
+
+    # The text 'None' is a made-up corruption.
+    spoilt = [*sound, price_row("BAD", "2026-01-09", "None")]
+    assert build(spoilt, "--run-at", "2026-06-03") == 1
+    assert published_tickers() == [{"AAA", "BAD"}] * 4
     quarantined = Table(spark, f"{tmp_path}/{QUARANTINE}/{DAILY.table}").read()
     assert tuples(quarantined, "symbol", "close") == [("BAD", "None")]
 
-    assert run(spark, *build, "--hold-back-faulty") == 0
+    assert build(spoilt, "--run-at", "2026-06-03", "--hold-back-faulty") == 0
+    assert published_tickers() == [{"AAA"}] * 4
     held_back = Table(spark, f"{tmp_path}/{HELD_BACK_TICKERS}").read()
     assert tuples(held_back) == [("BAD", "unreadable_raw_daily_prices")]
-    for name in MARTS:
-        assert set(tuples(Table(spark, f"{tmp_path}/{name}").read(), "ticker")) == {("AAA",)}
 
 
 def test_loading_and_freshness_report_through_the_exit_status(spark, tmp_path):
