@@ -54,7 +54,9 @@ def risk_profiles(bars: DataFrame, min_observations: int = MIN_OBSERVATIONS) ->
     """
     returns = materialize(usable_returns(bars), "returns")
     own, market = F.col("daily_return"), F.col("market_return")
-    market_returns = returns.groupBy("trade_date").agg(F.avg(own).alias("market_return"))
+    # A sum of decimals doesn't depend on the order in which the tasks' parts arrive.
+    mean = F.avg(own.cast("decimal(20,20)")).cast("double")
+    market_returns = returns.groupBy("trade_date").agg(mean.alias("market_return"))
     market_varies, own_varies = F.min(market) < F.max(market), F.min(own) < F.max(own)
     beta = F.when(market_varies, F.when(own_varies, F.regr_slope(own, market)).otherwise(0.0))
     return (

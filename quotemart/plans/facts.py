@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,8 @@ from quotemart.operators.changes import LOOKBACK_DAYS, changed_bars, recomputed_
 from quotemart.operators.marts import PERFORMANCE_COLUMNS, PRICE_KEY, price_fact
 from quotemart.operators.metrics import with_metrics
 from quotemart.operators.staging import stage_prices
+from quotemart.plans.merges import upsert
 from quotemart.schemas import BAR_KEY, LOADED_AT
-from quotemart.session import cached
 from quotemart.sources.tables import Partitioning, Table
 
 
@@ -23,21 +22,6 @@ def fact_table(spark: SparkSession, path: str, grain: str = "day") -> Table:
     return Table(spark, path, Partitioning.by_date("trade_date", grain, cluster_by=BAR_KEY))
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> Table:
-    """Replace the stored rows that have the same keys and insert the rest.
-
-    Only partitions that receive rows are read and rewritten, so a row's keys must decide its
-    partition. New columns are added, null in the rows that stay, and none is dropped.
-    """
-    if not table.exists():
-        return table.replace(rows)
-    with cached(rows):
-        if touched := table.partitioning.touched_by(rows):
-            kept = table.read(touched).join(rows, list(keys), "left_anti")
-            table.replace_partitions(kept.unionByName(rows, allowMissingColumns=True))
-    return table
-
-
 def merge_cutoff(fact: Table, lookback_days: int = LOOKBACK_DAYS) -> date | None:
     """The first session that the next merge takes in; none if the fact is absent or empty."""
     partitions = fact.parts()

@@ -18,6 +18,8 @@ from quotemart.operators.frames import tagged_union, union_all
 
 ERROR, WARN, PASS = "error", "warn", "pass"
 
+NOT_NULL = "not_null:"
+
 Relations = Mapping[str, DataFrame]
 
 
@@ -112,7 +114,7 @@ class CrossCheck(Check):
 
 
 def not_null(relation: str, *columns: str) -> list[RowRule]:
-    return [RowRule(relation, f"not_null:{name}", f"`{name}` IS NOT NULL") for name in columns]
+    return [RowRule(relation, NOT_NULL + name, f"`{name}` IS NOT NULL") for name in columns]
 
 
 def unique(relation: str, *columns: str) -> UniqueKey:
@@ -132,18 +134,23 @@ def _by_relation(rules: Iterable[RowRule]) -> dict[str, list[RowRule]]:
     return grouped
 
 
-def count_rule_failures(rules: Iterable[RowRule], relations: Relations) -> DataFrame:
-    """Per rule, its ``rows_in_scope`` and ``failures``, from one aggregate per relation."""
+def count_rule_failures(
+    rules: Iterable[RowRule], relations: Relations, with_scope: bool = False
+) -> DataFrame:
+    """Each rule's ``failures``, and if asked its ``rows_in_scope``, in one pass per relation."""
 
     def tally(rows: DataFrame, own_rules: list[RowRule]) -> DataFrame:
-        tallies = (
+        tallies = [
             F.struct(
                 *rule.labels(),
-                F.expr(f"count_if({rule.where}) AS rows_in_scope"),
+                *([F.expr(f"count_if({rule.where}) AS rows_in_scope")] if with_scope else []),
                 F.count_if(rule.fails(rows)).alias("failures"),
             )
             for rule in own_rules
-        )
+        ]
+        if not with_scope and all(rule.name.startswith(NOT_NULL) for rule in own_rules):
+            # Given this filter, Parquet's statistics clear a raw log without its rows being read.
+            rows = rows.where(any_of(rule.fails(rows) for rule in own_rules))
         return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
     return union_all(tally(relations[name], own) for name, own in _by_relation(rules).items())
@@ -173,6 +180,6 @@ def run_checks(checks: Sequence[Check], relations: Relations) -> DataFrame:
         if not isinstance(check, RowRule)
     ]
     if rules := [check for check in checks if isinstance(check, RowRule)]:
-        counts.append(count_rule_failures(rules, relations).drop("rows_in_scope"))
+        counts.append(count_rule_failures(rules, relations))
     status = F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity"))
     return union_all(counts).withColumn("status", status)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemart.operators import history
 from quotemart.operators.staging import price_observations, profile_observations
-from quotemart.plans.build import quarantine
+from quotemart.plans.stage import quarantine
 from quotemart.queries.common import bars, scratch_table
 from quotemart.schemas import BAR_KEY
 from quotemart.session import run_together

@@ -112,7 +112,7 @@ def check_price_rules(spark: SparkSession, folder: str, today: date = RUN_AT.dat
 def check_metric_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in scope and failures of the checks on returns, averages, flags and labels."""
     relations = _relations(spark, folder, _stored_metrics(spark, folder))
-    counts = count_rule_failures(suite.METRIC_RULES, relations)
+    counts = count_rule_failures(suite.METRIC_RULES, relations, with_scope=True)
     return counts.withColumnRenamed("check_name", "rule")
 
 

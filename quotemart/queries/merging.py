@@ -58,7 +58,7 @@ class _StoppedWhileWriting(Table):
     That is the worst moment: if the session showed, the next cutoff would skip all before it.
     """
 
-    def _write(self, rows: DataFrame, batch: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, batch: str | None = None) -> dict[str, str]:
         newest = rows.agg(F.max("trade_date")).scalar()
         super()._write(rows.where(F.col("trade_date") == newest), batch)
         raise InterruptedError(f"stopped while writing {self.path}")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemart.operators import marts, metrics, models
 from quotemart.operators.staging import extracted_before, stage_companies, stage_prices
-from quotemart.plans.build import quarantine
 from quotemart.plans.facts import merge_price_log
+from quotemart.plans.stage import quarantine
 from quotemart.queries.common import FACT_GRAIN, RUN_AT, bars, report, scratch_fact, scratch_table
 from quotemart.sources.feeds import DAILY, OVERVIEW
 from quotemart.sources.inputs import read_raw

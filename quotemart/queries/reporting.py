@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemart.operators import calendar, dashboard, metrics, rollups, sketches
 from quotemart.operators.staging import stage_weekly_prices
-from quotemart.plans.build import quarantine
+from quotemart.plans.stage import quarantine
 from quotemart.queries.common import bars, report
 from quotemart.sources.feeds import DAILY, WEEKLY
 from quotemart.sources.inputs import read_raw, read_raw_tables

@@ -94,7 +94,7 @@ class Table:
     def replace(self, rows: DataFrame) -> Table:
         """Make the rows the table's whole contents and their columns its schema."""
         listing = self._listing()
-        self._commit(_Listing(listing.number, rows.schema, self._layout, self._write(rows, "all")))
+        self._commit(_Listing(listing.number, rows.schema, self._layout, self._write(rows)))
         return self
 
     def append(self, rows: DataFrame, batch: str) -> Table:
@@ -121,9 +121,13 @@ class Table:
             raise ValueError("only a partitioned table has partitions to replace")
         listing = self._listing_to_change()
         rows, schema = _widen(listing.schema, rows)
-        self._extend(listing, schema, self._write(rows, "all"))
+        self._extend(listing, schema, self._write(rows))
         return self
 
+    def clear(self) -> None:
+        """Start over as if the table had never been written. Its files become unused."""
+        self._commit(_Listing(self._listing().number, StructType(), self._layout, {}))
+
     def draft(self) -> Draft:
         return Draft(self)
 
@@ -146,11 +150,11 @@ class Table:
     def _resolve(self, folder: str) -> str:
         return self.path + folder[1:] if folder.startswith("./") else folder
 
-    def _write(self, rows: DataFrame, batch: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, batch: str | None = None) -> dict[str, str]:
         folder = f"./write={utc():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         if not self.partitioning:
             rows.write.parquet(self._resolve(folder))
-            return {batch: folder}
+            return {batch or folder: folder}
         writer = self.partitioning.arrange(rows).write.partitionBy(self.partitioning.column)
         writer.parquet(self._resolve(folder))
         return self._partitions_in(folder)

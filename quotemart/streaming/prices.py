@@ -16,10 +16,11 @@ from quotemart.operators.marts import keyed_bars
 from quotemart.operators.metrics import DAILY_TREND, with_metrics
 from quotemart.operators.staging import PRICE_LOG, newest_bars, stage_prices
 from quotemart.plans.facts import fact_table
+from quotemart.plans.merges import fold
 from quotemart.schemas import BAR_KEY, EXTRACTED_AT, METRICS, TREND_FLAG
 from quotemart.session import run_together
 from quotemart.sources.tables import Partitioning, Table
-from quotemart.streaming.sinks import batch_name, fold, start
+from quotemart.streaming.sinks import batch_name, start
 
 LIVE_PRICES = "live_prices"
 UNREADABLE_PRICES = "unreadable_prices"

@@ -18,12 +18,12 @@ from quotemart.operators.responses import (
     unpack,
     validate,
 )
-from quotemart.plans.facts import upsert
 from quotemart.plans.load import land
+from quotemart.plans.merges import fold, upsert
 from quotemart.schemas import EXTRACTED_AT
 from quotemart.session import cached
 from quotemart.sources.tables import Partitioning, Table
-from quotemart.streaming.sinks import batch_name, fold, start
+from quotemart.streaming.sinks import batch_name, start
 
 LOADED_CALLS = "loaded_calls"
 EXTRACT_HEALTH = "extract_health"

@@ -1,15 +1,10 @@
-"""Starting a stream, and folding its micro-batches into tables so that replays do no harm."""
+"""Starting a stream so that it can resume, and naming its micro-batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotemart.session import cached
-from quotemart.sources.tables import Table
-
 
 def start(
     writer: DataStreamWriter, destination: str, name: str, interval: str | None
@@ -24,17 +19,3 @@ def batch_name(batch: DataFrame, batch_id: int) -> str:
     """A name that a micro-batch keeps when replayed, and that no other checkpoint's batch has."""
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     return f"stream-{query_id}-{batch_id}"
-
-
-def fold(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Combine rows with the stored ones in their partitions, and return those partitions.
-
-    ``rows`` must already be in combined form. If ``combine`` ignores order and repetition, as
-    minima, maxima and set unions do, then so does the table, and a batch can safely be replayed.
-    """
-    if not table.exists():
-        return table.replace(rows).read()
-    with cached(rows):
-        if touched := table.partitioning.touched_by(rows):
-            table.replace_partitions(combine(table.read(touched).unionByName(rows)))
-    return table.read(touched)

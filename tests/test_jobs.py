@@ -8,8 +8,9 @@ import pytest
 from quotemart import cli
 from quotemart.operators.models import MARTS, PRICE_FACT, REPORT
 from quotemart.plans import nightly
-from quotemart.plans.build import CHECK_RESULTS, HELD_BACK_TICKERS, QUARANTINE
+from quotemart.plans.build import CHECK_RESULTS, HELD_BACK_TICKERS
 from quotemart.plans.load import EmptyFeedError
+from quotemart.plans.stage import QUARANTINE, stage_new_batches
 from quotemart.queries.publishing import nightly_run
 from quotemart.queries.sql import statement
 from quotemart.schemas import RAW_PROFILE, RESPONSES
@@ -25,6 +26,7 @@ from tests.builders import (
     price_row,
     profile_fields,
     profile_row,
+    raw_prices,
     response,
     tuples,
     weekdays,
@@ -85,6 +87,26 @@ def test_nights_accumulate_survive_a_stop_and_never_publish_bad_data(spark, tmp_
     assert Table(spark, f"{marts}/{REPORT}").read().count() == 10
 
 
+def test_staging_reads_each_batch_once_and_starts_over_after_a_replacement(spark, tmp_path):
+    log, destination = Table(spark, f"{tmp_path}/log"), str(tmp_path)
+    # The text '-' is a made-up corruption. The second batch is an older extract that came late.
+    first = price_history("AAA", [1, 2, "-"])
+    second = price_history("AAA", [5, 6, 7, "-"], STAMP - timedelta(days=1))
+    stage_new_batches(log.append(raw_prices(spark, first), "first"), destination)
+    for file in tmp_path.glob("log/*/*.parquet"):
+        file.write_text("must not be read again")
+
+    log.append(raw_prices(spark, second), "second")
+    for _ in range(2):
+        bars, unreadable = stage_new_batches(log, destination)
+        assert by_date(bars, "close_price") == [1, 2, 7]
+        assert unreadable.count() == 2
+
+    bars, unreadable = stage_new_batches(log.replace(raw_prices(spark, second[:1])), destination)
+    assert by_date(bars, "close_price") == [5]
+    assert unreadable.count() == 0
+
+
 def test_a_night_without_profiles_writes_nothing(spark, tmp_path):
     landing = tmp_path / "landing.parquet"
     write_rows(landing, [response(DAILY, price_body({"2026-01-05": 1}))], RESPONSES)

@@ -65,6 +65,10 @@ def test_a_merge_cutoff_reaches_the_parquet_reader(spark, awkward_folder, final_
     assert "GreaterThanOrEqual(trade_date,2026-06-20)" in final_plan(recent)
 
 
+def test_null_checks_on_a_raw_log_reach_the_parquet_reader(final_plan):
+    assert "[Or(Or(IsNull(symbol),IsNull(trade_date))" in final_plan("check_not_null")
+
+
 def test_only_the_used_profile_columns_are_read(final_plan):
     assert "Description" not in final_plan("market_cap_per_ticker")
 
