@@ -186,7 +186,7 @@ _OPTIONS = {
     "--run-at": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has an offset"},
     "--grain": {"choices": ("day", "month", "year"), "default": "day", "help": "partition size"},
     "--lookback-days": {"type": int, "default": LOOKBACK_DAYS},
-    "--full-refresh": {"action": "store_true", "help": "rebuild the price fact instead of merging"},
+    "--full-refresh": {"action": "store_true", "help": "rebuild everything from the whole log"},
     "--hold-back-faulty": {"action": "store_true", "help": "publish without the faulty tickers"},
     "--severity": {
         "type": _severity,

@@ -50,12 +50,12 @@ def forecast_volatility(rolling: DataFrame, split: date, horizon: int = 30) -> D
     examples = _examples(rolling, VOLATILITY, features, horizon)
 
     plausible = F.col("outcome").between(_LEAST_VOLATILITY, IMPLAUSIBLE_VOLATILITY)
-    training = _training_rows(examples.where(plausible), split, F.log("outcome"))
+    training = _known_before(examples, split).where(plausible).withColumn("label", F.log("outcome"))
     if training.count() < MIN_TRAINING_ROWS:
         predicted = F.col("current")
     else:
-        model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
-        predicted = F.least(F.exp(_linear_score(model)), F.lit(IMPLAUSIBLE_VOLATILITY))
+        score = _fitted_score(LinearRegression(solver="normal", regParam=_RIDGE), training)
+        predicted = F.least(F.exp(score), F.lit(IMPLAUSIBLE_VOLATILITY))
     return examples.where(F.col("trade_date") >= split).select(
         *BAR_KEY,
         F.col("current").alias("current_volatility"),
@@ -81,6 +81,9 @@ def forecast_trend_flips(rolling: DataFrame, split: date, horizon: int = 5) -> D
     The closes about to leave both averages are known. So the main feature is the gap that the
     averages would have if the price stood still, in units of a day's typical move and signed
     so that positive means the trend holds.
+
+    Features lie on a grid, so however many examples there are, the solver iterates over at most
+    60,000 weighted cells.
     """
     close = F.col("close_price").cast("double")
     price = F.last(close, ignorenulls=True).over(so_far(by_session()))
@@ -95,21 +98,23 @@ def forecast_trend_flips(rolling: DataFrame, split: date, horizon: int = 5) -> D
     daily_move = F.abs(price) * volatility / SESSIONS_PER_YEAR**0.5
     direction = F.when(F.col(TREND_FLAG), 1.0).otherwise(-1.0)
 
-    def margin(gap: Column) -> Column:
+    def margin(gap: Column, step: float) -> Column:
         moves = F.coalesce(F.try_divide(direction * gap, daily_move), F.lit(0.0))
-        return _clamp(moves, -_LARGEST_MARGIN, _LARGEST_MARGIN)
+        return F.rint(_clamp(moves, -_LARGEST_MARGIN, _LARGEST_MARGIN) / step) * step
 
-    coming = margin(average_if_still(MA_30) - average_if_still(MA_50))
-    present = margin((F.col(MA_30) - F.col(MA_50)).cast("double"))
+    coming = margin(average_if_still(MA_30) - average_if_still(MA_50), step=0.02)
+    present = margin((F.col(MA_30) - F.col(MA_50)).cast("double"), step=0.25)
     examples = _examples(rolling, TREND_FLAG, [coming, F.tanh(5 * coming), present], horizon)
 
     flipped = F.col("outcome") != F.col("current")
-    training = _training_rows(examples, split, flipped.cast("double"))
-    rows, flips = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if rows < MIN_TRAINING_ROWS or flips in (0, rows):
+    cells = _known_before(examples, split).groupBy("inputs", flipped.cast("double").alias("label"))
+    training = materialize(cells.count(), "training-cells")
+    rows, outcomes = training.agg(F.sum("count"), F.count_distinct("label")).first()
+    if outcomes < 2 or rows < MIN_TRAINING_ROWS:
         log_odds = -F.col("inputs")[0]
     else:
-        log_odds = _linear_score(LogisticRegression(regParam=_RIDGE, maxIter=25).fit(training))
+        learner = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=25)
+        log_odds = _fitted_score(learner, training)
     return examples.where(F.col("trade_date") >= split).select(
         *BAR_KEY,
         F.col("current").alias(TREND_FLAG),
@@ -154,16 +159,16 @@ def _examples(
     return materialize(examples.where(F.isnotnull("current")), "examples")
 
 
-def _training_rows(examples: DataFrame, split: date, label: Column) -> DataFrame:
-    known = examples.where((F.col("outcome_date") < split) & F.isnotnull("outcome"))
-    return known.select(array_to_vector("inputs").alias("features"), label.alias("label"))
+def _known_before(examples: DataFrame, split: date) -> DataFrame:
+    return examples.where((F.col("outcome_date") < split) & F.isnotnull("outcome"))
 
 
-def _linear_score(model) -> Column:
-    """A fitted linear model as an expression.
+def _fitted_score(learner: LinearRegression | LogisticRegression, training: DataFrame) -> Column:
+    """Fit a linear model of ``label`` on ``inputs``, and return its score as an expression.
 
     The weights' last digits depend on the order in which tasks finished, so they are cut off.
     """
+    model = learner.fit(training.withColumn("features", array_to_vector("inputs")))
     weights = model.coefficients.toArray().round(5).tolist()
     terms = (weight * F.col("inputs")[i] for i, weight in enumerate(weights))
     return sum(terms, F.lit(round(model.intercept, 5)))

@@ -28,12 +28,13 @@ from quotemart.sources.feeds import OVERVIEW
 from quotemart.sources.scratch import materialize
 
 # A hot symbol's price rows are already spread over its sessions, so their slices can be wider.
+# Pass narrower ones for a log in which one symbol's fetches crowd into a few hours.
 SESSION_LOG = Timeline(BAR_KEY, EXTRACTED_AT, timedelta(days=14))
 TICKER_LOG = Timeline(("ticker",), EXTRACTED_AT, timedelta(hours=6))
 SYMBOL_LOG = Timeline(("symbol",), EXTRACTED_AT, timedelta(hours=6))
 
 
-def restatements(observations: DataFrame) -> DataFrame:
+def restatements(observations: DataFrame, timeline: Timeline = SESSION_LOG) -> DataFrame:
     """Each price observation that differs from the one before it, and in what."""
     changed = names_that_hold(
         {
@@ -41,7 +42,7 @@ def restatements(observations: DataFrame) -> DataFrame:
             for field, name in zip(RAW_BAR_VALUES, BAR_VALUES)
         }
     )
-    return SESSION_LOG.changes(observations, BAR_VALUES).select(
+    return timeline.changes(observations, BAR_VALUES).select(
         *BAR_KEY,
         F.col(EXTRACTED_AT).alias("restated_at"),
         F.col("previous")[EXTRACTED_AT].alias("previous_extracted_at"),
@@ -67,14 +68,14 @@ def restatement_ages(restated: DataFrame) -> DataFrame:
     )
 
 
-def bar_versions(observations: DataFrame) -> DataFrame:
+def bar_versions(observations: DataFrame, timeline: Timeline = SESSION_LOG) -> DataFrame:
     """The price log without its repetition: a row per version of a bar, and when it held."""
-    return SESSION_LOG.versions(observations, BAR_VALUES)
+    return timeline.versions(observations, BAR_VALUES)
 
 
-def company_versions(observations: DataFrame) -> DataFrame:
+def company_versions(observations: DataFrame, timeline: Timeline = TICKER_LOG) -> DataFrame:
     """Company profiles as a slowly changing dimension; ``valid_to`` is exclusive."""
-    return TICKER_LOG.versions(observations, PROFILE).select(
+    return timeline.versions(observations, PROFILE).select(
         "ticker",
         "version",
         *PROFILE,
@@ -105,7 +106,7 @@ def with_profile_as_of(bars: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def field_changes(raw_profiles: DataFrame) -> DataFrame:
+def field_changes(raw_profiles: DataFrame, timeline: Timeline = SYMBOL_LOG) -> DataFrame:
     """A change feed over all fields of the wide profile log, compared as text.
 
     Extracts stay wide until they are compared, so only the changed fields become rows.
@@ -122,7 +123,7 @@ def field_changes(raw_profiles: DataFrame) -> DataFrame:
     changes = F.filter(side_by_side, lambda f: ~f["old_value"].eqNullSafe(f["new_value"]))
     previous_stamp = F.col("previous")[EXTRACTED_AT].alias("previous_extracted_at")
     return (
-        SYMBOL_LOG.changes(extracts, ["values"])
+        timeline.changes(extracts, ["values"])
         .select("symbol", EXTRACTED_AT, previous_stamp, F.inline(changes))
         .select(
             "symbol", EXTRACTED_AT, "field_name", "previous_extracted_at", "old_value", "new_value"
