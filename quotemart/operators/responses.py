@@ -150,6 +150,11 @@ def _bars_by_date(series: Column, dates: Column) -> Column:
     return F.when(malformed, F.raise_error(complaint)).otherwise(records)
 
 
+def outline(unpacked: DataFrame) -> DataFrame:
+    """Unpacked responses without their records: enough for counts, columns and rejects."""
+    return unpacked.drop("records")
+
+
 def response_counts() -> list[Column]:
     """Aggregates over unpacked responses: how many came, and how many rows they hold."""
     return [
@@ -163,9 +168,11 @@ def response_counts() -> list[Column]:
 def field_names(unpacked: DataFrame) -> DataFrame:
     """Every field name per endpoint, with its column name and the responses that hold it."""
     return (
-        unpacked.withColumn("field_name", F.explode("field_names"))
-        .groupBy("function", "field_name")
+        unpacked.groupBy("function", "field_names")
         .agg(F.count_distinct("response_id").alias("responses"))
+        .withColumn("field_name", F.explode("field_names"))
+        .groupBy("function", "field_name")
+        .agg(F.sum("responses").alias("responses"))
         .select(
             "function",
             "field_name",
@@ -179,16 +186,19 @@ def _column_sources(unpacked: DataFrame) -> DataFrame:
     """Everything that claims a raw column, with the sort key ``first_seen``.
 
     The loader's own columns come first, marked ``is_own``. A profile's echo of its symbol is
-    dropped in any spelling.
+    dropped in any spelling. Most responses have the same list of fields, so the lists are made
+    distinct before they are taken apart.
     """
     own = per_feed(lambda feed: F.lit(list(feed.leading_columns)))
     claims = F.posexplode(F.concat(own, "field_names")).alias("place", "field_name")
     is_echo = (F.col("table_name") == OVERVIEW.table) & F.col("column_name").rlike("(?i)^symbol$")
     return (
         unpacked.where(F.col("row_count") > 0)
-        .select("table_name", "function", "response_id", EXTRACTED_AT, claims)
+        .groupBy("table_name", "function", "field_names")
+        .agg(F.min(F.struct(EXTRACTED_AT, "response_id")).alias("first_response"))
+        .select("table_name", "function", "first_response", claims)
         .groupBy("table_name", "field_name", (F.col("place") < F.size(own)).alias("is_own"))
-        .agg(F.min(F.struct(EXTRACTED_AT, "response_id", "place")).alias("first_seen"))
+        .agg(F.min(F.struct("first_response", "place")).alias("first_seen"))
         .withColumn("column_name", column_name(F.col("field_name")))
         .where(F.col("is_own") | F.isnull("column_name") | ~is_echo)
     )

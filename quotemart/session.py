@@ -11,11 +11,13 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# No result depends on these; they keep streaming state off the heap and logs in UTC.
+# No result depends on these. Among other things they keep streaming state off the heap, and a
+# read batch of long response bodies within it.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

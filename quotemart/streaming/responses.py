@@ -14,6 +14,7 @@ from quotemart.operators.responses import (
     ACCEPTED,
     REFUSED,
     TRANSPORT_FAILURES,
+    outline,
     rejected,
     unpack,
     validate,
@@ -45,13 +46,14 @@ def load_continuously(
     def take_in(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch, batch_id)
         calls = Table(batch.sparkSession, f"{raw_location}/{LOADED_CALLS}", layout)
-        fresh = batch.dropDuplicates(["response_id"])
+        fresh = batch.dropDuplicates(["function", "response_id"])
         if calls.exists():
             seen = calls.read(layout.touched_by(batch)).where(F.col("batch") != name)
             fresh = fresh.join(seen, "response_id", "left_anti")
-        with cached(unpack(fresh)) as unpacked:
-            land(unpacked, raw_location, name)
-            outcomes = unpacked.select(
+        unpacked = unpack(fresh)
+        with cached(outline(unpacked)) as outlined:
+            land(unpacked, outlined, raw_location, name)
+            outcomes = outlined.select(
                 "response_id", "extracted_on", "table_name", "symbol", "status", "row_count"
             )
             upsert(calls, outcomes.withColumn("batch", F.lit(name)), ["response_id"])
