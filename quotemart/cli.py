@@ -201,6 +201,7 @@ _OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The commands and their options. Each command is described by its function's docstring."""
     parser = argparse.ArgumentParser(prog="quotemart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -237,6 +238,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(levelname)s %(message)s")
     logging.getLogger("quotemart").setLevel(logging.INFO)

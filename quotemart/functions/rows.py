@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR."""
     return reduce(operator.or_, conditions)
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND."""
     return reduce(operator.and_, conditions)
 
 

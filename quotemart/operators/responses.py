@@ -45,10 +45,12 @@ def per_feed(value: Callable[[Feed], Column | str]) -> Column:
 
 
 def is_accepted() -> Column:
+    """Whether a validated response holds data."""
     return F.col("status") == ACCEPTED
 
 
 def of_feeds(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The responses to the endpoints of the given feeds."""
     return responses.where(F.col("function").isin([feed.function for feed in feeds]))
 
 

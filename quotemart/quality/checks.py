@@ -114,16 +114,19 @@ class CrossCheck(Check):
 
 
 def not_null(relation: str, *columns: str) -> list[RowRule]:
+    """One rule per column that must be filled. Empty text counts as filled."""
     return [RowRule(relation, NOT_NULL + name, f"`{name}` IS NOT NULL") for name in columns]
 
 
 def unique(relation: str, *columns: str) -> UniqueKey:
+    """A check that the columns are a key of the relation."""
     return UniqueKey(relation, f"unique:{','.join(columns)}", columns)
 
 
 def accepted(
     relation: str, column: str, values: Iterable[str], severity: str = ERROR
 ) -> AcceptedValues:
+    """A check of a column against a list of values."""
     return AcceptedValues(relation, f"accepted:{column}", column, tuple(values), severity=severity)
 
 

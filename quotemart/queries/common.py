@@ -27,14 +27,17 @@ FACT_GRAIN = "month"
 
 
 def responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's landed responses."""
     return read_responses(spark, parquet_path(folder, RESPONSES_TABLE))
 
 
 def bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's daily log, staged."""
     return stage_prices(read_raw(spark, folder, DAILY))
 
 
 def companies(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's profile log, staged."""
     return stage_companies(read_raw(spark, folder, OVERVIEW))
 
 
@@ -44,10 +47,12 @@ def report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scratch_table(spark: SparkSession, name: str) -> Table:
+    """A table that doesn't exist yet, in scratch space."""
     return Table(spark, scratch_folder(spark, name))
 
 
 def scratch_fact(spark: SparkSession, name: str, grain: str = FACT_GRAIN) -> Table:
+    """A date-partitioned table that doesn't exist yet, in scratch space."""
     return fact_table(spark, scratch_folder(spark, name), grain)
 
 

@@ -12,6 +12,7 @@ _USES = "-- uses:"
 
 
 def statement_names() -> list[str]:
+    """All the files, both those named after a query and the steps that they share."""
     entries = (entry.name for entry in files(__name__).iterdir())
     return sorted(name.removesuffix(".sql") for name in entries if name.endswith(".sql"))
 
