@@ -84,7 +84,16 @@ def _daily_rows(rng: random.Random, closes: dict) -> list[dict]:
     rows.append(price_row("ÉTÉ", "2026-06-24", 50, at("2026-06-23 23:59")))
     rows.append(price_row("ÉTÉ", "2025-11-28", None, nights[0]))
     loaded_twice = _extract(rng, "TWIN", closes["TWIN"], nights[1])
-    return rows + loaded_twice
+    return rows + loaded_twice + _extreme_rows(rng)
+
+
+def _extreme_rows(rng: random.Random) -> list[dict]:
+    """A symbol without a name whose dates, prices and volumes lie at the ends of their types."""
+    largest = "9999999999999999999.999999999"
+    return [
+        price_row("", session, rng.choice((largest, f"-{largest}", "1e-9")), volume=str(2**63 - 1))
+        for session in ("0001-01-01", "1582-10-10", *SESSIONS[:60])
+    ]
 
 
 def _weekly_rows(rng: random.Random, closes: dict) -> list[dict]:
@@ -101,6 +110,7 @@ def _weekly_rows(rng: random.Random, closes: dict) -> list[dict]:
 def _profile_rows(rng: random.Random) -> list[dict]:
     rows = [profile_row(symbol, at("2025-12-15"), Sector="TECHNOLOGY") for symbol in SOUND]
     rows.append(profile_row("SOUND", at("2026-03-02 20:00"), Sector="Healthcare"))
+    rows.append(profile_row("", at("1969-12-31 23:59:59.5")))
     rows.append(profile_row("UNPRICED", MarketCapitalization="-"))
     for symbol in FAULTY[:-1]:
         for _ in range(60 if symbol == "HOT" else 5):
