@@ -61,3 +61,10 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int, seed: int = 0) -> D
 def uniform(key: Column, seed: int) -> Column:
     """A repeatable draw from [0, 1) for each value of the key."""
     return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / float(1 << 53)
+
+
+def known_labels(labels: DataFrame, column: str) -> DataFrame:
+    """One ``label``, 0 or 1, per ``doc_id`` that has any: the greatest."""
+    label = F.col(column).cast("int")
+    usable = labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
+    return usable.groupBy("doc_id").agg(F.max(label).alias("label"))

@@ -8,18 +8,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemart.llm.decontamination import find_leaks
+from quotemart.llm.html_text import with_main_text
+from quotemart.llm.jaccard_join import jaccard_classes
 from quotemart.llm.mixing import cyclic_weights, plan_mix, with_copies, word_count
+from quotemart.llm.neighbours import nearest_neighbours
+from quotemart.llm.quality import fit_quality, with_quality
+from quotemart.llm.repeated_spans import remove_repeated_spans
 from quotemart.llm.secret_scan import PATTERN_KINDS, with_secrets
 from quotemart.llm.sharding import assign_shards, stored_size
+from quotemart.llm.toxicity import TOXIC_FROM, fit_toxicity_to_labels, with_toxicity
 from quotemart.sources.inputs import parquet_path
 
 SHARDS = 16
+# Dropping a good document costs more than keeping a poor one, so the bar is below one half.
+GOOD_FROM = 0.3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(parquet_path(folder, name))
 
 
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels no model sees, so that it can be judged on them."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
 def sharding(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 16 shards of nearly equal bytes, with a checksum of its text.
 
@@ -40,6 +58,23 @@ def sharding(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item, its place and the similarity."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that came before, and how much was cut from it."""
+    return remove_repeated_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, from a model that hasn't seen the held-out labels."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_toxicity_to_labels(docs, training_labels(spark, folder))
+    return _verdicts(with_toxicity(docs, model, "score"), TOXIC_FROM)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken from each document for a mix as large as the corpus.
 
@@ -68,3 +103,35 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listing(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
         listing(F.col("secrets")).alias("spans"),
     )
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class and links, where linked ones share 90 percent of 3-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    return jaccard_classes(docs, shingle_words=3, threshold=0.9).drop("n_rows")
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, with its length in code points."""
+    pages = with_main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, from a model that hasn't seen the held-out labels."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_quality(docs, training_labels(spark, folder))
+    return _verdicts(with_quality(docs, model, "score"), GOOD_FROM)
+
+
+def neighbour_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, to each one whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def _verdicts(scored: DataFrame, positive_from: float) -> DataFrame:
+    predicted = (F.col("score") >= positive_from).cast("int")
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
