@@ -4,20 +4,35 @@ Unlabelled data is a mixture of both classes, so the risk on negatives is the ri
 class prior times that on positives. A model that overfits drives this estimate below zero, and the
 non-negative estimator of Kiryo et al. (2017) takes away the reward for that.
 
-An example is a list of feature numbers, one for each occurrence of a feature.
+An example is the list of the numbers of the features that it has.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from quotemart.llm.boosting import sigmoid
 from quotemart.llm.words import Ragged
 
 # An example counts this much less for each selected feature that it has.
-FADE = 0.3
+FADE = 0.7
 # The log-likelihood ratio that a feature needs to be selected.
-MIN_EVIDENCE = 4.0
+MIN_EVIDENCE = 2.0
+
+
+def fit_classifier(positive: Ragged, unlabelled: Ragged, features: int, prior: float) -> np.ndarray:
+    """A weight for every feature, 0 unless it was selected, followed by the intercept.
+
+    Too low a prior makes unconfirmed positives look like false alarms, while one slightly too high
+    does little harm. So it is raised by the sampling error of the two sets of examples.
+    """
+    prior *= 1 + np.sqrt(1 / len(positive.sizes) + 1 / max(prior * len(unlabelled.sizes), 1))
+    selected = select_features(positive, unlabelled, features)
+    samples = (examples.positions_in(pd.Index(selected)) for examples in (positive, unlabelled))
+    weights = np.zeros(features + 1)
+    weights[np.append(selected, features)] = minimise_risk(*samples, len(selected), prior)
+    return weights
 
 
 def select_features(positive: Ragged, unlabelled: Ragged, features: int) -> np.ndarray:
@@ -26,7 +41,7 @@ def select_features(positive: Ragged, unlabelled: Ragged, features: int) -> np.n
     A feature that merely keeps company with better ones is left out, which no penalty on the
     weights does as reliably.
     """
-    samples = [examples.distinct() for examples in (positive, unlabelled)]
+    samples = positive, unlabelled
     rows = [examples.rows() for examples in samples]
     counts_for = [np.ones(len(examples.sizes)) for examples in samples]
     selected = []
@@ -73,7 +88,7 @@ def minimise_risk(
     steps: int = 300,
     learning_rate: float = 0.1,
 ) -> np.ndarray:
-    """Fit the weights with Adam. Those of features stay at or above 0, as evidence for the class."""
+    """Fit with Adam. Features can only raise a score, and an example without any is negative."""
     weights = np.append(np.zeros(features), -1.0)
     momentum = scale = np.zeros_like(weights)
     for step in range(1, steps + 1):
@@ -82,7 +97,7 @@ def minimise_risk(
         scale = 0.99 * scale + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-12)
         weights -= learning_rate * direction
-        weights[:-1] = np.maximum(weights[:-1], 0)
+        weights[:-1], weights[-1] = np.maximum(weights[:-1], 0), min(weights[-1], -1)
     return weights
 
 

@@ -2,8 +2,7 @@
 
 A cue is a word or the beginning of one, which lets a stem stand for all its inflections. The cues
 that confirmed examples share are counted over the whole corpus, and those concentrated in toxic text
-become the features of a classifier from ``positive_unlabelled``. Since cues only ever raise a score,
-no amount of harmless text hides an insult. Scoring is one scan without a shuffle.
+give the features of a classifier from ``positive_unlabelled``. Scoring is one scan without a shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.llm.frames import bounded_sample, known_labels, spare_name
-from quotemart.llm.positive_unlabelled import minimise_risk, scores, select_features
+from quotemart.llm.positive_unlabelled import fit_classifier, scores
 from quotemart.llm.words import (
     Ragged,
     by_chunks,
@@ -32,8 +31,9 @@ from quotemart.sources.scratch import materialize
 
 TOXIC_FROM = 0.5
 STEM_BYTES = range(3, 9)
-# Further occurrences of a cue in one text add nothing.
-MAX_OCCURRENCES = 3
+# A cue gives a feature for each of these least (occurrences, occurrences per word) that it reaches.
+# One slur can be enough, while a word that also has an innocent use must be dwelt on.
+INTENSITIES = ((1, 0), (2, 0), (1, 1 / 128), (2, 1 / 512), (2, 1 / 128))
 
 
 @dataclass(frozen=True)
@@ -54,13 +54,13 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the cues, and a weight for each followed by the intercept."""
+    """The hashes of the cues, and a weight for each cue and intensity followed by the intercept."""
 
     cues: np.ndarray
     weights: np.ndarray
 
     def score(self, texts: pa.Array) -> pa.Array:
-        return pa.array(scores(_find_cues(texts, self.cues), self.weights))
+        return pa.array(scores(_features(texts, self.cues), self.weights))
 
 
 def fit_toxicity(
@@ -86,9 +86,12 @@ def fit_toxicity(
 
     cues = _concentrated_cues(toxic, texts, prior, training)
     samples = [_collect(rows, cues) for rows in (toxic, sampled(texts, training.max_unlabelled))]
-    selected = pd.Index(select_features(*samples, len(cues)))
-    samples = [_renumber(examples, selected) for examples in samples]
-    return ToxicityModel(cues[selected], minimise_risk(*samples, len(selected), prior))
+    telling = _telling_features(*samples, len(cues), prior)
+    samples = [examples.where(telling[examples.values]) for examples in samples]
+    weights = fit_classifier(*samples, len(telling), prior)
+    by_cue = weights[:-1].reshape(-1, len(INTENSITIES))
+    used = by_cue.any(axis=1)
+    return ToxicityModel(cues[used], np.append(by_cue[used], weights[-1]))
 
 
 def fit_toxicity_to_labels(
@@ -148,7 +151,7 @@ def _uses_per_word(texts: DataFrame, cues: np.ndarray) -> np.ndarray:
         index, uses = pd.Index(cues), np.zeros(len(cues) + 1, np.int64)
         for batch in in_chunks(batches):
             words, cues_of_word = _vocabulary(batch["text"])
-            found = _renumber(cues_of_word, index)
+            found = cues_of_word.positions_in(index)
             np.add.at(uses, found.values, np.repeat(np.bincount(words.values), found.sizes))
             uses[-1] += len(words.values)
         yield pa.record_batch({"number": np.flatnonzero(uses), "uses": uses[uses > 0]})
@@ -159,24 +162,43 @@ def _uses_per_word(texts: DataFrame, cues: np.ndarray) -> np.ndarray:
     return uses[:-1] / max(uses[-1], 1)
 
 
+def _telling_features(toxic: Ragged, unlabelled: Ragged, cues: int, prior: float) -> np.ndarray:
+    """Every cue's first intensity, and those that mostly clean texts with the cue fall short of.
+
+    So a cue without an innocent use counts in full however much harmless text surrounds it.
+    """
+
+    def falling_short(examples: Ragged) -> np.ndarray:
+        reached = np.bincount(examples.values, minlength=cues * len(INTENSITIES))
+        return np.repeat(reached[:: len(INTENSITIES)], len(INTENSITIES)) - reached
+
+    toxic_ones = prior * (falling_short(toxic) + 1) / len(toxic.sizes)
+    telling = 2 * toxic_ones < falling_short(unlabelled) / len(unlabelled.sizes)
+    telling[:: len(INTENSITIES)] = True
+    return telling
+
+
 def _collect(sample: DataFrame, cues: np.ndarray) -> Ragged:
     @F.arrow_udf("array<int>")
-    def occurrences(texts: pa.Array) -> pa.Array:
-        return by_chunks(lambda part: _find_cues(part, cues).to_arrow(), texts)
+    def features(texts: pa.Array) -> pa.Array:
+        return by_chunks(lambda part: _features(part, cues).to_arrow(), texts)
 
-    found = sample.select("doc_id", occurrences("text").alias("cues"))
-    examples = found.groupBy("doc_id").agg(F.max("cues").alias("cues")).toArrow()
-    return Ragged.from_arrow(examples.sort_by("doc_id")["cues"])
+    found = sample.select("doc_id", features("text").alias("features"))
+    examples = found.groupBy("doc_id").agg(F.max("features").alias("features")).toArrow()
+    return Ragged.from_arrow(examples.sort_by("doc_id")["features"])
 
 
-def _find_cues(texts: pa.Array, cues: np.ndarray) -> Ragged:
-    """For each text, the position in ``cues`` of every occurrence that counts."""
+def _features(texts: pa.Array, cues: np.ndarray) -> Ragged:
+    """For each text, a number for every cue in it and intensity that the cue reaches there."""
     words, cues_of_word = _vocabulary(texts)
-    found = _per_text(words, _renumber(cues_of_word, pd.Index(cues)))
-    keys = np.sort(found.rows() << 32 | found.values)
-    counts = np.ones(len(keys), bool)
-    counts[MAX_OCCURRENCES:] = keys[MAX_OCCURRENCES:] != keys[:-MAX_OCCURRENCES]
-    return Ragged(keys.astype(np.int32), found.bounds).where(counts)
+    found = _per_text(words, cues_of_word.positions_in(pd.Index(cues)))
+    keys, uses = np.unique(found.rows() * len(cues) + found.values, return_counts=True)
+    rows, numbers = np.divmod(keys, len(cues))
+    least_uses, least_rates = np.transpose(INTENSITIES)
+    needed = np.maximum(least_uses, np.outer(words.sizes[rows], least_rates))
+    which, intensities = np.nonzero(uses[:, None] >= needed)
+    features = (numbers[which] * len(INTENSITIES) + intensities).astype(np.int32)
+    return Ragged(features, np.searchsorted(rows[which], np.arange(len(texts) + 1)))
 
 
 def _vocabulary(texts: pa.Array) -> tuple[Ragged, Ragged]:
@@ -202,9 +224,3 @@ def _per_text(words: Ragged, per_word: Ragged) -> Ragged:
     counts = per_word.sizes[words.values]
     values = per_word.values[ranges(per_word.bounds[words.values], counts)]
     return Ragged(values, running_total(counts)[words.bounds])
-
-
-def _renumber(items: Ragged, wanted: pd.Index) -> Ragged:
-    """Keep the values that are in ``wanted``, as their positions there."""
-    positions = wanted.get_indexer(items.values)
-    return Ragged(positions, items.bounds).where(positions >= 0)

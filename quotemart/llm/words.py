@@ -7,6 +7,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -44,6 +45,11 @@ class Ragged(NamedTuple):
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.bounds))
 
+    def positions_in(self, wanted: pd.Index) -> Ragged:
+        """The values that are in ``wanted``, as their positions there."""
+        positions = wanted.get_indexer(self.values)
+        return Ragged(positions, self.bounds).where(positions >= 0)
+
     def totals(self, numbers: np.ndarray) -> np.ndarray:
         """Sum per text of one number per value. Unsigned sums wrap around."""
         return np.diff(running_total(numbers)[self.bounds])
