@@ -25,6 +25,8 @@ DECLARED = frozenset({"article", "main"})
 # Elements that are a menu if less than this share of their text lies outside links.
 LISTS = frozenset("div dl ol section table ul".split())
 MENU_PROSE_SHARE = 0.2
+# This much content beside the title is more than a summary, whatever else the page holds.
+ARTICLE_CHARACTERS = 400
 
 
 def with_main_text(pages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
@@ -130,7 +132,7 @@ class _Page:
         body = _summed(content * ~self.is_title)
         for fits in (
             lambda each: each.tag == "article" and (titles(each) or 2 * held(each) > total),
-            lambda each: titles(each) and 4 * body(each) >= total,
+            lambda each: titles(each) and body(each) >= min(total / 4, ARTICLE_CHARACTERS),
             lambda each: 5 * held(each) >= 4 * total,
         ):
             if region := next(filter(fits, containers), None):
