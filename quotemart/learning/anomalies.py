@@ -13,15 +13,17 @@ from quotemart.functions.clock import utc_date
 from quotemart.functions.prices import bar_faults
 from quotemart.functions.rows import any_of
 from quotemart.functions.windows import by_session
-from quotemart.schemas import BAR_KEY, EXTRACTED_AT
+from quotemart.schemas import BAR_KEY, EXTRACTED_AT, PRICES
 from quotemart.sources.scratch import materialize
 
 MEASURES = ("price_level", "day_range", "open_to_close", "volume_level")
+NOT_POSITIVE = "price_not_positive"
 
 # A ticker's own habits count as much as the market's once it has this many bars.
 _PRIOR_BARS = 20
 _NEIGHBOURS = 3
 _LEAST_SPREAD = 1e-3
+_EXTREME_SPREADS = 1e4
 
 
 def score_bars(bars: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def score_bars(bars: DataFrame) -> DataFrame:
     drawn towards the market's where its history is short. The score is log10(1 + d), where d is
     the distance above those medians in spreads, so 1 is far out and 2 is absurd. Splits score
     low because a lasting step takes the neighbours along. ``breaks_fixed_rule`` marks the bars
-    that the checks find anyway.
+    that the checks find anyway. A price of zero or less is extreme whatever surrounds it.
     """
     measured = materialize(_measure(bars), "bar-measures")
     excess = {
@@ -40,9 +42,10 @@ def score_bars(bars: DataFrame) -> DataFrame:
         )
         for name in MEASURES
     }
+    excess[NOT_POSITIVE] = F.when(F.col(NOT_POSITIVE), _EXTREME_SPREADS).otherwise(0.0)
     distance = F.sqrt(sum(value * value for value in excess.values()))
     largest = F.greatest(
-        *(F.struct(excess[name].alias("size"), F.lit(name).alias("name")) for name in MEASURES)
+        *(F.struct(excess[name].alias("size"), F.lit(name).alias("name")) for name in excess)
     )
     scored = materialize(
         measured.join(_normal_behaviour(measured), "ticker").select(
@@ -75,6 +78,7 @@ def _measure(bars: DataFrame) -> DataFrame:
         *BAR_KEY,
         "close_price",
         F.coalesce(any_of(faults), F.lit(False)).alias("breaks_fixed_rule"),
+        (F.least(*PRICES) <= 0).alias(NOT_POSITIVE),
         off_local_median("log_close").alias("price_level"),
         F.abs(log("high_price") - log("low_price")).alias("day_range"),
         F.abs(F.col("log_close") - log("open_price")).alias("open_to_close"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -14,7 +13,8 @@ from quotemart.sources.scratch import materialize
 
 FEATURES = ("annual_return", "annual_volatility", "beta")
 
-_POINTS_PER_TASK = 500_000
+_LEAST_TASKS = 8
+_POINTS_PER_TASK = 100_000
 
 Centres = Sequence[Sequence[float]]
 
@@ -52,7 +52,7 @@ def risk_clusters(risk_profiles: DataFrame, clusters: int = 5, seed: int = 0) ->
 
 def _k_means(points: DataFrame, count: int, clusters: int, seed: int) -> Centres:
     """Sampling depends on where rows lie, so they get a layout that only the data decides."""
-    tasks = math.ceil(count / _POINTS_PER_TASK)
+    tasks = _LEAST_TASKS + count // _POINTS_PER_TASK
     arranged = points.repartition(tasks, "ticker").sortWithinPartitions("ticker")
     vectors = arranged.select(array_to_vector("point").alias("features"))
     model = KMeans(k=clusters, seed=seed, maxIter=200).fit(vectors)

@@ -1,8 +1,8 @@
 """The strongest common factor in all tickers' returns.
 
 The matrix of standardised returns has a row per ticker and a column per date. Only the tickers
-grow with the market, so the eigenproblem is solved on the side of the dates: tasks multiply
-their own rows with a block of trial vectors, and the products are summed.
+grow with the market, so the eigenproblem is solved on the side of the dates: tasks sum up the
+date-by-date Gram matrix, whose size the calendar bounds, and it is solved once.
 """
 
 from __future__ import annotations
@@ -24,18 +24,10 @@ from quotemart.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# The size of the block of trial vectors that is broadcast and collected: 16 MB. Up to about
-# 1,400 dates it spans the whole space, and a single pass gives the exact answer.
-BLOCK_ENTRIES = 2_000_000
-
-_TOLERANCE = 1e-10
-_MAX_PASSES = 500
 _SCHEMA = "ticker string, observations bigint, loading double, explained_share double"
 
 
-def leading_factor(
-    series: DataFrame, min_observations: int = MIN_OBSERVATIONS, block_entries: int = BLOCK_ENTRIES
-) -> DataFrame:
+def leading_factor(series: DataFrame, min_observations: int = MIN_OBSERVATIONS) -> DataFrame:
     """Each ticker's loading on the first principal component, and that component's share.
 
     Returns are standardised per ticker and count as zero on dates without one. The loadings'
@@ -46,7 +38,10 @@ def leading_factor(
     if not days:
         return literal_rows(series.sparkSession, [], _SCHEMA)
     calendar = np.sort([day for (day,) in days])
-    direction, strength, total = _leading_direction(series, calendar, block_entries)
+    gram, date_sums = _gram_matrix(series, calendar)
+    values, vectors = np.linalg.eigh(gram)
+    strength, total = values[-1], np.trace(gram)
+    direction = vectors[:, -1] * (1 if date_sums @ vectors[:, -1] >= 0 else -1)
 
     def loadings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -68,34 +63,14 @@ def _scores(series: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
     return np.nan_to_num(centred / np.nanstd(returns, axis=1, ddof=1, keepdims=True))
 
 
-def _leading_direction(
-    series: DataFrame, calendar: np.ndarray, block_entries: int
-) -> tuple[np.ndarray, float, float]:
-    """The top eigenvector over dates by subspace iteration, its eigenvalue and the trace."""
-    width = min(len(calendar), max(2, block_entries // len(calendar)))
-    image = np.random.default_rng(0).standard_normal((len(calendar), width))
-    for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(image).Q
-        image, date_sums, date_squares = _multiply(series, calendar, basis)
-        values, vectors = np.linalg.eigh(basis.T @ image)
-        strength, direction = values[-1], basis @ vectors[:, -1]
-        if np.linalg.norm(image @ vectors[:, -1] - strength * direction) <= _TOLERANCE * strength:
-            sign = 1 if date_sums @ direction >= 0 else -1
-            return sign * direction, strength, date_squares.sum()
-    raise ArithmeticError("the leading factor did not converge; try more block_entries")
-
-
-def _multiply(
-    series: DataFrame, calendar: np.ndarray, basis: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the score matrix Z, one pass that gives Z'Z basis and Z's column sums and squares."""
-    shared = series.sparkSession.sparkContext.broadcast(basis)
+def _gram_matrix(series: DataFrame, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the score matrix Z, one pass that gives Z'Z and Z's column sums."""
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((len(calendar), shared.value.shape[1] + 2))
+        sums = np.zeros((len(calendar), len(calendar) + 1))
         for batch in batches:
             z = _scores(batch, calendar)
-            sums += np.column_stack([z.T @ (z @ shared.value), z.sum(axis=0), (z * z).sum(axis=0)])
+            sums += np.column_stack([z.T @ z, z.sum(axis=0)])
         yield pd.DataFrame({"day": calendar, "sums": list(sums)})
 
     per_day = (
@@ -104,6 +79,5 @@ def _multiply(
         .agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
         .collect()
     )
-    shared.unpersist()
     totals = np.array([row.sums.toArray() for row in sorted(per_day, key=lambda row: row.day)])
-    return totals[:, :-2], totals[:, -2], totals[:, -1]
+    return totals[:, :-1], totals[:, -1]

@@ -6,6 +6,7 @@ known before the split date, and applied to the examples from that date on.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -22,40 +23,48 @@ from quotemart.quality.suite import IMPLAUSIBLE_VOLATILITY
 from quotemart.schemas import BAR_KEY, MA_30, MA_50, TREND_FLAG, VOLATILITY
 from quotemart.sources.scratch import materialize
 
-# Below this many examples a fit is noise, and the forecasts fall back to their baselines.
-MIN_TRAINING_ROWS = 50
+log = logging.getLogger(__name__)
 
 _RIDGE = 1e-4
 _LEAST_VOLATILITY = 0.01
 _MEMORY_SESSIONS = (5, 15, 60)
 _LARGEST_MARGIN = 6.0
-_PROBABILITY_PLACES = 4
+# Errors in log volatility beyond this count in proportion, not squared.
+_HUBER_WIDTH = 0.1
+_REWEIGHTINGS = 4
 
 
 def forecast_volatility(rolling: DataFrame, split: date, horizon: int = 30) -> DataFrame:
     """Current, predicted and realised volatility ``horizon`` sessions on, from the split date.
 
     A regression on log volatility over short, medium and long memories learns how fast a
-    ticker drifts back to its own level. In logs it aims at the median, which suits absolute error.
+    ticker drifts back to its own level. Its Huber loss aims near the median, which suits absolute
+    error and lets outcomes inflated by bad prices stay in without taking over. Only without any
+    training example is the current volatility predicted instead, with a warning.
     """
     square = F.when(is_usable("daily_return"), F.col("daily_return") ** 2)
 
     def log_volatility(memory: WindowSpec) -> Column:
         mean_square = F.avg(square).over(memory)
         volatility = F.coalesce(F.sqrt(mean_square * SESSIONS_PER_YEAR), F.col(VOLATILITY))
-        return F.log(_clamp(volatility, _LEAST_VOLATILITY, IMPLAUSIBLE_VOLATILITY))
+        return F.log(_at_least_some(volatility))
 
     features = [log_volatility(trailing(by_session(), rows)) for rows in _MEMORY_SESSIONS]
     features.append(log_volatility(so_far(by_session())))
     examples = _examples(rolling, VOLATILITY, features, horizon)
 
-    plausible = F.col("outcome").between(_LEAST_VOLATILITY, IMPLAUSIBLE_VOLATILITY)
-    training = _known_before(examples, split).where(plausible).withColumn("label", F.log("outcome"))
-    if training.count() < MIN_TRAINING_ROWS:
+    label = F.log(_at_least_some(F.col("outcome")))
+    training = _known_before(examples, split).withColumn("label", label)
+    if training.isEmpty():
+        log.warning("no volatility model is fitted: no outcome is known before %s", split)
         predicted = F.col("current")
     else:
-        score = _fitted_score(LinearRegression(solver="normal", regParam=_RIDGE), training)
-        predicted = F.least(F.exp(score), F.lit(IMPLAUSIBLE_VOLATILITY))
+        learner = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+        score = F.col("inputs")[len(features) - 1]
+        for _ in range(_REWEIGHTINGS):
+            weight = 1 / F.greatest(F.abs(F.col("label") - score), F.lit(_HUBER_WIDTH))
+            score = _fitted_score(learner, training.withColumn("weight", weight))
+        predicted = F.exp(score)
     return examples.where(F.col("trade_date") >= split).select(
         *BAR_KEY,
         F.col("current").alias("current_volatility"),
@@ -75,15 +84,22 @@ def volatility_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def forecast_trend_flips(rolling: DataFrame, split: date, horizon: int = 5) -> DataFrame:
+def forecast_trend_flips(
+    rolling: DataFrame,
+    split: date,
+    horizon: int = 5,
+    coming_step: float = 0.02,
+    present_step: float = 0.25,
+) -> DataFrame:
     """The chance that the trend flag has turned ``horizon`` sessions on, from the split date.
 
     The closes about to leave both averages are known. So the main feature is the gap that the
     averages would have if the price stood still, in units of a day's typical move and signed
     so that positive means the trend holds.
 
-    Features lie on a grid, so however many examples there are, the solver iterates over at most
-    60,000 weighted cells.
+    That gap and the present one are rounded to their steps, so however many examples there are,
+    the solver iterates over weighted cells: at most 60,000 by default. Only if training doesn't
+    have both outcomes is the gap itself taken as the log-odds, with a warning.
     """
     close = F.col("close_price").cast("double")
     price = F.last(close, ignorenulls=True).over(so_far(by_session()))
@@ -94,7 +110,9 @@ def forecast_trend_flips(rolling: DataFrame, split: date, horizon: int = 5) -> D
         kept = F.avg(close).over(trailing(by_session(), staying))
         return (kept * staying + price * (length - staying)) / length
 
-    volatility = _clamp(F.col(VOLATILITY), _LEAST_VOLATILITY, IMPLAUSIBLE_VOLATILITY)
+    usable = F.when(is_usable("daily_return"), F.col("daily_return"))
+    deviation = F.stddev_samp(usable).over(trailing(by_session(), DAILY_TREND.volatility_length))
+    volatility = _at_least_some(deviation * SESSIONS_PER_YEAR**0.5)
     daily_move = F.abs(price) * volatility / SESSIONS_PER_YEAR**0.5
     direction = F.when(F.col(TREND_FLAG), 1.0).otherwise(-1.0)
 
@@ -102,15 +120,15 @@ def forecast_trend_flips(rolling: DataFrame, split: date, horizon: int = 5) -> D
         moves = F.coalesce(F.try_divide(direction * gap, daily_move), F.lit(0.0))
         return F.rint(_clamp(moves, -_LARGEST_MARGIN, _LARGEST_MARGIN) / step) * step
 
-    coming = margin(average_if_still(MA_30) - average_if_still(MA_50), step=0.02)
-    present = margin((F.col(MA_30) - F.col(MA_50)).cast("double"), step=0.25)
+    coming = margin(average_if_still(MA_30) - average_if_still(MA_50), coming_step)
+    present = margin((F.col(MA_30) - F.col(MA_50)).cast("double"), present_step)
     examples = _examples(rolling, TREND_FLAG, [coming, F.tanh(5 * coming), present], horizon)
 
     flipped = F.col("outcome") != F.col("current")
     cells = _known_before(examples, split).groupBy("inputs", flipped.cast("double").alias("label"))
     training = materialize(cells.count(), "training-cells")
-    rows, outcomes = training.agg(F.sum("count"), F.count_distinct("label")).first()
-    if outcomes < 2 or rows < MIN_TRAINING_ROWS:
+    if training.select("label").distinct().count() < 2:
+        log.warning("no flip model is fitted: both outcomes must occur before %s", split)
         log_odds = -F.col("inputs")[0]
     else:
         learner = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=25)
@@ -123,13 +141,13 @@ def forecast_trend_flips(rolling: DataFrame, split: date, horizon: int = 5) -> D
     )
 
 
-def flip_ranking_quality(forecasts: DataFrame) -> DataFrame:
+def flip_ranking_quality(forecasts: DataFrame, places: int = 6) -> DataFrame:
     """The area under the ROC curve: how often a flip outranks a non-flip, ties counting half.
 
-    Probabilities are taken to four places, which leaves at most 10,001 rows for the window.
+    Probabilities are taken to ``places`` decimals, which bounds the rows of the window.
     """
     flipped = F.col("flipped")
-    levels = forecasts.groupBy(F.round("flip_probability", _PROBABILITY_PLACES).alias("level")).agg(
+    levels = forecasts.groupBy(F.round("flip_probability", places).alias("level")).agg(
         F.count_if(flipped).alias("flips"), F.count_if(~flipped).alias("holds")
     )
     holds_outranked = F.sum("holds").over(Window.orderBy("level")) - F.col("holds") / 2
@@ -145,6 +163,10 @@ def _clamp(value: Column, least: float, greatest: float) -> Column:
     return F.least(F.greatest(value, F.lit(least)), F.lit(greatest))
 
 
+def _at_least_some(volatility: Column) -> Column:
+    return F.greatest(volatility, F.lit(_LEAST_VOLATILITY))
+
+
 def _examples(
     rolling: DataFrame, target: str, features: Sequence[Column], horizon: int
 ) -> DataFrame:

@@ -31,10 +31,10 @@ from tests.builders import (
 )
 
 
-@pytest.mark.parametrize("block_entries", [1_000, 1_000_000])
-def test_the_leading_factor_is_the_first_principal_component(spark, block_entries):
+@pytest.mark.parametrize("dates", [90, 1_600])
+def test_the_leading_factor_is_the_first_principal_component(spark, dates):
     rng = np.random.default_rng(2)
-    matrix = np.outer(rng.normal(0.5, 1, 30), rng.normal(0, 0.02, 90))
+    matrix = np.outer(rng.normal(0.5, 1, 30), rng.normal(0, 0.02, dates))
     matrix += rng.normal(0, 0.01, matrix.shape)
     matrix[rng.random(matrix.shape) < 0.1] = np.nan
     returns = {f"T{n:02}": row for n, row in enumerate(matrix)}
@@ -43,7 +43,7 @@ def test_the_leading_factor_is_the_first_principal_component(spark, block_entrie
     centred = matrix - np.nanmean(matrix, axis=1, keepdims=True)
     scores = np.nan_to_num(centred / np.nanstd(matrix, axis=1, ddof=1, keepdims=True))
     left, strengths, _ = np.linalg.svd(scores)
-    found = leading_factor(series_of(spark, returns | odd), block_entries=block_entries)
+    found = leading_factor(series_of(spark, returns | odd))
     tickers, _, loadings, shares = zip(*tuples(found))
     assert list(tickers) == list(returns)
     assert loadings == pytest.approx(left[:, 0] * np.sign(left[:, 0].sum()), abs=1e-8)
@@ -182,6 +182,23 @@ def test_forecasts_exist_for_odd_histories_and_without_training_rows(spark, spli
     assert flips and all(0 <= value <= 1 for (value,) in flips)
 
 
+@pytest.mark.parametrize("training_rows", [1, 49, 50])
+def test_any_number_of_examples_fits_a_model_and_high_volatility_is_forecast(spark, training_rows):
+    closes = [100, 117] * 70
+    rolling = rolling_windows(bars_of(spark, price_history("WILD", closes)))
+    predicted = forecasts.forecast_volatility(rolling, weekdays(140)[60 + training_rows])
+    for current, forecast in tuples(predicted, "current_volatility", "predicted_volatility"):
+        assert forecast != current and forecast == pytest.approx(2.54, abs=0.05)
+
+
+def test_bars_at_zero_rank_first_even_for_a_whole_week(spark):
+    closes = {"ONCE": [50] * 30 + [0] + [50] * 30, "WEEK": [50] * 30 + [0] * 5 + [50] * 30}
+    closes["SPLIT"] = [50] * 30 + [25] * 30
+    rows = [row for symbol, own in closes.items() for row in price_history(symbol, own)]
+    suspect = score_bars(bars_of(spark, rows)).where("score > 0")
+    assert tuples(suspect, "close_price", "rank", "reason") == [(0, 1, "price_not_positive")] * 6
+
+
 def test_planted_errors_rank_first_and_a_split_does_not(spark):
     rng, dates = random.Random(8), weekdays(120)
     # Made-up errors that keep a bar consistent in itself, as factors on its fields.
@@ -205,5 +222,6 @@ def test_planted_errors_rank_first_and_a_split_does_not(spark):
             rows.append(price_row(symbol, date, None) | text)
     scored = score_bars(bars_of(spark, rows))
     assert scored.where("score >= 0").count() == len(rows)
-    top = scored.where("rank <= 3 AND NOT breaks_fixed_rule")
+    assert tuples(scored.where("rank = 1"), "ticker", "close_price") == [("ODD", 0)]
+    top = scored.where("rank BETWEEN 2 AND 4 AND NOT breaks_fixed_rule")
     assert tuples(top, "ticker", "trade_date", "reason") == list(planted)
