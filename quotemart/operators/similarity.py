@@ -1,8 +1,9 @@
 """A market-wide search for tickers with nearly the same return series.
 
-Random hyperplanes (Charikar, 2002) send similar series to the same bucket in at least one of
-several bands. Only a bucket's members are compared, and by their true cosine, so a reported pair
-is always right; what is approximate is that a pair can be missed.
+Random hyperplanes (Charikar, 2002) give each series a sketch of 128 bytes. Every band buckets the
+sketches by a few of their bits, and only sketches travel once per band. Pairs in a bucket whose whole
+sketches are near are then joined to their series for the true cosine, so a reported pair is always
+right; what is approximate is that a pair can be missed.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemart.functions.rows import once
 from quotemart.operators.market import MIN_OBSERVATIONS, moving
 from quotemart.operators.tiles import BLOCK_SIZE, Tile, as_matrix, compare_in_tiles
 from quotemart.session import ship_with_tasks
@@ -23,6 +25,8 @@ from quotemart.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+SKETCH_BITS = 1024
+
 
 def banding(tickers: int, threshold: float, miss_rate: float, bucket_size: int) -> tuple[int, int]:
     """The bits per band that give buckets of that size, and the bands that give that miss rate."""
@@ -48,52 +52,67 @@ def similar_pairs(
     """
     series = materialize(moving(series, min_observations), "series")
     bits, bands = banding(series.count(), threshold, miss_rate, bucket_size)
-    hashing = partial(_signatures, bits=bits, bands=bands, seed=seed)
-    signatures = materialize(
-        series.mapInPandas(hashing, "ticker string, signature array<bigint>"), "signatures"
+    band_bits = np.random.default_rng(seed).integers(SKETCH_BITS, size=(bands, bits))
+    hashing = partial(_sketches, band_bits=band_bits, seed=seed)
+    sketches = materialize(
+        series.mapInPandas(hashing, "ticker string, sketch binary, buckets array<long>"), "sketches"
     )
-    return compare_in_tiles(
-        signatures.select(F.posexplode("signature").alias("band", "bucket"), "ticker"),
-        series.join(signatures, "ticker"),
+    # Five standard deviations above the share of bits in which a pair at the threshold differs.
+    differing = math.acos(threshold) / math.pi
+    most_differing = differing + 5 * math.sqrt(differing * (1 - differing) / SKETCH_BITS)
+    candidates = compare_in_tiles(
+        sketches.select(F.posexplode("buckets").alias("band", "bucket"), "ticker"),
+        sketches.drop("buckets"),
         ["band", "bucket"],
-        partial(_close_pairs, threshold=threshold),
-        "ticker_a string, ticker_b string, similarity double",
+        partial(_near_sketches, band_bits=band_bits, most_differing=most_differing),
+        "ticker_a string, ticker_b string",
         block_size,
     )
+    norm = F.sqrt(_total(F.transform("returns", lambda value: value * value)))
+    vectors = series.select("ticker", F.map_from_arrays("days", "returns"), norm)
+    products = F.map_zip_with("a", "b", lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
+    cosine = _total(F.map_values(products)) / F.col("norm_a") / F.col("norm_b")
+    return (
+        candidates.join(vectors.toDF("ticker_a", "a", "norm_a"), "ticker_a")
+        .join(vectors.toDF("ticker_b", "b", "norm_b"), "ticker_b")
+        .select("ticker_a", "ticker_b", once(similarity=F.least(cosine, F.lit(1.0))))
+        .where(F.col("similarity") >= threshold)
+    )
+
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
-def _signatures(
-    batches: Iterator[pd.DataFrame], bits: int, bands: int, seed: int
+
+def _sketches(
+    batches: Iterator[pd.DataFrame], band_bits: np.ndarray, seed: int
 ) -> Iterator[pd.DataFrame]:
-    """Each series' bucket in every band. Seeding by day gives all tasks the same hyperplanes."""
+    """Each series' sketch and buckets. Seeding by day gives all tasks the same hyperplanes."""
     for series in batches:
         calendar = np.unique(np.concatenate(series["days"].to_numpy()))
         generators = (np.random.default_rng([seed, day]) for day in calendar.astype(np.uint32))
-        planes = np.array([generator.standard_normal(bands * bits) for generator in generators])
-        returns = as_matrix(series, calendar)
-        buckets = [
-            (returns @ band > 0) @ (1 << np.arange(bits)) for band in np.hsplit(planes, bands)
-        ]
-        yield pd.DataFrame({"ticker": series["ticker"], "signature": list(np.stack(buckets, 1))})
-
-
-def _close_pairs(tile: Tile, threshold: float) -> pd.DataFrame:
-    """The tile's similar pairs, but for those that an earlier band has reported."""
-    returns = as_matrix(tile.series)
-    directions = returns / np.linalg.norm(returns, axis=1, keepdims=True)
-    cosines = directions[tile.left] @ directions[tile.right].T
-    close = cosines >= threshold
-    rows, columns = np.nonzero(np.triu(close, 1) if tile.is_diagonal else close)
-
-    earlier_bands = np.stack(tile.series["signature"]).T[: tile.series["band"].iat[0]]
-    for buckets in earlier_bands:
-        apart = buckets[tile.left[rows]] != buckets[tile.right[columns]]
-        rows, columns = rows[apart], columns[apart]
+        planes = np.array([generator.standard_normal(SKETCH_BITS) for generator in generators])
+        sides = as_matrix(series, calendar) @ planes > 0
+        buckets = [sides[:, band] @ (1 << np.arange(len(band))) for band in band_bits]
+        yield pd.DataFrame(
+            {
+                "ticker": series["ticker"],
+                "sketch": list(map(bytes, np.packbits(sides, axis=1))),
+                "buckets": list(np.stack(buckets, axis=1)),
+            }
+        )
+
+
+def _near_sketches(tile: Tile, band_bits: np.ndarray, most_differing: float) -> pd.DataFrame:
+    """The tile's pairs with near sketches, but for those that an earlier band has reported."""
+    packed = np.frombuffer(b"".join(tile.series["sketch"]), np.uint8)
+    sides = np.unpackbits(packed).reshape(-1, SKETCH_BITS)
+    signs = 2 * sides.astype(np.float32) - 1
+    near = signs[tile.left] @ signs[tile.right].T >= SKETCH_BITS * (1 - 2 * most_differing)
+    rows, columns = np.nonzero(np.triu(near, 1) if tile.is_diagonal else near)
     first, second = np.sort([tile.left[rows], tile.right[columns]], axis=0)
-    return pd.DataFrame(
-        {
-            "ticker_a": tile.tickers[first],
-            "ticker_b": tile.tickers[second],
-            "similarity": cosines[rows, columns].clip(max=1),
-        }
-    )
+    for band in band_bits[: tile.series["band"].iat[0]]:
+        buckets = sides[:, band] @ (1 << np.arange(len(band)))
+        apart = buckets[first] != buckets[second]
+        first, second = first[apart], second[apart]
+    return pd.DataFrame({"ticker_a": tile.tickers[first], "ticker_b": tile.tickers[second]})
