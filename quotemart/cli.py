@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import datetime
@@ -13,24 +14,35 @@ from pyspark.sql import functions as F
 from quotemart.functions.clock import utc
 from quotemart.operators.changes import LOOKBACK_DAYS
 from quotemart.operators.metrics import with_metrics
-from quotemart.operators.models import PRICE_FACT, derive_models
+from quotemart.operators.models import PRICE_FACT, REPORT, derive_models
 from quotemart.operators.responses import preview, unpack
 from quotemart.operators.staging import stage_companies, stage_prices
 from quotemart.plans.build import BuildResult, FactOptions, build_marts
-from quotemart.plans.facts import fact_table, repair_price_fact
-from quotemart.plans.load import EmptyFeedError, load_backlog, load_responses
+from quotemart.plans.facts import (
+    fact_table,
+    merge_cutoff,
+    repair_price_fact,
+    retract,
+    without_withdrawn,
+)
+from quotemart.plans.load import REJECTED_RESPONSES, EmptyFeedError, load_backlog, load_responses
+from quotemart.plans.merges import upserted
 from quotemart.plans.nightly import run_nightly
+from quotemart.plans.serve import PublishedReport, refresh_report
+from quotemart.plans.warehouse import Warehouse
 from quotemart.quality.checks import ERROR, PASS, WARN
 from quotemart.quality.freshness import table_freshness
+from quotemart.quality.stored import audit_marts, report_changes
 from quotemart.quality.suite import full_suite
 from quotemart.queries.catalog import all_queries
-from quotemart.schemas import RESPONSES
+from quotemart.schemas import BAR_KEY, RESPONSES, SECTORS
 from quotemart.session import build_session, cached
 from quotemart.sources import inputs
 from quotemart.sources.feeds import DAILY, FEEDS, OVERVIEW, select_feeds
+from quotemart.sources.logs import Log
 from quotemart.sources.scratch import materialize
-from quotemart.sources.tables import Table
 from quotemart.streaming import prices, responses
+from quotemart.streaming.sinks import require_same_source
 
 log = logging.getLogger(__name__)
 
@@ -48,18 +60,19 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     try:
         report = load_responses(landed, args.raw, feeds, args.batch, args.replace)
     except EmptyFeedError as refusal:
-        log.error("nothing was written: %s", refusal)
+        log.error("no raw table was written: %s", refusal)
         report = refusal.report
     report.rejected.show(_SHOWN_ROWS, truncate=80)
+    log.info("every reject is recorded in %s/%s", args.raw, REJECTED_RESPONSES)
     return not report.empty_feeds
 
 
 def _backlog(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load the responses of many loader runs, each run all or nothing."""
     landed = inputs.read_responses(spark, args.responses, args.format)
-    empty_feeds = load_backlog(landed, args.raw, args.batch).where(F.col("rows_collected") == 0)
-    empty_feeds.show(_SHOWN_ROWS)
-    return empty_feeds.isEmpty()
+    refused = load_backlog(landed, args.raw, args.batch).where(~F.col("run_loaded"))
+    refused.show(_SHOWN_ROWS, truncate=False)
+    return refused.isEmpty()
 
 
 def _build_options(args: argparse.Namespace) -> dict:
@@ -68,6 +81,7 @@ def _build_options(args: argparse.Namespace) -> dict:
         "severities": dict(args.severity),
         "fact_options": FactOptions(args.grain, args.lookback_days, args.full_refresh),
         "hold_back_faulty": args.hold_back_faulty,
+        "target": args.target,
     }
 
 
@@ -91,11 +105,54 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Fill in the corrections and history that the price fact's look-back has missed."""
-    fact = fact_table(spark, f"{args.destination}/{PRICE_FACT}", args.grain)
-    repair_price_fact(fact, stage_prices(inputs.read_raw(spark, args.raw, DAILY)), args.run_at)
+    marts = Warehouse(spark, args.destination).marts
+    bars = stage_prices(without_withdrawn(inputs.read_raw(spark, args.raw, DAILY), marts))
+    repair_price_fact(fact_table(marts, PRICE_FACT, args.grain), bars, args.run_at)
+    marts.save()
     return True
 
 
+def _retract(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Withdraw faulty extracts from the price fact now, and from all models at the next build."""
+    marts, raw = Warehouse(spark, args.destination).marts, inputs.read_raw(spark, args.raw, DAILY)
+    extracts = spark.read.parquet(args.extracts)
+    retract(fact_table(marts, PRICE_FACT, args.grain), raw, extracts, args.run_at)
+    marts.save()
+    return True
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Build and check only what the dashboard needs, and publish the report if that passes."""
+    raw = inputs.read_raw_tables(spark, args.raw, (DAILY, OVERVIEW)).values()
+    warehouse = Warehouse(spark, args.destination, args.target)
+    result = refresh_report(*raw, warehouse, args.run_at, dict(args.severity), args.grain)
+    return _show_failures(spark, result)
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Answer one of the dashboard's reads from the published report."""
+    report = PublishedReport(Warehouse(spark, args.destination))
+    log.info("the report was published at %s", report.published_at)
+    panels = {
+        "scorecard": report.scorecard,
+        "trend": lambda: report.trend(args.days, args.sectors),
+        "market-cap": report.market_caps,
+    }
+    return _deliver(panels[args.panel](), args.output)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Check the marts as they are stored, and list every row that fails."""
+    audit = audit_marts(Warehouse(spark, args.destination).marts, utc(args.run_at).date())
+    return _deliver(audit.violations, args.output) and audit.passed
+
+
+def _diff(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """List the sessions in which the reports at two destinations differ."""
+    old, new = (Warehouse(spark, each).marts.table(REPORT).read() for each in args.destinations)
+    return _deliver(report_changes(old, new), args.output)
+
+
 def _freshness(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Say how old the newest extract of each raw table is."""
     raw = inputs.read_raw_tables(spark, args.raw, select_feeds(*args.feeds))
@@ -105,24 +162,23 @@ def _freshness(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _violations(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Show the rows that fail one check, in models built afresh from the raw tables."""
+    """Show the rows that fail one check, in the models that a build would make now.
+
+    With a destination, the price fact is the stored one after its merge, as in that build.
+    """
     checks = {f"{c.relation}.{c.name}": c for c in full_suite(utc(args.run_at).date())}
     if args.check not in checks:
         raise ValueError(f"there is no check {args.check!r}; choose from {', '.join(checks)}")
     raw = inputs.read_raw_tables(spark, args.raw)
-    bars, companies = stage_prices(raw[DAILY.table]), stage_companies(raw[OVERVIEW.table])
-    models = derive_models(with_metrics(bars), companies, args.run_at)
+    marts = args.destination and Warehouse(spark, args.destination).marts
+    bars = stage_prices(without_withdrawn(raw[DAILY.table], marts) if marts else raw[DAILY.table])
+    models = derive_models(with_metrics(bars), stage_companies(raw[OVERVIEW.table]), args.run_at)
+    if marts and (cutoff := merge_cutoff(fact := marts.table(PRICE_FACT), args.lookback_days)):
+        recent = models[PRICE_FACT].where(F.col("trade_date") >= cutoff)
+        models[PRICE_FACT] = upserted(fact.read(), recent, BAR_KEY)
     return _deliver(checks[args.check].violations(raw | models), args.output)
 
 
-def _unused(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Print the folders of replaced and unfinished writes, which the tables no longer need."""
-    for path in args.tables:
-        for folder in Table(spark, path).unused_folders():
-            print(folder)
-    return True
-
-
 _RESPONSE_STREAMS = {
     "load": responses.load_continuously,
     "health": responses.track_health,
@@ -139,15 +195,16 @@ def _stream_responses(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _stream_prices(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a streaming job over the raw daily table."""
+    require_same_source(Log(spark, args.raw, DAILY.table), args.destination)
     stream = inputs.read_raw_stream(spark, args.raw, DAILY)
     if args.job == "scorecard":
         profiles = inputs.read_raw(spark, args.raw, OVERVIEW)
         companies = materialize(stage_companies(profiles), "companies")
         job = prices.keep_scorecard(stream, companies, args.destination, interval=args.every)
     elif args.job == "fact":
-        job = prices.upsert_prices(stream, args.destination, args.grain, args.every)
+        job = prices.upsert_prices(stream, args.destination, args.every)
     elif args.job == "restatements":
-        job = prices.watch_restatements(stream, args.destination, args.grain, args.every)
+        job = prices.watch_restatements(stream, args.destination, args.every)
     else:
         job = prices.raise_alerts(stream, args.destination, args.every)
     job.awaitTermination()
@@ -156,7 +213,10 @@ def _stream_prices(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a ready-made query, and show its first rows or write all of them."""
-    return _deliver(all_queries()[args.name](spark, args.folder), args.output)
+    query, now = all_queries()[args.name], utc(args.run_at)
+    clocks = {"run_at": now, "now": now, "today": now.date()}
+    wanted = {name: clocks[name] for name in inspect.signature(query).parameters if name in clocks}
+    return _deliver(query(spark, args.folder, **wanted), args.output)
 
 
 def _deliver(result: DataFrame, output: str | None) -> bool:
@@ -178,12 +238,13 @@ _OPTIONS = {
     "--responses": {"required": True, "help": "file or folder of landed responses"},
     "--format": {"choices": ("parquet", "orc", "json"), "default": "parquet"},
     "--raw": {"required": True, "help": "folder of the raw tables"},
-    "--destination": {"required": True, "help": "folder of the tables to write"},
+    "--destination": {"required": True, "help": "folder of the output tables"},
+    "--target": {"help": "names the schemas, as in TARGET_marts"},
     "--feeds": {"required": True, "nargs": "+", "choices": (*(f.name for f in FEEDS), "all")},
     "--batch": {"help": "a name under which the load is done only once"},
     "--replace": {"action": "store_true", "help": "replace the raw tables instead of appending"},
     "--dry-run": {"action": "store_true", "help": "show what would be loaded and write nothing"},
-    "--run-at": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has an offset"},
+    "--run-at": {"type": datetime.fromisoformat, "help": "ISO time, UTC by default; else now"},
     "--grain": {"choices": ("day", "month", "year"), "default": "day", "help": "partition size"},
     "--lookback-days": {"type": int, "default": LOOKBACK_DAYS},
     "--full-refresh": {"action": "store_true", "help": "rebuild everything from the whole log"},
@@ -213,7 +274,8 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     landing = ("--responses", "--format", "--raw")
-    gating = ("--grain", "--lookback-days", "--full-refresh", "--hold-back-faulty", "--severity")
+    publishing = ("--target", "--grain", "--severity")
+    gating = (*publishing, "--lookback-days", "--full-refresh", "--hold-back-faulty")
     command("load", _load, *landing, "--feeds", "--batch", "--replace", "--dry-run")
     command("backlog", _backlog, *landing, "--batch")
     command("build", _build, "--raw", "--destination", "--run-at", *gating)
@@ -221,17 +283,26 @@ def build_parser() -> argparse.ArgumentParser:
     nightly.add_argument("--run-at", required=True, **_OPTIONS["--run-at"])
     command("repair", _repair, "--raw", "--destination", "--run-at", "--grain")
     command("freshness", _freshness, "--raw", "--feeds", "--run-at")
-    command("violations", _violations, "--raw", "--run-at", "--output").add_argument(
-        "check", metavar="RELATION.CHECK"
+    command("retract", _retract, "--raw", "--destination", "--run-at", "--grain").add_argument(
+        "extracts", help="Parquet with the symbol and _extracted_at of each extract"
     )
-    command("unused", _unused).add_argument("tables", nargs="+", metavar="TABLE")
+    command("refresh", _refresh, "--raw", "--destination", "--run-at", *publishing)
+    panel = command("dashboard", _dashboard, "--destination", "--output")
+    panel.add_argument("panel", choices=("scorecard", "trend", "market-cap"))
+    panel.add_argument("--days", type=int, default=30)
+    panel.add_argument("--sectors", nargs="+", default=SECTORS)
+    command("audit", _audit, "--destination", "--run-at", "--output")
+    command("diff", _diff, "--output").add_argument("destinations", nargs=2, help="old, then new")
+    shown = command("violations", _violations, "--raw", "--run-at", "--lookback-days", "--output")
+    shown.add_argument("check", metavar="RELATION.CHECK")
+    shown.add_argument("--destination", help="folder of the marts that the build would merge into")
     command(
         "stream-responses", _stream_responses, "--responses", "--destination", "--every"
     ).add_argument("job", choices=_RESPONSE_STREAMS)
     command(
-        "stream-prices", _stream_prices, "--raw", "--destination", "--grain", "--every"
+        "stream-prices", _stream_prices, "--raw", "--destination", "--every"
     ).add_argument("job", choices=("fact", "scorecard", "restatements", "alerts"))
-    query = command("query", _query, "--output")
+    query = command("query", _query, "--run-at", "--output")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("folder", help="folder of the input tables")
     return parser

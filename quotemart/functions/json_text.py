@@ -10,6 +10,26 @@ FIELDS = MapType(StringType(), StringType())
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_UP_TO_A_FRACTION = r'(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+'
+# Two code points that Unicode reserves for a program's own use and keeps out of exchanged text.
+_NUMBER_MARK = "﷐﷯"
+
+
+def protect_numbers(text: Column) -> Column:
+    """Turn the unquoted fractions in JSON text into marked strings. Invalid JSON stays invalid.
+
+    Spark's parser would pass them through a double and lose digits. ``as_sent`` undoes this.
+    """
+    fraction = rf"\G({_UP_TO_A_FRACTION})({_NUMBER})(?=\s*[,}}\]])"
+    protected = F.regexp_replace(text, fraction, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(rf"^{_UP_TO_A_FRACTION}[\d-]"), protected).otherwise(text)
+
+
+def as_sent(value: Column) -> Column:
+    """A value parsed from protected text, with all its numbers as they were written."""
+    return F.regexp_replace(value, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+
 
 def parse_object(text: Column) -> Column:
     """The members of a text that is exactly one JSON object, in their order; otherwise null.
@@ -36,11 +56,11 @@ def parse_nested_objects(text: Column, key: str) -> Column:
 
 
 def last_value(members: Column, *keys: str) -> Column:
-    """The value of the last member that has one of the keys, or null if none has."""
+    """The value, as it was sent, of the last member that has one of the keys; else null."""
     backwards = F.reverse(F.map_keys(members))
     places = [F.nullif(F.array_position(backwards, key), F.lit(0)) for key in keys]
     from_end = F.least(*places) if len(places) > 1 else places[0]
-    return F.try_element_at(F.map_values(members), -from_end.cast("int"))
+    return as_sent(F.try_element_at(F.map_values(members), -from_end.cast("int")))
 
 
 def column_name(field_name: Column) -> Column:

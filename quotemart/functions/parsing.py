@@ -21,37 +21,44 @@ _INTEGER = r"^ *[+-]?[0-9]++ *\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def parse_money(text: Column) -> Column:
+def _money(text: str) -> str:
     """A decimal number with optional sign and exponent, to nine places, half away from zero."""
-    exact = text.try_cast(MONEY)
+    exact = f"try_cast({text} AS {MONEY.simpleString()})"
     # Rescaling a value like 1e-99999999 would keep a task busy for minutes, so size it up first.
-    magnitude = F.abs(text.try_cast("double"))
-    scientific = F.when(magnitude < 1e-10, F.lit(0).cast(MONEY)).when(magnitude < 1e20, exact)
-    return F.when(text.rlike(_DECIMAL), exact).when(text.rlike(_SCIENTIFIC), scientific)
+    magnitude = f"abs(try_cast({text} AS double))"
+    scientific = f"CASE WHEN {magnitude} < 1e-10 THEN 0 WHEN {magnitude} < 1e20 THEN {exact} END"
+    return (
+        f"CASE WHEN {text} RLIKE r'{_DECIMAL}' THEN {exact} "
+        f"WHEN {text} RLIKE r'{_SCIENTIFIC}' THEN {scientific} END"
+    )
 
 
-def parse_count(text: Column) -> Column:
+def _count(text: str) -> str:
     """Optionally signed digits that fit 64 bits."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS bigint) END"
 
 
-def parse_date(text: Column) -> Column:
+def _date(text: str) -> str:
     """A real calendar date written exactly YYYY-MM-DD."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return f"CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN try_cast({text} AS date) END"
 
 
 @dataclass(frozen=True)
 class TextType:
     """How one kind of raw text is read.
 
+    ``sql`` gives the expression for a column's name. It is text, so that stored views share it.
     ``everyday`` is a pattern for common spellings that cannot fail, which lets a search for bad
     values pass over nearly every row without converting anything.
     """
 
-    parse: Callable[[Column], Column]
+    sql: Callable[[str], str]
     everyday: str
 
+    def parse(self, column: str) -> Column:
+        return F.expr(self.sql(column))
 
-MONEY_TEXT = TextType(parse_money, r"[0-9]{1,18}+(?:\.[0-9]*+)?+")
-COUNT_TEXT = TextType(parse_count, r"[0-9]{1,18}+")
-DATE_TEXT = TextType(parse_date, r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])")
+
+MONEY_TEXT = TextType(_money, r"[0-9]{1,18}+(?:\.[0-9]*+)?+")
+COUNT_TEXT = TextType(_count, r"[0-9]{1,18}+")
+DATE_TEXT = TextType(_date, r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])")

@@ -11,8 +11,8 @@ from quotemart.functions.clock import utc_date
 from quotemart.functions.rows import names_that_hold, once
 from quotemart.functions.windows import so_far, whole
 from quotemart.operators.frames import greatest_per_key
-from quotemart.operators.metrics import DAILY_TREND, with_metrics, with_returns, with_trend
-from quotemart.operators.timeline import SLICE, Timeline
+from quotemart.operators.metrics import DAILY_TREND, closing_trend, with_metrics
+from quotemart.operators.timeline import SLICE, SLICE_ROWS, Timeline
 from quotemart.schemas import (
     BAR_KEY,
     BAR_VALUES,
@@ -28,7 +28,7 @@ from quotemart.sources.feeds import OVERVIEW
 from quotemart.sources.scratch import materialize
 
 # A hot symbol's price rows are already spread over its sessions, so their slices can be wider.
-# Pass narrower ones for a log in which one symbol's fetches crowd into a few hours.
+# These are the widest. ``Timeline.fitted_to`` narrows them to how densely a log was fetched.
 SESSION_LOG = Timeline(BAR_KEY, EXTRACTED_AT, timedelta(days=14))
 TICKER_LOG = Timeline(("ticker",), EXTRACTED_AT, timedelta(hours=6))
 SYMBOL_LOG = Timeline(("symbol",), EXTRACTED_AT, timedelta(hours=6))
@@ -147,11 +147,10 @@ def signals_as_known(observations: DataFrame) -> DataFrame:
         ),
         "sessions",
     )
-    needed = _last_known_sessions(closes.select(*extract).distinct(), sessions)
-    known = SESSION_LOG.as_of(needed, closes, ["close_price"])
-
-    history = Window.partitionBy(*extract).orderBy("trade_date")
-    signals = with_trend(with_returns(known, history), history=history).where("is_newest")
+    extracts = materialize(closes.select(*extract).distinct(), "extracts")
+    needed = _last_known_sessions(extracts, sessions)
+    known = SESSION_LOG.fitted_to(extracts, ["ticker"]).as_of(needed, closes, ["close_price"])
+    signals = closing_trend(known, (*extract, "sessions_known"))
     final = with_metrics(sessions).select(*BAR_KEY, F.col(TREND_FLAG).alias("final_flag"))
     return signals.join(final, list(BAR_KEY)).select(
         *extract,
@@ -171,7 +170,8 @@ def _last_known_sessions(extracts: DataFrame, sessions: DataFrame) -> DataFrame:
     """For each extract, the latest sessions that had been seen by then, as many as metrics need."""
     newest_first = F.sort_array(F.collect_list(F.struct("trade_date", "first_seen")), asc=False)
     calendars = sessions.groupBy("ticker").agg(newest_first.alias("calendar"))
-    extracts = TICKER_LOG.sliced(extracts)
+    slice_extracts = SLICE_ROWS // DAILY_TREND.bars_needed
+    extracts = TICKER_LOG.fitted_to(extracts, slice_rows=slice_extracts).sliced(extracts)
     calendar_per_slice = extracts.select("ticker", SLICE).distinct().join(calendars, "ticker")
     known = F.filter("calendar", lambda session: session["first_seen"] <= F.col(EXTRACTED_AT))
     return (
@@ -184,6 +184,5 @@ def _last_known_sessions(extracts: DataFrame, sessions: DataFrame) -> DataFrame:
             F.slice("known", 1, DAILY_TREND.bars_needed).alias("recent"),
         )
         .select("*", F.posexplode("recent").alias("age", "trade_date"))
-        .withColumn("is_newest", F.col("age") == 0)
-        .drop("recent", "age")
+        .drop("recent")
     )

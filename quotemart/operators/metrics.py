@@ -8,7 +8,7 @@ one shuffle and one sort. Windows count bars, never days.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -157,25 +157,63 @@ def _trailing_mean(length: int, history: WindowSpec) -> Column:
     """The mean of the last closes, as a difference of running totals.
 
     Spark adds up a sliding frame afresh for every row. Decimals are exact, so subtracting the
-    earlier total gives the same sum at constant cost. The casts keep enough digits in the
-    quotient for its ninth place to be right.
+    earlier total gives the same sum at constant cost.
     """
-    digits = len(str(length))
     total, closes = (
         F.col(name) - F.coalesce(F.lag(name, length).over(history), F.lit(0))
         for name in ("_total", "_closes")
     )
+    return _mean(total, closes, length)
+
+
+def _mean(total: Column, closes: Column, length: int) -> Column:
+    """The casts keep enough digits in the quotient for its ninth place to be right."""
+    digits = len(str(length))
     return F.try_divide(
         total.cast(DecimalType(MONEY.precision + digits, MONEY.scale)),
         closes.cast(DecimalType(digits, 0)),
     ).cast(MONEY)
 
 
+def closing_trend(bars: DataFrame, keys: Sequence[str], spec: TrendSpec = DAILY_TREND) -> DataFrame:
+    """What ``with_trend`` gives for the last bar of each group alone, as one aggregate.
+
+    ``age`` counts a group's bars back from 0, and none beyond ``spec.bars_needed`` is required.
+    """
+    close, age, count = F.col("close_price"), F.col("age"), F.count("*")
+    previous = F.lead(close).over(Window.partitionBy(*keys).orderBy(age))
+
+    def average(length: int) -> Column:
+        recent = F.when(age < length, close)
+        return F.when(count >= length, _mean(F.sum(recent), F.count(recent), length))
+
+    deviation = F.stddev_samp(F.when(age < spec.volatility_length, F.col(spec.returns)))
+    volatility = deviation * math.sqrt(spec.periods_per_year)
+    return (
+        bars.withColumn(spec.returns, fractional_change(previous, close))
+        .groupBy(*keys)
+        .agg(
+            F.max("trade_date").alias("trade_date"),
+            F.max(F.when(age == 0, close)).alias("close_price"),
+            *(average(length).alias(name) for name, length in spec.averages.items()),
+            F.when(count > spec.volatility_length, volatility).alias(spec.volatility),
+        )
+        .withColumn(spec.flag, F.col(spec.fast) > F.col(spec.slow))
+    )
+
+
 def with_metrics(bars: DataFrame) -> DataFrame:
     """Bars with every column of the returns and rolling-window models."""
     return with_trend(with_returns(bars))
 
 
+def latest_bars(bars: DataFrame) -> DataFrame:
+    """Each ticker's last bars, as many as decide the metrics of the very last one."""
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
+    numbered = bars.withColumn("_age", F.row_number().over(newest_first))
+    return numbered.where(F.col("_age") <= DAILY_TREND.bars_needed).drop("_age")
+
+
 def daily_returns(bars: DataFrame) -> DataFrame:
     """The returns model: each bar beside its preceding session."""
     return with_returns(bars).select(*RETURN_COLUMNS)

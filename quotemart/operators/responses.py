@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.functions.json_text import (
+    as_sent,
     column_name,
     last_value,
     parse_nested_objects,
     parse_object,
+    protect_numbers,
 )
 from quotemart.functions.rows import first_case, once
 from quotemart.schemas import EXTRACTED_AT, SOURCE_SERIES
@@ -29,8 +31,11 @@ TRANSPORT_FAILURES = ("transport_error", "http_error")
 
 QUOTED_CHARACTERS = 200
 
-# More distinct field names than this are data in the place of names, and no table's schema.
-MAX_FIELD_NAMES = 10_000
+# Why an accepted response may still not be storable.
+UNUSABLE = "unusable"
+MALFORMED_SERIES = "the series or one of its bars is not an object"
+NAMELESS_FIELD = "a field gives no column name"
+CASE_CLASH = "two columns differ only in case"
 
 FieldColumns = Mapping[str, Sequence[str]]
 
@@ -39,6 +44,10 @@ class UnusableFieldNameError(ValueError):
     """The fields of a batch cannot be stored as the columns of a table."""
 
 
+class MalformedSeriesError(ValueError):
+    """An accepted price response holds something other than bars by date."""
+
+
 def per_feed(value: Callable[[Feed], Column | str]) -> Column:
     """A value that depends on the row's feed; null if its function belongs to none."""
     return first_case((F.col("function") == feed.function, value(feed)) for feed in FEEDS)
@@ -79,8 +88,12 @@ def validate(responses: DataFrame) -> DataFrame:
         .when(status == REFUSED, message)
         .when(status == "missing_key", F.array_join(F.sort_array(F.array_distinct(keys)), ","))
     )
-    parsed = responses.select("*", once(members=parse_object(F.col("body"))))
-    return parsed.withColumn("status", verdict).withColumn("detail", detail)
+    return (
+        responses.select("*", once(_json=protect_numbers(F.col("body"))))
+        .select("*", once(members=parse_object(F.col("_json"))))
+        .withColumn("status", verdict)
+        .withColumn("detail", detail)
+    )
 
 
 def rejected(validated: DataFrame) -> DataFrame:
@@ -90,43 +103,77 @@ def rejected(validated: DataFrame) -> DataFrame:
     )
 
 
+def set_aside(unpacked: DataFrame) -> DataFrame:
+    """The rejected responses, and those with a ``defect``, which is then their ``detail``."""
+    verdict = {
+        "status": F.when(F.isnotnull("defect"), UNUSABLE).otherwise(F.col("status")),
+        "detail": F.coalesce("defect", "detail"),
+    }
+    return rejected(unpacked.withColumns(verdict))
+
+
 def unpack(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Validate the feeds' responses and turn each body into ``records``, its future raw rows.
 
     A record is a ``trade_date`` with a map of ``fields``. A price response has one per date, in
     date order; a profile has a single one without a date; a rejected response has none.
     ``row_count`` and the distinct ``field_names``, as first seen, spare later steps a look inside.
+    ``defect`` says why an accepted response cannot be stored. A malformed series has no records.
     """
 
     def series(feed: Feed) -> Column:
         if not feed.has_bars:
             return F.lit(None)
-        return parse_nested_objects(F.col("body"), feed.required_key)
+        return parse_nested_objects(F.col("_json"), feed.required_key)
 
     profile = F.struct(
         F.lit(None).cast("string").alias("trade_date"), F.col("members").alias("fields")
     )
+    has_bars = is_accepted() & (F.col("function") != OVERVIEW.function)
+    malformed = has_bars & (F.isnull("_series") | F.exists(F.map_values("_series"), F.isnull))
     records = (
-        F.when(~is_accepted(), F.array())
-        .when(F.col("function") == OVERVIEW.function, F.array(profile))
+        F.when(~is_accepted() | F.col("_malformed"), F.array())
+        .when(~has_bars, F.array(profile))
         .otherwise(_bars_by_date(F.col("_series"), F.col("_dates")))
     )
     names = F.transform("records", lambda record: F.map_keys(record["fields"]))
     summary = {
         "table_name": per_feed(lambda feed: feed.table),
         "row_count": F.size("records"),
-        "field_names": F.array_distinct(F.flatten(names)),
+        "defect": F.when(F.col("_malformed"), MALFORMED_SERIES).otherwise(_naming_defect()),
     }
     return (
         validate(of_feeds(responses, feeds))
         .select("*", once(_series=F.when(is_accepted(), per_feed(series))))
-        .select("*", once(_dates=_sorted_keys(F.col("_series"))))
+        .select("*", once(_dates=_sorted_keys(F.col("_series")), _malformed=malformed))
         .select("*", once(records=records))
+        .withColumn("field_names", F.array_distinct(F.flatten(names)))
+        .withColumn("_columns", _claimed_columns())
         .withColumns(summary)
-        .drop("body", "members", "_series", "_dates")
+        .drop("body", "members", "_json", "_series", "_dates", "_malformed", "_columns")
     )
 
 
+def _own_columns() -> Column:
+    return per_feed(lambda feed: F.lit(list(feed.leading_columns)))
+
+
+def _is_echo(column: Column) -> Column:
+    """Whether a column is a profile's repetition of its symbol, in any spelling."""
+    return (F.col("function") == OVERVIEW.function) & F.lower(column).eqNullSafe("symbol")
+
+
+def _claimed_columns() -> Column:
+    names = F.filter(F.transform("field_names", column_name), lambda name: ~_is_echo(name))
+    return F.array_union(_own_columns(), names)
+
+
+def _naming_defect() -> Column:
+    spellings = F.size(F.array_distinct(F.transform("_columns", F.lower)))
+    is_nameless = F.exists("_columns", F.isnull)
+    return F.when(is_nameless, NAMELESS_FIELD).when(spellings < F.size("_columns"), CASE_CLASH)
+
+
 def _sorted_keys(members: Column) -> Column:
     """A map's keys in sorted order, each with its place in the map."""
     placed = F.transform(
@@ -139,17 +186,10 @@ def _bars_by_date(series: Column, dates: Column) -> Column:
     """A series as records in date order. Of bars under the same date, the last one counts."""
     bars = F.map_values(series)
     final = F.filter(dates, lambda day, i: ~day["key"].eqNullSafe(F.get(dates, i + 1)["key"]))
-    records = F.transform(
+    return F.transform(
         final,
         lambda day: F.struct(day["key"].alias("trade_date"), bars[day["place"]].alias("fields")),
     )
-    complaint = F.format_string(
-        "response %s for %s: the series or one of its bars is not an object",
-        "response_id",
-        "symbol",
-    )
-    malformed = series.isNull() | F.exists(bars, F.isnull)
-    return F.when(malformed, F.raise_error(complaint)).otherwise(records)
 
 
 def outline(unpacked: DataFrame) -> DataFrame:
@@ -191,18 +231,18 @@ def _column_sources(unpacked: DataFrame) -> DataFrame:
     dropped in any spelling. Most responses have the same list of fields, so the lists are made
     distinct before they are taken apart.
     """
-    own = per_feed(lambda feed: F.lit(list(feed.leading_columns)))
+    own = _own_columns()
     claims = F.posexplode(F.concat(own, "field_names")).alias("place", "field_name")
-    is_echo = (F.col("table_name") == OVERVIEW.table) & F.col("column_name").rlike("(?i)^symbol$")
+    is_own = (F.col("place") < F.size(own)).alias("is_own")
     return (
         unpacked.where(F.col("row_count") > 0)
         .groupBy("table_name", "function", "field_names")
-        .agg(F.min(F.struct(EXTRACTED_AT, "response_id")).alias("first_response"))
+        .agg(F.min(F.struct(F.unix_micros(EXTRACTED_AT), "response_id")).alias("first_response"))
         .select("table_name", "function", "first_response", claims)
-        .groupBy("table_name", "field_name", (F.col("place") < F.size(own)).alias("is_own"))
+        .groupBy("table_name", "function", "field_name", is_own)
         .agg(F.min(F.struct("first_response", "place")).alias("first_seen"))
         .withColumn("column_name", column_name(F.col("field_name")))
-        .where(F.col("is_own") | F.isnull("column_name") | ~is_echo)
+        .where(F.col("is_own") | ~_is_echo(F.col("column_name")))
     )
 
 
@@ -224,28 +264,48 @@ def raw_columns(unpacked: DataFrame) -> DataFrame:
     )
 
 
-def discover_columns(unpacked: DataFrame) -> dict[Feed, FieldColumns]:
+def runs_with_defects(unpacked: DataFrame) -> DataFrame:
+    """The ``run_id`` and a ``defect`` of each run that couldn't be loaded as a batch by itself."""
+    field_lists = unpacked.where(F.col("row_count") > 0).select("run_id", "function", "field_names")
+    clashes = (
+        field_lists.distinct()
+        .withColumn("column", F.explode(_claimed_columns()))
+        .groupBy("run_id", "function", F.lower("column"))
+        .agg(F.when(F.min("column") < F.max("column"), CASE_CLASH).alias("defect"))
+    )
+    found = unpacked.select("run_id", "defect").union(clashes.select("run_id", "defect"))
+    return found.dropna().groupBy("run_id").agg(F.min("defect").alias("defect"))
+
+
+def require_well_formed(unpacked: DataFrame) -> None:
+    """Fail if any accepted price response has a malformed series."""
+    if found := unpacked.where(F.col("defect") == MALFORMED_SERIES).select(_complaint()).first():
+        raise MalformedSeriesError(found[0])
+
+
+def _complaint() -> Column:
+    return F.format_string("response %s for %s: %s", "response_id", "symbol", "defect")
+
+
+def discover_columns(unpacked: DataFrame, fold_case: bool = False) -> dict[Feed, FieldColumns]:
     """Per feed with rows, its field columns in first-seen order and the fields that fill each.
 
-    Fails, before anything is written, on a name that gives no column and on two columns that
-    differ only in letter case. The loader's own columns win over fields of the same name.
+    Fails on a name that gives no column, and on two columns that differ only in letter case unless
+    ``fold_case`` makes them one. The loader's own columns win over fields of the same name.
     """
-    sources = _column_sources(unpacked).orderBy("first_seen").take(MAX_FIELD_NAMES + 1)
-    if len(sources) > MAX_FIELD_NAMES:
-        raise UnusableFieldNameError(f"a batch has more than {MAX_FIELD_NAMES} field names")
     feeds = {feed.table: feed for feed in FEEDS}
     columns: dict[Feed, dict[str, list[str]]] = {}
     spellings: dict[tuple[Feed, str], str] = {}
-    for source in sources:
+    for source in sorted(_column_sources(unpacked).collect(), key=lambda row: row.first_seen):
         feed, name = feeds[source.table_name], source.column_name
         if name is None:
             raise UnusableFieldNameError(f"field {source.field_name!r} gives no column name")
         first = spellings.setdefault((feed, name.lower()), name)
-        if first != name:
+        if first != name and not fold_case:
             raise UnusableFieldNameError(f"columns {first} and {name} differ only in case")
         fields = columns.setdefault(feed, {})
-        if name not in feed.leading_columns:
-            fields.setdefault(name, []).append(source.field_name)
+        if first not in feed.leading_columns:
+            fields.setdefault(first, []).append(source.field_name)
     return columns
 
 
@@ -268,9 +328,10 @@ def preview(unpacked: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         "response_id",
         F.col("symbol").alias("first_symbol"),
         opening["trade_date"].alias("first_trade_date"),
-        F.try_element_at(values, F.lit(-1))["value"].alias("first_value"),
+        as_sent(F.try_element_at(values, F.lit(-1))["value"]).alias("first_value"),
     )
-    with_rows = unpacked.where(F.col("row_count") > 0).select(
+    failure = F.when(F.col("defect") == MALFORMED_SERIES, F.raise_error(_complaint()))
+    with_rows = unpacked.where(failure.otherwise(F.col("row_count") > 0)).select(
         "table_name", "row_count", first_row.alias("first")
     )
 

@@ -10,13 +10,18 @@ from quotemart.functions.rows import all_of
 from quotemart.schemas import BAR_VALUES, RAW_BAR_VALUES
 
 
-def _total_volume() -> Column:
-    """The exact total, or null in the one group where it doesn't fit 64 bits."""
-    return F.sum(F.col("volume").cast("decimal(19,0)")).try_cast("bigint")
+def _total_volume(name: str) -> tuple[Column, Column]:
+    """The total as ``name``, null if it doesn't fit 64 bits, and whether that is why."""
+    exact = F.sum(F.col("volume").cast("decimal(19,0)"))
+    shown = exact.try_cast("bigint")
+    return shown.alias(name), (exact.isNotNull() & shown.isNull()).alias("volume_overflows")
 
 
 def monthly_bars(bars: DataFrame) -> DataFrame:
-    """One bar per ticker and calendar month, with the return since the month just before."""
+    """One bar per ticker and calendar month, with the return since the month just before.
+
+    ``volume_overflows`` tells a total beyond 64 bits from a month without any volume.
+    """
 
     def date_if_present(name: str) -> Column:
         return F.when(F.isnotnull(name), F.col("trade_date"))
@@ -27,7 +32,7 @@ def monthly_bars(bars: DataFrame) -> DataFrame:
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
         F.max_by("close_price", date_if_present("close_price")).alias("close_price"),
-        _total_volume().alias("volume"),
+        *_total_volume("volume"),
     )
     history = Window.partitionBy("ticker").orderBy("month_start")
     follows_directly = F.lag("month_start").over(history) == F.add_months("month_start", -1)
@@ -36,7 +41,10 @@ def monthly_bars(bars: DataFrame) -> DataFrame:
 
 
 def reconcile_weeks(weekly_bars: DataFrame, daily_bars: DataFrame) -> DataFrame:
-    """Each weekly bar against the daily bars from its Monday up to its own date."""
+    """Each weekly bar against the daily bars from its Monday up to its own date.
+
+    A daily volume beyond 64 bits shows as null, and its week is reported as differing.
+    """
     week = ["ticker", "week_start"]
     reported = weekly_bars.select(*week, "trade_date", F.struct(*BAR_VALUES).alias("reported"))
     days = daily_bars.select(
@@ -56,12 +64,13 @@ def reconcile_weeks(weekly_bars: DataFrame, daily_bars: DataFrame) -> DataFrame:
             F.max("high_price").alias("daily_high"),
             F.min("low_price").alias("daily_low"),
             F.max_by("close_price", "day").alias("daily_close"),
-            _total_volume().alias("daily_volume"),
+            *_total_volume("daily_volume"),
         )
     )
-    agrees = all_of(
+    agrees = ~F.col("volume_overflows") & all_of(
         F.col(f"daily_{field}").eqNullSafe(F.col("reported")[name])
         for field, name in zip(RAW_BAR_VALUES, BAR_VALUES)
     )
     status = F.when(F.col("daily_sessions") == 0, "no_daily").when(agrees, "agree")
-    return rolled.withColumn("status", status.otherwise("differ")).drop("reported")
+    judged = rolled.withColumn("status", status.otherwise("differ"))
+    return judged.drop("reported", "volume_overflows")

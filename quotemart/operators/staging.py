@@ -44,7 +44,7 @@ class RawLog:
 
     def parse(self, raw: DataFrame, *keep: Column) -> DataFrame:
         """Every row under the staged names and types, with ``readable`` saying if all went well."""
-        parsed = {f"_typed_{name}": kind.parse(F.col(name)) for name, kind in self.types.items()}
+        parsed = {f"_typed_{name}": kind.parse(name) for name, kind in self.types.items()}
         readable = all_of(F.isnull(name) | F.isnotnull(f"_typed_{name}") for name in self.types)
         columns = [
             F.col(f"_typed_{name}" if name in self.types else name).alias(staged)
@@ -76,7 +76,7 @@ class RawLog:
         everyday = ",".join(kind.everyday for kind in self.types.values())
         failures = (
             F.when(
-                F.isnotnull(name) & kind.parse(F.col(name)).isNull(),
+                F.isnotnull(name) & kind.parse(name).isNull(),
                 F.struct(F.lit(name).alias("column"), F.col(name).alias("text")),
             )
             for name, kind in self.types.items()

@@ -10,8 +10,9 @@ Unless noted, the input has at most one row per key and time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,6 +23,7 @@ from quotemart.functions.rows import any_of
 from quotemart.functions.windows import earlier, so_far
 
 SLICE = "_slice"
+SLICE_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,19 @@ class Timeline:
     time: str
     slice_width: timedelta
 
+    def fitted_to(
+        self, rows: DataFrame, keys: Sequence[str] | None = None, slice_rows: int = SLICE_ROWS
+    ) -> Timeline:
+        """Narrow the slices until none holds more than ``slice_rows`` distinct times of one key."""
+        keys, timeline = keys or self.keys, self
+        while True:
+            times = timeline.sliced(rows.select(*keys, self.time).distinct())
+            fullest = times.groupBy(*keys, SLICE).count().agg(F.max("count")).first()[0] or 0
+            if fullest <= slice_rows:
+                return timeline
+            narrower = timeline.slice_width / math.ceil(fullest / slice_rows)
+            timeline = replace(timeline, slice_width=narrower)
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(SLICE, period_number(self.time, self.slice_width))
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.clock import instant
@@ -12,32 +13,55 @@ from quotemart.operators.changes import LOOKBACK_DAYS, changed_bars, recomputed_
 from quotemart.operators.marts import PERFORMANCE_COLUMNS, PRICE_KEY, price_fact
 from quotemart.operators.metrics import with_metrics
 from quotemart.operators.staging import stage_prices
-from quotemart.plans.merges import upsert
-from quotemart.schemas import BAR_KEY, LOADED_AT
-from quotemart.sources.tables import Partitioning, Table
+from quotemart.plans.merges import write_merged, write_upsert
+from quotemart.schemas import BAR_KEY, EXTRACTED_AT, LOADED_AT
+from quotemart.sources.tables import Partitioning, Schema, Table, Written
 
+WITHDRAWN_EXTRACTS = "withdrawn_extracts"
+EXTRACT_KEY = ["symbol", EXTRACTED_AT]
 
-def fact_table(spark: SparkSession, path: str, grain: str = "day") -> Table:
+
+def fact_table(schema: Schema, name: str, grain: str = "day") -> Table:
     """A table partitioned by the day, month or year of the session and clustered by ticker."""
-    return Table(spark, path, Partitioning.by_date("trade_date", grain, cluster_by=BAR_KEY))
+    return schema.table(name, Partitioning.by_date("trade_date", grain, cluster_by=BAR_KEY))
+
+
+def read_sessions(fact: Table, first: date, last: date = date.max) -> DataFrame:
+    """The rows from one date to another, read from their partitions alone, whatever the grain."""
+    starts = fact.partitions()
+    begin, end = (bisect_right(starts, day.isoformat()) for day in (first, last))
+    rows = fact.read(starts[max(begin - 1, 0) : end])
+    return rows.where(f"trade_date BETWEEN DATE '{first}' AND DATE '{last}'")
+
+
+def latest_stored_session(fact: Table) -> date | None:
+    """The greatest date, found in the last partition; none if the fact is absent or empty."""
+    if not fact.exists():
+        return None
+    return fact.read(fact.partitions()[-1:]).agg(F.max("trade_date")).first()[0]
 
 
 def merge_cutoff(fact: Table, lookback_days: int = LOOKBACK_DAYS) -> date | None:
     """The first session that the next merge takes in; none if the fact is absent or empty."""
-    partitions = fact.parts()
-    if not partitions:
-        return None
-    (latest,) = fact.read(partitions[-1:]).agg(F.max("trade_date")).first()
-    return latest - timedelta(days=lookback_days)
+    latest = latest_stored_session(fact)
+    return latest and latest - timedelta(days=lookback_days)
+
+
+def write_bars(
+    fact: Table, bars: DataFrame, cutoff: date | None, run_at: datetime | None = None
+) -> Written:
+    """Write the upsert of the bars from the cutoff on; without a cutoff, a whole new price fact."""
+    if cutoff is None:
+        return fact.write(price_fact(bars, run_at))
+    recent = bars.where(F.col("trade_date") >= cutoff)
+    return write_upsert(fact, price_fact(recent, run_at), [PRICE_KEY])
 
 
 def merge_bars(
     fact: Table, bars: DataFrame, cutoff: date | None, run_at: datetime | None = None
 ) -> Table:
     """Upsert the bars from the cutoff on into the price fact; without a cutoff, rebuild it."""
-    if cutoff is None:
-        return fact.replace(price_fact(bars, run_at))
-    return upsert(fact, price_fact(bars.where(F.col("trade_date") >= cutoff), run_at), [PRICE_KEY])
+    return write_bars(fact, bars, cutoff, run_at).publish()
 
 
 def merge_price_log(
@@ -50,15 +74,49 @@ def merge_price_log(
     """Merge new and recently restated sessions of the daily log into the price fact.
 
     The cutoff is the same for all tickers. Older corrections, and the older history of a new
-    ticker, wait for ``repair_price_fact`` or a full refresh.
+    ticker, wait for ``repair_price_fact`` or a full refresh. Withdrawn extracts stay out.
     """
     cutoff = None if full_refresh else merge_cutoff(fact, lookback_days)
-    return merge_bars(fact, stage_prices(raw, since=cutoff), cutoff, run_at)
+    bars = stage_prices(without_withdrawn(raw, fact.schema), since=cutoff)
+    return merge_bars(fact, bars, cutoff, run_at)
 
 
 def repair_price_fact(fact: Table, bars: DataFrame, run_at: datetime | None = None) -> Table:
     """Upsert every bar, of any age, that the price fact lacks or holds with other values."""
-    return upsert(fact, price_fact(changed_bars(bars, fact.read()), run_at), [PRICE_KEY])
+    missed = price_fact(changed_bars(bars, fact.read()), run_at)
+    return write_upsert(fact, missed, [PRICE_KEY]).publish()
+
+
+def without_withdrawn(raw: DataFrame, marts: Schema) -> DataFrame:
+    """The daily log without the extracts that ``retract`` has withdrawn from these marts."""
+    withdrawn = marts.table(WITHDRAWN_EXTRACTS)
+    if not withdrawn.exists():
+        return raw
+    return raw.join(withdrawn.read(), EXTRACT_KEY, "left_anti").select(*raw.columns)
+
+
+def retract(
+    fact: Table, raw: DataFrame, extracts: DataFrame, run_at: datetime | None = None
+) -> Table:
+    """Withdraw whole extracts, each named by symbol and stamp, from the price fact for good.
+
+    Their bars fall back to the best remaining observation, or go if there is none. The list is
+    stored beside the fact, so later merges and builds leave them out too. The log isn't changed.
+    """
+    withdrawn, listed = fact.schema.table(WITHDRAWN_EXTRACTS), extracts.select(*EXTRACT_KEY)
+    withdrawn.replace((listed.union(withdrawn.read()) if withdrawn.exists() else listed).distinct())
+
+    sources = withdrawn.read().withColumnRenamed("symbol", "ticker")
+    affected = fact.read().join(sources, sources.columns, "left_semi").select(*BAR_KEY)
+    # A readable date has one spelling, so raw rows can be picked before anything is parsed.
+    sessions = affected.selectExpr("ticker AS symbol", "string(trade_date) AS trade_date")
+    remaining = without_withdrawn(raw.join(sessions, sessions.columns, "left_semi"), fact.schema)
+    stand_ins = price_fact(stage_prices(remaining), run_at)
+
+    def swap(stored: DataFrame) -> DataFrame:
+        return stand_ins.unionByName(stored.join(affected, list(BAR_KEY), "left_anti"))
+
+    return write_merged(fact, affected, swap).publish()
 
 
 def refresh_performance(
@@ -72,4 +130,4 @@ def refresh_performance(
     """
     tails = recomputed_tails(newer_bars, mart.read()) if mart.exists() else with_metrics(newer_bars)
     rows = tails.select(*PERFORMANCE_COLUMNS, instant(run_at).alias(LOADED_AT))
-    return upsert(mart, rows, BAR_KEY)
+    return write_upsert(mart, rows, BAR_KEY).publish()

@@ -13,7 +13,7 @@ from quotemart.plans.load import load_responses
 from quotemart.quality.gate import Severities
 from quotemart.sources.feeds import DAILY, OVERVIEW
 from quotemart.sources.inputs import read_responses
-from quotemart.sources.tables import Table
+from quotemart.sources.logs import Log
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def load_night(
 ) -> None:
     """Load the responses of the night that the run time names, unless that is already done."""
     batch = f"night-{utc(run_at).isoformat()}"
-    if all(batch in Table(spark, f"{raw_location}/{f.table}").parts() for f in NIGHTLY_FEEDS):
+    if all(Log(spark, raw_location, feed.table).has(batch) for feed in NIGHTLY_FEEDS):
         log.info("%s is loaded already", batch)
         return
     responses = read_responses(spark, responses_path, file_format)
@@ -47,9 +47,10 @@ def run_nightly(
     fact_options: FactOptions = FactOptions(),
     hold_back_faulty: bool = False,
     file_format: str = "parquet",
+    target: str | None = None,
 ) -> BuildResult:
     """Run one night. After a stop at any point, start it again with the same run time."""
     load_night(spark, responses_path, raw_location, run_at, file_format)
     return build_marts(
-        spark, raw_location, destination, run_at, severities, fact_options, hold_back_faulty
+        spark, raw_location, destination, run_at, severities, fact_options, hold_back_faulty, target
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.rows import any_of, names_that_hold
 from quotemart.operators.frames import tagged_union, union_all
+from quotemart.schemas import BAR_KEY
 
 ERROR, WARN, PASS = "error", "warn", "pass"
 
@@ -35,6 +36,10 @@ class Check(ABC):
     def violations(self, relations: Relations) -> DataFrame:
         """One row per failure."""
 
+    def failing_rows(self, relations: Relations) -> DataFrame:
+        """The relation's own rows behind the failures."""
+        return self.violations(relations)
+
     def labels(self) -> list[Column]:
         return [
             F.lit(self.relation).alias("relation"),
@@ -76,6 +81,11 @@ class UniqueKey(Check):
         counts = rows.groupBy(*self.columns).agg(F.count("*").alias("occurrences"))
         return counts.where(F.col("occurrences") > 1)
 
+    def failing_rows(self, relations: Relations) -> DataFrame:
+        key = F.struct(*self.columns)
+        repeated = self.violations(relations).select(key.alias("_repeated"))
+        return relations[self.relation].join(repeated, key == F.col("_repeated"), "left_semi")
+
 
 @dataclass(frozen=True)
 class AcceptedValues(Check):
@@ -85,10 +95,11 @@ class AcceptedValues(Check):
     values: tuple[str, ...]
 
     def violations(self, relations: Relations) -> DataFrame:
-        unlisted = relations[self.relation].where(~F.col(self.column).isin(*self.values))
-        return unlisted.groupBy(F.col(self.column).alias("value")).agg(
-            F.count("*").alias("occurrences")
-        )
+        by_value = self.failing_rows(relations).groupBy(F.col(self.column).alias("value"))
+        return by_value.agg(F.count("*").alias("occurrences"))
+
+    def failing_rows(self, relations: Relations) -> DataFrame:
+        return relations[self.relation].where(~F.col(self.column).isin(*self.values))
 
 
 @dataclass(frozen=True)
@@ -105,13 +116,16 @@ class HasParent(Check):
 
 @dataclass(frozen=True)
 class CrossCheck(Check):
-    """Any other query for violations, over as many relations as it needs."""
+    """A query for violating sessions, over as many relations as it needs."""
 
     query: Callable[[Relations], DataFrame]
 
     def violations(self, relations: Relations) -> DataFrame:
         return self.query(relations)
 
+    def failing_rows(self, relations: Relations) -> DataFrame:
+        return self.query(relations).join(relations[self.relation], list(BAR_KEY), "left")
+
 
 def not_null(relation: str, *columns: str) -> list[RowRule]:
     """One rule per column that must be filled. Empty text counts as filled."""

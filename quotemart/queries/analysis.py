@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemart.operators import backtests, peers, similarity, smoothing, trends
+from quotemart.operators import backtests, peers, similarity, smoothing, trends, valuation
 from quotemart.operators.market import return_series, risk_profiles
 from quotemart.operators.metrics import daily_returns, rolling_windows
 from quotemart.queries.common import bars, companies, report
+from quotemart.sources.feeds import OVERVIEW
+from quotemart.sources.inputs import read_raw
 
 
 def trend_crossovers(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +66,9 @@ def comovement_groups(spark: SparkSession, folder: str) -> DataFrame:
 def approx_similar_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of tickers anywhere in the market with nearly the same returns."""
     return similarity.similar_pairs(return_series(bars(spark, folder)))
+
+
+def peer_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's multiples, margins and growth, and where they stand within its industry."""
+    raw = read_raw(spark, folder, OVERVIEW, all_fields=True)
+    return valuation.among_peers(valuation.current_figures(raw, companies(spark, folder)))

@@ -7,24 +7,32 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.operators import history
+from quotemart.operators import history, indices
+from quotemart.operators.metrics import daily_returns
 from quotemart.operators.staging import price_observations, profile_observations
+from quotemart.operators.timeline import Timeline
+from quotemart.operators.trends import split_adjusted
 from quotemart.plans.stage import quarantine
-from quotemart.queries.common import bars, scratch_table
+from quotemart.queries.common import bars, scratch_schema, scratch_table
 from quotemart.schemas import BAR_KEY
 from quotemart.session import run_together
 from quotemart.sources.feeds import DAILY, OVERVIEW
 from quotemart.sources.inputs import on_all_cores, read_raw
-from quotemart.sources.scratch import scratch_folder
+from quotemart.sources.scratch import materialize
 
 
 def _price_observations(spark: SparkSession, folder: str) -> DataFrame:
     return price_observations(on_all_cores(read_raw(spark, folder, DAILY)))
 
 
+def _session_log(spark: SparkSession, folder: str) -> Timeline:
+    """A session is reported at most once per extract of its symbol, so those are counted."""
+    return history.SESSION_LOG.fitted_to(read_raw(spark, folder, DAILY), ["symbol"])
+
+
 def price_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Every time the service changed a bar that it had reported before."""
-    return history.restatements(_price_observations(spark, folder))
+    return history.restatements(_price_observations(spark, folder), _session_log(spark, folder))
 
 
 def restatement_ages(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,10 +44,11 @@ def raw_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The daily log stored as one row per version of each bar, with unreadable rows aside."""
     raw = read_raw(spark, folder, DAILY)
     compacted = scratch_table(spark, "bar_versions")
+    versions = history.bar_versions(_price_observations(spark, folder), _session_log(spark, folder))
     run_together(
         spark,
-        partial(compacted.replace, history.bar_versions(_price_observations(spark, folder))),
-        partial(quarantine, raw, DAILY, scratch_folder(spark, "compaction")),
+        partial(compacted.replace, versions),
+        partial(quarantine, raw, DAILY, scratch_schema(spark)),
     )
     return compacted.read()
 
@@ -50,7 +59,9 @@ def signals_as_known(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _company_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return history.company_versions(profile_observations(read_raw(spark, folder, OVERVIEW)))
+    raw = read_raw(spark, folder, OVERVIEW)
+    timeline = history.TICKER_LOG.fitted_to(raw, ["symbol"])
+    return history.company_versions(profile_observations(raw), timeline)
 
 
 def company_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,4 +85,17 @@ def bars_with_profile_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_field_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of any profile field from one extract to the next."""
-    return history.field_changes(read_raw(spark, folder, OVERVIEW, all_fields=True))
+    raw = read_raw(spark, folder, OVERVIEW, all_fields=True)
+    return history.field_changes(raw, history.SYMBOL_LOG.fitted_to(raw))
+
+
+def sector_index_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's members of every sector index, weighted by the market caps known before it."""
+    return indices.monthly_constituents(bars(spark, folder), _company_versions(spark, folder))
+
+
+def sector_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A price index for each sector and currency, rebalanced monthly without hindsight."""
+    adjusted = materialize(split_adjusted(daily_returns(bars(spark, folder))), "adjusted")
+    members = indices.monthly_constituents(adjusted, _company_versions(spark, folder))
+    return indices.index_levels(materialize(members, "members"), adjusted)

@@ -18,6 +18,7 @@ from quotemart.queries import (
     models,
     publishing,
     reporting,
+    serving,
 )
 
 THEMES = (
@@ -25,6 +26,7 @@ THEMES = (
     models,
     merging,
     publishing,
+    serving,
     checking,
     reporting,
     auditing,

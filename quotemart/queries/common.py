@@ -14,7 +14,7 @@ from quotemart.plans.facts import fact_table, merge_price_log
 from quotemart.sources.feeds import DAILY, OVERVIEW
 from quotemart.sources.inputs import parquet_path, read_raw, read_responses
 from quotemart.sources.scratch import scratch_folder
-from quotemart.sources.tables import Table
+from quotemart.sources.tables import Schema, Table
 
 RESPONSES_TABLE = "api_responses"
 
@@ -46,14 +46,19 @@ def report(spark: SparkSession, folder: str) -> DataFrame:
     return marts.ticker_report(with_metrics(bars(spark, folder)), companies(spark, folder))
 
 
+def scratch_schema(spark: SparkSession) -> Schema:
+    """A schema without tables, in scratch space."""
+    return Schema(spark, scratch_folder(spark, "tables"), "scratch")
+
+
 def scratch_table(spark: SparkSession, name: str) -> Table:
     """A table that doesn't exist yet, in scratch space."""
-    return Table(spark, scratch_folder(spark, name))
+    return scratch_schema(spark).table(name)
 
 
 def scratch_fact(spark: SparkSession, name: str, grain: str = FACT_GRAIN) -> Table:
     """A date-partitioned table that doesn't exist yet, in scratch space."""
-    return fact_table(spark, scratch_folder(spark, name), grain)
+    return fact_table(scratch_schema(spark), name, grain)
 
 
 def twice_merged_fact(spark: SparkSession, folder: str) -> Table:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from quotemart.operators.frames import tagged_union
 from quotemart.operators.responses import is_accepted
-from quotemart.queries.common import FACT_GRAIN, RESPONSES_TABLE, companies
+from quotemart.queries.common import RESPONSES_TABLE, companies
 from quotemart.schemas import EXTRACTED_AT, RESPONSES
 from quotemart.sources.feeds import DAILY, FEEDS
 from quotemart.sources.inputs import parquet_path, read_loaded, read_raw_stream, read_stream
 from quotemart.sources.scratch import scratch_folder
-from quotemart.sources.tables import Table
 from quotemart.streaming import prices, responses
+from quotemart.streaming.sinks import read_result
 
 
 def _price_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,8 +27,8 @@ def _responses(spark: SparkSession, folder: str) -> DataFrame:
 def stream_price_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """A price fact kept current from the raw stream, with corrections of any age."""
     destination = scratch_folder(spark, "live")
-    prices.upsert_prices(_price_rows(spark, folder), destination, FACT_GRAIN).awaitTermination()
-    return Table(spark, f"{destination}/{prices.LIVE_PRICES}").read()
+    prices.upsert_prices(_price_rows(spark, folder), destination).awaitTermination()
+    return read_result(spark, destination, prices.LIVE_PRICES)
 
 
 def stream_ticker_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,15 +36,15 @@ def stream_ticker_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     destination = scratch_folder(spark, "live")
     job = prices.keep_scorecard(_price_rows(spark, folder), companies(spark, folder), destination)
     job.awaitTermination()
-    return Table(spark, f"{destination}/{prices.SCORECARD}").read()
+    return read_result(spark, destination, prices.SCORECARD)
 
 
 def stream_restated_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions whose close has arrived with more than one value."""
     destination = scratch_folder(spark, "live")
-    job = prices.watch_restatements(_price_rows(spark, folder), destination, FACT_GRAIN)
+    job = prices.watch_restatements(_price_rows(spark, folder), destination)
     job.awaitTermination()
-    return Table(spark, f"{destination}/{prices.RESTATED_SESSIONS}").read()
+    return read_result(spark, destination, prices.RESTATED_SESSIONS)
 
 
 def stream_bar_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def stream_load_responses(spark: SparkSession, folder: str) -> DataFrame:
     raw_location = scratch_folder(spark, "raw")
     responses.load_continuously(_responses(spark, folder), raw_location).awaitTermination()
     tables = {feed.table: read_loaded(spark, raw_location, feed) for feed in FEEDS}
-    calls = Table(spark, f"{raw_location}/{responses.LOADED_CALLS}").read()
+    calls = read_result(spark, raw_location, responses.LOADED_CALLS)
     return (
         calls.unionByName(tagged_union(tables, "table_name"), allowMissingColumns=True)
         .groupBy("table_name", "symbol")
@@ -76,11 +76,11 @@ def stream_extract_health(spark: SparkSession, folder: str) -> DataFrame:
     """Calls, refusals and failures per hour and endpoint."""
     destination = scratch_folder(spark, "live")
     responses.track_health(_responses(spark, folder), destination).awaitTermination()
-    return Table(spark, f"{destination}/{responses.EXTRACT_HEALTH}").read()
+    return read_result(spark, destination, responses.EXTRACT_HEALTH)
 
 
 def stream_failure_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Bursts of rejected responses within a loader run."""
     destination = scratch_folder(spark, "live")
     responses.detect_bursts(_responses(spark, folder), destination).awaitTermination()
-    return Table(spark, f"{destination}/{responses.FAILURE_BURSTS}").read()
+    return read_result(spark, destination, responses.FAILURE_BURSTS)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +10,12 @@ from pyspark.sql import functions as F
 from quotemart.operators.changes import merge_preview
 from quotemart.operators.models import PERFORMANCE, PRICE_FACT
 from quotemart.operators.staging import extracted_before, extracted_since, stage_prices
-from quotemart.plans.facts import merge_price_log, refresh_performance, repair_price_fact
+from quotemart.plans.facts import merge_price_log, refresh_performance, repair_price_fact, retract
 from quotemart.queries.common import EARLIER_RUN_AT, RUN_AT, bars, scratch_fact, twice_merged_fact
 from quotemart.sources.feeds import DAILY
 from quotemart.sources.inputs import read_raw
-from quotemart.sources.tables import Table
+from quotemart.streaming.prices import broken_rules
 
-log = logging.getLogger(__name__)
-
-QUARTERLY_RUNS_AT = (
-    datetime(2026, 1, 1, tzinfo=timezone.utc),
-    datetime(2026, 4, 1, tzinfo=timezone.utc),
-)
 REPAIR_AT = datetime(2026, 6, 29, tzinfo=timezone.utc)
 
 
@@ -52,30 +45,9 @@ def performance_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return mart.read()
 
 
-class _StoppedWhileWriting(Table):
-    """A table whose writer dies with only the newest session on disk.
-
-    That is the worst moment: if the session showed, the next cutoff would skip all before it.
-    """
-
-    def _write(self, rows: DataFrame, batch: str | None = None) -> dict[str, str]:
-        newest = rows.agg(F.max("trade_date")).scalar()
-        super()._write(rows.where(F.col("trade_date") == newest), batch)
-        raise InterruptedError(f"stopped while writing {self.path}")
-
-
-def repeated_merges_with_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: the price fact after four merges, of which the third had to restart."""
+def retract_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The price fact after every extract with a bar dated after its own day has been withdrawn."""
     raw = read_raw(spark, folder, DAILY)
-    fact = scratch_fact(spark, PRICE_FACT)
-    for run_at in QUARTERLY_RUNS_AT:
-        merge_price_log(fact, extracted_before(raw, run_at), run_at)
-
-    seen = extracted_before(raw, EARLIER_RUN_AT)
-    try:
-        doomed = _StoppedWhileWriting(spark, fact.path, fact.partitioning)
-        merge_price_log(doomed, seen, EARLIER_RUN_AT)
-    except InterruptedError as stop:
-        log.info("%s; starting again", stop)
-        merge_price_log(fact, seen, EARLIER_RUN_AT)
-    return merge_price_log(fact, raw, RUN_AT).read()
+    fact = merge_price_log(scratch_fact(spark, PRICE_FACT), raw, RUN_AT)
+    ahead_of_time = broken_rules(raw).where(F.col("rule") == "future_date")
+    return retract(fact, raw, ahead_of_time, REPAIR_AT).read()

@@ -10,10 +10,17 @@ from quotemart.operators import marts, metrics, models
 from quotemart.operators.staging import extracted_before, stage_companies, stage_prices
 from quotemart.plans.facts import merge_price_log
 from quotemart.plans.stage import quarantine
-from quotemart.queries.common import FACT_GRAIN, RUN_AT, bars, report, scratch_fact, scratch_table
+from quotemart.queries.common import (
+    FACT_GRAIN,
+    RUN_AT,
+    bars,
+    report,
+    scratch_fact,
+    scratch_schema,
+    scratch_table,
+)
 from quotemart.sources.feeds import DAILY, OVERVIEW
 from quotemart.sources.inputs import read_raw
-from quotemart.sources.scratch import scratch_folder
 
 FIRST_DIMENSION_BUILD_AT = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
@@ -26,14 +33,14 @@ def _as_view(rows: DataFrame, name: str) -> DataFrame:
 def staged_prices(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """The newest readable bar per ticker and session, as a view; other rows go to quarantine."""
     raw = read_raw(spark, folder, DAILY)
-    quarantine(raw, DAILY, scratch_folder(spark, "staging"))
+    quarantine(raw, DAILY, scratch_schema(spark))
     return _as_view(stage_prices(raw, strict), models.STAGED_PRICES)
 
 
 def staged_companies(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """The newest readable profile per ticker, as a view; other rows go to quarantine."""
     raw = read_raw(spark, folder, OVERVIEW)
-    quarantine(raw, OVERVIEW, scratch_folder(spark, "staging"))
+    quarantine(raw, OVERVIEW, scratch_schema(spark))
     return _as_view(stage_companies(raw, strict), models.STAGED_COMPANIES)
 
 

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemart.operators import calendar, dashboard, metrics, rollups, sketches
+from quotemart.operators import calendar, dashboard, horizons, marts, metrics, rollups, sketches
 from quotemart.operators.staging import stage_weekly_prices
 from quotemart.plans.stage import quarantine
-from quotemart.queries.common import bars, report
+from quotemart.queries.common import bars, companies, report, scratch_schema
 from quotemart.sources.feeds import DAILY, WEEKLY
 from quotemart.sources.inputs import read_raw, read_raw_tables
-from quotemart.sources.scratch import scratch_folder
+from quotemart.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 CHART_SECTORS = ("TECHNOLOGY", "FINANCIAL SERVICES", "HEALTHCARE")
 
 
 def latest_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's close, return, volatility and trend on the market's latest session."""
-    return dashboard.latest_scorecard(report(spark, folder))
+    recent = metrics.with_metrics(metrics.latest_bars(bars(spark, folder)))
+    return dashboard.latest_scorecard(marts.ticker_report(recent, companies(spark, folder)))
 
 
 def trend_series(
@@ -45,14 +49,17 @@ def top_movers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """One bar per ticker and calendar month, with its return."""
-    return rollups.monthly_bars(bars(spark, folder))
+    """One bar per ticker and calendar month, with its return. Totals too large to show are logged."""
+    months = materialize(rollups.monthly_bars(bars(spark, folder)), "months")
+    if too_large := months.where("volume_overflows").count():
+        log.error("%d monthly volumes exceed 64 bits and show as null", too_large)
+    return months.drop("volume_overflows")
 
 
 def staged_weekly_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The newest readable bar per ticker and week; other rows go to quarantine."""
     raw = read_raw(spark, folder, WEEKLY)
-    quarantine(raw, WEEKLY, scratch_folder(spark, "staging"))
+    quarantine(raw, WEEKLY, scratch_schema(spark))
     return stage_weekly_prices(raw)
 
 
@@ -67,6 +74,17 @@ def weekly_daily_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.reconcile_weeks(weeks, bars(spark, folder))
 
 
+def long_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's daily closes, extended backwards with its weekly ones, each with its feed."""
+    weeks = stage_weekly_prices(read_raw(spark, folder, WEEKLY))
+    return horizons.long_history(bars(spark, folder), weeks)
+
+
+def trailing_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's return over seven horizons from one month to ten years."""
+    return horizons.trailing_returns(long_price_history(spark, folder))
+
+
 def missing_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The date ranges to fetch again: market days on which a ticker has no bar."""
     return calendar.missing_sessions(bars(spark, folder))

@@ -26,11 +26,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The folder's entries in sorted order; none if it doesn't exist."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob, in sorted order; none if the folder doesn't exist."""
+        matches = self._files.globStatus(self._entry(pattern)) or []
+        return sorted(entry.getPath().getName() for entry in matches)
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches, found without passing all the others to Python."""
@@ -46,13 +45,17 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a small file that appears whole or not at all. It must not exist yet."""
-        unfinished = self._entry(f"_{uuid.uuid4().hex}")
-        stream = self._files.create(unfinished, False)
+        unfinished = f"_{uuid.uuid4().hex}"
+        stream = self._files.create(self._entry(unfinished), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(unfinished, self._entry(name)):
+        self.rename(unfinished, name)
+
+    def rename(self, finished: str, name: str) -> None:
+        """Give something that was just written its final name, which must not be taken."""
+        if self.has(name) or not self._files.rename(self._entry(finished), self._entry(name)):
             raise FileExistsError(self._entry(name).toString())
 
     def create_until_exit(self) -> None:

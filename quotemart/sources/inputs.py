@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotemart.schemas import RESPONSES
+from quotemart.session import run_together
 from quotemart.sources.feeds import FEEDS, Feed
 from quotemart.sources.files import Folder
-from quotemart.sources.tables import Draft, Table
-
-_ATTACHED = "attached"
+from quotemart.sources.logs import Log
 
 _STREAM_OPTIONS = {
     # Cuts a backlog into micro-batches of bounded size. Nothing is skipped.
@@ -44,31 +44,22 @@ def parquet_path(location: str, table_name: str) -> str:
 def read_loaded(
     spark: SparkSession, location: str, feed: Feed, all_fields: bool = False
 ) -> DataFrame:
-    """What the loader has stored for a feed under ``location``; no rows if nothing yet.
+    """A feed's log under ``location`` as it is now; no rows if nothing was loaded yet.
 
     The result has the feed's declared columns, null where the service never sent a field, or
     with ``all_fields`` exactly the stored ones.
     """
-    table = Table(spark, f"{location}/{feed.table}")
-    if not table.exists():
+    log = Log(spark, location, feed.table)
+    if not log.paths():
         return literal_rows(spark, [], feed.schema)
-    return table.read() if all_fields else table.read().to(feed.schema)
+    return log.read((log.schema() if all_fields else None) or feed.schema)
 
 
 def read_raw(spark: SparkSession, location: str, feed: Feed, all_fields: bool = False) -> DataFrame:
-    """A feed's raw table: the loader's ``location/NAME``, or else ``location/NAME.parquet``.
-
-    A feed that was never loaded is empty, but a location without any raw table is an error.
-    """
-    folder = Folder(spark, location)
-    if not any(folder.has(f"{each.table}.parquet") or folder.has(each.table) for each in FEEDS):
+    """As ``read_loaded``, but a location without any raw table is an error."""
+    if not any(Log(spark, location, each.table).paths() for each in FEEDS):
         raise FileNotFoundError(f"there are no raw tables at {location}")
-    if not folder.has(f"{feed.table}.parquet") or Table(spark, f"{location}/{feed.table}").exists():
-        return read_loaded(spark, location, feed, all_fields)
-    path = parquet_path(location, feed.table)
-    if all_fields:
-        return spark.read.option("mergeSchema", True).parquet(path)
-    return spark.read.schema(feed.schema).parquet(path)
+    return read_loaded(spark, location, feed, all_fields)
 
 
 def read_raw_tables(
@@ -78,21 +69,16 @@ def read_raw_tables(
     return {feed.table: read_raw(spark, location, feed) for feed in feeds}
 
 
-def attach_raw_tables(
+def copy_raw_tables(
     spark: SparkSession, source: str, raw_location: str, feeds: Sequence[Feed] = FEEDS
 ) -> None:
-    """Start a raw area as a copy of the plain Parquet tables at ``source``, sharing their files."""
-    for feed in feeds:
-        table = Table(spark, f"{raw_location}/{feed.table}")
-        table.attach(parquet_path(source, feed.table), _ATTACHED)
+    """Start a raw area with the rows of the raw tables at ``source`` as its first batch."""
 
+    def copy(feed: Feed) -> None:
+        rows = read_raw(spark, source, feed, all_fields=True)
+        Log(spark, raw_location, feed.table).append(rows, "copy")
 
-def draft_raw_table(spark: SparkSession, location: str, feed: Feed) -> Draft:
-    """The raw table to load into. The first load takes over a plain Parquet table beside it."""
-    table = Table(spark, f"{location}/{feed.table}").draft()
-    if not table.exists() and Folder(spark, location).has(f"{feed.table}.parquet"):
-        table.attach(parquet_path(location, feed.table), _ATTACHED)
-    return table
+    run_together(spark, *(partial(copy, feed) for feed in feeds))
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
@@ -105,12 +91,9 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, **options: s
 
 
 def read_raw_stream(spark: SparkSession, location: str, feed: Feed, **options: str) -> DataFrame:
-    """All of a feed's files under ``location`` as a stream, the loader's and plain ones alike.
-
-    Rows of a load that was stopped and started again can come twice, as in any raw log.
-    """
-    either_layout = f"{location}/{{{feed.table},{feed.table}.parquet}}"
-    return read_stream(spark, either_layout, feed.schema, recursiveFileLookup="true", **options)
+    """A feed's log as a stream: the very files that ``read_raw`` reads, and those added later."""
+    files = Log(spark, location, feed.table).pattern()
+    return read_stream(spark, files, feed.schema, recursiveFileLookup="true", **options)
 
 
 def literal_rows(

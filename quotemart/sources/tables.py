@@ -1,17 +1,20 @@
-"""Parquet output tables that a failed job cannot damage.
+"""Output tables: external Parquet tables in Spark's catalog, which any session reads by name.
 
-Spark's overwrite mode empties a folder before the new rows are safe, and a retried append lands
-twice. So every write here goes to a new folder, and only when Spark has finished does a small
-listing file name the folders that now make up the table, as a metastore entry would. Until then
-readers see the old rows. Nothing is ever deleted, and a table has one writer at a time.
+Overwrite mode empties a folder before the new rows are safe. So rows are always written to a new
+folder, and only then is the table, or some of its partitions, pointed at it. A write that dies
+changes nothing, and no file is ever deleted. A schema has one writer at a time.
+
+Without a metastore the catalog ends with the session. ``Schema.save`` therefore dumps a schema's
+definitions as a plain SQL script, which a later session runs to find the same tables and views.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +23,92 @@ from pyspark.sql.types import StructType
 from quotemart.functions.clock import utc
 from quotemart.sources.files import Folder
 
+_END_OF_STATEMENT = ";\n\n"
+
+
+class Schema:
+    """The schema ``TARGET_LAYER``, whose files lie in the folder ``root/LAYER``.
+
+    Opening it runs its newest script, unless the catalog already has. Without a ``target`` it
+    keeps the name that it was saved under, or gets one from ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, layer: str, target: str | None = None):
+        self.spark = spark
+        root = Folder(spark, root).uri()
+        self.path = f"{root}/{layer}"
+        self._scripts = Folder(spark, f"{self.path}/_catalog")
+        script = self._scripts.last_name("*.sql")
+        prefix = target or "lake_" + hashlib.sha256(root.encode()).hexdigest()[:12]
+        self.name = script.split(".")[1] if script else f"{prefix}_{layer}".lower()
+        if target and self.name != f"{target}_{layer}".lower():
+            raise ValueError(f"{self.path} is published as {self.name}, not for {target!r}")
+
+        state = self._state_in_catalog()
+        if state is not None and not state.startswith(f"{self.path}/"):
+            raise ValueError(f"the schema {self.name} is in use, but not for {self.path}")
+        if script and state != f"{self.path}/_catalog/{script}":
+            for statement in self._scripts.read_text(script).split(_END_OF_STATEMENT)[:-1]:
+                spark.sql(statement)
+
+    def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
+        """A table, existing or not. Only writers need to state its partitioning."""
+        return Table(self, name, partitioning)
+
+    def create(self) -> None:
+        self.spark.sql(self._definition())
+
+    def create_view(self, name: str, query: str) -> None:
+        self.create()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{name} AS {query}")
+
+    def refresh(self) -> None:
+        """Forget cached file lists, after a session that shares the catalog has changed tables."""
+        for name in self._names("TABLES"):
+            self.spark.catalog.refreshTable(f"{self.name}.{name}")
+
+    def save(self) -> str:
+        """Write a new script and return its path. It shows all changes since the last at once."""
+        self.create()
+        views, statements = self._names("VIEWS"), [self._definition()]
+        for name in sorted(self._names("TABLES") - views):
+            statements += self.table(name).definition()
+        for name in sorted(views):
+            view = self.spark.sql(f"SHOW CREATE TABLE {self.name}.{name}").first()[0]
+            statements.append(view.replace("CREATE VIEW", "CREATE OR REPLACE VIEW", 1))
+
+        number = int((self._scripts.last_name("*.sql") or "0").split(".")[0]) + 1
+        script = f"{number:08}.{self.name}.sql"
+        path = f"{self.path}/_catalog/{script}"
+        statements.append(f"COMMENT ON SCHEMA {self.name} IS {_literal(path)}")
+        text = "".join(statement.strip() + _END_OF_STATEMENT for statement in statements)
+        self._scripts.create_text(script, text)
+        self.spark.sql(statements[-1])
+        return path
+
+    def _definition(self) -> str:
+        # The location is an empty folder, because dropping a schema deletes its location.
+        comment, location = _literal(f"{self.path}/"), _literal(f"{self.path}/_managed")
+        return f"CREATE SCHEMA IF NOT EXISTS {self.name} COMMENT {comment} LOCATION {location}"
+
+    def _state_in_catalog(self) -> str | None:
+        """The schema's comment: the script last run or saved, or before that its folder."""
+        if not self.spark.catalog.databaseExists(self.name):
+            return None
+        return self.spark.catalog.getDatabase(self.name).description or ""
+
+    def _names(self, kind: str) -> set[str]:
+        listed = self.spark.sql(f"SHOW {kind} IN {self.name}").collect()
+        return {name for _, name, is_temporary in listed if not is_temporary}
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A folder per value of ``expression``, with the rows in ``cluster_by`` order."""
+    """A partition per value of ``expression``, called ``column``, in ``cluster_by`` order."""
 
     column: str
     expression: str
-    cluster_by: tuple[str, ...]
+    cluster_by: tuple[str, ...] = ()
 
     @classmethod
     def by_date(cls, column: str, grain: str, cluster_by: Iterable[str]) -> Partitioning:
@@ -37,181 +118,168 @@ class Partitioning:
             return cls(f"{column}_{grain}", f"trunc({column}, '{grain}')", tuple(cluster_by))
         raise ValueError(f"partition by day, month or year, not by {grain!r}")
 
-    @classmethod
-    def by_hash(cls, column: str, buckets: int) -> Partitioning:
-        return cls(f"{column}_bucket", f"pmod(xxhash64({column}), {buckets})", (column,))
-
     def touched_by(self, rows: DataFrame) -> list[str]:
-        """The partitions that the rows fall in: at most one per date or bucket."""
+        """The partitions that the rows fall in: at most one per date."""
         values = rows.selectExpr(self.expression).distinct()
         return [str(value) for (value,) in values.collect()]
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Order rows for writing. Ranges spread one large partition over many tasks."""
-        order = list(dict.fromkeys((self.column, *self.cluster_by)))
         labelled = rows.withColumn(self.column, F.expr(self.expression))
+        if not self.cluster_by:
+            return labelled
+        order = list(dict.fromkeys((self.column, *self.cluster_by)))
         return labelled.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-@dataclass(frozen=True)
-class _Listing:
-    """A table's columns and the folder of each part, a part being a partition or a batch."""
-
-    number: int
-    schema: StructType
-    partitioned_by: str | None
-    folders: dict[str, str]
-
-
 class Table:
-    """The table at ``path``. Only writers need to state its partitioning."""
+    """The table that the catalog knows as ``name``."""
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, schema: Schema, name: str, partitioning: Partitioning | None = None):
+        self.schema = schema
+        self.spark = schema.spark
+        self.name = f"{schema.name}.{name}"
+        self.path = f"{schema.path}/{name}"
         self.partitioning = partitioning
-        self._listings = Folder(spark, f"{self.path}/_listings")
 
     def exists(self) -> bool:
-        return bool(self._listing().schema)
-
-    def parts(self) -> list[str]:
-        """The table's partition values, or the names of its batches, in sorted order."""
-        return sorted(self._listing().folders)
+        return self.spark.catalog.tableExists(self.name)
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some parts. Columns added later are null in older rows."""
-        listing = self._listing()
-        if not listing.schema:
+    def properties(self) -> dict[str, str]:
+        if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
-        wanted = listing.folders.keys() if parts is None else listing.folders.keys() & set(parts)
-        reader = self.spark.read.schema(listing.schema)
-        if listing.partitioned_by:
-            reader = reader.option("basePath", self.path)
-        paths = [self._resolve(listing.folders[part]) for part in sorted(wanted)]
-        return reader.parquet(*paths).select(*listing.schema.names)
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
+    def set_properties(self, **values: str) -> None:
+        self.alter(f"SET {_properties(values)}")
+
+    def partitions(self) -> list[str]:
+        """The partition values in sorted order."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return sorted(name.split("=")[1] for (name,) in listed)
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, with just the columns that were written."""
+        properties = self.properties()
+        rows = self.spark.table(self.name)
+        if partitions is not None:
+            wanted = ", ".join(map(_literal, partitions)) or "NULL"
+            rows = rows.where(f"string({properties['partitioned_by']}) IN ({wanted})")
+        return rows.select(*properties["column_order"].split(","))
 
     def replace(self, rows: DataFrame) -> Table:
         """Make the rows the table's whole contents and their columns its schema."""
-        listing = self._listing()
-        self._commit(_Listing(listing.number, rows.schema, self._layout, self._write(rows)))
-        return self
-
-    def append(self, rows: DataFrame, batch: str) -> Table:
-        """Add rows, and any new columns. A batch that is already in the table isn't added again."""
-        if self.partitioning:
-            raise ValueError("a partitioned table changes by replace_partitions")
-        listing = self._listing_to_change()
-        if batch not in listing.folders:
-            rows, schema = _widen(listing.schema, rows)
-            self._extend(listing, schema, self._write(rows, batch))
-        return self
-
-    def attach(self, parquet_path: str, batch: str) -> Table:
-        """Add existing Parquet files as a batch. They are neither copied nor ever changed."""
-        listing = self._listing_to_change()
-        files = self.spark.read.option("mergeSchema", True).parquet(parquet_path)
-        _, schema = _widen(listing.schema, files)
-        self._extend(listing, schema, {batch: Folder(self.spark, parquet_path).uri()})
-        return self
-
-    def replace_partitions(self, rows: DataFrame) -> Table:
-        """Replace the partitions that the rows fall in, add any new columns and leave the rest."""
-        if not self.partitioning:
-            raise ValueError("only a partitioned table has partitions to replace")
-        listing = self._listing_to_change()
-        rows, schema = _widen(listing.schema, rows)
-        self._extend(listing, schema, self._write(rows))
-        return self
-
-    def clear(self) -> None:
-        """Start over as if the table had never been written. Its files become unused."""
-        self._commit(_Listing(self._listing().number, StructType(), self._layout, {}))
-
-    def draft(self) -> Draft:
-        return Draft(self)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes. They can be expired while no job is running."""
-        listing = self._listing()
-        written = [n for n in Folder(self.spark, self.path).names() if n.startswith("write=")]
-        unused = []
-        for write in (f"./{name}" for name in written):
-            if not any(folder.startswith(write) for folder in listing.folders.values()):
-                unused.append(write)
-            elif listing.partitioned_by:
-                unused += set(self._partitions_in(write).values()) - set(listing.folders.values())
-        return sorted(self._resolve(folder) for folder in unused)
-
-    @property
-    def _layout(self) -> str | None:
-        return self.partitioning.expression if self.partitioning else None
-
-    def _resolve(self, folder: str) -> str:
-        return self.path + folder[1:] if folder.startswith("./") else folder
-
-    def _write(self, rows: DataFrame, batch: str | None = None) -> dict[str, str]:
-        folder = f"./write={utc():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        if not self.partitioning:
-            rows.write.parquet(self._resolve(folder))
-            return {batch or folder: folder}
-        writer = self.partitioning.arrange(rows).write.partitionBy(self.partitioning.column)
-        writer.parquet(self._resolve(folder))
-        return self._partitions_in(folder)
-
-    def _partitions_in(self, folder: str) -> dict[str, str]:
-        names = Folder(self.spark, self._resolve(folder)).names()
-        return {name.split("=")[1]: f"{folder}/{name}" for name in names if "=" in name}
-
-    def _listing(self) -> _Listing:
-        newest = self._listings.last_name("*.json")
-        if not newest:
-            return _Listing(0, StructType(), self._layout, {})
-        stored = json.loads(self._listings.read_text(newest))
-        return _Listing(**{**stored, "schema": StructType.fromJson(stored["schema"])})
-
-    def _listing_to_change(self) -> _Listing:
-        listing = self._listing()
-        if listing.partitioned_by != self._layout:
+        return self.write(rows).publish()
+
+    def write(self, rows: DataFrame, replacing: Iterable[str] | None = None) -> Written:
+        """Write rows that are to replace the given partitions, or else the whole table."""
+        if replacing is not None:
+            replacing = set(replacing)
+            self._require_fit(rows)
+        folder = f"{self.path}/{utc():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        stored = self.partitioning.arrange(rows) if self.partitioning else rows
+        stored.write.parquet(folder, partitionBy=self.partitioning and self.partitioning.column)
+        return Written(self, folder, stored.schema.toNullable(), rows.columns, replacing)
+
+    def alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
+    def definition(self) -> list[str]:
+        """The statements that register the table as it is now. Dropping it deletes no file."""
+        create = self.spark.sql(f"SHOW CREATE TABLE {self.name}").first()[0]
+        statements = [f"DROP TABLE IF EXISTS {self.name}", create]
+        if self.properties()["partitioned_by"]:
+            files = self.spark.table(self.name).inputFiles()
+            if folders := sorted({unquote(file).rpartition("/")[0] for file in files}):
+                statements.append(f"ALTER TABLE {self.name} {_add_partitions(folders)}")
+        return statements
+
+    def _require_fit(self, rows: DataFrame) -> None:
+        stored_by = self.properties()["partitioned_by"]
+        if not self.partitioning or stored_by != self.partitioning.column:
             raise ValueError(
-                f"{self.path} is partitioned by {listing.partitioned_by}, not {self._layout}; "
+                f"{self.name} is partitioned by {stored_by or 'nothing'}; "
                 "only a full refresh can change that"
             )
-        return listing
-
-    def _extend(self, listing: _Listing, schema: StructType, folders: dict[str, str]) -> None:
-        self._commit(_Listing(listing.number, schema, self._layout, listing.folders | folders))
-
-    def _commit(self, listing: _Listing) -> None:
-        """Store the successor of the listing that a change began with, unless it has one."""
-        number = listing.number + 1
-        stored = {**vars(listing), "number": number, "schema": listing.schema.jsonValue()}
-        self._listings.create_text(f"{number:010}.json", json.dumps(stored))
+        stored = dict(self.spark.table(self.name).dtypes)
+        for name, kind in rows.dtypes:
+            if stored.get(name, kind) != kind:
+                raise TypeError(f"{name} is stored as {stored[name]}, not {kind}")
 
 
-class Draft(Table):
-    """A table's next state. It can be changed and checked; readers see it after ``publish``."""
-
-    def __init__(self, table: Table):
-        super().__init__(table.spark, table.path, table.partitioning)
-        self._pending = super()._listing()
-
-    def publish(self) -> None:
-        super()._commit(self._pending)
-
-    def _listing(self) -> _Listing:
-        return self._pending
-
-    def _commit(self, listing: _Listing) -> None:
-        self._pending = listing
-
-
-def _widen(stored: StructType, rows: DataFrame) -> tuple[DataFrame, StructType]:
-    """The rows in the stored spelling of their columns, and the schema with the new ones added."""
-    known = {field.name.lower(): field for field in stored}
-    for field in rows.schema:
-        kept = known.setdefault(field.name.lower(), field)
-        if kept.dataType != field.dataType:
-            raise TypeError(f"{kept.name} is stored as {kept.dataType}, not {field.dataType}")
-    spelling = [known[name.lower()].name for name in rows.columns]
-    return rows.toDF(*spelling), StructType(list(known.values()))
+@dataclass(frozen=True)
+class Written:
+    """Rows that are safely in a folder, but that their table doesn't point at yet."""
+
+    table: Table
+    folder: str
+    fields: StructType
+    columns: list[str]
+    replacing: set[str] | None
+
+    def preview(self) -> DataFrame:
+        """What the table will hold, so that it can be checked first."""
+        rows = self.table.spark.read.schema(self.fields).parquet(self.folder).select(*self.columns)
+        if self.replacing is None:
+            return rows
+        kept = self.table.read(set(self.table.partitions()) - self.replacing)
+        return kept.unionByName(rows, allowMissingColumns=True)
+
+    def publish(self) -> Table:
+        if self.replacing is None:
+            self._replace_table()
+        else:
+            self._replace_partitions()
+        return self.table
+
+    def _replace_table(self) -> None:
+        table = self.table
+        column = table.partitioning.column if table.partitioning else ""
+        layout = f"PARTITIONED BY ({column})" if column else ""
+        properties = _properties({"column_order": ",".join(self.columns), "partitioned_by": column})
+        table.schema.create()
+        table.spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+        table.spark.sql(
+            f"CREATE TABLE {table.name} ({self.fields.toDDL()}) USING parquet {layout} "
+            f"LOCATION {_literal(self.folder)} {properties}"
+        )
+        if folders := self._partition_folders():
+            table.alter(_add_partitions(folders.values()))
+
+    def _replace_partitions(self) -> None:
+        """New columns are added, and read as null in the partitions that stay."""
+        table, columns = self.table, self.table.read().columns
+        if added := [name for name in self.columns if name not in columns]:
+            table.alter(f"ADD COLUMNS ({StructType([self.fields[n] for n in added]).toDDL()})")
+            table.set_properties(column_order=",".join(columns + added))
+
+        folders = self._partition_folders()
+        for value in sorted(self.replacing.intersection(table.partitions())):
+            partition = f"PARTITION ({table.partitioning.column} = '{value}')"
+            if value in folders:
+                table.alter(f"{partition} SET LOCATION {_literal(folders.pop(value))}")
+            else:
+                table.alter(f"DROP {partition}")
+        if folders:
+            table.alter(_add_partitions(folders.values()))
+
+    def _partition_folders(self) -> dict[str, str]:
+        names = Folder(self.table.spark, self.folder).names("*=*")
+        return {name.split("=")[1]: f"{self.folder}/{name}" for name in names}
+
+
+def _add_partitions(folders: Iterable[str]) -> str:
+    def clause(folder: str) -> str:
+        column, value = folder.rpartition("/")[2].split("=")
+        return f"\n  PARTITION ({column} = '{value}') LOCATION {_literal(folder)}"
+
+    return "ADD" + "".join(map(clause, folders))
+
+
+def _properties(values: dict[str, str]) -> str:
+    pairs = (f"{key} = {_literal(value)}" for key, value in values.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
+
+
+def _literal(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

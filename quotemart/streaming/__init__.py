@@ -1,6 +1,7 @@
 """Streaming jobs over arriving responses and raw rows.
 
 A correction can come months late and must still count, so there are no watermarks. State that
-grows with the price history is kept in partitioned tables instead, of which a micro-batch reads
-only the partitions that it touches. Every job can be stopped at any point and started again.
+grows with the price history is kept in live tables, to which a micro-batch adds only the keys that
+it touches. Each job has a schema of its own, named like its result, and saves it once per
+micro-batch. Every job can be stopped at any point and started again.
 """

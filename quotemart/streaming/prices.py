@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,14 +13,14 @@ from quotemart.functions.prices import bar_faults, trend_label
 from quotemart.functions.rows import any_of, names_that_hold
 from quotemart.functions.windows import by_session
 from quotemart.operators.marts import keyed_bars
-from quotemart.operators.metrics import DAILY_TREND, with_metrics
+from quotemart.operators.metrics import latest_bars, with_metrics
 from quotemart.operators.staging import PRICE_LOG, newest_bars, stage_prices
-from quotemart.plans.facts import fact_table
-from quotemart.plans.merges import fold
 from quotemart.schemas import BAR_KEY, EXTRACTED_AT, METRICS, TREND_FLAG
 from quotemart.session import run_together
-from quotemart.sources.tables import Partitioning, Table
-from quotemart.streaming.sinks import batch_name, start
+from quotemart.sources.logs import Log
+from quotemart.sources.tables import Schema
+from quotemart.streaming.live_tables import LiveTable
+from quotemart.streaming.sinks import keep_current, start
 
 LIVE_PRICES = "live_prices"
 UNREADABLE_PRICES = "unreadable_prices"
@@ -31,56 +31,38 @@ REPORTED_CLOSES = "reported_closes"
 BAR_ALERTS = "bar_alerts"
 
 
-def upsert_prices(
-    raw: DataFrame, destination: str, grain: str = "day", interval: str | None = None
-) -> StreamingQuery:
+def upsert_prices(raw: DataFrame, destination: str, interval: str | None = None) -> StreamingQuery:
     """Keep a price fact current. Corrections of any age apply; a late, older extract never wins."""
 
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fact = fact_table(spark, f"{destination}/{LIVE_PRICES}", grain)
-        quarantine = Table(spark, f"{destination}/{UNREADABLE_PRICES}")
+    def take_in(batch: DataFrame, schema: Schema, batch_name: str) -> None:
+        fact = LiveTable(schema, LIVE_PRICES, BAR_KEY)
+        quarantine = Log(schema.spark, destination, UNREADABLE_PRICES)
         bars, unreadable = keyed_bars(stage_prices(batch)), PRICE_LOG.unreadable_rows(batch)
         run_together(
-            spark,
-            partial(fold, fact, bars, lambda rows: keyed_bars(newest_bars(rows))),
-            partial(quarantine.append, unreadable, batch_name(batch, batch_id)),
+            schema.spark,
+            partial(fact.fold, bars, lambda rows: keyed_bars(newest_bars(rows))),
+            partial(quarantine.append, unreadable, batch_name),
         )
 
-    return start(raw.writeStream.foreachBatch(take_in), destination, LIVE_PRICES, interval)
+    return keep_current(raw.writeStream, take_in, destination, LIVE_PRICES, interval)
 
 
 def keep_scorecard(
-    raw: DataFrame,
-    companies: DataFrame,
-    destination: str,
-    buckets: int = 8,
-    interval: str | None = None,
+    raw: DataFrame, companies: DataFrame, destination: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each ticker's latest close, averages, volatility and trend live.
 
     The state is a ticker's latest 50 bars. Sessions are never withdrawn, so a bar that has
     fallen out of those can never matter again.
     """
-    layout = Partitioning.by_hash("ticker", buckets)
-
-    def take_in(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        recent = fold(
-            Table(spark, f"{destination}/{RECENT_BARS}", layout),
-            _latest_bars(stage_prices(batch)),
-            lambda rows: _latest_bars(newest_bars(rows)),
-        )
-        scorecard = Table(spark, f"{destination}/{SCORECARD}", layout)
-        scorecard.replace_partitions(_scorecard(recent, companies))
-
-    return start(raw.writeStream.foreachBatch(take_in), destination, SCORECARD, interval)
 
+    def take_in(batch: DataFrame, schema: Schema, _: str) -> None:
+        recent = LiveTable(schema, RECENT_BARS, ["ticker"]).fold(
+            latest_bars(stage_prices(batch)), lambda rows: latest_bars(newest_bars(rows))
+        )
+        LiveTable(schema, SCORECARD, ["ticker"]).update(_scorecard(recent, companies))
 
-def _latest_bars(bars: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
-    numbered = bars.withColumn("_age", F.row_number().over(newest_first))
-    return numbered.where(F.col("_age") <= DAILY_TREND.bars_needed).drop("_age")
+    return keep_current(raw.writeStream, take_in, destination, SCORECARD, interval)
 
 
 def _scorecard(bars: DataFrame, companies: DataFrame) -> DataFrame:
@@ -103,22 +85,20 @@ def _scorecard(bars: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def watch_restatements(
-    raw: DataFrame, destination: str, grain: str = "day", interval: str | None = None
+    raw: DataFrame, destination: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a list of the sessions whose close has been reported with more than one value.
 
     The state has a row per distinct close, so no session's values ever gather in one place.
     """
 
-    def take_in(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
+    def take_in(batch: DataFrame, schema: Schema, _: str) -> None:
         sightings = PRICE_LOG.sightings(batch).where(F.isnotnull("close_price"))
-        closes = fact_table(spark, f"{destination}/{REPORTED_CLOSES}", grain)
-        touched = fold(closes, _distinct_closes(sightings), _distinct_closes)
-        restated = fact_table(spark, f"{destination}/{RESTATED_SESSIONS}", grain)
-        restated.replace_partitions(_restated_sessions(touched))
+        closes = LiveTable(schema, REPORTED_CLOSES, BAR_KEY)
+        touched = closes.fold(_distinct_closes(sightings), _distinct_closes)
+        LiveTable(schema, RESTATED_SESSIONS, BAR_KEY).update(_restated_sessions(touched))
 
-    return start(raw.writeStream.foreachBatch(take_in), destination, RESTATED_SESSIONS, interval)
+    return keep_current(raw.writeStream, take_in, destination, RESTATED_SESSIONS, interval)
 
 
 def _distinct_closes(sightings: DataFrame) -> DataFrame:

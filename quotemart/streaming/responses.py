@@ -14,17 +14,20 @@ from quotemart.operators.responses import (
     ACCEPTED,
     REFUSED,
     TRANSPORT_FAILURES,
+    discover_columns,
     outline,
     rejected,
+    set_aside,
     unpack,
     validate,
 )
 from quotemart.plans.load import land
-from quotemart.plans.merges import fold, upsert
+from quotemart.plans.merges import write_upsert
 from quotemart.schemas import EXTRACTED_AT
 from quotemart.session import cached
-from quotemart.sources.tables import Partitioning, Table
-from quotemart.streaming.sinks import batch_name, start
+from quotemart.sources.tables import Partitioning, Schema
+from quotemart.streaming.live_tables import LiveTable
+from quotemart.streaming.sinks import keep_current
 
 LOADED_CALLS = "loaded_calls"
 EXTRACT_HEALTH = "extract_health"
@@ -40,26 +43,29 @@ def load_continuously(
     Redeliveries are recognised from that record rather than in the state store, which would
     shuffle every copy's body to one task. Copies share their stamp, so only the record of their
     own day is read. Writes are named after their micro-batch, so a replay adds nothing twice.
+
+    No response affects another: columns match whatever their case, and a response that cannot be
+    stored goes to the rejects with its defect.
     """
     layout = Partitioning.by_date("extracted_on", "day", cluster_by=["response_id"])
 
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch, batch_id)
-        calls = Table(batch.sparkSession, f"{raw_location}/{LOADED_CALLS}", layout)
+    def take_in(batch: DataFrame, schema: Schema, name: str) -> None:
+        calls = schema.table(LOADED_CALLS, layout)
         fresh = batch.dropDuplicates(["function", "response_id"])
         if calls.exists():
             seen = calls.read(layout.touched_by(batch)).where(F.col("batch") != name)
             fresh = fresh.join(seen, "response_id", "left_anti")
-        unpacked = unpack(fresh)
+        unpacked, usable = unpack(fresh), F.isnull("defect")
         with cached(outline(unpacked)) as outlined:
-            land(unpacked, outlined, raw_location, name)
+            columns = discover_columns(outlined.where(usable), fold_case=True)
+            land(unpacked.where(usable), columns, set_aside(outlined), raw_location, name)
             outcomes = outlined.select(
                 "response_id", "extracted_on", "table_name", "symbol", "status", "row_count"
-            )
-            upsert(calls, outcomes.withColumn("batch", F.lit(name)), ["response_id"])
+            ).withColumn("batch", F.lit(name))
+            write_upsert(calls, outcomes, ["response_id"]).publish()
 
     dated = responses.withColumn("extracted_on", utc_date(EXTRACTED_AT))
-    return start(dated.writeStream.foreachBatch(take_in), raw_location, LOADED_CALLS, interval)
+    return keep_current(dated.writeStream, take_in, raw_location, LOADED_CALLS, interval)
 
 
 def hourly_health(responses: DataFrame) -> DataFrame:
@@ -83,18 +89,15 @@ def hourly_health(responses: DataFrame) -> DataFrame:
 
 
 def track_health(
-    responses: DataFrame, destination: str, buckets: int = 4, interval: str | None = None
+    responses: DataFrame, destination: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``hourly_health`` in a table. Each micro-batch upserts the totals that it changed."""
-    layout = Partitioning.by_hash("hour_start", buckets)
 
-    def store(totals: DataFrame, _: int) -> None:
-        health = Table(totals.sparkSession, f"{destination}/{EXTRACT_HEALTH}", layout)
-        with cached(totals):
-            upsert(health, totals, ["hour_start", "function"])
+    def store(totals: DataFrame, schema: Schema, _: str) -> None:
+        LiveTable(schema, EXTRACT_HEALTH, ["hour_start", "function"]).update(totals)
 
-    writer = hourly_health(responses).writeStream.outputMode("update").foreachBatch(store)
-    return start(writer, destination, EXTRACT_HEALTH, interval)
+    writer = hourly_health(responses).writeStream.outputMode("update")
+    return keep_current(writer, store, destination, EXTRACT_HEALTH, interval)
 
 
 def bursts(failures: DataFrame, gap: timedelta) -> DataFrame:
@@ -129,21 +132,17 @@ def detect_bursts(
     responses: DataFrame,
     destination: str,
     gap: timedelta = timedelta(seconds=5),
-    buckets: int = 8,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a list of bursts of rejected responses, the sign of throttling or an outage.
 
     A late failure can join two bursts, so the bursts of the runs it touches are derived anew.
     """
-    layout = Partitioning.by_hash("run_id", buckets)
     failures = rejected(validate(responses)).select("run_id", "response_id", EXTRACTED_AT, "status")
 
-    def take_in(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        calls = Table(spark, f"{destination}/{FAILED_CALLS}", layout)
-        touched = fold(calls, batch.distinct(), lambda rows: rows.distinct())
-        found = Table(spark, f"{destination}/{FAILURE_BURSTS}", layout)
-        found.replace_partitions(bursts(touched, gap))
+    def take_in(batch: DataFrame, schema: Schema, _: str) -> None:
+        calls = LiveTable(schema, FAILED_CALLS, ["run_id", "response_id"])
+        of_touched_runs = calls.matching(calls.update(batch.distinct()), ["run_id"])
+        LiveTable(schema, FAILURE_BURSTS, ["run_id"]).update(bursts(of_touched_runs, gap))
 
-    return start(failures.writeStream.foreachBatch(take_in), destination, FAILURE_BURSTS, interval)
+    return keep_current(failures.writeStream, take_in, destination, FAILURE_BURSTS, interval)

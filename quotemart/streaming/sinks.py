@@ -1,10 +1,16 @@
-"""Starting a stream so that it can resume, and naming its micro-batches."""
+"""Starting a stream so that it can resume, and reading what it has stored."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quotemart.sources.files import Folder
+from quotemart.sources.logs import Log
+from quotemart.sources.tables import Schema
+
 
 def start(
     writer: DataStreamWriter, destination: str, name: str, interval: str | None
@@ -15,7 +21,40 @@ def start(
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def batch_name(batch: DataFrame, batch_id: int) -> str:
+def keep_current(
+    writer: DataStreamWriter,
+    take_in: Callable[[DataFrame, Schema, str], None],
+    destination: str,
+    name: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Start a job that hands each micro-batch, its schema and the batch's name to ``take_in``."""
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        schema = Schema(batch.sparkSession, destination, name)
+        take_in(batch, schema, _batch_name(batch, batch_id))
+        schema.save()
+
+    return start(writer.foreachBatch(run_batch), destination, name, interval)
+
+
+def require_same_source(source: Log, destination: str) -> None:
+    """Refuse to go on from a log that has been replaced, since its old rows are in the results."""
+    checkpoints = Folder(source.spark, f"{destination}/_checkpoints")
+    if not checkpoints.has(source.name):
+        checkpoints.create_text(source.name, source.pattern())
+    elif (followed := checkpoints.read_text(source.name)) != source.pattern():
+        raise ValueError(f"{destination} was filled from {followed}; start at a new destination")
+
+
+def read_result(spark: SparkSession, destination: str, name: str) -> DataFrame:
+    """What the job of that name has stored so far."""
+    schema = Schema(spark, destination, name)
+    schema.refresh()
+    return spark.table(f"{schema.name}.{name}")
+
+
+def _batch_name(batch: DataFrame, batch_id: int) -> str:
     """A name that a micro-batch keeps when replayed, and that no other checkpoint's batch has."""
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     return f"stream-{query_id}-{batch_id}"

@@ -6,6 +6,7 @@ holds over a third of the daily rows.
 
 from __future__ import annotations
 
+import itertools
 import json
 import random
 from datetime import date, datetime, timedelta
@@ -124,7 +125,8 @@ def _profile_rows(rng: random.Random) -> list[dict]:
                 Description=rng.choice((None, "Builds turbines.", "Line one\nline two")),
             )
             rows.append(row)
-    return rows
+    figures = itertools.cycle(("12.5", "None", "-3", " 1.25e1 ", None, "0", "12.51"))
+    return [row | {"PERatio": next(figures), "ProfitMargin": next(figures)} for row in rows]
 
 
 def _responses(rng: random.Random, closes: dict) -> list[dict]:

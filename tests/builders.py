@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotemart.operators.staging import stage_companies, stage_prices
-from quotemart.schemas import RESPONSES
+from quotemart.schemas import RESPONSES, raw_schema
 from quotemart.sources.feeds import DAILY, OVERVIEW, WEEKLY, Feed
 
 _RESPONSE_IDS = itertools.count(1)
@@ -131,7 +131,9 @@ def write_rows(path: Path, rows: Iterable[dict], schema: StructType) -> None:
 def write_inputs(folder: Path, daily=(), weekly=(), profiles=(), responses=()) -> str:
     """Write the four input tables to a folder."""
     for feed, rows in ((DAILY, daily), (WEEKLY, weekly), (OVERVIEW, profiles)):
-        write_rows(folder / f"{feed.table}.parquet", rows, feed.schema)
+        rows = list(rows)
+        columns = dict.fromkeys(itertools.chain(feed.schema.names, *rows))
+        write_rows(folder / f"{feed.table}.parquet", rows, raw_schema(*columns))
     write_rows(folder / "api_responses.parquet", responses, RESPONSES)
     return str(folder)
 

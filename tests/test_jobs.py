@@ -1,22 +1,25 @@
 """The build and the nightly job, mostly through the command line."""
 
+import os
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from quotemart import cli
+from quotemart.functions.clock import utc
 from quotemart.operators.models import MARTS, PRICE_FACT, REPORT
 from quotemart.plans import nightly
 from quotemart.plans.build import CHECK_RESULTS, HELD_BACK_TICKERS
 from quotemart.plans.load import EmptyFeedError
-from quotemart.plans.stage import QUARANTINE, stage_new_batches
+from quotemart.plans.stage import quarantine_name, stage_new_files
+from quotemart.plans.warehouse import Warehouse
 from quotemart.queries.publishing import nightly_run
 from quotemart.queries.sql import statement
 from quotemart.schemas import RAW_PROFILE, RESPONSES
 from quotemart.sources.feeds import DAILY, OVERVIEW
 from quotemart.sources.inputs import read_raw
-from quotemart.sources.tables import Table
+from quotemart.sources.logs import Log
 from tests.builders import (
     STAMP,
     at,
@@ -40,6 +43,11 @@ def run(spark, *words) -> int:
     return cli.main([str(word) for word in words], spark)
 
 
+def stored(spark, destination, name: str):
+    warehouse = Warehouse(spark, str(destination))
+    return (warehouse.marts if name in MARTS else warehouse.work).table(name).read()
+
+
 def night_of(path, closes, number: int):
     """Responses for one ticker's first sessions, fetched on the given night."""
     stamp = STAMP + timedelta(days=number)
@@ -55,10 +63,10 @@ def test_nights_accumulate_survive_a_stop_and_never_publish_bad_data(spark, tmp_
     def night(number: int, closes) -> int:
         landing = night_of(tmp_path / f"night-{number}", closes, number)
         places = ("--responses", landing, "--raw", raw, "--destination", marts)
-        return run(spark, "nightly", *places, "--run-at", f"2026-06-1{number}")
+        return run(spark, "nightly", *places, "--target", "nights", "--run-at", f"2026-06-1{number}")
 
     def published() -> dict:
-        return {name: Table(spark, f"{marts}/{name}").read().inputFiles() for name in MARTS}
+        return {name: stored(spark, marts, name).inputFiles() for name in MARTS}
 
     def stop(*_):
         raise InterruptedError
@@ -68,10 +76,10 @@ def test_nights_accumulate_survive_a_stop_and_never_publish_bad_data(spark, tmp_
         night(1, [10] * 8)
     assert night(1, [10] * 8) == 0
     assert read_raw(spark, str(raw), DAILY).count() == 8
-    assert spark.sql("SELECT * FROM rolling_windows").count() == 8
+    assert spark.sql("SELECT * FROM nights_intermediate.rolling_windows").count() == 8
 
     assert night(2, [10] * 7 + [11, 12]) == 0
-    fact = Table(spark, f"{marts}/{PRICE_FACT}").read()
+    fact = stored(spark, marts, PRICE_FACT)
     assert by_date(fact, "close_price") == [10] * 7 + [11, 12]
     assert by_date(fact, "_loaded_at") == [at("2026-06-11")] * 5 + [at("2026-06-12")] * 4
 
@@ -79,34 +87,74 @@ def test_nights_accumulate_survive_a_stop_and_never_publish_bad_data(spark, tmp_
     before = published()
     assert night(3, [9] + [10] * 6 + [11, 12, 13]) == 1
     assert published() == before
-    results = Table(spark, f"{marts}/{CHECK_RESULTS}").read()
+    results = stored(spark, marts, CHECK_RESULTS)
     assert tuples(results.where("status = 'error'"), "check_name") == [("check_marts_agree",)]
+    blocked = ("violations", "ticker_performance.check_marts_agree", "--output", tmp_path / "why")
+    assert run(spark, *blocked, "--raw", raw, "--destination", marts) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/why")) == [("AAA", weekdays(1)[0], 10, 9)]
 
     assert run(spark, "repair", "--raw", raw, "--destination", marts) == 0
     assert run(spark, "build", "--raw", raw, "--destination", marts, "--run-at", "2026-06-14") == 0
-    assert Table(spark, f"{marts}/{REPORT}").read().count() == 10
+    assert stored(spark, marts, REPORT).count() == 10
+
+
+def stage(log: Log, destination):
+    warehouse = Warehouse(log.spark, str(destination))
+    return stage_new_files(log, warehouse.work, warehouse.marts)
 
 
 def test_staging_reads_each_batch_once_and_starts_over_after_a_replacement(spark, tmp_path):
-    log, destination = Table(spark, f"{tmp_path}/log"), str(tmp_path)
+    log = Log(spark, str(tmp_path), "the log")
     # The text '-' is a made-up corruption. The second batch is an older extract that came late.
     first = price_history("AAA", [1, 2, "-"])
     second = price_history("AAA", [5, 6, 7, "-"], STAMP - timedelta(days=1))
-    stage_new_batches(log.append(raw_prices(spark, first), "first"), destination)
-    for file in tmp_path.glob("log/*/*.parquet"):
-        file.write_text("must not be read again")
-
+    log.append(raw_prices(spark, first), "first")
+    stage(log, tmp_path)
     log.append(raw_prices(spark, second), "second")
+    for file in tmp_path.glob("the log/*first/*.parquet"):
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
     for _ in range(2):
-        bars, unreadable = stage_new_batches(log, destination)
+        bars, unreadable = stage(log, tmp_path)
         assert by_date(bars, "close_price") == [1, 2, 7]
         assert unreadable.count() == 2
 
-    bars, unreadable = stage_new_batches(log.replace(raw_prices(spark, second[:1])), destination)
+    log.write(raw_prices(spark, second[:1]), "third", replace=True)()
+    bars, unreadable = stage(log, tmp_path)
     assert by_date(bars, "close_price") == [5]
     assert unreadable.count() == 0
 
 
+def test_staging_takes_as_many_jobs_for_twelve_batches_as_for_two(spark, tmp_path):
+    log, context, jobs = Log(spark, str(tmp_path), "log"), spark.sparkContext, []
+    for batches in (2, 12):
+        for number in range(batches):
+            log.append(raw_prices(spark, price_history(f"T{number}", [1])), str(number))
+        context.setJobGroup(f"staging-{batches}", "")
+        stage(log, tmp_path / str(batches))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"staging-{batches}")))
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_a_build_sees_a_file_added_to_a_plain_table_and_leaves_out_retractions(spark, tmp_path):
+    raw, late = tmp_path / "raw", price_history("AAA", [1] * 5, STAMP + timedelta(days=1))
+    places = ("--raw", raw, "--destination", tmp_path)
+    write_rows(raw / f"{DAILY.table}.parquet/1.parquet", price_history("AAA", [1]), DAILY.schema)
+    landing = night_of(tmp_path / "landing", [1] * 3, 0)
+    assert run(spark, "nightly", "--responses", landing, *places, "--run-at", "2026-06-02") == 0
+
+    write_rows(added := raw / f"{DAILY.table}.parquet/2.parquet", late, DAILY.schema)
+    assert run(spark, "build", *places) == 0
+    assert stored(spark, tmp_path, REPORT).count() == 5
+
+    assert run(spark, "retract", added, *places) == run(spark, "build", *places) == 0
+    models = Warehouse(spark, str(tmp_path)).models()
+    assert {rows.count() for rows in models.values() if "trade_date" in rows.columns} == {3}
+
+
 def test_a_night_without_profiles_writes_nothing(spark, tmp_path):
     landing = tmp_path / "landing.parquet"
     write_rows(landing, [response(DAILY, price_body({"2026-01-05": 1}))], RESPONSES)
@@ -121,7 +169,7 @@ def test_an_unreadable_row_stops_a_build_unless_its_ticker_is_held_back(spark, t
         return run(spark, "build", "--raw", raw, "--destination", tmp_path, *options)
 
     def published_tickers() -> list[set[str]]:
-        marts = (Table(spark, f"{tmp_path}/{name}").read() for name in MARTS)
+        marts = (stored(spark, tmp_path, name) for name in MARTS)
         return [{ticker for (ticker,) in tuples(mart, "ticker")} for mart in marts]
 
     sound = price_history("AAA", [1, 2]) + price_history("BAD", [1, 2])
@@ -131,12 +179,12 @@ def test_an_unreadable_row_stops_a_build_unless_its_ticker_is_held_back(spark, t
     spoilt = [*sound, price_row("BAD", "2026-01-09", "None")]
     assert build(spoilt, "--run-at", "2026-06-03") == 1
     assert published_tickers() == [{"AAA", "BAD"}] * 4
-    quarantined = Table(spark, f"{tmp_path}/{QUARANTINE}/{DAILY.table}").read()
+    quarantined = stored(spark, tmp_path, quarantine_name(DAILY))
     assert tuples(quarantined, "symbol", "close") == [("BAD", "None")]
 
     assert build(spoilt, "--run-at", "2026-06-03", "--hold-back-faulty") == 0
     assert published_tickers() == [{"AAA"}] * 4
-    held_back = Table(spark, f"{tmp_path}/{HELD_BACK_TICKERS}").read()
+    held_back = stored(spark, tmp_path, HELD_BACK_TICKERS)
     assert tuples(held_back) == [("BAD", "unreadable_raw_daily_prices")]
 
 
@@ -164,10 +212,11 @@ def test_the_rows_behind_a_failed_check_can_be_shown(spark, tmp_path, capsys):
     assert run(spark, "violations", "no.such_check", "--raw", raw) == 2
 
 
-def test_a_query_can_be_written_out(spark, tmp_path, awkward_folder):
-    output = f"{tmp_path}/out"
-    assert run(spark, "query", "source_freshness", awkward_folder, "--output", output) == 0
-    assert spark.read.parquet(output).count() == 3
+def test_a_query_runs_at_the_present_time_and_can_be_written_out(spark, tmp_path):
+    raw = write_inputs(tmp_path, [price_row("AAA", "2026-01-05", 1, utc() - timedelta(hours=40))])
+    assert run(spark, "query", "source_freshness", raw, "--output", tmp_path / "out") == 0
+    statuses = dict(tuples(spark.read.parquet(f"{tmp_path}/out"), "table_name", "status"))
+    assert len(statuses) == 3 and statuses[DAILY.table] == "warn"
 
 
 def test_the_nightly_report_is_that_of_the_enlarged_tables(spark, tmp_path, awkward_folder):

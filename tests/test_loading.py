@@ -5,11 +5,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quotemart.functions.json_text import column_name
-from quotemart.operators.responses import UnusableFieldNameError, preview, unpack, validate
+from quotemart.operators.responses import (
+    CASE_CLASH,
+    MALFORMED_SERIES,
+    NAMELESS_FIELD,
+    MalformedSeriesError,
+    UnusableFieldNameError,
+    discover_columns,
+    preview,
+    unpack,
+    validate,
+)
 from quotemart.plans.load import REJECTED_RESPONSES, EmptyFeedError, load_backlog, load_responses
 from quotemart.sources.feeds import DAILY, OVERVIEW, WEEKLY, select_feeds
 from quotemart.sources.inputs import read_loaded, read_raw, read_responses
-from quotemart.sources.tables import Table
+from quotemart.sources.logs import Log
 from tests.builders import (
     STAMP,
     landed,
@@ -107,8 +117,10 @@ def test_a_profile_lands_as_one_wide_row_without_its_own_symbol(spark, tmp_path)
     "series", ["null", "[]", '"{}"', '{"d": null}', '{"c": {}, "d": 1}', '{"d": "{}"}', '{"d": []}']
 )
 def test_a_series_or_bar_that_is_no_object_fails_the_load(spark, tmp_path, series):
-    with pytest.raises(PySparkException, match="is not an object"):
+    with pytest.raises(MalformedSeriesError, match="is not an object"):
         load(spark, tmp_path, [daily(series)])
+    with pytest.raises(PySparkException, match="is not an object"):
+        preview(unpack(landed(spark, [daily(series)]))).collect()
     assert not list(tmp_path.iterdir())
 
 
@@ -123,16 +135,17 @@ def test_rejects_are_recorded_and_cost_the_others_nothing(spark, tmp_path):
     good = response(DAILY, GOOD)
     stored = load(spark, tmp_path, [good, good, response(DAILY, {"Note": "slow down"}, "BBB")])
     assert tuples(stored, "symbol") == [("AAA",), ("AAA",)]
-    rejects = Table(spark, f"{tmp_path}/{REJECTED_RESPONSES}").read()
+    rejects = Log(spark, str(tmp_path), REJECTED_RESPONSES).read()
     assert tuples(rejects, "symbol", "status", "detail") == [("BBB", "api_message", "slow down")]
 
 
-def test_one_empty_feed_stops_all_feeds(spark, tmp_path):
+def test_one_empty_feed_stops_all_feeds_but_not_the_record_of_rejects(spark, tmp_path):
     batch = landed(spark, [response(DAILY, GOOD), response(OVERVIEW, {})])
     with pytest.raises(EmptyFeedError, match=OVERVIEW.table) as refusal:
         load_responses(batch, str(tmp_path), [DAILY, OVERVIEW])
     assert tuples(refusal.value.report.rejected, "status") == [("empty",)]
-    assert not list(tmp_path.iterdir())
+    assert tuples(spark.read.parquet(f"{tmp_path}/{REJECTED_RESPONSES}"), "status") == [("empty",)]
+    assert not list(tmp_path.glob("raw_*"))
     dry_run = preview(unpack(batch))
     assert tuples(dry_run, "table_name", "row_count", "first_value", "would_load") == [
         (OVERVIEW.table, 0, None, False),
@@ -171,6 +184,38 @@ def test_a_backlog_loads_each_run_whole_or_not_at_all(spark, tmp_path):
     assert "extra" not in stored.columns
 
 
+def test_no_run_of_a_backlog_affects_another(spark, tmp_path):
+    def profile(run_id: int, field: str) -> dict:
+        return response(OVERVIEW, {"Name": "x", field: str(run_id)}, run_id=run_id)
+
+    rows = [profile(1, "Beta"), profile(2, "BETA"), daily("null", run_id=3), profile(3, "Beta")]
+    rows += [profile(4, "Beta"), profile(4, "beta"), profile(5, "7.")]
+    verdicts = load_backlog(landed(spark, rows), str(tmp_path))
+    assert tuples(verdicts.select("run_id", "run_loaded", "defect").distinct()) == [
+        (1, True, None),
+        (2, True, None),
+        (3, False, MALFORMED_SERIES),
+        (4, False, CASE_CLASH),
+        (5, False, NAMELESS_FIELD),
+    ]
+    stored = read_loaded(spark, str(tmp_path), OVERVIEW, all_fields=True)
+    assert tuples(stored, *stored.columns[3:]) == [("x", "1"), ("x", "2")]
+
+
+@pytest.mark.parametrize("feed", [DAILY, WEEKLY, OVERVIEW], ids=lambda feed: feed.name)
+def test_unquoted_numbers_land_with_all_their_digits(spark, tmp_path, feed):
+    sent = ["123456789.123456789", "1.50", "-1E+400", "7", '[0.10,{"x":2e0}]', '"\\": 1.50, "']
+    fields = ", ".join(f'"f{n}" : {value}' for n, value in enumerate(sent))
+    content = f'{{"2026-01-05": {{{fields}}}}}' if feed.has_bars else f'"x", {fields}'
+    stored = load(spark, tmp_path, [response(feed, f'{{"{feed.required_key}": {content}}}')], feed)
+    assert tuples(stored, *stored.columns[-6:]) == [(*sent[:-1], '": 1.50, ')]
+
+
+def test_a_batch_may_have_any_number_of_fields(spark):
+    body = {"Name": "x"} | {f"f{n}": "1" for n in range(10_100)}
+    assert list(discover_columns(unpack(landed(spark, [response(OVERVIEW, body)])))[OVERVIEW]) == [*body]
+
+
 def test_responses_can_come_as_json_lines(spark, tmp_path):
     row = response(DAILY, GOOD) | {"_extracted_at": STAMP.isoformat()}
     (tmp_path / "responses.json").write_text(json.dumps(row))

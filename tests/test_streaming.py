@@ -12,14 +12,28 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quotemart import cli
 from quotemart.plans.load import REJECTED_RESPONSES, load_responses
-from quotemart.queries import live
+from quotemart.queries import common, live
 from quotemart.queries.sql import statement
 from quotemart.schemas import RESPONSES
-from quotemart.sources.feeds import DAILY
-from quotemart.sources.inputs import read_stream
-from quotemart.sources.tables import Table
+from quotemart.sources.feeds import DAILY, OVERVIEW
+from quotemart.sources.inputs import read_loaded, read_raw_stream, read_stream
+from quotemart.sources.logs import Log
+from quotemart.sources.tables import Schema
 from quotemart.streaming import prices, responses
-from tests.builders import STAMP, landed, price_body, response, tuples, write_rows
+from quotemart.streaming.live_tables import LiveTable
+from quotemart.streaming.sinks import read_result
+from tests.builders import (
+    STAMP,
+    companies_of,
+    landed,
+    price_body,
+    price_history,
+    raw_prices,
+    response,
+    tuples,
+    write_inputs,
+    write_rows,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 STREAMED_TABLES = {
@@ -74,7 +88,10 @@ def test_batches_and_restarts_change_nothing(spark, tmp_path, monkeypatch, awkwa
 
     deliver_and_run(0)
     if name == "stream_bar_alerts":
+        # Its sink is Spark's own, so the crash is the loss of the batch's commit record.
         deliver_and_run(1)
+        for record in destination.glob("_checkpoints/*/commits/*1*"):
+            record.unlink()
     else:
         with monkeypatch.context() as patched:
             crash_after_each_batch(patched)
@@ -83,10 +100,10 @@ def test_batches_and_restarts_change_nothing(spark, tmp_path, monkeypatch, awkwa
     assert_same_rows(deliver_and_run(2), run_sql(statement(name), awkward_folder))
     if name in SIDE_TABLES:
         table, sql = SIDE_TABLES[name]
-        stored = Table(spark, f"{destination}/{table}")
+        stored = Log(spark, str(destination), table)
         assert stored.read().count() == run_sql(sql, awkward_folder).num_rows
         checkpoint = json.loads(next(destination.glob("_checkpoints/*/metadata")).read_text())
-        assert stored.parts() == [f"stream-{checkpoint['id']}-{number}" for number in range(3)]
+        assert list(stored.batches()) == [f"stream-{checkpoint['id']}-{n}" for n in range(3)]
 
 
 def test_a_late_failure_joins_two_bursts(spark, tmp_path):
@@ -96,7 +113,7 @@ def test_a_late_failure_joins_two_bursts(spark, tmp_path):
         write_rows(tmp_path / "in" / f"{seconds[0]}.parquet", rows, RESPONSES)
         stream = read_stream(spark, str(tmp_path / "in"), RESPONSES)
         responses.detect_bursts(stream, str(tmp_path)).awaitTermination()
-        return tuples(Table(spark, f"{tmp_path}/{responses.FAILURE_BURSTS}").read(), "failures")
+        return tuples(read_result(spark, str(tmp_path), responses.FAILURE_BURSTS), "failures")
 
     assert bursts_after(0, 5, 15, 16, 21.000001) == [(2,), (2,)]
     assert bursts_after(10) == [(5,)]
@@ -109,4 +126,69 @@ def test_a_stream_follows_what_the_loader_appends(spark, tmp_path):
         call = response(DAILY, body, _extracted_at=STAMP + timedelta(days=days))
         load_responses(landed(spark, [call]), str(tmp_path), [DAILY])
         assert cli.main(command, spark) == 0
-    assert tuples(Table(spark, f"{tmp_path}/{prices.LIVE_PRICES}").read(), "close_price") == [(11,)]
+    assert tuples(read_result(spark, str(tmp_path), prices.LIVE_PRICES), "close_price") == [(11,)]
+
+
+def test_streams_and_batches_see_the_same_raw_rows(spark, tmp_path):
+    raw = write_inputs(tmp_path / "raw", price_history("PLAIN", [1]))
+    log = Log(spark, raw, DAILY.table)
+    command = ["stream-prices", "alerts", "--raw", raw, "--destination", str(tmp_path)]
+
+    def tickers_of_both() -> list[str]:
+        streamed = live.stream_price_upsert(spark, raw).drop("daily_price_key")
+        assert_same_rows(streamed, common.bars(spark, raw))
+        return [ticker for (ticker,) in tuples(streamed, "ticker")]
+
+    log.append(raw_prices(spark, price_history("ADDED", [2])), "a")
+    log.write(raw_prices(spark, price_history("UNFINISHED", [3])), "b")
+    assert tickers_of_both() == ["ADDED", "PLAIN"] and cli.main(command, spark) == 0
+    log.write(raw_prices(spark, price_history("NEW", [4])), "c", replace=True)()
+    assert tickers_of_both() == ["NEW"] and cli.main(command, spark) == 2
+
+
+@pytest.mark.parametrize("bytes_per_batch", ["1", "1000000"])
+def test_one_response_never_costs_another_its_rows(spark, tmp_path, bytes_per_batch):
+    bodies = [{"Beta": "1"}, {"BETA": "2"}, {"Beta": "3", "beta": "3"}, {"7.": "4"}]
+    calls = [response(OVERVIEW, {"Name": "x", **body}) for body in bodies]
+    for number, call in enumerate([*calls, response(DAILY, {DAILY.required_key: None})]):
+        write_rows(tmp_path / f"in/{number}.parquet", [call], RESPONSES)
+    stream = read_stream(spark, f"{tmp_path}/in", RESPONSES, maxBytesPerTrigger=bytes_per_batch)
+    responses.load_continuously(stream, str(tmp_path)).awaitTermination()
+    stored = read_loaded(spark, str(tmp_path), OVERVIEW, all_fields=True)
+    assert tuples(stored, *stored.columns[3:]) == [("x", "1"), ("x", "2")]
+    rejects = Log(spark, str(tmp_path), REJECTED_RESPONSES).read()
+    assert tuples(rejects, "status") == [("unusable",)] * 3
+
+
+@pytest.mark.parametrize(
+    ("job", "rows_written"), [("fact", 60), ("scorecard", 51), ("restated", 180), ("bursts", 2)]
+)
+def test_a_micro_batch_writes_only_what_it_touches(spark, tmp_path, job, rows_written):
+    out = str(tmp_path / "out")
+
+    def deliver(symbols: range, close: int) -> int:
+        bars = [row for n in symbols for row in price_history(f"T{n}", [close] * 60)]
+        write_rows(tmp_path / f"{DAILY.table}/{close}.parquet", bars, DAILY.schema)
+        failures = [response(DAILY, {"Note": "x"}, run_id=n) for n in symbols]
+        write_rows(tmp_path / f"calls/{close}.parquet", failures, RESPONSES)
+        stream = read_raw_stream(spark, str(tmp_path), DAILY)
+        calls = read_stream(spark, f"{tmp_path}/calls", RESPONSES)
+        jobs = {
+            "fact": lambda: prices.upsert_prices(stream, out),
+            "scorecard": lambda: prices.keep_scorecard(stream, companies_of(spark, []), out),
+            "restated": lambda: prices.watch_restatements(stream, out),
+            "bursts": lambda: responses.detect_bursts(calls, out),
+        }
+        jobs[job]().awaitTermination()
+        return sum(pq.read_metadata(file).num_rows for file in Path(out).rglob("*.parquet"))
+
+    whole_market = deliver(range(50), close=1)
+    assert deliver(range(1), close=2) - whole_market == rows_written
+
+
+def test_compaction_keeps_a_live_tables_rows(spark, tmp_path):
+    table = LiveTable(Schema(spark, str(tmp_path), "live"), "numbers", ["id"], compact_every=2)
+    for update in range(5):
+        table.update(spark.range(update, 5).selectExpr("id", f"{update} AS value"))
+    assert tuples(table.read()) == [(n, n) for n in range(5)]
+    assert table.changes.partitions() == ["3", "4", "5"]

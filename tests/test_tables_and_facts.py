@@ -10,12 +10,15 @@ from quotemart.plans.facts import (
     fact_table,
     merge_bars,
     merge_price_log,
+    read_sessions,
     refresh_performance,
     repair_price_fact,
+    retract,
 )
 from quotemart.quality.suite import disagreeing_closes
+from quotemart.sources.logs import Log
 from quotemart.sources.scratch import scratch_folder
-from quotemart.sources.tables import Table
+from quotemart.sources.tables import Schema, Table
 from tests.builders import at, bars_of, by_date, day, price_history, price_row, raw_prices, tuples
 from tests.comparison import assert_same_rows
 
@@ -32,42 +35,70 @@ BOTH_EXTRACTS = FIRST_EXTRACT + [
 
 
 @pytest.fixture
-def fact(spark, tmp_path) -> Table:
-    table = fact_table(spark, str(tmp_path))
-    return merge_price_log(table, raw_prices(spark, FIRST_EXTRACT), FIRST)
+def schema(spark, tmp_path) -> Schema:
+    return Schema(spark, str(tmp_path), "marts")
+
+
+@pytest.fixture
+def fact(spark, schema) -> Table:
+    return merge_price_log(fact_table(schema, "fact"), raw_prices(spark, FIRST_EXTRACT), FIRST)
 
 
 def files_of(table: Table) -> dict[str, list[str]]:
-    return {part: table.read([part]).inputFiles() for part in table.parts()}
+    files = table.read().inputFiles()
+    return {part: sorted(f for f in files if f"={part}/" in f) for part in table.partitions()}
+
+
+def dying(spark):
+    return spark.range(100, numPartitions=4).where(F.assert_true(F.col("id") < 99).isNull())
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, schema):
+    table = schema.table("numbers").replace(spark.range(7)).replace(spark.range(3))
+    with pytest.raises(Exception, match="is not true"):
+        table.replace(dying(spark))
+    assert tuples(spark.table(table.name)) == [(0,), (1,), (2,)]
+
 
+def test_written_rows_can_be_checked_but_show_only_once_published(spark, schema):
+    table = schema.table("numbers")
+    written = table.write(spark.range(2))
+    assert written.preview().count() == 2 and not table.exists()
+    assert written.publish().read().count() == 2
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = Table(spark, str(tmp_path)).replace(spark.range(3))
-    dying = spark.range(100, numPartitions=4).where(F.assert_true(F.col("id") < 99).isNull())
+
+def test_a_log_is_plain_parquet_to_which_a_batch_is_added_once_or_not_at_all(spark, tmp_path):
+    log = Log(spark, str(tmp_path), "numbers")
+    for batch in ("a: 1/2", "b", "a: 1/2"):
+        log.append(spark.range(2), batch)
     with pytest.raises(Exception, match="is not true"):
-        table.replace(dying)
-    assert tuples(table.read()) == [(0,), (1,), (2,)]
-    assert len(table.unused_folders()) == 1
-
-
-def test_a_draft_shows_only_once_published_and_never_over_another_write(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    draft, rival = table.draft(), table.draft()
-    assert draft.replace(spark.range(2)).read().count() == 2
-    assert not table.exists()
-    draft.publish()
-    with pytest.raises(FileExistsError):
-        rival.replace(spark.range(5)).publish()
-    assert table.read().count() == 2
-
-
-def test_a_batch_is_appended_once_and_types_cannot_change(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    for batch in ("a", "b", "a"):
-        table.append(spark.range(2), batch)
-    assert table.read().count() == 4
+        log.append(dying(spark), "c")
+    assert log.read().count() == spark.read.parquet(f"{tmp_path}/numbers").count() == 4
     with pytest.raises(TypeError):
-        table.append(spark.range(1).selectExpr("string(id) AS id"), "c")
+        log.append(spark.range(1).selectExpr("string(id) AS id"), "c")
+
+
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_a_date_range_reads_only_its_partitions(spark, schema, tmp_path, grain):
+    dates = ("2026-01-30", "2026-02-02", "2026-02-20", "2026-03-02")
+    rows = raw_prices(spark, [price_row("AAA", date, 1) for date in dates])
+    fact = merge_price_log(fact_table(schema, "fact", grain), rows)
+    for file in tmp_path.rglob("*=2026-0[13]-*/*.parquet"):
+        file.write_text("must not be read")
+    february = read_sessions(fact, day("2026-02-10"), day("2026-02-28"))
+    assert tuples(february, "trade_date") == [(day("2026-02-20"),)]
+
+
+def test_a_withdrawn_extract_gives_way_to_older_ones_and_stays_out(spark, fact):
+    raw = raw_prices(spark, [*BOTH_EXTRACTS, price_row("AAA", "2026-01-14", 16, SECOND)])
+    before = files_of(merge_price_log(fact, raw, SECOND, full_refresh=True))
+    faulty = raw.where("trade_date = '2026-01-14'")
+    after = files_of(retract(fact, raw, faulty, THIRD))
+    assert by_date(fact.read(), "close_price") == [10, 11, 12, 13, 14, 50, 51]
+    assert by_date(fact.read(), "_loaded_at") == [THIRD] * 2 + [SECOND] * 5
+    assert [part[-2:] for part in before if after.get(part) == before[part]] == ["07", "08", "09"]
+    assert files_of(retract(fact, raw, faulty)) == after
+    assert by_date(merge_price_log(fact, raw).read(), "close_price") == [10, 11, 12, 13, 14, 50, 51]
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
@@ -75,13 +106,13 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "trial").startswith(shared)
 
 
-@pytest.mark.parametrize(("grain", "partitions"), [("day", 3), ("month", 2), ("year", 1)])
-def test_the_fact_is_partitioned_by_date_and_clustered(spark, tmp_path, grain, partitions):
+@pytest.mark.parametrize(("grain", "count"), [("day", 3), ("month", 2), ("year", 1)])
+def test_the_fact_is_partitioned_by_date_and_clustered(spark, schema, tmp_path, grain, count):
     dates = ("2026-02-02", "2026-01-30", "2026-01-29")
     rows = [price_row(symbol, date, 1) for date in dates for symbol in "CAB"]
-    fact = merge_price_log(fact_table(spark, str(tmp_path), grain), raw_prices(spark, rows))
-    assert len(fact.parts()) == partitions
-    assert Table(spark, fact.path).read().columns[:3] == ["daily_price_key", "ticker", "trade_date"]
+    fact = merge_price_log(fact_table(schema, "fact", grain), raw_prices(spark, rows))
+    assert len(fact.partitions()) == count
+    assert schema.table("fact").read().columns[:3] == ["daily_price_key", "ticker", "trade_date"]
     for file in Path(tmp_path).rglob("*.parquet"):
         tickers = pq.ParquetFile(file).read(["ticker"])["ticker"].to_pylist()
         assert tickers == sorted(tickers)
@@ -93,11 +124,11 @@ def test_a_merge_looks_back_three_days_for_all_tickers_alike(spark, fact):
     assert by_date(fact.read(), "close_price") == [10, 21, 12, 13, 14, 15, 51]
     assert by_date(fact.read(), "_loaded_at") == [FIRST] + [SECOND] * 6
     assert files_of(fact)["2026-01-05"] == before["2026-01-05"]
-    assert len(fact.unused_folders()) == 4
+    assert sum(files_of(fact)[part] != files for part, files in before.items()) == 4
     missed = disagreeing_closes(fact.read(), bars_of(spark, BOTH_EXTRACTS))
     assert tuples(missed) == [("AAA", day("2026-01-05"), 10, 20)]
 
-    merged = fact.read()
+    merged = fact.read().toArrow()
     assert_same_rows(merge_price_log(fact, raw_prices(spark, BOTH_EXTRACTS), SECOND).read(), merged)
 
 
@@ -107,14 +138,14 @@ def test_a_longer_look_or_a_full_refresh_reaches_old_corrections(spark, fact, op
     assert by_date(fact.read(), "close_price") == [20, 21, 12, 13, 14, 15, 50, 51]
 
 
-def test_an_empty_fact_takes_everything(spark, tmp_path):
-    fact = merge_price_log(fact_table(spark, str(tmp_path)), raw_prices(spark, []))
+def test_an_empty_fact_takes_everything(spark, schema):
+    fact = merge_price_log(fact_table(schema, "fact"), raw_prices(spark, []))
     assert fact.read().count() == 0
     assert merge_price_log(fact, raw_prices(spark, BOTH_EXTRACTS)).read().count() == 8
 
 
-def test_a_merge_adds_columns_and_drops_none(spark, tmp_path):
-    fact = fact_table(spark, str(tmp_path), "month")
+def test_a_merge_adds_columns_and_drops_none(spark, schema):
+    fact = fact_table(schema, "fact", "month")
     merge_bars(fact, bars_of(spark, FIRST_EXTRACT).drop("volume"), None)
     merge_bars(fact, bars_of(spark, FIRST_EXTRACT).drop("low_price"), day("2026-01-08"))
     assert by_date(fact.read(), "volume") == [None, None, None, 100, 100]
@@ -123,7 +154,7 @@ def test_a_merge_adds_columns_and_drops_none(spark, tmp_path):
 
 def test_a_merge_refuses_another_partitioning(spark, fact):
     with pytest.raises(ValueError, match="is partitioned by"):
-        merge_price_log(fact_table(spark, fact.path, "year"), raw_prices(spark, BOTH_EXTRACTS))
+        merge_price_log(fact_table(fact.schema, "fact", "year"), raw_prices(spark, BOTH_EXTRACTS))
 
 
 def test_a_repair_rewrites_only_what_the_merge_missed(spark, fact):
@@ -136,10 +167,10 @@ def test_a_repair_rewrites_only_what_the_merge_missed(spark, fact):
     assert files_of(repair_price_fact(fact, bars_of(spark, BOTH_EXTRACTS))) == after
 
 
-def test_a_refresh_rewrites_each_tickers_tail_and_equals_a_rebuild(spark, tmp_path):
+def test_a_refresh_rewrites_each_tickers_tail_and_equals_a_rebuild(spark, schema):
     closes = [100 + n * n % 17 for n in range(120)]
     rows = price_history("AAA", closes, FIRST) + price_history("BBB", closes, FIRST)
-    mart = fact_table(spark, str(tmp_path), "month")
+    mart = fact_table(schema, "fact", "month")
     refresh_performance(mart, bars_of(spark, rows), FIRST)
     correction = price_row("AAA", rows[80]["trade_date"], 90, SECOND)
     refresh_performance(mart, bars_of(spark, [correction]), SECOND)

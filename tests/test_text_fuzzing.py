@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation, localcontext
 import pytest
 from pyspark.sql import functions as F
 
-from quotemart.functions.json_text import parse_object
+from quotemart.functions.json_text import parse_object, protect_numbers
 from quotemart.functions.parsing import COUNT_TEXT, DATE_TEXT, MONEY_TEXT
 from quotemart.sources.inputs import literal_rows
 from tests.builders import tuples
@@ -76,7 +76,7 @@ def by_python(read, texts: list[str]) -> list[tuple]:
 def test_values_are_read_as_python_reads_them(spark, kind, read, seeds):
     texts = mangled(seeds, "001589+-.eE \t,٣")
     rows = literal_rows(spark, [[text] for text in texts], "text string")
-    parsed = rows.withColumn("value", kind.parse(F.col("text")))
+    parsed = rows.withColumn("value", kind.parse("text"))
     expected = by_python(read, texts)
     assert tuples(parsed) == expected
     assert all(value is not None for text, value in expected if re.fullmatch(kind.everyday, text))
@@ -86,5 +86,5 @@ def test_exactly_the_well_formed_objects_are_parsed(spark):
     seeds = ['{"a": {"b": [1, -2.5e3, "x\\n"], "c": null}, "d": true}', '{"a":1,"a":""}', " {} "]
     texts = mangled(seeds, "{}[]\",:'\\/ \t\x00\x0c01.eN-é")
     rows = literal_rows(spark, [[text] for text in texts], "text string")
-    keys = rows.withColumn("keys", F.map_keys(parse_object(F.col("text"))))
+    keys = rows.withColumn("keys", F.map_keys(parse_object(protect_numbers(F.col("text")))))
     assert tuples(keys) == by_python(read_keys, texts)
