@@ -37,7 +37,7 @@ PATTERNED = [
 
 def spans_by_hand(text: str) -> list[str]:
     found = sorted(
-        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
         for match in pattern.finditer(text)
         if len(match[group]) >= least
