@@ -12,9 +12,9 @@ range of item lengths, and a verbatim copy still always meets an identical finge
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemart.llm.frames import document_id, without_documents
 from quotemart.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, window_fingerprints
-from quotemart.llm.words import Ragged, by_chunks, in_chunks, plain_words, ranges
+from quotemart.llm.words import by_chunks, in_chunks, mix, plain_words, ranges
 from quotemart.operators.frames import union_all
 from quotemart.sources.scratch import materialize
 
@@ -38,6 +38,8 @@ LEAKS = pa.schema(
         "end_word": pa.int64(),
     }
 )
+# Candidates are verified in slices of about this many words.
+_VERIFIED_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -90,6 +92,24 @@ def decontaminate(
     return without_documents(docs, find_leaks(docs, benchmark, matching).select("doc_id"))
 
 
+class _WeightedWords(NamedTuple):
+    """The words of some texts, laid end to end. Text i has those from ``bounds[i]``."""
+
+    hashes: np.ndarray
+    weights: np.ndarray
+    bounds: np.ndarray
+
+    def shingles(self, starts: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+        """For every shingle of some passages: the passage, a key for the two, and its weight."""
+        counts = np.maximum(ends - starts - width + 1, 0)
+        passages, at = np.repeat(np.arange(len(starts)), counts), ranges(starts, counts)
+        keys, weights = mix(passages.view(np.uint64)), np.zeros(len(at))
+        for offset in range(width):
+            keys = mix(keys + self.hashes[at + offset])
+            weights += self.weights[at + offset]
+        return passages, keys, weights
+
+
 class _WordWeights:
     """Words that many items share weigh less. All others weigh ``MAX_WEIGHT``."""
 
@@ -97,8 +117,10 @@ class _WordWeights:
         self.words = np.array(list(common), np.int64).view(np.uint64)
         self.weights = np.array([*common.values(), MAX_WEIGHT], np.uint8)
 
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        return self.weights[pd.Index(self.words).get_indexer(hashes)]
+    def weigh(self, texts: pa.Array) -> _WeightedWords:
+        hashes, bounds = plain_words(texts).hashes()
+        weights = self.weights[pd.Index(self.words).get_indexer(hashes)]
+        return _WeightedWords(hashes, weights, bounds)
 
 
 def _word_weights(items: DataFrame, count: int) -> _WordWeights:
@@ -120,43 +142,51 @@ class _ItemIndex:
     def __init__(self, items: pa.Table, weights: _WordWeights, matching: Matching):
         self.weights = weights
         self.matching = matching
-        self.item_ids = items["item_id"].to_pylist()
-        self.words = plain_words(items["text"].combine_chunks()).hashes()
-        self.word_weights = weights.of(self.words.values)
+        self.item_ids = items["item_id"].combine_chunks()
+        self.items = weights.weigh(items["text"].combine_chunks())
+        self.lengths = np.diff(self.items.bounds)
 
-        lengths = self.words.sizes
-        windows = self._window_sizes(lengths)
+        windows = self._window_sizes()
         sizes = set(windows.tolist()) - {0}
         self.by_size = {}
-        for size, found in window_fingerprints(self.words.values, self.word_weights, sizes).items():
+        for size, found in window_fingerprints(*self.items[:2], sizes).items():
             members = np.flatnonzero(windows == size)
-            counts = lengths[members] - size + 1
+            counts = self.lengths[members] - size + 1
             owners, offsets = np.repeat(members, counts), ranges(np.zeros_like(counts), counts)
-            index = HammingIndex(found[self.words.bounds[owners] + offsets], matching.radius)
+            index = HammingIndex(found[self.items.bounds[owners] + offsets], matching.radius)
             self.by_size[size] = index, owners, offsets
 
-    def _window_sizes(self, lengths: np.ndarray) -> np.ndarray:
+    def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_chunks(batches):
+            words = self.weights.weigh(batch["text"])
+            rows, items, aligned = self._candidates(words).T
+            starts = np.maximum(aligned, words.bounds[rows])
+            ends = np.minimum(aligned + self.lengths[items], words.bounds[rows + 1])
+            similarity = np.zeros(len(rows))
+            slices = self.lengths[items].sum() // _VERIFIED_WORDS + 1
+            for part in np.array_split(np.arange(len(rows)), slices):
+                similarity[part] = self._similarity(words, starts[part], ends[part], items[part])
+
+            leaks = np.flatnonzero(similarity >= self.matching.min_similarity)
+            leaks = leaks[np.argsort(-similarity[leaks], kind="stable")]
+            leaks = leaks[~pd.Index(rows[leaks] * len(self.lengths) + items[leaks]).duplicated()]
+            ids = batch["doc_id"].take(rows[leaks]), self.item_ids.take(items[leaks])
+            places = (each[leaks] - words.bounds[rows[leaks]] for each in (starts, ends))
+            yield pa.record_batch([*ids, similarity[leaks], *places], schema=LEAKS)
+
+    def _window_sizes(self) -> np.ndarray:
         """The window size of each item; 0 for one that is too short to be looked for."""
+        sought = self.lengths[self.lengths >= self.matching.shingle_words]
         sizes = [0]
-        for length in np.unique(np.minimum(lengths, MAX_WINDOW)).tolist():
-            if length >= self.matching.shingle_words and length > sizes[-1] * self.matching.size_ratio:
+        for length in np.unique(np.minimum(sought, MAX_WINDOW)).tolist():
+            if length > sizes[-1] * self.matching.size_ratio:
                 sizes.append(length)
-        return np.array(sizes)[np.searchsorted(sizes, lengths, side="right") - 1]
+        return np.array(sizes)[np.searchsorted(sizes, self.lengths, side="right") - 1]
 
-    def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches):
-            ids = batch["doc_id"].to_numpy()
-            leaks = [
-                dict(zip(LEAKS.names, (ids[row], self.item_ids[item], *passage)))
-                for (row, item), passage in self._verify(plain_words(batch["text"]).hashes()).items()
-            ]
-            if leaks:
-                yield pa.RecordBatch.from_pylist(leaks, LEAKS)
-
-    def _candidates(self, words: Ragged, weights: np.ndarray) -> np.ndarray:
+    def _candidates(self, words: _WeightedWords) -> np.ndarray:
         """The distinct (text, item, position at which the item would begin), in that order."""
         found = [np.empty((0, 3), np.int64)]
-        for size, fingerprints in window_fingerprints(words.values, weights, self.by_size).items():
+        for size, fingerprints in window_fingerprints(*words[:2], self.by_size).items():
             index, owners, offsets = self.by_size[size]
             starts, stored = index.search(fingerprints)
             rows = np.searchsorted(words.bounds, starts, side="right") - 1
@@ -164,29 +194,16 @@ class _ItemIndex:
             found.append(aligned[starts + size <= words.bounds[rows + 1]])
         return np.unique(np.concatenate(found), axis=0)
 
-    def _verify(self, words: Ragged) -> dict[tuple[int, int], tuple[float, int, int]]:
-        """The similarity, start and end of the best confirmed passage per (text, item)."""
-        weights = self.weights.of(words.values)
-        best = {}
-        for row, item, start in self._candidates(words, weights).tolist():
-            so_far = best.get((row, item), (0.0,))[0]
-            if so_far == 1:
-                continue
-            first, last = words.bounds[row : row + 2]
-            whole = slice(*self.words.bounds[item : item + 2])
-            passage = slice(max(start, first), min(start + whole.stop - whole.start, last))
-            ours = self._weighted_shingles(words.values[passage], weights[passage])
-            theirs = self._weighted_shingles(self.words.values[whole], self.word_weights[whole])
-            shared = (ours & theirs).total()
-            similarity = shared / (ours.total() + theirs.total() - shared)
-            if similarity >= self.matching.min_similarity and similarity > so_far:
-                best[row, item] = similarity, passage.start - first, passage.stop - first
-        return best
-
-    def _weighted_shingles(self, hashes: np.ndarray, weights: np.ndarray) -> Counter:
-        """Each occurrence of a shingle weighs as much as its words together."""
-        width, hashes, weights = self.matching.shingle_words, hashes.tolist(), weights.tolist()
-        shingles = Counter()
-        for at in range(len(hashes) - width + 1):
-            shingles[tuple(hashes[at : at + width])] += sum(weights[at : at + width])
-        return shingles
+    def _similarity(
+        self, words: _WeightedWords, starts: np.ndarray, ends: np.ndarray, items: np.ndarray
+    ) -> np.ndarray:
+        """Each passage's weighted Jaccard index with its item. A shingle weighs as its words do."""
+        width, bounds = self.matching.shingle_words, self.items.bounds
+        ours = words.shingles(starts, ends, width)
+        theirs = self.items.shingles(bounds[items], bounds[items + 1], width)
+        passages, keys, weights = map(np.concatenate, zip(ours, theirs))
+        _, first, same = np.unique(keys, return_index=True, return_inverse=True)
+        surplus = np.abs(np.bincount(same, np.append(ours[2], -theirs[2])))
+        total = np.bincount(passages, weights, len(items))
+        unshared = np.bincount(passages[first], surplus, len(items))
+        return (total - unshared) / (total + unshared)
