@@ -1,59 +1,36 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-1. One scan counts all shingles in a hashed table of fixed size, and digests each document's set.
-   Of documents with equal sets only one goes on.
+1. ``shingle_census`` counts all shingles. Of documents with equal sets only one goes on.
 2. Each set is ordered rarest shingle first. Linked sets must share shingles of their short
-   prefixes, so only those are shuffled, and most documents turn out to have no possible partner.
-3. A shared prefix shingle is anchored at the least document that has it. The remaining texts travel
-   once per anchor, rather than once per shingle or per pair, and large groups are cut into tiles.
-4. A tile joins on prefix shingles, filters by length, position and suffix, and verifies a pair only
-   if its first common shingle has this anchor, which is true in exactly one tile.
-5. Tiles return link counts and a spanning forest, never pairs. The forests give the components.
+   prefixes, so ``prefix_groups`` shuffles only those, and most documents turn out to be alone.
+3. ``join_tiles`` brings the remaining texts together in tiles of bounded size.
+4. In a tile, ``prefix_filter`` joins on prefix shingles and filters by length, position and suffix.
+   A pair is verified only in the one tile that answers for its first common shingle.
+5. Tiles return a spanning forest, never pairs, and the forests give the components.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
 from fractions import Fraction
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemart.llm.frames import document_id, only_documents, without_documents
-from quotemart.llm.prefix_filter import Similarity, Tile, frequency_cell, rare_first
-from quotemart.llm.words import Ragged, in_chunks, ranges
+from quotemart.llm.join_tiles import deal_into_blocks, first_pass, join_tiles, second_pass
+from quotemart.llm.prefix_filter import Similarity
+from quotemart.llm.prefix_groups import prefix_groups
+from quotemart.llm.shingle_census import Census
 from quotemart.operators.components import connected_components
 from quotemart.operators.frames import join_summary
 from quotemart.sources.scratch import materialize
 
-# The frequency table is summed in this many slices.
-SLICES = 256
-# The postings of a shingle in more documents than this are not brought together in one task.
-CROWD = 1000
-# A block has about this many documents at most, however short they are.
-BLOCK_DOCUMENTS = 1024
-
-_CENSUS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "size": pa.int64(),
-        "digest": pa.binary(),
-        "slice": pa.int32(),
-        "counts": pa.binary(),
-    }
-)
-
 
 def jaccard_classes(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     frequency_bits: int = 22,
     block_shingles: int = 1 << 18,
 ) -> DataFrame:
@@ -61,7 +38,8 @@ def jaccard_classes(
 
     Words are split at ASCII white space, with A-Z lower-cased, and shingles are compared by 64-bit
     hashes. Returns a row per id: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that
-    links lead to), ``n_links`` (the other documents it links with directly) and ``n_rows``.
+    links lead to) and ``n_rows``. ``count_links`` adds ``n_links``, the number of documents linked
+    directly, at a cost that grows with the square of a family of different near copies.
     ``frequency_bits`` sizes the frequency table, and ``block_shingles`` half of a tile. Neither
     changes the result.
 
@@ -75,45 +53,46 @@ def jaccard_classes(
         raise ValueError("the threshold must be in (0, 1], and a shingle have at least one word")
     similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
     texts = docs.select(document_id().alias("doc_id"), "text")
-    cells = max(1 << frequency_bits, SLICES)
-    census = materialize(_take_census(texts, similarity, cells), "census")
-    members = materialize(_group_equal_sets(census), "equal-sets")
-    documents = members.groupBy("doc_id").agg(
+    census = Census(texts, similarity, frequency_bits)
+    sets = materialize(census.equal_sets(), "equal-sets")
+    documents = sets.groupBy("doc_id").agg(
         F.max("size").alias("n_shingles"),
         F.min("representative").alias("representative"),
         F.max("copies").alias("copies"),
         F.sum("n_rows").alias("n_rows"),
-        F.bool_or(F.col("doc_id").eqNullSafe(F.col("representative"))).alias("represents"),
+        F.expr("bool_or(doc_id <=> representative)").alias("represents"),
     )
     distinct_texts = without_documents(texts, documents.where("NOT represents").select("doc_id"))
 
-    levels, crowded_level = _frequency_levels(census, cells)
+    levels, crowded_level = census.frequency_levels()
     levels = docs.sparkSession.sparkContext.broadcast(levels)
-    postings = _prefix_postings(distinct_texts, similarity, levels, crowded_level)
-    anchored = materialize(_anchor(materialize(_with_partners(postings, similarity), "prefixes")), "anchors")
-    candidates = only_documents(texts, anchored.select("doc_id").distinct()).distinct()
+    groups = materialize(prefix_groups(distinct_texts, similarity, levels, crowded_level), "groups")
+    members = materialize(deal_into_blocks(groups, block_shingles), "blocks")
+    candidates = only_documents(texts, members.select("doc_id").distinct()).distinct()
     candidates = candidates.join(documents.select("doc_id", "copies"), "doc_id")
-    tiles = _cut_into_tiles(anchored, block_shingles).join(candidates, "doc_id")
-    forest = materialize(_join_tiles(tiles, similarity, levels), "links")
 
-    edges = members.selectExpr("doc_id AS node", "representative AS root").union(
-        forest.selectExpr("doc_id AS node", "root")
-    )
-    components = connected_components(edges.where("root < node"))
-    links = forest.groupBy(F.col("doc_id").alias("representative")).agg(F.sum("links").alias("links"))
-    return (
-        join_summary(documents.join(components, F.expr("doc_id = node"), "left"), links, ["representative"], "left")
-        .selectExpr(
-            "doc_id",
-            "n_shingles",
-            "coalesce(root, doc_id) AS component_id",
-            "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
-            "n_rows",
-        )
-    )
+    def forest_of(tiles: DataFrame) -> DataFrame:
+        filled = tiles.join(candidates, "doc_id")
+        return materialize(join_tiles(filled, similarity, levels, count_links), "links")
+
+    forest = forest_of(first_pass(members))
+    roots = _roots(sets.selectExpr("doc_id", "representative AS root"), forest)
+    if not (unmet := members.where("blocks > 1 AND NOT is_hub")).isEmpty():
+        unmet = _with_root(unmet, roots.limit(0) if count_links else roots)
+        more = forest_of(second_pass(materialize(unmet, "unmet"), block_shingles))
+        forest, roots = forest.union(more), roots if more.isEmpty() else _roots(roots, more)
+
+    columns = ["doc_id", "n_shingles", "root AS component_id", "n_rows"]
+    if count_links:
+        links = forest.groupBy("doc_id").sum("links").toDF("representative", "links")
+        documents = join_summary(documents, links, ["representative"], "left")
+        columns.append("coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links")
+    return _with_root(documents, roots).selectExpr(*columns)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """Keep one row, unchanged, of each component of ``jaccard_classes``: that with the least id.
 
     If several rows have that id, one with the least text stays. Wordless texts all stay.
@@ -130,178 +109,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return kept.union(rows.groupBy("id").agg(F.min_by("row", "order").alias("row")).select("row.*"))
 
 
-def _take_census(texts: DataFrame, similarity: Similarity, cells: int) -> DataFrame:
-    """A row per document with its set's size and digest, then each task's shingle counts in slices."""
-
-    def rows(**columns) -> pa.RecordBatch:
-        length = len(next(iter(columns.values())))
-        filled = {name: columns.get(name, [None] * length) for name in _CENSUS.names}
-        return pa.RecordBatch.from_pydict(filled, _CENSUS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells, np.uint32)
-        for batch in in_chunks(batches):
-            sets = similarity.sets(batch["text"])
-            np.add.at(counts, frequency_cell(sets.values, cells), np.uint32(1))
-            digests = [
-                hashlib.blake2b(sets.values[start:end], digest_size=16).digest()
-                for start, end in pairwise(sets.bounds.tolist())
-            ]
-            yield rows(doc_id=batch["doc_id"], size=sets.sizes, digest=digests)
-        if counts.any():
-            packed = [pa.compress(part, "zstd", asbytes=True) for part in np.split(counts, SLICES)]
-            yield rows(slice=range(SLICES), counts=packed)
-
-    return texts.mapInArrow(count, from_arrow_schema(_CENSUS))
-
-
-def _group_equal_sets(census: DataFrame) -> DataFrame:
-    """Give each document with words the least id that has its set, and the number that do."""
-    members = (
-        census.where(F.col("doc_id").isNotNull())
-        .groupBy("doc_id", "size", "digest")
-        .agg(F.count("*").alias("n_rows"))
-    )
-    groups = (
-        members.where("size > 0")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
-    )
-    return join_summary(members, groups, ["digest"], "left").drop("digest")
-
-
-def _frequency_levels(census: DataFrame, cells: int) -> tuple[np.ndarray, float]:
-    """Each cell's count on a 16-bit logarithmic scale, and the level of a crowded shingle.
-
-    Every cell holds many rare shingles by chance, so a count matters by how it stands out.
-    """
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
-        for batch in batches:
-            for number, packed in zip(batch["slice"].to_pylist(), batch["counts"]):
-                part = pa.decompress(packed.as_buffer(), 4 * cells // SLICES, "zstd")
-                sums[number] = sums.get(number, 0) + np.frombuffer(part, np.uint32).astype(np.int64)
-        for number, total in sums.items():
-            yield pa.record_batch({"slice": [number], "counts": [total.astype(np.float32).tobytes()]})
-
-    slices = census.where(F.col("slice").isNotNull()).select("slice", "counts").repartition("slice")
-    table = np.zeros((SLICES, cells // SLICES), np.float32)
-    for number, total in slices.mapInArrow(add_up, "slice long, counts binary").collect():
-        table[number] = np.frombuffer(total, np.float32)
-
-    def level(counts):
-        return 1024 * np.log2(counts - table.min() + 1)
-
-    usual = np.median(table)
-    return level(table.ravel()).astype(np.uint16), float(level(usual + 6 * np.sqrt(usual) + CROWD))
-
-
-def _prefix_postings(
-    texts: DataFrame, similarity: Similarity, levels: Broadcast, crowded_level: float
-) -> DataFrame:
-    """A row per shingle of each set's prefix, and of a short extension of it.
-
-    Linked sets share one more shingle for each that their prefixes are extended by. ``needed`` is
-    that number, which chance coincidences rarely reach.
-    """
-
-    def extension(size: np.ndarray) -> np.ndarray:
-        return 1 + size // 50
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches):
-            sets = rare_first(similarity.sets(batch["text"]), levels.value)
-            sizes = sets.sizes
-            least = similarity.smallest_partner(sizes)
-            lengths = np.minimum(similarity.prefix_length(sizes) + extension(sizes), sizes)
-            rows = np.repeat(np.arange(len(sizes)), lengths)
-            positions = ranges(np.zeros_like(lengths), lengths)
-            hashes = sets.values[sets.bounds[rows] + positions]
-            columns = {
-                "shingle": hashes.view(np.int64),
-                "crowded": levels.value[frequency_cell(hashes, len(levels.value))] > crowded_level,
-                "doc_id": batch["doc_id"].to_numpy()[rows],
-                "size": sizes[rows],
-                "needed": np.minimum(extension(least) + 1, least)[rows],
-                "reach": similarity.reach(sizes[rows], positions),
-            }
-            yield pa.record_batch(columns)
-
-    schema = "shingle long, crowded boolean, doc_id long, size long, needed long, reach long"
-    return texts.mapInArrow(post, schema)
-
-
-def _with_partners(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The prefix postings that a set of a fitting size shares, of documents with enough of them."""
-    share, whole = similarity.threshold.as_integer_ratio()
-    size = F.col("size")
-    by_size = Window.partitionBy("shingle", "salt").orderBy("size")
-    has_partner = (
-        F.col("salt").isNotNull()
-        | (F.lag(size).over(by_size) * whole >= size * share)
-        | (F.lead(size).over(by_size) * share <= size * whole)
-    )
-    return (
-        postings.withColumn("salt", F.when(F.col("crowded"), F.col("doc_id")))
-        .withColumn("has_partner", has_partner)
-        .where("has_partner")
-        .groupBy("doc_id", "size", "needed")
-        .agg(F.collect_set(F.struct("shingle", "reach")).alias("shared"))
-        .where(F.size("shared") >= F.col("needed"))
-        .select("doc_id", "size", F.inline("shared"))
-        .where(F.col("reach") * whole >= size * share)
-    )
-
-
-def _anchor(postings: DataFrame) -> DataFrame:
-    """A row per document and anchor, with the document's shingles that the anchor owns."""
-    anchors = postings.groupBy("shingle").agg(
-        F.min("doc_id").alias("anchor"),
-        F.max("doc_id").alias("last"),
-        F.min("size").alias("smallest"),
-        F.max("reach").alias("furthest"),
-    )
-    anchored = (
-        join_summary(postings, anchors.where("anchor < last"), ["shingle"])
-        .where("smallest <= reach AND size <= furthest")
-        .groupBy("anchor", "doc_id")
-    )
-    return anchored.agg(F.max("size").alias("size"), F.collect_set("shingle").alias("owned"))
-
-
-def _cut_into_tiles(anchored: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal an anchor's documents into blocks, and send each to every pair of blocks that has its own."""
-    load = F.sum(F.greatest("size", F.lit(block_shingles // BLOCK_DOCUMENTS)))
-    groups = anchored.groupBy("anchor").agg(
-        F.count("*").alias("documents"), F.ceil(load / block_shingles).alias("blocks")
-    )
-    blocks = F.least("blocks", "documents")
-    return (
-        join_summary(anchored, groups.where("documents > 1"), ["anchor"])
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .selectExpr(
-            "anchor", "least(block, other) AS low", "greatest(block, other) AS high", "block", "doc_id", "owned"
-        )
-    )
-
-
-def _join_tiles(tiles: DataFrame, similarity: Similarity, levels: Broadcast) -> DataFrame:
-    """Per tile and linked document: the least id it is connected to there, and its links."""
+def _roots(known: DataFrame, found: DataFrame) -> DataFrame:
+    """The least id connected to each greater one, from two sets of (``doc_id``, ``root``) edges."""
+    edges = known.select("doc_id", "root").union(found.select("doc_id", "root"))
+    stars = connected_components(edges.where("root < doc_id").toDF("node", "root"))
+    return stars.toDF("doc_id", "root")
 
-    def join(rows: pa.Table) -> pa.Table:
-        ids, copies = rows["doc_id"].to_numpy(), rows["copies"].to_numpy()
-        blocks = None if rows["low"][0] == rows["high"][0] else rows["block"].to_numpy()
-        tile = Tile(similarity.sets(rows["text"].combine_chunks()), levels.value, similarity)
-        roots, links = ids.copy(), np.zeros(len(ids), np.int64)
-        for row, others in tile.links(Ragged.from_arrow(rows["owned"]), blocks):
-            others = others[ids[others] != ids[row]]
-            links[row] += copies[others].sum()
-            links[others] += copies[row]
-            joined = np.append(roots[others], roots[row])
-            if joined.min() < joined.max():
-                roots[np.isin(roots, joined)] = joined.min()
-        return pa.table({"doc_id": ids, "root": roots, "links": links}).filter(links > 0)
 
-    return tiles.groupBy("anchor", "low", "high").applyInArrow(join, "doc_id long, root long, links long")
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))

@@ -5,7 +5,6 @@ The filters are those of Xiao et al., "Efficient Similarity Joins for Near Dupli
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -44,7 +43,7 @@ class Similarity:
         return np.minimum(size - self.smallest_partner(size) + 1, size)
 
     def reach(self, size, position):
-        """The largest set that can link with this one, if they share nothing before ``position``."""
+        """The largest set that can link with one that shares nothing before ``position``."""
         share, whole = self.threshold.as_integer_ratio()
         return (size - position) * (share + whole) // share - size
 
@@ -90,28 +89,23 @@ class Tile:
         word = rows[is_shared] * self.bits.shape[1] + (bit // 64).view(np.int64)
         np.add.at(self.bits.ravel(), word, np.uint64(1) << bit % 64)
 
-    def links(self, owned: Ragged, blocks: np.ndarray | None) -> Iterator[tuple[int, np.ndarray]]:
-        """Each set with the larger ones that it links with, of the pairs this tile answers for.
+    def larger_partners(self, row: int, wanted: np.ndarray, owned: np.ndarray) -> np.ndarray:
+        """The ``wanted`` sets that link with this one and are larger, or as large and later.
 
-        Those are the pairs whose first common shingle is among the ``owned`` ones of the set, and
-        which lie in different ``blocks`` if these are given.
+        Only pairs whose first common shingle is among the ``owned`` ones are verified here.
         """
-        for row, size in enumerate(self.sizes.tolist()):
-            others, own_at, other_at = self._first_common(row)
-            other_sizes = self.sizes[others]
-            first_common = self.sets.values[self.firsts[row] + own_at].view(np.int64)
-            keep = (other_sizes > size) | ((other_sizes == size) & (others > row))
-            keep &= self.similarity.smallest_partner(other_sizes) <= size
-            keep &= other_sizes <= self.similarity.reach(size, own_at)
-            keep &= size <= self.similarity.reach(other_sizes, other_at)
-            if blocks is not None:
-                keep &= blocks[others] != blocks[row]
-            if keep.any():
-                keep &= np.isin(first_common, owned.values[slice(*owned.bounds[row : row + 2])])
-            if keep.any():
-                linked = self._verified(row, others[keep], own_at[keep], other_at[keep])
-                if len(linked):
-                    yield row, linked
+        size = self.sizes[row]
+        larger = self.sizes + (np.arange(len(self.sizes)) > row) > size
+        wanted = wanted & larger & (self.similarity.smallest_partner(self.sizes) <= size)
+        if not wanted.any():
+            return np.flatnonzero(wanted)
+        others, own_at, other_at = self._first_common(row)
+        keep = wanted[others] & (self.sizes[others] <= self.similarity.reach(size, own_at))
+        keep &= size <= self.similarity.reach(self.sizes[others], other_at)
+        keep[keep] = np.isin(self.sets.of(row)[own_at[keep]], owned)
+        if not keep.any():
+            return others[keep]
+        return self._verified(row, others[keep], own_at[keep], other_at[keep])
 
     def _first_common(self, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sets that share a prefix shingle with this one, and the first one's two positions.
@@ -119,7 +113,8 @@ class Tile:
         As the smaller set of its pairs, this one needs only the leading half or so of its prefix.
         """
         size, first = self.sizes[row], self.firsts[row]
-        probes = self.ranks[first : first + size][: size - self.similarity.needed_overlap(size, size) + 1]
+        length = min(size - self.similarity.needed_overlap(size, size) + 1, size)
+        probes = self.ranks[first : first + length]
         starts = np.searchsorted(self.posting_ranks, probes)
         counts = np.searchsorted(self.posting_ranks, probes, side="right") - starts
         met = ranges(starts, counts)

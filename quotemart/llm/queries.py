@@ -106,7 +106,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's class and links, where linked ones share 90 percent of 3-word shingles."""
+    """Every document's class, where documents link if they share 90 percent of 3-word shingles."""
     docs = read_table(spark, folder, "documents")
     return jaccard_classes(docs, shingle_words=3, threshold=0.9).drop("n_rows")
 

@@ -37,6 +37,9 @@ class Ragged(NamedTuple):
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def of(self, row: int) -> np.ndarray:
+        return self.values[self.bounds[row] : self.bounds[row + 1]]
+
     def rows(self) -> np.ndarray:
         """The text that each value belongs to."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.sizes)

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from quotemart.llm import jaccard_join
+from quotemart.llm import jaccard_join, shingle_census
 from quotemart.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from quotemart.sources.inputs import literal_rows
 from tests.builders import tuples
@@ -50,14 +50,32 @@ def texts() -> list:
 
 @pytest.mark.parametrize(("width", "threshold"), [(3, 0.9), (5, 0.8), (1, 0.35), (2, 1)])
 def test_classes_and_links_equal_those_of_all_pairs(spark, texts, width, threshold):
-    found = jaccard_classes(documents(spark, texts), width, threshold)
+    found = jaccard_classes(documents(spark, texts), width, threshold, count_links=True)
     assert tuples(found, *COLUMNS) == classes_by_hand(texts, width, threshold)
 
 
-def test_tiles_crowds_and_a_coarse_frequency_table_change_nothing(spark, texts, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "CROWD", 0)
-    found = jaccard_classes(documents(spark, texts), 3, 0.8, frequency_bits=10, block_shingles=1024)
-    assert tuples(found, *COLUMNS) == classes_by_hand(texts, 3, 0.8)
+@pytest.mark.parametrize("count_links", [False, True])
+def test_tiles_crowds_and_a_coarse_table_change_nothing(spark, texts, monkeypatch, count_links):
+    monkeypatch.setattr(shingle_census, "CROWD", 0)
+    docs, columns = documents(spark, texts), COLUMNS[: 3 + count_links]
+    found = jaccard_classes(docs, 3, 0.85, count_links, frequency_bits=10, block_shingles=1024)
+    expected = [row[: len(columns)] for row in classes_by_hand(texts, 3, 0.85)]
+    assert tuples(found, *columns) == expected
+
+
+def test_a_family_of_near_copies_takes_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    rng, join_tiles, rows = random.Random(20), jaccard_join.join_tiles, []
+
+    def counting(tiles, *settings):
+        rows.append(tiles.count())
+        return join_tiles(tiles, *settings)
+
+    monkeypatch.setattr(jaccard_join, "join_tiles", counting)
+    original = prose(rng, 20)
+    family = documents(spark, [f"{original} {number}" for number in range(3000)])
+    found = jaccard_classes(family, block_shingles=8192)
+    assert tuples(found.groupBy("component_id").count()) == [(0, 3000)]
+    assert 3000 < rows[0] < 4000 and rows[1] == 0
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):
