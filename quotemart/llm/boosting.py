@@ -23,7 +23,7 @@ class Boosting:
 class Forest:
     """Complete binary trees, a row each. Node n has the children 2n + 1 and 2n + 2.
 
-    A row goes right if its feature exceeds the threshold, which is infinite where a node isn't split.
+    A row goes right if its feature exceeds the threshold, which is infinite at an unsplit node.
     """
 
     base: float
@@ -77,11 +77,12 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosti
 
 
 def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
-    """The upper edge of each bin: near a quantile, midway between two values. The last is infinite."""
+    """Each bin's upper edge: midway between two values at a quantile, or infinite at the end."""
     values, counts = np.unique(column, return_counts=True)
     quantiles = np.searchsorted(np.cumsum(counts), np.arange(1, bins) * len(column) / bins)
     cuts = np.unique(quantiles[quantiles < len(values) - 1])
-    return np.pad((values[cuts] + values[cuts + 1]) / 2, (0, bins - len(cuts)), constant_values=np.inf)
+    edges = (values[cuts] + values[cuts + 1]) / 2
+    return np.pad(edges, (0, bins - len(edges)), constant_values=np.inf)
 
 
 def _best_splits(

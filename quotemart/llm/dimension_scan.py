@@ -19,6 +19,8 @@ _SQUARE = 256
 _DENSE_SHARE = 0.05
 # The numbers in a working array.
 _WORKING_NUMBERS = 1 << 20
+# Keeps a candidate that ties with the k-th best from being lost to rounding.
+_ROUNDING = 1e-9
 
 
 class Vectors(NamedTuple):
@@ -50,7 +52,7 @@ def fit_centroids(sample: np.ndarray, lists: int, passes: int = 10) -> np.ndarra
 
 @dataclass(frozen=True)
 class InvertedLists:
-    """The lists' centroids and sizes. A query probes ``probes`` lists, or more to have k to choose."""
+    """The lists' centroids and sizes. A query probes ``probes`` lists, or more to reach k rows."""
 
     centroids: np.ndarray
     sizes: np.ndarray
@@ -87,7 +89,7 @@ class Best:
 
 
 class DimensionScan:
-    """The rotation and the tests. Each test wrongly abandons a neighbour at ``error_rate`` at most."""
+    """The rotation and the tests. Each abandons a true neighbour at ``error_rate`` at most."""
 
     def __init__(self, dimensions: int, block_dimensions: int, error_rate: float, seed: int):
         noise = np.random.default_rng(seed).standard_normal((dimensions, dimensions))
@@ -108,21 +110,21 @@ class DimensionScan:
             for own in _in_squares(np.flatnonzero(lists == number)):
                 lengths, blocks = self._column_blocks(members.values[own])
                 for asking in _in_squares(np.flatnonzero(probed[:, number])):
-                    needed_cosine = best.scores[asking, -1:] / np.outer(query_lengths[asking], lengths)
-                    left, right = self.survivors(
-                        [block[asking] for block in query_blocks], blocks, 2 - 2 * needed_cosine + 1e-9
-                    )
+                    cosines = best.scores[asking, -1:] / np.outer(query_lengths[asking], lengths)
+                    ours = [block[asking] for block in query_blocks]
+                    left, right = self.survivors(ours, blocks, 2 - 2 * cosines + _ROUNDING)
                     _score_exactly(queries, asking[left], members, own[right], best)
         return best
 
     def survivors(
         self, query_blocks: list[np.ndarray], member_blocks: list[np.ndarray], limits: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The (query, member) pairs for which no test rejects a squared distance within the limit."""
+        """The (query, member) pairs whose squared distance no test finds beyond its limit."""
         partial, alive = np.zeros_like(limits), limits >= 0
         for ours, theirs, share in zip(query_blocks, member_blocks, self.critical_shares):
             if alive.mean() > _DENSE_SHARE:
-                partial += (ours**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1) - 2 * ours @ theirs.T
+                partial += np.add.outer((ours**2).sum(axis=1), (theirs**2).sum(axis=1))
+                partial -= 2 * ours @ theirs.T
             else:
                 left, right = np.nonzero(alive)
                 partial[left, right] += ((ours[left] - theirs[right]) ** 2).sum(axis=1)
@@ -149,7 +151,7 @@ def _in_squares(positions: np.ndarray) -> list[np.ndarray]:
 
 
 def _beta_quantile(a: float, b: float, probability: float) -> float:
-    """By integrating over the angle whose squared sine is the variable, where there are no poles."""
+    """Integrates over the angle whose squared sine is the variable, which has no poles."""
     angles = (np.arange(4096) + 0.5) * np.pi / 8192
     log_density = (2 * a - 1) * np.log(np.sin(angles)) + (2 * b - 1) * np.log(np.cos(angles))
     mass = np.cumsum(np.exp(log_density - log_density.max()))

@@ -27,7 +27,7 @@ def spare_name(rows: DataFrame, purpose: str) -> str:
 
 
 def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
-    """Count a narrow stored table, and mark it for broadcast only if it has at most ``max_rows``."""
+    """Count a narrow stored table, and mark it for broadcast if it has at most ``max_rows``."""
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 

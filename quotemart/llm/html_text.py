@@ -19,6 +19,7 @@ from quotemart.llm.words import by_chunks, running_total
 
 # The standard deviation of the smoothing, in lines.
 SMOOTHING = 1.0
+CLUSTERING_PASSES = 20
 # Elements that can hold an article, and of those the ones that say so.
 CONTAINERS = frozenset("article center div form main section td".split())
 DECLARED = frozenset({"article", "main"})
@@ -39,7 +40,8 @@ def with_main_text(pages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """
 
     def extract(part: pa.Array) -> pa.Array:
-        return pa.array([main_text(html or "", smoothing) for html in part.to_pylist()], pa.string())
+        texts = [main_text(html or "", smoothing) for html in part.to_pylist()]
+        return pa.array(texts, pa.string())
 
     @F.arrow_udf("string")
     def text(html: pa.Array) -> pa.Array:
@@ -75,15 +77,14 @@ def content_threshold(ratios: np.ndarray) -> float:
     """Three-means with one centre pinned at 0. Lines nearer to another centre are content."""
     if not len(ratios):
         return 0.0
-    low, high = ratios.mean(), ratios.max()
-    for _ in range(20):
-        cluster = np.searchsorted([low / 2, (low + high) / 2], ratios)
-        counts, sums = np.bincount(cluster, minlength=3), np.bincount(cluster, ratios, 3)
-        centres = (sums[1] / counts[1] if counts[1] else low, sums[2] / counts[2] if counts[2] else high)
-        if centres == (low, high):
+    centres = np.array([ratios.mean(), ratios.max()])
+    for _ in range(CLUSTERING_PASSES):
+        cluster = np.searchsorted([centres[0] / 2, centres.mean()], ratios)
+        counts, sums = np.bincount(cluster, minlength=3)[1:], np.bincount(cluster, ratios, 3)[1:]
+        before, centres = centres, np.where(counts, sums / np.maximum(counts, 1), centres)
+        if (centres == before).all():
             break
-        low, high = centres
-    return low / 2
+    return centres[0] / 2
 
 
 class _Page:
@@ -97,7 +98,7 @@ class _Page:
         """The lines that are in no menu and no element that is marked as furniture.
 
         A marked container with the title or the ``main`` element and most of the prose only wraps
-        the page, as a form or a ``has-sidebar`` layout may. An article's own header keeps its title.
+        the page, as a form or a ``has-sidebar`` layout may. An article's header keeps its title.
         """
         prose, titles = _summed(self.prose), _summed(self.is_title)
         length = _summed(np.array([len(line.text) for line in self.lines]))
@@ -113,20 +114,21 @@ class _Page:
 
         furniture = [each for each in self.elements if is_furniture(each)]
         in_article = self._inside([each for each in self.elements if each.tag == "article"])
-        elsewhere = self._inside([each for each in furniture if not titles(each) or each.tag == "aside"])
+        elsewhere = self._inside([e for e in furniture if not titles(e) or e.tag == "aside"])
         return ~self._inside(furniture) | (self.is_title & in_article & ~elsewhere)
 
     def declared_content(self, eligible: np.ndarray) -> np.ndarray:
         """The lines of ``article`` and ``main`` elements that aren't teasers; without such, all."""
         prose, titles = _summed(self.prose * eligible), _summed(self.is_title & eligible)
-        total = (self.prose * eligible).sum()
-        declared = [e for e in self.elements if e.tag in DECLARED and (prose(e) or e.first == e.end)]
+        quarter = (self.prose * eligible).sum() / 4
+        declared = [each for each in self.elements if each.tag in DECLARED]
+        declared = [each for each in declared if prose(each) or each.first == each.end]
         if len(declared) > 1:
-            declared = [e for e in declared if e.tag == "main" or titles(e) or 4 * prose(e) >= total]
+            declared = [e for e in declared if e.tag == "main" or titles(e) or prose(e) >= quarter]
         return self._inside(declared) if declared else eligible
 
     def region_around(self, content: np.ndarray, eligible: np.ndarray) -> slice:
-        """The lines of the innermost container that holds the content, preferably with its title."""
+        """The innermost container that holds the content, preferably with its title."""
         held, titles, total = _summed(content), _summed(self.is_title & eligible), content.sum()
         containers = [e for e in self.elements if e.tag in CONTAINERS and e.end - e.first > 1]
         body = _summed(content * ~self.is_title)
@@ -141,7 +143,7 @@ class _Page:
 
     def _run_around(self, content_lines: np.ndarray, eligible: np.ndarray) -> slice:
         """On a page without containers: the content lines with the paragraphs that adjoin them."""
-        is_paragraph = np.array([line.block == "p" or line.block in HEADINGS for line in self.lines])
+        is_paragraph = np.isin([line.block for line in self.lines], ["p", *HEADINGS])
         breaks = np.flatnonzero(eligible & ~(is_paragraph & (self.prose > 0)))
         first = breaks[breaks < content_lines[0]].max(initial=-1) + 1
         return slice(first, breaks[breaks > content_lines[-1]].min(initial=len(self.lines)))

@@ -46,8 +46,8 @@ def plan_mix(
 
     ``weights`` has the columns ``source`` and ``weight``. A source's target is its share of the
     budget by weight, but at most ``max_epochs`` times its size; the excess goes to the others by
-    weight. The words taken are within half a document of the target. Returns a row per source and
-    budget: ``source``, ``budget``, ``source_size``, ``target``, ``epochs``, ``threshold``, ``seed``.
+    weight. The words taken are within half a document of the target. Returns a row per ``source``
+    and ``budget``, with ``source_size``, ``target``, whole ``epochs``, ``threshold`` and ``seed``.
 
     Null is a source like any other. A source without a positive weight, or without words, has a
     target of 0. Repeated weights add up. An empty table gives an empty plan.
@@ -122,7 +122,8 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
         total, settled, open_weight = sources.agg(
             F.sum(size), F.sum(F.when(is_full, most).otherwise(0)), F.sum(F.when(~is_full, weight))
         ).first()
-        if not open_weight or (rate := (budget * total - settled) / open_weight) <= words_per_weight:
+        rate = (budget * total - settled) / open_weight if open_weight else 0.0
+        if rate <= words_per_weight:
             break
         words_per_weight = rate
     target = F.least(weight * words_per_weight, most.cast("double"))
@@ -130,7 +131,7 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
 
 
 def _thresholds(points: DataFrame, remainders: DataFrame) -> DataFrame:
-    """For each source (``of``) and budget (``under``), the draw below which ``missing`` words lie."""
+    """Per source (``of``) and budget (``under``), the draw below which ``missing`` words lie."""
     boundary = remainders.selectExpr("source AS of", "budget AS under", "missing", "0L AS bucket")
     searches = boundary.count()
     in_order = Window.partitionBy("of", "under").orderBy("bucket")

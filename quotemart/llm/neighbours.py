@@ -2,8 +2,8 @@
 
 Centroids are fitted on a bounded sample and every vector joins its nearest one's list. How many
 lists to probe is measured, not guessed: a few queries are answered by brute force over all rows.
-Lists are packed into segments of bounded size, an overfull one spread over several. A task scans one
-segment for one block of the queries that probe it, by ``dimension_scan``, and Spark merges the best.
+Lists are packed into segments of bounded size, an overfull one spread over several. A task scans
+one segment for a block of the queries that probe it (``dimension_scan``), and Spark keeps the best.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from quotemart.llm.dimension_scan import (
     nearest_list,
 )
 from quotemart.llm.frames import BROADCAST_IDS, bounded_sample, broadcast_if_small
-from quotemart.llm.words import Ragged, mix, ranges, running_total
+from quotemart.llm.words import Ragged, mix, ranges
 from quotemart.sources.inputs import literal_rows
 from quotemart.sources.scratch import materialize
 
@@ -79,10 +79,11 @@ def nearest_neighbours(
 
     def scan_tile(asking: pa.Table, members: pa.Table) -> pa.Table:
         wanted, lists = _as_vectors(asking, dimensions), members["list"].to_numpy()
-        probed = index.probed(wanted.values, k)
-        return _as_rows(wanted, scan.search(wanted, probed, _as_vectors(members, dimensions), lists, k))
+        stored, probed = _as_vectors(members, dimensions), index.probed(wanted.values, k)
+        return _as_rows(wanted, scan.search(wanted, probed, stored, lists, k))
 
-    asking, members = (rows.groupBy("segment", "block") for rows in _tiles(vectors, queries, index, k, search))
+    sides = _tiles(vectors, queries, index, k, search)
+    asking, members = (rows.groupBy("segment", "block") for rows in sides)
     return _ranked(asking.cogroup(members).applyInArrow(scan_tile, _FOUND), k)
 
 
@@ -97,7 +98,8 @@ def _build_lists(
     vectors: DataFrame, queries: DataFrame, count: int, dimensions: int, k: int, search: Search
 ) -> InvertedLists:
     def sample(rows: DataFrame, max_rows: int) -> Vectors:
-        return _as_vectors(bounded_sample(rows, "vec_id", max_rows, search.seed).toArrow(), dimensions)
+        drawn = bounded_sample(rows, "vec_id", max_rows, search.seed)
+        return _as_vectors(drawn.toArrow(), dimensions)
 
     examples = sample(vectors, min(64 * math.isqrt(count), search.sample_numbers // dimensions + 1))
     centroids = fit_centroids(examples.values, min(math.isqrt(count), len(examples.ids) // 16 + 1))
@@ -114,7 +116,8 @@ def _build_lists(
     homes = vectors.join(truth, "vec_id").select("query_id", list_of("embedding")).collect()
     nearness = dict(zip(trials.ids.tolist(), trials.values @ centroids.T))
     depths = [np.count_nonzero(nearness[query] >= nearness[query][home]) for query, home in homes]
-    return InvertedLists(centroids, sizes, math.ceil(np.quantile(depths or [1], search.list_recall)))
+    probes = math.ceil(np.quantile(depths or [1], search.list_recall))
+    return InvertedLists(centroids, sizes, probes)
 
 
 def _exact_neighbours(vectors: DataFrame, queries: Vectors, k: int) -> DataFrame:
@@ -152,11 +155,13 @@ def _tiles(
             ids, values = _as_vectors(batch, dimensions)
             lists = nearest_list(values, index.centroids)
             segments = firsts[lists] + mix(ids.view(np.uint64)).view(np.int64) % spans[lists]
-            yield batch.append_column("list", pa.array(lists)).append_column("segment", pa.array(segments))
+            names = [*batch.column_names, "list", "segment"]
+            yield pa.record_batch([*batch.columns, lists, segments], names)
 
     routed = queries.withColumn("segment", F.explode(segments_probed("embedding")))
-    demand = routed.groupBy("segment").agg(F.ceil(F.count("*") / search.block_queries).alias("blocks"))
-    demand = broadcast_if_small(materialize(demand, "query-blocks"), BROADCAST_IDS)
+    blocks = F.ceil(F.count("*") / search.block_queries).alias("blocks")
+    demand = materialize(routed.groupBy("segment").agg(blocks), "query-blocks")
+    demand = broadcast_if_small(demand, BROADCAST_IDS)
     placed = vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, list long, segment long")
     own_block = F.pmod(F.xxhash64("vec_id"), "blocks").alias("block")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")

@@ -60,7 +60,8 @@ def sharding(spark: SparkSession, folder: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item, its place and the similarity."""
-    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    docs = read_table(spark, folder, "documents")
+    return find_leaks(docs, read_table(spark, folder, "benchmark"))
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,12 +58,15 @@ def randomness_p_value(token: Column) -> Column:
     """
 
     def battery(encoding: Column) -> Column:
+        def of_classes(classes: Column) -> Column:
+            return _class_uniformity(classes, encoding) ** 2 + _runs(classes, encoding) ** 2
+
         def squares(values: Column) -> Column:
             classes = F.transform(values, lambda value: _class_of(value, encoding))
             return (
                 _symbol_uniformity(token, F.size(values), encoding) ** 2
                 + _serial_correlation(values, encoding) ** 2
-                + let(classes, lambda c: _class_uniformity(c, encoding) ** 2 + _runs(c, encoding) ** 2)
+                + let(classes, of_classes)
             )
 
         values = F.transform(F.split(token, ""), lambda c: F.position(c, encoding["alphabet"]) - 1)
@@ -74,9 +77,7 @@ def randomness_p_value(token: Column) -> Column:
 
 
 def _class_of(value: Column, encoding: Column) -> Column:
-    return F.when(value < encoding["second_class"], 0).when(
-        value < encoding["third_class"], 1
-    ).otherwise(2)
+    return sum((value >= encoding[start]).cast("int") for start in ("second_class", "third_class"))
 
 
 def _class_shares(encoding: Column) -> list[Column]:

@@ -97,7 +97,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 class _Sentences(NamedTuple):
-    """Per sentence of a batch: its text's row, hash, words and bytes, and if a line ends with it."""
+    """Per sentence of a batch: its text's row, its hash, words and bytes, and if it ends a line."""
 
     rows: np.ndarray
     hashes: np.ndarray
@@ -169,17 +169,20 @@ def _list_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def _cut_repeats(rule: SpanRule, texts: pa.Array, earlier: pa.Array) -> pa.StructArray:
     text = utf8(texts)
     sentences = _split_sentences(text)
-    firsts, lasts = _covered_stretches(sentences, _slide(sentences, rule), Ragged.from_arrow(earlier))
+    spans = _slide(sentences, rule)
+    firsts, lasts = _covered_stretches(sentences, spans, Ragged.from_arrow(earlier))
     words = sentences.word_bounds[lasts + 1] - sentences.word_bounds[firsts]
-    firsts, lasts, words = (each[words >= rule.min_removed_words] for each in (firsts, lasts, words))
+    goes = words >= rule.min_removed_words
+    firsts, lasts, words = firsts[goes], lasts[goes], words[goes]
     rows = sentences.rows[firsts]
 
     # A stretch takes the white space after it along, or that before it if a line break would go.
     follows_text = (firsts > 0) & (sentences.rows[firsts - 1] == rows)
     backwards = follows_text & sentences.ends_line[lasts]
     next_starts = np.append(sentences.starts, len(text.values))[lasts + 1]
+    next_starts = np.minimum(next_starts, text.bounds[rows + 1] - 1)
     starts = np.where(backwards, sentences.ends[firsts - 1], sentences.starts[firsts])
-    ends = np.where(backwards, sentences.ends[lasts], np.minimum(next_starts, text.bounds[rows + 1] - 1))
+    ends = np.where(backwards, sentences.ends[lasts], next_starts)
 
     def per_text(amounts: np.ndarray) -> np.ndarray:
         return np.bincount(rows, amounts, len(texts)).astype(np.int64)
@@ -188,17 +191,16 @@ def _cut_repeats(rule: SpanRule, texts: pa.Array, earlier: pa.Array) -> pa.Struc
     stays[ranges(starts, ends - starts)] = False
     stays[text.bounds[1:] - 1] = False
     offsets = running_total(text.sizes - 1 - per_text(ends - starts)).astype(np.int32)
-    cut = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(text.values[stays]))
-    return pa.StructArray.from_arrays(
-        [pc.if_else(texts.is_valid(), cut, None), per_text(lasts - firsts + 1), per_text(words)],
-        ["text", "removed_sentences", "removed_words"],
-    )
+    buffers = map(pa.py_buffer, (offsets, text.values[stays]))
+    cut = pc.if_else(texts.is_valid(), pa.StringArray.from_buffers(len(texts), *buffers), None)
+    columns = [cut, per_text(lasts - firsts + 1), per_text(words)]
+    return pa.StructArray.from_arrays(columns, ["text", "removed_sentences", "removed_words"])
 
 
 def _covered_stretches(
     sentences: _Sentences, spans: _Spans, earlier: Ragged
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last sentence of each longest stretch covered by spans that aren't the first."""
+    """The first and last sentence of each stretch covered by spans that aren't the first."""
     in_row = pd.Index(spans.hashes.view(np.int64) ^ sentences.rows[spans.firsts])
     is_repeat = in_row.duplicated() | in_row.isin(earlier.values ^ earlier.rows())
     covered = np.zeros(len(sentences.rows), bool)

@@ -90,7 +90,8 @@ class _Splitters:
     def range_of(self, position: Column) -> Column:
         """How many splitters are at or before a position, by binary search."""
         ordered = sorted(self.positions, key=lambda each: (each[0] is not None, each))
-        splitters = _constant([{"key": key, "tie": tie} for key, tie in ordered], self.position_type)
+        records = [{"key": key, "tie": tie} for key, tie in ordered]
+        splitters = _constant(records, self.position_type)
         steps = [1 << power for power in reversed(range(len(ordered).bit_length()))]
 
         def advance(passed: Column, step: Column) -> Column:
@@ -122,7 +123,7 @@ def _cut_into_ranges(points: DataFrame, total: int, target: float) -> tuple[_Spl
 def _draw_splitters(
     located: DataFrame, overfull: dict[int, int], target: float, seed: int
 ) -> set[tuple]:
-    """Sample the overfull ranges in proportion to size, and take the samples' weighted quantiles."""
+    """Sample the overfull ranges in proportion to size, and take their weighted quantiles."""
     piece_sizes = [
         max(target, overfull[index] / MAX_FAN_OUT) if index in overfull else None
         for index in range(max(overfull) + 1)

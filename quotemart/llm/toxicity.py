@@ -1,8 +1,9 @@
 """Learning toxicity from confirmed toxic examples and unlabelled text, with no clean examples.
 
 A cue is a word or the beginning of one, which lets a stem stand for all its inflections. The cues
-that confirmed examples share are counted over the whole corpus, and those concentrated in toxic text
-give the features of a classifier from ``positive_unlabelled``. Scoring is one scan without a shuffle.
+that confirmed examples share are counted over the whole corpus, and those concentrated in toxic
+text give the features of a classifier from ``positive_unlabelled``. Scoring is one scan without a
+shuffle.
 """
 
 from __future__ import annotations

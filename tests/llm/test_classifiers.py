@@ -29,7 +29,8 @@ def test_trees_learn_an_interaction_and_the_arrays_agree_with_a_plain_walk():
         return walk(row, tree, 2 * node + 1 + right)
 
     margins = [sum(walk(row, tree) for tree in range(len(forest.leaves))) for row in rows[:20]]
-    assert forest.probabilities(rows[:20]) == pytest.approx(sigmoid(forest.base + np.array(margins)))
+    expected = sigmoid(forest.base + np.array(margins))
+    assert forest.probabilities(rows[:20]) == pytest.approx(expected)
 
 
 def test_trees_without_rows_or_with_one_class():
@@ -62,7 +63,8 @@ def test_the_risk_is_never_negative_and_its_gradient_is_right():
     assert 0 <= non_negative_risk(positive, unlabelled, 0.5, overfitted)[0] < 1e-6
     for weights in (np.array([0.5, 1.0, -0.3]), overfitted / 5):
         risk, gradient = non_negative_risk(positive, unlabelled, 0.5, weights)
-        nudged = [non_negative_risk(positive, unlabelled, 0.5, weights + e)[0] for e in np.eye(3) / 1e6]
+        nearby = weights + np.eye(3) / 1e6
+        nudged = [non_negative_risk(positive, unlabelled, 0.5, each)[0] for each in nearby]
         assert gradient == pytest.approx((np.array(nudged) - risk) * 1e6, abs=1e-6)
 
 

@@ -56,7 +56,7 @@ def test_edited_copies_go_while_shuffled_and_divided_ones_stay(spark):
     leaked = [f"{prose(rng, 5)} {edited(rng, item, 2)} {prose(rng, 5)}" for item in items]
     shuffled = [" ".join(rng.sample(item.split(), 40)) for item in items]
     thirds = [" ".join(items[0].split()[at : at + 14]) for at in (0, 14, 28)]
-    docs = documents(spark, leaked + shuffled + thirds).repartition(1).sortWithinPartitions("doc_id")
+    docs = documents(spark, leaked + shuffled + thirds).coalesce(1).sortWithinPartitions("doc_id")
     kept = {doc_id for doc_id, _ in tuples(decontaminate(docs, benchmark(spark, items)))}
     assert kept >= set(range(100, 203)) and len(kept) <= 103 + 3
 

@@ -20,7 +20,7 @@ ARTICLE = "\n".join(["Title", *PARAGRAPHS])
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 TITLED = f"<h1>Title</h1>{BODY}"
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6))
-CHATTER = "".join(f"<div><b>reader {n}</b> <i>today</i><p>{prose(RNG, 8)}</p></div>" for n in range(9))
+CHATTER = "".join(f"<div><b>user{n}</b> <i>now</i><p>{prose(RNG, 8)}</p></div>" for n in range(9))
 SMALL_PRINT = "<div><span>Imprint</span> | <span>Terms</span></div>"
 
 LAYOUTS = {

@@ -79,7 +79,7 @@ def test_a_family_of_near_copies_takes_tiles_in_proportion_to_its_size(spark, mo
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):
-    numbers = [" ".join(map(str, range(start, end))) for start, end in ((0, 90), (0, 100), (12, 101))]
+    numbers = [" ".join(map(str, range(*ends))) for ends in ((0, 90), (0, 100), (12, 101))]
     found = jaccard_classes(documents(spark, numbers), 1, 0.9)
     assert tuples(found, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2)]
 

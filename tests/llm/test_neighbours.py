@@ -30,7 +30,7 @@ def test_recall_against_brute_force(spark, cloud):
     found = tuples(nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 10, search))
     assert [row[:2] for row in found] == [(q, r) for q in range(0, 3000, 10) for r in range(1, 11)]
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert [row[3] for row in found] == pytest.approx([points[q] @ points[v] for q, _, v, _ in found])
+    assert all(score == pytest.approx(points[q] @ points[v], 1e-12) for q, _, v, score in found)
 
     truth = set()
     for query in range(0, 3000, 10):

@@ -111,6 +111,6 @@ def test_empty_tables_give_empty_results(spark, folder, name):
 
 
 def test_wordless_documents_are_classes_of_their_own(spark, folder):
-    classes = jaccard_classes(read_table(spark, folder, "documents").dropna(subset="doc_id"), 3, 0.9)
-    found = tuples(classes.where("doc_id != 4"))
+    docs = read_table(spark, folder, "documents").dropna(subset="doc_id")
+    found = tuples(jaccard_classes(docs, 3, 0.9).where("doc_id != 4"))
     assert found == [*((n, 0, n, 1) for n in (1, 2, 3)), (5, 1, 5, 1), (6, 1, 6, 2)]
