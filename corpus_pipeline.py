@@ -1,21 +1,27 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``labels`` and ``benchmark``
-tables. Its result is written as Parquet and read back as the next one's ``docs``, so a lost executor
-never costs more than the current stage. Every stage keeps the columns it is given, whatever their
-names, and turns an empty table into an empty table. Null and empty texts pass all three filters.
+tables. Its result is written as Parquet and read back as the next one's ``docs``, so a lost
+executor never costs more than the current stage.
+
+Every stage reads texts of any length whole, keeps the columns it is given, whatever their names,
+and turns an empty table into an empty table. Null and empty texts pass all three filters, and a
+row without an id is known by its text.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemart.llm.decontamination import decontaminate
 from quotemart.llm.jaccard_join import drop_near_duplicates
 from quotemart.llm.mixing import cyclic_weights, plan_mix, take_mix
 from quotemart.llm.queries import SHARDS, read_table, training_labels
-from quotemart.llm.sharding import assign_shards
+from quotemart.llm.sharding import assign_shards, write_shards
 from quotemart.llm.toxicity import drop_toxic, fit_toxicity_to_labels
+from quotemart.session import build_session
 from quotemart.sources.scratch import materialize
 
 
@@ -59,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents, labels and benchmark as Parquet")
+    parser.add_argument("destination", help="a new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.folder), args.destination)
+
+
+if __name__ == "__main__":
+    main()
