@@ -51,10 +51,7 @@ class Log:
     def schema(self) -> StructType:
         """All stored columns. A batch has those of the ones before, so only the last is opened."""
         batches = list(self.batches().values())
-        paths = [batches[-1], *self.paths()[:-1]] if batches else self.paths()
-        filled = (path for path in paths if files_in(self.spark, [path]).inputFiles())
-        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-        return _merged(*(reader.parquet(path).schema for path in filled))
+        return self._schema_of([batches[-1], *self.paths()[:-1]] if batches else self.paths())
 
     def read(self, columns: StructType | None = None, paths: list[str] | None = None) -> DataFrame:
         """The log, or some of its files. A column that a file lacks is null in its rows."""
@@ -75,8 +72,9 @@ class Log:
         elif self.has(batch):
             return lambda: None
         else:
-            folder, number = self._entries()[-1], len(self.batches()) + 1
-            rows = rows.to(_merged(self.schema(), rows.schema))
+            batches = list(self.batches().values())
+            folder, number = self._entries()[-1], len(batches) + 1
+            rows = rows.to(_merged(self._schema_of(batches[-1:] or self.paths()), rows.schema))
         incoming, child = f"_incoming/{uuid.uuid4().hex}", f"batch={number:08}-{_escaped(batch)}"
         if self._root.has(folder):
             rows.write.parquet(f"{self._root.uri()}/{incoming}")
@@ -85,6 +83,11 @@ class Log:
         rows.write.parquet(f"{self._root.uri()}/{incoming}/{child}")
         return lambda: self._root.rename(incoming, folder)
 
+    def _schema_of(self, paths: list[str]) -> StructType:
+        filled = (path for path in paths if files_in(self.spark, [path]).inputFiles())
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        return _merged(*(reader.parquet(path).schema for path in filled))
+
     def _entries(self) -> list[str]:
         """The names that make up the log. The last is the one that batches are added to."""
         if (generation := self.generation()) > 1:

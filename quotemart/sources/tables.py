@@ -233,8 +233,13 @@ class Written:
         return self.table
 
     def _replace_table(self) -> None:
+        """A table is only defined anew if it has partitions to move or its columns change."""
         table = self.table
         column = table.partitioning.column if table.partitioning else ""
+        if table.exists() and not (column or table.properties()["partitioned_by"]):
+            if table.read().schema == self.fields:
+                table.alter(f"SET LOCATION {_literal(self.folder)}")
+                return
         layout = f"PARTITIONED BY ({column})" if column else ""
         properties = _properties({"column_order": ",".join(self.columns), "partitioned_by": column})
         table.schema.create()
