@@ -15,7 +15,7 @@ HORIZON_MONTHS = (1, 3, 6, 12, 36, 60, 120)
 
 
 def long_history(daily_bars: DataFrame, weekly_bars: DataFrame) -> DataFrame:
-    """Each ticker's positive daily closes, and the weekly ones before those, with their ``feed``."""
+    """Each ticker's positive daily closes and the weekly ones before them, with their ``feed``."""
     feeds = {"daily": daily_bars, "weekly": weekly_bars}
     closes = tagged_union(feeds, "feed").select(*BAR_KEY, "close_price", "feed")
     is_daily = F.col("feed") == "daily"

@@ -1,9 +1,9 @@
 """A market-wide search for tickers with nearly the same return series.
 
 Random hyperplanes (Charikar, 2002) give each series a sketch of 128 bytes. Every band buckets the
-sketches by a few of their bits, and only sketches travel once per band. Pairs in a bucket whose whole
-sketches are near are then joined to their series for the true cosine, so a reported pair is always
-right; what is approximate is that a pair can be missed.
+sketches by a few of their bits, and only sketches travel once per band. Pairs in a bucket whose
+whole sketches are near are then joined to their series for the true cosine, so a reported pair is
+always right; what is approximate is that a pair can be missed.
 """
 
 from __future__ import annotations

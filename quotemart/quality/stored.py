@@ -1,4 +1,4 @@
-"""Examining marts as they are stored: the rows that fail a check, and what two reports differ in."""
+"""Examining stored marts: the rows that fail a check, and what two reports differ in."""
 
 from __future__ import annotations
 

@@ -49,7 +49,7 @@ def top_movers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """One bar per ticker and calendar month, with its return. Totals too large to show are logged."""
+    """One bar per ticker and calendar month, with its return. Volume overflows are logged."""
     months = materialize(rollups.monthly_bars(bars(spark, folder)), "months")
     if too_large := months.where("volume_overflows").count():
         log.error("%d monthly volumes exceed 64 bits and show as null", too_large)

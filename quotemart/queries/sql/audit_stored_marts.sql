@@ -36,7 +36,7 @@ WITH stored AS (
         if(merged_close != close_price, 'check_marts_agree', NULL)]) AS check_name
     FROM kinds
 )
-SELECT relation, check_name, if(check_name = 'accepted:sector', 'warn', 'error') AS severity, ticker,
-       trade_date, close_price,
+SELECT relation, check_name, if(check_name = 'accepted:sector', 'warn', 'error') AS severity,
+       ticker, trade_date, close_price,
        if(check_name = 'check_marts_agree', merged_close, NULL) AS price_fact_close, _loaded_at
 FROM tested WHERE check_name IS NOT NULL

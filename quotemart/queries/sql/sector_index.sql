@@ -2,7 +2,8 @@
 WITH members AS (SELECT *, {s: sector, c: currency} AS basket FROM sector_index_members),
 bars AS (SELECT *, date_trunc('month', trade_date)::DATE AS month_start FROM split_adjusted_prices),
 days AS (
-    SELECT DISTINCT basket, month_start, trade_date FROM members JOIN bars USING (ticker, month_start)
+    SELECT DISTINCT basket, month_start, trade_date
+    FROM members JOIN bars USING (ticker, month_start)
 ), grown AS (
     SELECT basket, days.month_start, days.trade_date, members.ticker, weight,
            coalesce(product(1 + adjusted_return), 1) AS growth

@@ -63,7 +63,7 @@ def test_nights_accumulate_survive_a_stop_and_never_publish_bad_data(spark, tmp_
     def night(number: int, closes) -> int:
         landing = night_of(tmp_path / f"night-{number}", closes, number)
         places = ("--responses", landing, "--raw", raw, "--destination", marts)
-        return run(spark, "nightly", *places, "--target", "nights", "--run-at", f"2026-06-1{number}")
+        return run(spark, "nightly", *places, "--target=nights", "--run-at", f"2026-06-1{number}")
 
     def published() -> dict:
         return {name: stored(spark, marts, name).inputFiles() for name in MARTS}

@@ -213,7 +213,8 @@ def test_unquoted_numbers_land_with_all_their_digits(spark, tmp_path, feed):
 
 def test_a_batch_may_have_any_number_of_fields(spark):
     body = {"Name": "x"} | {f"f{n}": "1" for n in range(10_100)}
-    assert list(discover_columns(unpack(landed(spark, [response(OVERVIEW, body)])))[OVERVIEW]) == [*body]
+    columns = discover_columns(unpack(landed(spark, [response(OVERVIEW, body)])))
+    assert list(columns[OVERVIEW]) == list(body)
 
 
 def test_responses_can_come_as_json_lines(spark, tmp_path):

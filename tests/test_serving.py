@@ -34,7 +34,8 @@ from pyspark.sql import SparkSession
 
 spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", False).getOrCreate()
 for layer in ("marts", "staging", "intermediate"):
-    for statement in max(Path(sys.argv[1], layer).glob("_catalog/*.sql")).read_text().split(";\\n")[:-1]:
+    script = max(Path(sys.argv[1], layer).glob("_catalog/*.sql"))
+    for statement in script.read_text().split(";\\n")[:-1]:
         spark.sql(statement)
     for table in spark.catalog.listTables(f"prod_{layer}"):
         print(table.name, table.tableType, spark.table(f"prod_{layer}.{table.name}").count())
@@ -49,6 +50,10 @@ def market(folder: Path, closes) -> str:
     return write_inputs(folder, price_history("AAA", closes), profiles=[profile_row("AAA")])
 
 
+def roughly(value):
+    return pytest.approx(value, 1e-6, 1e-6) if isinstance(value, float) else value
+
+
 def as_it_stood(folder: str, moment: datetime, copy: Path) -> str:
     copy.mkdir(exist_ok=True)
     for name in INPUT_TABLES:
@@ -185,14 +190,11 @@ def test_the_diff_of_two_builds_equals_a_row_by_row_comparison(spark, tmp_path,
         {(r["ticker"], r["trade_date"]): r for r in run_sql(statement(REPORT), each).to_pylist()}
         for each in (as_it_stood(folder, common.EARLIER_RUN_AT, tmp_path), folder)
     )
-    expected = [(*key, "added" if key in new else "removed", None) for key in old.keys() ^ new.keys()]
+    one_sided = old.keys() ^ new.keys()
+    expected = [(*key, "added" if key in new else "removed", None) for key in one_sided]
     for key in old.keys() & new.keys():
-        changed = [
-            name
-            for name, value in new[key].items()
-            if name not in RECENCY_COLUMNS
-            and old[key][name] != (pytest.approx(value, 1e-6, 1e-6) if type(value) is float else value)
-        ]
+        compared = (name for name in new[key] if name not in RECENCY_COLUMNS)
+        changed = [name for name in compared if old[key][name] != roughly(new[key][name])]
         expected += [(*key, "changed", ",".join(changed))] if changed else []
     found = serving.report_diff(spark, folder)
     assert expected and tuples(found, *found.columns[:4]) == sorted(expected)

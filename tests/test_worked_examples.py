@@ -1,6 +1,7 @@
 """Small markets whose results were worked out by hand."""
 
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pytest import approx
@@ -58,7 +59,8 @@ def test_the_dashboards_reads(ask):
 
 
 def test_movers_are_ranked_by_size_then_ticker_without_splits(ask):
-    closes = {"B": [10, 12], "A": [5, 6], "C": [10, 11], "D": [10, 9], "FLAT": [3, 3], "CUT": [8, 4]}
+    closes = {"B": [10, 12], "A": [5, 6], "C": [10, 11], "D": [10, 9]}
+    closes |= {"FLAT": [3, 3], "SPLIT": [8, 4]}
     tables = {"daily": histories(**closes), "profiles": map(profile_row, closes)}
     assert ask("top_movers", "side", "position", "ticker", **tables) == [
         *(("gainer", place, ticker) for place, ticker in enumerate("ABC", 1)),
@@ -117,16 +119,19 @@ def test_symbols_go_stale_one_by_one(ask):
     daily = [price_row(s, DATES[0], 1, RUN_AT - timedelta(hours=age)) for s, age in ages.items()]
     tables = {"daily": daily, "responses": [response(DAILY, None, "D")]}
     found = ask("symbol_freshness", "table_name", "symbol", "status", **tables)
-    assert [row[2] for row in found if row[0] == DAILY.table] == ["pass", "warn", "error", "missing"]
+    statuses = [status for table, _, status in found if table == DAILY.table]
+    assert statuses == ["pass", "warn", "error", "missing"]
 
 
 def test_a_correction_overturns_the_signal_as_it_was_known(ask):
     fetched, corrected = at(f"{DATES[49]} 22:00"), at(f"{DATES[49]} 22:00") + 3 * DAY
     daily = price_history("AAA", [10] * 49 + [40], fetched)
     daily += [price_row("AAA", DATES[49], 7, corrected), price_row("AAA", DATES[48], 9, corrected)]
-    shown = ("_extracted_at", "session_index", MA_50, TREND_FLAG, "final_flag", "revised")
-    signals = [(*row[1:2], float(row[2]), *row[3:]) for row in ask("signals_as_known", *shown, daily=daily)]
-    assert signals == [(50, 10.6, True, False, True), (50, 9.92, False, False, False)]
+    shown = (MA_50, "session_index", TREND_FLAG, "final_flag", "revised")
+    assert ask("signals_as_known", *shown, daily=daily) == [
+        (Decimal("9.92"), 50, False, False, False),
+        (Decimal("10.6"), 50, True, False, True),
+    ]
     assert ask("restatement_ages") == [(3, 1, 0.5), (4, 1, 1.0)]
 
 
@@ -169,7 +174,8 @@ def test_an_index_carries_idle_members_and_rebalances_on_known_caps(ask):
 def test_a_company_among_its_peers(ask):
     ratios = {"A": "-5", "B": "10", "C": "1e1", "D": "10.1", "E": "11", "F": "90", "G": "None"}
     profiles = [profile_row(symbol, PERatio=ratio) for symbol, ratio in ratios.items()]
-    profiles += [profile_row("G", STAMP - DAY, PERatio="1"), profile_row("H", PERatio="1", Industry=None)]
+    profiles.append(profile_row("G", STAMP - DAY, PERatio="1"))
+    profiles.append(profile_row("H", PERatio="1", Industry=None))
     found = ask("peer_valuation", "ticker", "peers", "peer_median", "percentile", profiles=profiles)
     assert found == [
         *((t, 6, 10.05, approx(n / 12)) for t, n in zip("ABCDEF", (1, 4, 4, 7, 9, 11))),
