@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.operators.frames import join_summary
-from quotemart.sources.scratch import materialize
+from quotemart.sources.scratch import materialize_keys
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the same two columns, each row linking a node to any lesser one.
     """
     while True:
-        edges = materialize(edges.distinct(), "components")
+        edges = materialize_keys(edges.distinct(), "components")
         if _is_set_of_stars(edges):
             return edges
         edges = _join_lesser_neighbours(_skip_to_grandparents(edges))

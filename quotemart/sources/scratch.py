@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemart.sources.files import Folder
 
+_PARTITIONS_PER_KEY_FILE = 16
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir``, kept until the application ends."""
@@ -29,6 +31,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_keys(rows: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` for ids and other narrow rows, in fewer files than a shuffle has partitions.
+
+    Those are sized for whole records, and would give thousands of files of a few kilobytes.
+    """
+    spark = rows.sparkSession
+    files = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_KEY_FILE
+    return materialize(rows.coalesce(max(files, spark.sparkContext.defaultParallelism)), purpose)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
