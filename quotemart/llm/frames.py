@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.sources.scratch import materialize
+from quotemart.sources.scratch import materialize_keys
 
 # A hash table of this many ids takes about 100 MB.
 BROADCAST_IDS = 2_000_000
@@ -44,7 +44,7 @@ def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """No text is shuffled while the ids are few enough to broadcast."""
     listed = spare_name(docs, "listed")
-    stored = broadcast_if_small(materialize(ids.toDF(listed), "ids"), BROADCAST_IDS)
+    stored = broadcast_if_small(materialize_keys(ids.toDF(listed), "ids"), BROADCAST_IDS)
     return docs.join(stored, document_id() == F.col(listed), how)
 
 

@@ -23,7 +23,7 @@ from quotemart.llm.prefix_groups import prefix_groups
 from quotemart.llm.shingle_census import Census
 from quotemart.operators.components import connected_components
 from quotemart.operators.frames import join_summary
-from quotemart.sources.scratch import materialize
+from quotemart.sources.scratch import materialize, materialize_keys
 
 
 def jaccard_classes(
@@ -54,7 +54,7 @@ def jaccard_classes(
     similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
     texts = docs.select(document_id().alias("doc_id"), "text")
     census = Census(texts, similarity, frequency_bits)
-    sets = materialize(census.equal_sets(), "equal-sets")
+    sets = materialize_keys(census.equal_sets(), "equal-sets")
     documents = sets.groupBy("doc_id").agg(
         F.max("size").alias("n_shingles"),
         F.min("representative").alias("representative"),
@@ -66,8 +66,9 @@ def jaccard_classes(
 
     levels, crowded_level = census.frequency_levels()
     levels = docs.sparkSession.sparkContext.broadcast(levels)
-    groups = materialize(prefix_groups(distinct_texts, similarity, levels, crowded_level), "groups")
-    members = materialize(deal_into_blocks(groups, block_shingles), "blocks")
+    groups = prefix_groups(distinct_texts, similarity, levels, crowded_level)
+    members = deal_into_blocks(materialize_keys(groups, "groups"), block_shingles)
+    members = materialize_keys(members, "blocks")
     candidates = only_documents(texts, members.select("doc_id").distinct()).distinct()
     candidates = candidates.join(documents.select("doc_id", "copies"), "doc_id")
 
@@ -79,7 +80,7 @@ def jaccard_classes(
     roots = _roots(sets.selectExpr("doc_id", "representative AS root"), forest)
     if not (unmet := members.where("blocks > 1 AND NOT is_hub")).isEmpty():
         unmet = _with_root(unmet, roots.limit(0) if count_links else roots)
-        more = forest_of(second_pass(materialize(unmet, "unmet"), block_shingles))
+        more = forest_of(second_pass(materialize_keys(unmet, "unmet"), block_shingles))
         forest, roots = forest.union(more), roots if more.isEmpty() else _roots(roots, more)
 
     columns = ["doc_id", "n_shingles", "root AS component_id", "n_rows"]
@@ -98,7 +99,7 @@ def drop_near_duplicates(
     If several rows have that id, one with the least text stays. Wordless texts all stay.
     """
     classes = jaccard_classes(docs, shingle_words, threshold)
-    surplus = materialize(classes.where("doc_id != component_id OR n_rows > 1"), "duplicates")
+    surplus = materialize_keys(classes.where("doc_id != component_id OR n_rows > 1"), "duplicates")
     kept = without_documents(docs, surplus.select("doc_id"))
     repeated = surplus.where("doc_id = component_id").select("doc_id")
     if repeated.isEmpty():

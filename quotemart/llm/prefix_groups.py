@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotemart.llm.prefix_filter import Similarity, frequency_cell, rare_first
 from quotemart.llm.words import in_chunks, ranges
 from quotemart.operators.frames import join_summary
-from quotemart.sources.scratch import materialize
+from quotemart.sources.scratch import materialize_keys
 
 
 def prefix_groups(
@@ -26,7 +26,7 @@ def prefix_groups(
     have the same few anchors, so its text need only travel a few times.
     """
     postings = _prefix_postings(texts, similarity, levels, crowded_level)
-    postings = materialize(_with_partners(postings, similarity), "prefixes")
+    postings = materialize_keys(_with_partners(postings, similarity), "prefixes")
     anchors = postings.groupBy("shingle").agg(
         F.min("doc_id").alias("anchor"),
         F.max("doc_id").alias("last"),
