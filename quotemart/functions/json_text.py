@@ -22,13 +22,15 @@ def protect_numbers(text: Column) -> Column:
     Spark's parser would pass them through a double and lose digits. ``as_sent`` undoes this.
     """
     fraction = rf"\G({_UP_TO_A_FRACTION})({_NUMBER})(?=\s*[,}}\]])"
-    protected = F.regexp_replace(text, fraction, f'$1"{_NUMBER_MARK}$2"')
+    protected = F.regexp_replace(text, fraction, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
     return F.when(text.rlike(rf"^{_UP_TO_A_FRACTION}[\d-]"), protected).otherwise(text)
 
 
 def as_sent(value: Column) -> Column:
     """A value parsed from protected text, with all its numbers as they were written."""
-    return F.regexp_replace(value, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+    for wrapping in (f'"{_NUMBER_MARK}', f'{_NUMBER_MARK}"', _NUMBER_MARK):
+        value = F.replace(value, F.lit(wrapping))
+    return value
 
 
 def parse_object(text: Column) -> Column:

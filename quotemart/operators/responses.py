@@ -118,7 +118,7 @@ def unpack(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     A record is a ``trade_date`` with a map of ``fields``. A price response has one per date, in
     date order; a profile has a single one without a date; a rejected response has none.
     ``row_count`` and the distinct ``field_names``, as first seen, spare later steps a look inside.
-    ``defect`` says why an accepted response cannot be stored. A malformed series has no records.
+    A series that isn't an object of objects is ``malformed``, and has no records either.
     """
 
     def series(feed: Feed) -> Column:
@@ -132,7 +132,7 @@ def unpack(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     has_bars = is_accepted() & (F.col("function") != OVERVIEW.function)
     malformed = has_bars & (F.isnull("_series") | F.exists(F.map_values("_series"), F.isnull))
     records = (
-        F.when(~is_accepted() | F.col("_malformed"), F.array())
+        F.when(~is_accepted() | F.col("malformed"), F.array())
         .when(~has_bars, F.array(profile))
         .otherwise(_bars_by_date(F.col("_series"), F.col("_dates")))
     )
@@ -140,17 +140,15 @@ def unpack(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     summary = {
         "table_name": per_feed(lambda feed: feed.table),
         "row_count": F.size("records"),
-        "defect": F.when(F.col("_malformed"), MALFORMED_SERIES).otherwise(_naming_defect()),
+        "field_names": F.array_distinct(F.flatten(names)),
     }
     return (
         validate(of_feeds(responses, feeds))
         .select("*", once(_series=F.when(is_accepted(), per_feed(series))))
-        .select("*", once(_dates=_sorted_keys(F.col("_series")), _malformed=malformed))
+        .select("*", once(_dates=_sorted_keys(F.col("_series")), malformed=malformed))
         .select("*", once(records=records))
-        .withColumn("field_names", F.array_distinct(F.flatten(names)))
-        .withColumn("_columns", _claimed_columns())
         .withColumns(summary)
-        .drop("body", "members", "_json", "_series", "_dates", "_malformed", "_columns")
+        .drop("body", "members", "_json", "_series", "_dates")
     )
 
 
@@ -168,10 +166,16 @@ def _claimed_columns() -> Column:
     return F.array_union(_own_columns(), names)
 
 
-def _naming_defect() -> Column:
+def with_defects(unpacked: DataFrame) -> DataFrame:
+    """Add ``defect``, the reason why an accepted response couldn't be stored even by itself."""
     spellings = F.size(F.array_distinct(F.transform("_columns", F.lower)))
-    is_nameless = F.exists("_columns", F.isnull)
-    return F.when(is_nameless, NAMELESS_FIELD).when(spellings < F.size("_columns"), CASE_CLASH)
+    defect = (
+        F.when(F.col("malformed"), MALFORMED_SERIES)
+        .when(F.exists("_columns", F.isnull), NAMELESS_FIELD)
+        .when(spellings < F.size("_columns"), CASE_CLASH)
+    )
+    claimed = unpacked.withColumn("_columns", _claimed_columns())
+    return claimed.select(*unpacked.columns, once(defect=defect))
 
 
 def _sorted_keys(members: Column) -> Column:
@@ -279,12 +283,12 @@ def runs_with_defects(unpacked: DataFrame) -> DataFrame:
 
 def require_well_formed(unpacked: DataFrame) -> None:
     """Fail if any accepted price response has a malformed series."""
-    if found := unpacked.where(F.col("defect") == MALFORMED_SERIES).select(_complaint()).first():
+    if found := unpacked.where(F.col("malformed")).select(_complaint()).first():
         raise MalformedSeriesError(found[0])
 
 
 def _complaint() -> Column:
-    return F.format_string("response %s for %s: %s", "response_id", "symbol", "defect")
+    return F.format_string(f"response %s for %s: {MALFORMED_SERIES}", "response_id", "symbol")
 
 
 def discover_columns(unpacked: DataFrame, fold_case: bool = False) -> dict[Feed, FieldColumns]:
@@ -330,7 +334,7 @@ def preview(unpacked: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         opening["trade_date"].alias("first_trade_date"),
         as_sent(F.try_element_at(values, F.lit(-1))["value"]).alias("first_value"),
     )
-    failure = F.when(F.col("defect") == MALFORMED_SERIES, F.raise_error(_complaint()))
+    failure = F.when(F.col("malformed"), F.raise_error(_complaint()))
     with_rows = unpacked.where(failure.otherwise(F.col("row_count") > 0)).select(
         "table_name", "row_count", first_row.alias("first")
     )

@@ -20,6 +20,7 @@ from quotemart.operators.responses import (
     set_aside,
     unpack,
     validate,
+    with_defects,
 )
 from quotemart.plans.load import land
 from quotemart.plans.merges import write_upsert
@@ -55,7 +56,7 @@ def load_continuously(
         if calls.exists():
             seen = calls.read(layout.touched_by(batch)).where(F.col("batch") != name)
             fresh = fresh.join(seen, "response_id", "left_anti")
-        unpacked, usable = unpack(fresh), F.isnull("defect")
+        unpacked, usable = with_defects(unpack(fresh)), F.isnull("defect")
         with cached(outline(unpacked)) as outlined:
             columns = discover_columns(outlined.where(usable), fold_case=True)
             land(unpacked.where(usable), columns, set_aside(outlined), raw_location, name)
