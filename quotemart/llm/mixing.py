@@ -84,9 +84,10 @@ def plan_mix(
 def with_copies(docs: DataFrame, plan: DataFrame, budget: float = 1.0) -> DataFrame:
     """Add ``copies``, how often the mix takes a document, and its ``source_size`` and ``target``.
 
-    Null and empty texts count no words and are drawn like any document. Rows with the same id, or
-    with null ids and the same text, are taken or left together. A source that the plan lacks gets
-    no copies. Input columns with the three names are replaced.
+    Null and empty texts count no words and are drawn like any document. A long one is never cut.
+    Rows with the same id, or with null ids and the same text, tie and are taken or left together.
+    A source that the plan lacks gets no copies. An empty table gives an empty result, and input
+    columns with the three names are replaced.
     """
     rule = spare_name(docs, "rule")
     rules = plan.where(F.col("budget") == budget).select(F.struct("*").alias(rule))

@@ -3,12 +3,15 @@ import re
 from fractions import Fraction
 from itertools import combinations
 
+import duckdb
 import pytest
 
-from quotemart.llm import jaccard_join, shingle_census
+from quotemart.llm import jaccard_join, queries, shingle_census
 from quotemart.llm.jaccard_join import drop_near_duplicates, jaccard_classes
+from quotemart.llm.sql import JACCARD_CLASSES
 from quotemart.sources.inputs import literal_rows
 from tests.builders import tuples
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, edited, prose
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
@@ -91,3 +94,18 @@ def test_one_row_of_each_group_stays(spark):
     rows += [(8, None), (9, None), (None, third)]
     kept = drop_near_duplicates(literal_rows(spark, rows, "doc_id long, text string"))
     assert tuples(kept) == [rows[1], rows[2], *rows[5:]]
+
+
+def test_different_texts_under_one_id_are_one_document(spark):
+    rng = random.Random(21)
+    first, second = prose(rng, 30), prose(rng, 30)
+    rows = [(1, first), (5, first), (5, second), (7, edited(rng, second, 1)), (9, prose(rng, 30))]
+    classes = jaccard_classes(literal_rows(spark, rows, "doc_id long, text string"))
+    assert tuples(classes, "doc_id", "component_id") == [(1, 1), (5, 1), (7, 1), (9, 9)]
+
+
+def test_the_sample_documents_fall_into_the_classes_that_sql_finds(spark, data_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/sf0.01/documents.parquet").create_view("documents")
+        expected = connection.sql(JACCARD_CLASSES).to_arrow_table()
+    assert_same_rows(queries.jaccard_join(spark, f"{data_dir}/sf0.01"), expected)
