@@ -26,6 +26,12 @@ from quotemart.sources.files import Folder
 _END_OF_STATEMENT = ";\n\n"
 
 
+def saved_target(spark: SparkSession, root: str, layer: str) -> str | None:
+    """The target that a schema was last saved for, if it ever was."""
+    script = Folder(spark, f"{root}/{layer}/_catalog").last_name("*.sql")
+    return script and script.split(".")[1].removesuffix(f"_{layer}")
+
+
 class Schema:
     """The schema ``TARGET_LAYER``, whose files lie in the folder ``root/LAYER``.
 
@@ -39,10 +45,11 @@ class Schema:
         self.path = f"{root}/{layer}"
         self._scripts = Folder(spark, f"{self.path}/_catalog")
         script = self._scripts.last_name("*.sql")
-        prefix = target or "lake_" + hashlib.sha256(root.encode()).hexdigest()[:12]
-        self.name = script.split(".")[1] if script else f"{prefix}_{layer}".lower()
-        if target and self.name != f"{target}_{layer}".lower():
-            raise ValueError(f"{self.path} is published as {self.name}, not for {target!r}")
+        saved = saved_target(spark, root, layer)
+        if saved and target and saved != target.lower():
+            raise ValueError(f"{self.path} is published for {saved!r}, not for {target!r}")
+        target = saved or target or "lake_" + hashlib.sha256(root.encode()).hexdigest()[:12]
+        self.name = f"{target}_{layer}".lower()
 
         state = self._state_in_catalog()
         if state is not None and not state.startswith(f"{self.path}/"):
