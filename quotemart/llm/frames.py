@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemart.sources.scratch import materialize_keys
 
-# A hash table of this many ids takes about 100 MB.
+# A hash table of this many ids, or masks of ids, takes about 100 MB.
 BROADCAST_IDS = 2_000_000
 
 
@@ -31,21 +31,44 @@ def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+class IdSet:
+    """The ids of a one-column frame, to filter rows by.
+
+    They are packed into a 64-bit mask per run of 64 consecutive ones. ``is_broadcast`` says whether
+    the masks are few enough to filter rows without shuffling them. They are for any two million
+    ids, and for any subset of about 128 million consecutive ones.
+    """
+
+    def __init__(self, ids: DataFrame):
+        self._ids = ids.toDF("id")
+        runs = self._ids.groupBy(F.shiftright("id", 6).alias("run"))
+        masks = runs.agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS mask"))
+        self._masks = materialize_keys(masks, "ids")
+        self.is_broadcast = self._masks.count() <= BROADCAST_IDS
+
+    def pick_from(self, rows: DataFrame, row_id: Column) -> DataFrame:
+        return self._filter(rows, row_id, "left_semi")
+
+    def remove_from(self, rows: DataFrame, row_id: Column) -> DataFrame:
+        return self._filter(rows, row_id, "left_anti")
+
+    def _filter(self, rows: DataFrame, row_id: Column, how: str) -> DataFrame:
+        listed, run, mask = (spare_name(rows, name) for name in ("listed", "run", "mask"))
+        if not self.is_broadcast:
+            return rows.join(self._ids.toDF(listed), row_id == F.col(listed), how)
+        bit = F.getbit(mask, row_id.bitwiseAND(63).cast("int"))
+        is_listed = (F.shiftright(row_id, 6) == F.col(run)) & (bit == 1)
+        return rows.join(F.broadcast(self._masks.toDF(run, mask)), is_listed, how)
+
+
 def only_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is in a one-column frame."""
-    return _filter_by_id(docs, ids, "left_semi")
+    return IdSet(ids).pick_from(docs, document_id())
 
 
 def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is not in a one-column frame."""
-    return _filter_by_id(docs, ids, "left_anti")
-
-
-def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """No text is shuffled while the ids are few enough to broadcast."""
-    listed = spare_name(docs, "listed")
-    stored = broadcast_if_small(materialize_keys(ids.toDF(listed), "ids"), BROADCAST_IDS)
-    return docs.join(stored, document_id() == F.col(listed), how)
+    return IdSet(ids).remove_from(docs, document_id())
 
 
 def bounded_sample(rows: DataFrame, key: str, max_rows: int, seed: int = 0) -> DataFrame:

@@ -16,7 +16,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.llm.frames import document_id, only_documents, without_documents
+from quotemart.llm.frames import IdSet, document_id, only_documents, without_documents
 from quotemart.llm.join_tiles import deal_into_blocks, first_pass, join_tiles, second_pass
 from quotemart.llm.prefix_filter import Similarity
 from quotemart.llm.prefix_groups import prefix_groups
@@ -62,15 +62,19 @@ def jaccard_classes(
         F.sum("n_rows").alias("n_rows"),
         F.expr("bool_or(doc_id <=> representative)").alias("represents"),
     )
-    distinct_texts = without_documents(texts, documents.where("NOT represents").select("doc_id"))
+    copies = IdSet(documents.where("NOT represents").select("doc_id"))
 
     levels, crowded_level = census.frequency_levels()
     levels = docs.sparkSession.sparkContext.broadcast(levels)
-    groups = prefix_groups(distinct_texts, similarity, levels, crowded_level)
+    groups = prefix_groups(texts, copies, similarity, levels, crowded_level)
     members = deal_into_blocks(materialize_keys(groups, "groups"), block_shingles)
     members = materialize_keys(members, "blocks")
-    candidates = only_documents(texts, members.select("doc_id").distinct()).distinct()
+    candidates = only_documents(texts, members.select("doc_id")).distinct()
     candidates = candidates.join(documents.select("doc_id", "copies"), "doc_id")
+    unmet = members.where("blocks > 1 AND NOT is_hub")
+    if takes_two_passes := not unmet.isEmpty():
+        # Both passes need these texts, and picking them out of the corpus is the costly part.
+        candidates = materialize_keys(candidates, "candidates")
 
     def forest_of(tiles: DataFrame) -> DataFrame:
         filled = tiles.join(candidates, "doc_id")
@@ -78,7 +82,7 @@ def jaccard_classes(
 
     forest = forest_of(first_pass(members))
     roots = _roots(sets.selectExpr("doc_id", "representative AS root"), forest)
-    if not (unmet := members.where("blocks > 1 AND NOT is_hub")).isEmpty():
+    if takes_two_passes:
         unmet = _with_root(unmet, roots.limit(0) if count_links else roots)
         more = forest_of(second_pass(materialize_keys(unmet, "unmet"), block_shingles))
         forest, roots = forest.union(more), roots if more.isEmpty() else _roots(roots, more)

@@ -10,6 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemart.llm.frames import IdSet
 from quotemart.llm.prefix_filter import Similarity, frequency_cell, rare_first
 from quotemart.llm.words import in_chunks, ranges
 from quotemart.operators.frames import join_summary
@@ -17,16 +18,26 @@ from quotemart.sources.scratch import materialize_keys
 
 
 def prefix_groups(
-    texts: DataFrame, similarity: Similarity, levels: Broadcast, crowded_level: float
+    texts: DataFrame, copies: IdSet, similarity: Similarity, levels: Broadcast, crowded_level: float
 ) -> DataFrame:
     """A row per ``anchor`` and ``doc_id``, with the set's ``size`` and the shingles ``owned``.
 
     An anchor owns the shared prefix shingles of which it is the least document. Two linked
     documents are both under the anchor of their first common shingle. A document's shingles mostly
     have the same few anchors, so its text need only travel a few times.
+
+    The ``copies`` are left out. If that takes a shuffle, it is one of the few shared postings
+    rather than of all texts.
     """
-    postings = _prefix_postings(texts, similarity, levels, crowded_level)
-    postings = materialize_keys(_with_partners(postings, similarity), "prefixes")
+
+    def shared_postings(rows: DataFrame) -> DataFrame:
+        return _with_partners(_prefix_postings(rows, similarity, levels, crowded_level), similarity)
+
+    if copies.is_broadcast:
+        postings = shared_postings(copies.remove_from(texts, F.col("doc_id")))
+    else:
+        postings = copies.remove_from(shared_postings(texts), F.col("doc_id"))
+    postings = materialize_keys(postings, "prefixes")
     anchors = postings.groupBy("shingle").agg(
         F.min("doc_id").alias("anchor"),
         F.max("doc_id").alias("last"),

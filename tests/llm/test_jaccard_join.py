@@ -6,7 +6,7 @@ from itertools import combinations
 import duckdb
 import pytest
 
-from quotemart.llm import jaccard_join, queries, shingle_census
+from quotemart.llm import frames, jaccard_join, queries, shingle_census
 from quotemart.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from quotemart.llm.sql import JACCARD_CLASSES
 from quotemart.sources.inputs import literal_rows
@@ -66,6 +66,20 @@ def test_tiles_crowds_and_a_coarse_table_change_nothing(spark, texts, monkeypatc
     assert tuples(found, *columns) == expected
 
 
+def test_with_too_many_ids_to_broadcast_the_texts_are_joined_only_once(spark, texts, monkeypatch):
+    filtered, id_filter = [], frames.IdSet._filter
+
+    def recording(self, rows, *settings):
+        filtered.append(rows.columns)
+        return id_filter(self, rows, *settings)
+
+    monkeypatch.setattr(frames, "BROADCAST_IDS", 0)
+    monkeypatch.setattr(frames.IdSet, "_filter", recording)
+    found = jaccard_classes(documents(spark, texts), 3, 0.85, count_links=True, block_shingles=1024)
+    assert tuples(found, *COLUMNS) == classes_by_hand(texts, 3, 0.85)
+    assert ["text" in columns for columns in filtered] == [False, True]
+
+
 def test_a_family_of_near_copies_takes_tiles_in_proportion_to_its_size(spark, monkeypatch):
     rng, join_tiles, rows = random.Random(20), jaccard_join.join_tiles, []
 
