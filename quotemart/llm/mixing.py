@@ -29,10 +29,20 @@ def word_count() -> Column:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
-    """Deal out the weights of ``cycle`` in turn to the sources, in code point order, null last."""
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.get(F.array(*(F.lit(float(each)) for each in cycle)), turn % len(cycle))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    """Deal out the weights of ``cycle`` in turn to the sources, in code point order, null last.
+
+    Sources can be as many as web hosts, so they are numbered within ranges, and only the sizes of
+    the ranges are added up in one place.
+    """
+    order = F.col("source").asc_nulls_last()
+    in_ranges = docs.select("source").distinct().repartitionByRange(order)
+    sources = materialize(in_ranges.withColumn("range", F.spark_partition_id()), "mix-order")
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    offsets = sources.groupBy("range").count().select("range", before.alias("before"))
+    turn = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    weights = F.array(*(F.lit(float(each)) for each in cycle))
+    weight = F.get(weights, (turn % len(cycle)).cast("int"))
+    return sources.join(offsets, "range").select("source", weight.alias("weight"))
 
 
 def plan_mix(

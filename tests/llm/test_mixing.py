@@ -22,6 +22,15 @@ def test_weights_go_round_in_code_point_order_with_null_last(spark):
     assert tuples(cyclic_weights(docs)) == [("B", 1), ("b", 2), ("￮", 3), ("𝔸", 1), (None, 2)]
 
 
+def test_the_turns_carry_on_from_one_range_of_sources_to_the_next(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [*(f"host-{number:04}" for number in range(1000)), None]
+    found = cyclic_weights(corpus(session, dict.fromkeys(reversed(names), [1, 2])))
+    assert len(found.inputFiles()) > 1
+    assert tuples(found) == [(name, turn % 3 + 1) for turn, name in enumerate(names)]
+
+
 def test_what_full_sources_leave_is_shared_until_none_is_over(spark):
     # 1,000 words by 1:1:2 is 250 for "tiny". Its excess then takes "small" from 250 past 270.
     docs = corpus(spark, {"tiny": [10], "small": [45] * 2, "large": [10] * 90, "blank": [0]})
