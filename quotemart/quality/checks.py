@@ -1,7 +1,8 @@
 """The kinds of data check, and running many of them together.
 
 A check is a query for violating rows, and passes if there are none. Counting doesn't run those
-queries one by one: all row rules of a relation share a single scan.
+queries one by one: all row rules of a relation share a single scan, and so do the checks that are
+made of row rules.
 """
 
 from __future__ import annotations
@@ -40,6 +41,10 @@ class Check(ABC):
         """The relation's own rows behind the failures."""
         return self.violations(relations)
 
+    def row_rules(self) -> Sequence[RowRule]:
+        """Rules whose failures add up to this check's; none if it takes a query of its own."""
+        return ()
+
     def labels(self) -> list[Column]:
         return [
             F.lit(self.relation).alias("relation"),
@@ -67,6 +72,9 @@ class RowRule(Check):
         rows = relations[self.relation]
         return rows.where(self.fails(rows))
 
+    def row_rules(self) -> Sequence[RowRule]:
+        return (self,)
+
 
 @dataclass(frozen=True)
 class UniqueKey(Check):
@@ -116,9 +124,16 @@ class HasParent(Check):
 
 @dataclass(frozen=True)
 class CrossCheck(Check):
-    """A query for violating sessions, over as many relations as it needs."""
+    """A query for violating sessions, over as many relations as it needs.
+
+    If it only stacks the failures of row rules, naming them as ``parts`` saves its scans.
+    """
 
     query: Callable[[Relations], DataFrame]
+    parts: tuple[RowRule, ...] = ()
+
+    def row_rules(self) -> Sequence[RowRule]:
+        return self.parts
 
     def violations(self, relations: Relations) -> DataFrame:
         return self.query(relations)
@@ -152,14 +167,18 @@ def _by_relation(rules: Iterable[RowRule]) -> dict[str, list[RowRule]]:
 
 
 def count_rule_failures(
-    rules: Iterable[RowRule], relations: Relations, with_scope: bool = False
+    checks: Iterable[Check], relations: Relations, with_scope: bool = False
 ) -> DataFrame:
-    """Each rule's ``failures``, and if asked its ``rows_in_scope``, in one pass per relation."""
+    """The ``failures`` of each check's row rules, under its labels, in one pass per relation.
+
+    ``with_scope`` adds the ``rows_in_scope``.
+    """
+    owners = {rule: check for check in checks for rule in check.row_rules()}
 
     def tally(rows: DataFrame, own_rules: list[RowRule]) -> DataFrame:
         tallies = [
             F.struct(
-                *rule.labels(),
+                *owners[rule].labels(),
                 *([F.expr(f"count_if({rule.where}) AS rows_in_scope")] if with_scope else []),
                 F.count_if(rule.fails(rows)).alias("failures"),
             )
@@ -170,7 +189,7 @@ def count_rule_failures(
             rows = rows.where(any_of(rule.fails(rows) for rule in own_rules))
         return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
-    return union_all(tally(relations[name], own) for name, own in _by_relation(rules).items())
+    return union_all(tally(relations[name], own) for name, own in _by_relation(owners).items())
 
 
 def list_rule_failures(
@@ -194,9 +213,11 @@ def run_checks(checks: Sequence[Check], relations: Relations) -> DataFrame:
     counts = [
         check.violations(relations).agg(*check.labels(), F.count("*").alias("failures"))
         for check in checks
-        if not isinstance(check, RowRule)
+        if not check.row_rules()
     ]
-    if rules := [check for check in checks if isinstance(check, RowRule)]:
-        counts.append(count_rule_failures(rules, relations))
+    if by_rules := [check for check in checks if check.row_rules()]:
+        parts = count_rule_failures(by_rules, relations)
+        per_check = parts.groupBy("relation", "check_name", "severity")
+        counts.append(per_check.agg(F.sum("failures").alias("failures")))
     status = F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity"))
     return union_all(counts).withColumn("status", status)

@@ -68,6 +68,10 @@ def future_sessions(price_fact: DataFrame, performance: DataFrame, today: date)
     return sessions.where(F.col("trade_date") > today).select(*BAR_KEY, "source_model")
 
 
+def _not_after(today: date) -> str:
+    return f"trade_date <= DATE '{today.isoformat()}'"
+
+
 def _average_within_all_closes(rolling: DataFrame) -> Column:
     closes = rolling.select("close_price")
     least, greatest = closes.agg(F.min("close_price")), closes.agg(F.max("close_price"))
@@ -160,7 +164,7 @@ def price_rules(today: date) -> list[RowRule]:
         ("high_not_below_low", "high_price >= low_price", (STAGED_PRICES, PRICE_FACT)),
         ("close_in_range", f"close_price {in_range}", (STAGED_PRICES, PRICE_FACT, PERFORMANCE)),
         ("open_in_range", f"open_price {in_range}", (PRICE_FACT,)),
-        ("date_not_future", f"trade_date <= DATE '{today.isoformat()}'", (PRICE_FACT,)),
+        ("date_not_future", _not_after(today), (PRICE_FACT,)),
         ("volume_not_negative", "volume >= 0", (STAGED_PRICES,)),
         ("market_cap_positive", "market_cap > 0", (STAGED_COMPANIES, DIMENSION)),
     )
@@ -187,5 +191,9 @@ def full_suite(today: date) -> list[Check]:
             PERFORMANCE,
             "check_future_dates",
             lambda models: future_sessions(models[PRICE_FACT], models[PERFORMANCE], today),
+            parts=tuple(
+                RowRule(fact, "check_future_dates", _not_after(today))
+                for fact in (PRICE_FACT, PERFORMANCE)
+            ),
         ),
     ]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemart.operators.metrics import with_metrics
-from quotemart.operators.models import derive_models
+from quotemart.operators.models import PERFORMANCE, PRICE_FACT, derive_models
 from quotemart.quality.checks import RowRule, accepted, run_checks, unique
 from quotemart.quality.freshness import table_freshness
 from quotemart.quality.gate import UNREADABLE_ROWS, WARN_ONLY, CheckResult, Verdict, audit
@@ -77,6 +77,21 @@ def test_every_check_fails_on_damaged_data(spark, sound):
     assert len(verdict.errors) == 107
 
 
+def test_future_dates_are_counted_in_the_scans_of_the_two_facts(spark, monkeypatch):
+    def sessions(*dates):
+        rows = [("AAA", each and day(each)) for each in dates]
+        return literal_rows(spark, rows, "ticker string, trade_date date")
+
+    (check,) = (check for check in SUITE if check.name == "check_future_dates")
+    facts = {
+        PRICE_FACT: sessions("2026-06-01", "2026-06-02", None),
+        PERFORMANCE: sessions("2026-06-02", "2026-06-03"),
+    }
+    assert check.violations(facts).count() == 3
+    monkeypatch.delattr("quotemart.quality.suite.future_sessions")
+    assert audit([check], facts).results == (CheckResult(PERFORMANCE, check.name, "error", 3),)
+
+
 def test_nulls_pass_rules_and_lists_and_count_only_in_longer_keys(spark):
     rows = [(None, None), (None, None), ("x", 1), ("x", -1)]
     relations = {"t": literal_rows(spark, rows, "a string, b int")}
