@@ -120,7 +120,20 @@ def unpack(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     ``row_count`` and the distinct ``field_names``, as first seen, spare later steps a look inside.
     A series that isn't an object of objects is ``malformed``, and has no records either.
     """
+    return _with_records(validate(of_feeds(responses, feeds)))
 
+
+def unpack_accepted(accepted: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """``unpack`` for responses that are known to be accepted. It parses each body only once."""
+    profile = F.when(F.col("function") == OVERVIEW.function, parse_object(F.col("_json")))
+    return _with_records(
+        of_feeds(accepted, feeds)
+        .select("*", once(_json=protect_numbers(F.col("body"))))
+        .select("*", once(members=profile), F.lit(ACCEPTED).alias("status"))
+    )
+
+
+def _with_records(validated: DataFrame) -> DataFrame:
     def series(feed: Feed) -> Column:
         if not feed.has_bars:
             return F.lit(None)
@@ -143,8 +156,7 @@ def unpack(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         "field_names": F.array_distinct(F.flatten(names)),
     }
     return (
-        validate(of_feeds(responses, feeds))
-        .select("*", once(_series=F.when(is_accepted(), per_feed(series))))
+        validated.select("*", once(_series=F.when(is_accepted(), per_feed(series))))
         .select("*", once(_dates=_sorted_keys(F.col("_series")), malformed=malformed))
         .select("*", once(records=records))
         .withColumns(summary)

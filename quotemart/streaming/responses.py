@@ -22,7 +22,7 @@ from quotemart.operators.responses import (
     validate,
     with_defects,
 )
-from quotemart.plans.load import land
+from quotemart.plans.load import identified, land, unpack_again
 from quotemart.plans.merges import write_upsert
 from quotemart.schemas import EXTRACTED_AT
 from quotemart.session import cached
@@ -56,9 +56,10 @@ def load_continuously(
         if calls.exists():
             seen = calls.read(layout.touched_by(batch)).where(F.col("batch") != name)
             fresh = fresh.join(seen, "response_id", "left_anti")
-        unpacked, usable = with_defects(unpack(fresh)), F.isnull("defect")
-        with cached(outline(unpacked)) as outlined:
+        fresh, usable = identified(fresh), F.isnull("defect")
+        with cached(outline(with_defects(unpack(fresh)))) as outlined:
             columns = discover_columns(outlined.where(usable), fold_case=True)
+            unpacked = with_defects(unpack_again(fresh, outlined))
             land(unpacked.where(usable), columns, set_aside(outlined), raw_location, name)
             outcomes = outlined.select(
                 "response_id", "extracted_on", "table_name", "symbol", "status", "row_count"

@@ -14,6 +14,7 @@ from quotemart.operators.responses import (
     discover_columns,
     preview,
     unpack,
+    unpack_accepted,
     validate,
 )
 from quotemart.plans.load import REJECTED_RESPONSES, EmptyFeedError, load_backlog, load_responses
@@ -71,6 +72,30 @@ def test_the_first_reason_that_applies_rejects_a_response(spark):
     assert [row[1:] for row in found] == [case[2:] for case in VERDICTS]
 
 
+@pytest.mark.parametrize("broadcast_rejects", [0, 100])
+def test_only_accepted_deliveries_land_even_if_ids_repeat_or_are_missing(
+    spark, tmp_path, monkeypatch, broadcast_rejects
+):
+    monkeypatch.setattr("quotemart.plans.load.BROADCAST_REJECTS", broadcast_rejects)
+    rows = [
+        response(DAILY, body, status, response_id=shared, **columns)
+        for shared in (1, None)
+        for columns, body, status, _ in VERDICTS
+    ]
+    assert tuples(load(spark, tmp_path, rows), "symbol", "close") == [("accepted", "10")] * 2
+
+
+def test_a_body_that_is_known_to_be_accepted_is_parsed_once(spark):
+    profile = response(OVERVIEW, {"Symbol": "AAA", **profile_fields("AAA")})
+    rows = landed(spark, [response(DAILY, GOOD), profile])
+    assert tuples(unpack_accepted(rows), "function", "records") == tuples(
+        unpack(rows), "function", "records"
+    )
+    # Only the parse of the whole body, which gave the verdict, would notice what follows it.
+    unchecked = landed(spark, [response(DAILY, f"{GOOD} x")])
+    assert tuples(unpack_accepted(unchecked), "row_count") == [(1,)]
+
+
 def test_field_names_become_legal_column_names(spark):
     expected = {
         "1. open": "open",
