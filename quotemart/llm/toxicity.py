@@ -2,8 +2,8 @@
 
 A cue is a word or the beginning of one, which lets a stem stand for all its inflections. The cues
 that confirmed examples share are counted over the whole corpus, and those concentrated in toxic
-text give the features of a classifier from ``positive_unlabelled``. Scoring is one scan without a
-shuffle.
+text give the features of a classifier from ``positive_unlabelled``. Equal texts count once in all of
+this, so that copies can't make a text's words look innocent. Scoring is one scan without a shuffle.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.llm.frames import bounded_sample, known_labels, spare_name
+from quotemart.llm.frames import IdSet, bounded_sample, document_id, known_labels, spare_name
 from quotemart.llm.positive_unlabelled import fit_classifier, scores
 from quotemart.llm.words import (
     Ragged,
@@ -28,7 +28,7 @@ from quotemart.llm.words import (
     ranges,
     running_total,
 )
-from quotemart.sources.scratch import materialize
+from quotemart.sources.scratch import materialize, materialize_keys
 
 TOXIC_FROM = 0.5
 STEM_BYTES = range(3, 9)
@@ -69,30 +69,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, with ``docs`` as unlabelled.
 
-    ``prior`` is the share of toxic documents in ``docs``. The risk is minimised on samples of the
-    sizes in ``training``, drawn by hashing the ids. Null ids are not drawn, a repeated id counts
-    once, and so do equal confirmed texts. A null text is empty. If no confirmed document exists or
-    the prior is 0, the model scores everything 0.
+    Equal texts count once, and ``prior`` is the share of toxic ones among the distinct texts. The
+    risk is minimised on samples of the sizes in ``training``, drawn by hashing each text's least
+    id. A row without an id is known by its text, and a null text is empty. If no confirmed document
+    exists or the prior is 0, the model scores everything 0.
     """
-    texts = docs.select("doc_id", "text")
-
-    def sampled(ids: DataFrame, max_rows: int) -> DataFrame:
-        chosen = bounded_sample(ids.select("doc_id").dropna().distinct(), "doc_id", max_rows)
-        return texts.join(F.broadcast(chosen), "doc_id", "left_semi")
-
-    toxic = sampled(confirmed, training.max_confirmed)
-    toxic = materialize(toxic.groupBy("text").agg(F.min("doc_id").alias("doc_id")), "confirmed")
-    if prior <= 0 or toxic.isEmpty():
-        return ToxicityModel(np.empty(0, np.uint64), np.array([-np.inf]))
-
-    cues = _concentrated_cues(toxic, texts, prior, training)
-    samples = [_collect(rows, cues) for rows in (toxic, sampled(texts, training.max_unlabelled))]
-    telling = _telling_features(*samples, len(cues), prior)
-    samples = [examples.where(telling[examples.values]) for examples in samples]
-    weights = fit_classifier(*samples, len(telling), prior)
-    by_cue = weights[:-1].reshape(-1, len(INTENSITIES))
-    used = by_cue.any(axis=1)
-    return ToxicityModel(cues[used], np.append(by_cue[used], weights[-1]))
+    return _fit(_DistinctTexts(docs), confirmed, prior, training)
 
 
 def fit_toxicity_to_labels(
@@ -100,11 +82,13 @@ def fit_toxicity_to_labels(
 ) -> ToxicityModel:
     """Fit to a random sample of documents marked 0 or 1 in ``toxic``. Null marks are ignored.
 
-    The ones are the confirmed examples. The zeros only serve to measure the prior.
+    The ones are the confirmed examples. The zeros only serve to measure the prior, which is the
+    share of the distinct marked texts that have a copy marked 1.
     """
-    known = known_labels(labels, "toxic")
-    prior = known.agg(F.avg("label")).first()[0] or 0.0
-    return fit_toxicity(docs, known.where("label = 1"), prior, training)
+    corpus, known = _DistinctTexts(docs), known_labels(labels, "toxic")
+    by_text = corpus.keys.join(known, "doc_id").groupBy("digest").agg(F.max("label").alias("label"))
+    prior = by_text.agg(F.avg("label")).first()[0] or 0.0
+    return _fit(corpus, known.where("label = 1"), prior, training)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
@@ -127,6 +111,59 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_
     return with_toxicity(docs, model, score).where(F.col(score) < toxic_from).drop(score)
 
 
+class _DistinctTexts:
+    """The texts of a corpus without their copies, found by shuffling only ids and digests.
+
+    ``keys`` has the ``doc_id`` and ``digest`` of every row, and ``firsts`` each digest's least id.
+    """
+
+    def __init__(self, docs: DataFrame):
+        self._rows = docs.select(document_id().alias("doc_id"), "text").fillna({"text": ""})
+        self.keys = materialize_keys(self._rows.select("doc_id", _digest()), "digests")
+        firsts = self.keys.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+        self.firsts = materialize_keys(firsts, "firsts")
+
+    def every(self) -> DataFrame:
+        """Each text once. It is picked by its id alone, unless several rows have that id."""
+        shared = self.keys.groupBy("doc_id").count().where("count > 1")
+        alone, crowded = (self.firsts.join(shared, "doc_id", how) for how in ("anti", "semi"))
+        texts = IdSet(alone.select("doc_id")).pick_from(self._rows, F.col("doc_id")).select("text")
+        if crowded.isEmpty():
+            return texts
+        return texts.union(self.among(crowded).select("text").distinct())
+
+    def among(self, firsts: DataFrame) -> DataFrame:
+        """The rows for a part of ``firsts``. A row repeated with its id is still repeated."""
+        return self._rows.select("*", _digest()).join(firsts, ["doc_id", "digest"], "left_semi")
+
+
+def _digest() -> Column:
+    return F.xxhash64("text").alias("digest")
+
+
+def _fit(
+    corpus: _DistinctTexts, confirmed: DataFrame, prior: float, training: Training
+) -> ToxicityModel:
+    def sampled(firsts: DataFrame, max_rows: int) -> DataFrame:
+        return corpus.among(F.broadcast(bounded_sample(firsts, "doc_id", max_rows)))
+
+    marked = corpus.keys.join(confirmed.select("doc_id"), "doc_id", "left_semi")
+    toxic = corpus.firsts.join(marked.select("digest").distinct(), "digest", "left_semi")
+    toxic = materialize(sampled(toxic, training.max_confirmed).distinct(), "confirmed")
+    if prior <= 0 or toxic.isEmpty():
+        return ToxicityModel(np.empty(0, np.uint64), np.array([-np.inf]))
+
+    cues = _concentrated_cues(toxic, corpus.every(), prior, training)
+    unlabelled = sampled(corpus.firsts, training.max_unlabelled)
+    samples = [_collect(rows, cues) for rows in (toxic, unlabelled)]
+    telling = _telling_features(*samples, len(cues), prior)
+    samples = [examples.where(telling[examples.values]) for examples in samples]
+    weights = fit_classifier(*samples, len(telling), prior)
+    by_cue = weights[:-1].reshape(-1, len(INTENSITIES))
+    used = by_cue.any(axis=1)
+    return ToxicityModel(cues[used], np.append(by_cue[used], weights[-1]))
+
+
 def _concentrated_cues(
     toxic: DataFrame, corpus: DataFrame, prior: float, training: Training
 ) -> np.ndarray:
@@ -184,9 +221,9 @@ def _collect(sample: DataFrame, cues: np.ndarray) -> Ragged:
     def features(texts: pa.Array) -> pa.Array:
         return by_chunks(lambda part: _features(part, cues).to_arrow(), texts)
 
-    found = sample.select("doc_id", features("text").alias("features"))
-    examples = found.groupBy("doc_id").agg(F.max("features").alias("features")).toArrow()
-    return Ragged.from_arrow(examples.sort_by("doc_id")["features"])
+    found = sample.select("digest", features("text").alias("features"))
+    examples = found.groupBy("digest").agg(F.max("features").alias("features")).toArrow()
+    return Ragged.from_arrow(examples.sort_by("digest")["features"])
 
 
 def _features(texts: pa.Array, cues: np.ndarray) -> Ragged:

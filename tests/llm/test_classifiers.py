@@ -10,8 +10,9 @@ from quotemart.llm.boosting import fit_forest, sigmoid
 from quotemart.llm.frames import bounded_sample
 from quotemart.llm.positive_unlabelled import non_negative_risk
 from quotemart.llm.quality import document_statistics
-from quotemart.llm.toxicity import Training, drop_toxic, fit_toxicity
+from quotemart.llm.toxicity import Training, drop_toxic, fit_toxicity, fit_toxicity_to_labels
 from quotemart.llm.words import Ragged
+from quotemart.sources.inputs import literal_rows
 from tests.builders import tuples
 from tests.llm.corpus import documents, prose, words
 
@@ -82,6 +83,24 @@ def test_a_few_confirmed_examples_find_the_unconfirmed_ones(spark):
     assert tuples(drop_toxic(docs, model), "doc_id") == [(n,) for n in range(201, 2001)]
 
 
+def test_copies_of_a_toxic_text_in_a_third_of_the_rows_change_no_score(spark):
+    # "Grumk" and "snarf" are made up for the test, and stand in for insults.
+    rng = random.Random(17)
+    texts = [f"{prose(rng, 4)} {insult}" for insult in ["grumk", "snarf"] * 30]
+    texts += [prose(rng, 4) for _ in range(540)]
+    copies = [(doc_id, texts[0]) for doc_id in [*range(600, 700), *[0, None] * 100]]
+    marks = [(n, int(n < 60 or n >= 600)) for n in range(700) if n % 3 < 2]
+
+    def scored(rows: list[tuple], marks: list[tuple]) -> np.ndarray:
+        docs = literal_rows(spark, rows, "doc_id long, text string")
+        model = fit_toxicity_to_labels(docs, literal_rows(spark, marks, "doc_id long, toxic int"))
+        return model.score(pa.array(texts)).to_numpy()
+
+    found = scored([*enumerate(texts), *copies], marks)
+    assert np.flatnonzero(found >= 0.5).tolist() == list(range(60))
+    assert found == pytest.approx(scored(list(enumerate(texts)), marks[:400]))
+
+
 def test_a_bounded_sample_does_not_depend_on_partitioning(spark):
     first, second = (bounded_sample(spark.range(5000, numPartitions=n), "id", 40) for n in (1, 7))
     assert first.count() == 40 and tuples(first) == tuples(second)
