@@ -55,12 +55,16 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """``prose`` counts the characters outside links, and ``tags`` those since the line before."""
+    """``prose`` counts the characters outside links, and ``tags`` those since the line before.
+
+    ``inline`` counts the elements that begin within the line.
+    """
 
     text: str
     prose: int
     tags: int
     block: str
+    inline: int
 
 
 @dataclass(slots=True)
@@ -98,6 +102,7 @@ class _LineReader(HTMLParser):
         self._text: list[str] = []
         self._linked = 0
         self._tags = 0
+        self._inline = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -119,6 +124,8 @@ class _LineReader(HTMLParser):
         self._silenced += element.silent
         if tag in BLOCKS:
             self._open_blocks.append(tag)
+        else:
+            self._inline += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
@@ -165,10 +172,10 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if text := " ".join("".join(self._text).split()):
             prose = max(len(text) - self._linked, 0)
-            self.lines.append(Line(text, prose, self._tags, self._open_blocks[-1]))
+            self.lines.append(Line(text, prose, self._tags, self._open_blocks[-1], self._inline))
             self._tags = 0
         self._text.clear()
-        self._linked = 0
+        self._linked = self._inline = 0
 
 
 def _apply_attributes(element: Element, attrs: list[tuple[str, str | None]]) -> None:

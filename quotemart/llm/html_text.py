@@ -2,7 +2,7 @@
 
 Content has much text for each tag, and what surrounds it has little. The ratio is taken per line
 and smoothed with a Gaussian, and clustering the smoothed values gives the threshold above which
-lines are content. The region that those lines mark is then widened to the element around it, so
+lines are content. The region that those lines mark is then widened to the elements around it, so
 that an article keeps its headings and its short paragraphs. Text in links, and in elements that
 declare themselves menus, adverts or comments, doesn't count.
 """
@@ -28,6 +28,8 @@ LISTS = frozenset("div dl ol section table ul".split())
 MENU_PROSE_SHARE = 0.2
 # This much content beside the title is more than a summary, whatever else the page holds.
 ARTICLE_CHARACTERS = 400
+# The inline elements, for a name and a time, in the line that opens a reader's post.
+BYLINE_ELEMENTS = 2
 
 
 def with_main_text(pages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
@@ -58,13 +60,11 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     page = _Page(lines, elements)
     eligible = page.outside_furniture()
     eligible &= page.declared_content(eligible)
-    prose = page.prose * eligible
-    ratios = smooth(prose / np.maximum([line.tags for line in lines], 1), smoothing)
-    content = prose * (ratios >= content_threshold(ratios[eligible]))
+    content, solid = page.cluster(eligible, smoothing)
     if not content.any():
         return ""
-    region = page.region_around(content, eligible)
-    return "\n".join(line.text for line, kept in zip(lines[region], eligible[region]) if kept)
+    region = page.region_around(content, solid, eligible) & eligible
+    return "\n".join(line.text for line, kept in zip(lines, region) if kept)
 
 
 def smooth(ratios: np.ndarray, deviation: float) -> np.ndarray:
@@ -93,6 +93,15 @@ class _Page:
         self.elements = elements
         self.prose = np.array([line.prose for line in lines])
         self.is_title = np.array([line.block == "h1" for line in lines])
+        self.tags = np.maximum([line.tags for line in lines], 1)
+        self.containers = [e for e in elements if e.tag in CONTAINERS and e.end - e.first > 1]
+
+    def cluster(self, eligible: np.ndarray, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each line's characters of content, and if it is solid: long enough to be so alone."""
+        prose = self.prose * eligible
+        ratios = smooth(prose / self.tags, smoothing)
+        threshold = content_threshold(ratios[eligible])
+        return prose * (ratios >= threshold), prose > threshold
 
     def outside_furniture(self) -> np.ndarray:
         """The lines that are in no menu and no element that is marked as furniture.
@@ -127,26 +136,61 @@ class _Page:
             declared = [e for e in declared if e.tag == "main" or titles(e) or prose(e) >= quarter]
         return self._inside(declared) if declared else eligible
 
-    def region_around(self, content: np.ndarray, eligible: np.ndarray) -> slice:
-        """The innermost container that holds the content, preferably with its title."""
+    def region_around(
+        self, content: np.ndarray, solid: np.ndarray, eligible: np.ndarray
+    ) -> np.ndarray:
+        """The lines of the container in which the content opens, and of all that continue it."""
         held, titles, total = _summed(content), _summed(self.is_title & eligible), content.sum()
-        containers = [e for e in self.elements if e.tag in CONTAINERS and e.end - e.first > 1]
-        body = _summed(content * ~self.is_title)
+        articles = [each for each in self.containers if each.tag == "article"]
+        if story := next((e for e in articles if titles(e) or 2 * held(e) > total), None):
+            return self._inside([story])
+
+        body, summary = _summed(content * ~self.is_title), min(total / 4, ARTICLE_CHARACTERS)
+        teasers = self._inside([each for each in articles if held(each) < summary])
         for fits in (
-            lambda each: each.tag == "article" and (titles(each) or 2 * held(each) > total),
-            lambda each: titles(each) and body(each) >= min(total / 4, ARTICLE_CHARACTERS),
+            lambda each: titles(each) and body(each) >= summary,
             lambda each: 5 * held(each) >= 4 * total,
         ):
-            if region := next(filter(fits, containers), None):
-                return region.lines
+            if core := next(filter(fits, self.containers), None):
+                own = self._inside([core]) | ~(teasers | self._in_threads())
+                return self._widened(core, solid & own, eligible) & own
         return self._run_around(np.flatnonzero(content), eligible)
 
-    def _run_around(self, content_lines: np.ndarray, eligible: np.ndarray) -> slice:
-        """On a page without containers: the content lines with the paragraphs that adjoin them."""
+    def _widened(self, core: Element, solid: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+        """The core, the containers of all solid lines outside it, and the paragraphs around."""
+        more = solid & ~self._inside([core])
+        if not more.any():
+            return self._inside([core])
+        count = _summed(more)
+        beside = [e for e in self.containers if e.end <= core.first or core.end <= e.first]
+        lines = np.flatnonzero(more | self._inside([core, *filter(count, beside)]))
+        around = [e for e in self.containers if e.first <= lines[0] and lines[-1] < e.end]
+        run = self._run_around(lines, eligible)
+        return run & self._inside(around[:1]) if around else run
+
+    def _in_threads(self) -> np.ndarray:
+        """The lines of containers made up of several posts, each of which opens with a byline."""
+
+        def is_post(element: Element) -> bool:
+            byline = self.lines[element.first]
+            is_label = byline.block in CONTAINERS and not byline.text.endswith((".", "!", "?"))
+            return element.tag != "section" and is_label and byline.inline >= BYLINE_ELEMENTS
+
+        innermost = {each.first: each for each in reversed(self.containers) if is_post(each)}
+        if len(innermost) < 2:
+            return self._inside([])
+        posts = _summed(np.isin(np.arange(len(self.lines)), list(innermost)))
+        is_heading = np.array([line.block in HEADINGS for line in self.lines])
+        others = _summed(self.is_title | ~(self._inside(list(innermost.values())) | is_heading))
+        return self._inside([e for e in self.containers if posts(e) > 1 and not others(e)])
+
+    def _run_around(self, content_lines: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+        """All from the first content line to the last, with the paragraphs that adjoin them."""
         is_paragraph = np.isin([line.block for line in self.lines], ["p", *HEADINGS])
         breaks = np.flatnonzero(eligible & ~(is_paragraph & (self.prose > 0)))
         first = breaks[breaks < content_lines[0]].max(initial=-1) + 1
-        return slice(first, breaks[breaks > content_lines[-1]].min(initial=len(self.lines)))
+        end = breaks[breaks > content_lines[-1]].min(initial=len(self.lines))
+        return self._inside([Element("", first, end=end)])
 
     def _inside(self, elements: list[Element]) -> np.ndarray:
         covered = np.zeros(len(self.lines), bool)

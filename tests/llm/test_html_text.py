@@ -47,6 +47,25 @@ def test_the_whole_article_and_nothing_else(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section><h1>T</h1>{lead}</section><section>{rest}{last}</section></main>",
+        "<div><div><div><h1>T</h1>{lead}</div></div><aside>Buy</aside>{rest}{last}</div>{print}",
+        "<section><h1>T</h1>{lead}</section><div>{rest}</div><div>{last}</div>{print}",
+        "<div><div><h2>T</h2>{lead}</div><div>{rest}</div><div>{last}</div></div>{print}",
+        "<div><div><h1>T</h1>{lead}</div><div>{rest}{last}</div><div>{chatter}</div>{print}</div>",
+    ],
+)
+def test_an_article_spread_over_several_containers_stays_whole(layout):
+    rng = random.Random(19)
+    paragraphs = [*(prose(rng, 10) for _ in range(42)), "The end."]
+    lead, *rest = (f"<p>{each}</p>" for each in paragraphs)
+    parts = {"lead": lead, "rest": "".join(rest[:-2]), "last": "".join(rest[-2:])}
+    page = layout.format(**parts, chatter=CHATTER, print=SMALL_PRINT)
+    assert main_text(page).splitlines() == ["T", *paragraphs]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
