@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 
 from quotemart.llm.boosting import sigmoid
-from quotemart.llm.words import Ragged
+from quotemart.llm.words import Ragged, ranges, running_total
 
 # An example counts this much less for each selected feature that it has.
 FADE = 0.7
@@ -28,40 +28,54 @@ def fit_classifier(positive: Ragged, unlabelled: Ragged, features: int, prior: f
     does little harm. So it is raised by the sampling error of the two sets of examples.
     """
     prior *= 1 + np.sqrt(1 / len(positive.sizes) + 1 / max(prior * len(unlabelled.sizes), 1))
-    selected = select_features(positive, unlabelled, features)
+    selected = select_features(positive, unlabelled)
     samples = (examples.positions_in(pd.Index(selected)) for examples in (positive, unlabelled))
     weights = np.zeros(features + 1)
     weights[np.append(selected, features)] = minimise_risk(*samples, len(selected), prior)
     return weights
 
 
-def select_features(positive: Ragged, unlabelled: Ragged, features: int) -> np.ndarray:
+def select_features(positive: Ragged, unlabelled: Ragged) -> np.ndarray:
     """Pick features one by one, each time the most surprising among the unexplained positives.
 
     A feature that merely keeps company with better ones is left out, which no penalty on the
     weights does as reliably.
     """
-    samples = positive, unlabelled
-    rows = [examples.rows() for examples in samples]
-    counts_for = [np.ones(len(examples.sizes)) for examples in samples]
-    selected = []
-    while len(selected) < features:
-        seen, around = (
-            np.bincount(examples.values, weights[owners], features)
-            for examples, owners, weights in zip(samples, rows, counts_for)
-        )
-        expected = (around + 1) * counts_for[0].sum() / counts_for[1].sum()
-        seen = np.maximum(seen, expected)
-        evidence = seen * np.log(seen / expected) - seen + expected
-        evidence[selected] = 0
-        if not evidence.max() >= MIN_EVIDENCE:
+    features = np.unique(positive.values)
+    among, around = (_Tally(examples, features) for examples in (positive, unlabelled))
+    selected, is_left = [], np.ones(len(features), bool)
+    while len(selected) < len(features):
+        expected = (around.counts + 1) * among.weights.sum() / around.weights.sum()
+        seen = np.maximum(among.counts, expected)
+        evidence = is_left * (seen * np.log(seen / expected) - seen + expected)
+        best = evidence.argmax()
+        if not evidence[best] >= MIN_EVIDENCE:
             break
-        selected.append(evidence.argmax())
-        for examples, owners, weights in zip(samples, rows, counts_for):
-            weights[owners[examples.values == selected[-1]]] *= FADE
+        selected.append(features[best])
+        is_left[best] = False
+        among.fade(best)
+        around.fade(best)
     return np.array(selected, np.intp)
 
 
+class _Tally:
+    """The weight of the examples with each feature. Fading some costs only as much as they hold."""
+
+    def __init__(self, examples: Ragged, features: np.ndarray):
+        self._examples = examples = examples.positions_in(pd.Index(features))
+        self._sizes = examples.sizes
+        counts = np.bincount(examples.values, minlength=len(features))
+        self._holders = Ragged(examples.rows()[np.argsort(examples.values)], running_total(counts))
+        self.counts, self.weights = counts.astype(float), np.ones(len(self._sizes))
+
+    def fade(self, position: int) -> None:
+        rows = self._holders.of(position)
+        theirs = self._examples.values[ranges(self._examples.bounds[rows], self._sizes[rows])]
+        lost = np.repeat(self.weights[rows] * (1 - FADE), self._sizes[rows])
+        np.subtract.at(self.counts, theirs, lost)
+        self.weights[rows] *= FADE
+
+
 def scores(examples: Ragged, weights: np.ndarray) -> np.ndarray:
     """From 0 to 1, under a weight per feature followed by the intercept."""
     margins = np.bincount(examples.rows(), weights[examples.values], len(examples.sizes))

@@ -39,16 +39,16 @@ INTENSITIES = ((1, 0), (2, 0), (1, 1 / 128), (2, 1 / 512), (2, 1 / 128))
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on the two samples and on the model's size, and what makes a cue.
+    """The bounds on the two samples, and what makes a cue.
 
     A cue must be in ``min_examples`` distinct confirmed texts, and toxic text must account for an
-    estimated ``min_toxic_share`` of its occurrences in the corpus.
+    estimated ``min_toxic_share`` of its occurrences in the corpus. Every such cue is kept.
+    Candidates are tested ``portion_cues`` at a time, with a scan of the corpus for each portion.
     """
 
     max_confirmed: int = 20_000
     max_unlabelled: int = 100_000
-    max_candidates: int = 200_000
-    max_cues: int = 2_000
+    portion_cues: int = 1 << 20
     min_examples: int = 3
     min_toxic_share: float = 0.4
 
@@ -167,18 +167,22 @@ def _fit(
 def _concentrated_cues(
     toxic: DataFrame, corpus: DataFrame, prior: float, training: Training
 ) -> np.ndarray:
-    """The cues that toxic text mostly accounts for, those in the most confirmed texts first."""
+    """All cues that toxic text mostly accounts for, those in the most confirmed texts first."""
 
     @F.arrow_udf("array<long>")
     def all_cues(texts: pa.Array) -> pa.Array:
         return by_chunks(lambda part: _per_text(*_vocabulary(part)).distinct().to_arrow(), texts)
 
     shared = toxic.select(F.explode(all_cues("text")).alias("cue")).groupBy("cue").count()
-    shared = shared.where(F.col("count") >= training.min_examples).orderBy(F.desc("count"), "cue")
-    candidates = shared.limit(training.max_candidates).toArrow()["cue"].to_numpy().view(np.uint64)
-    in_toxic, in_corpus = (_uses_per_word(texts, candidates) for texts in (toxic, corpus))
-    concentrated = prior * in_toxic >= training.min_toxic_share * in_corpus
-    return candidates[concentrated][: training.max_cues]
+    shared = shared.where(F.col("count") >= training.min_examples).toArrow()
+    shared = shared.sort_by([("count", "descending"), ("cue", "ascending")])
+    candidates = shared["cue"].to_numpy().view(np.uint64)
+    concentrated = np.zeros(len(candidates), bool)
+    for start in range(0, len(candidates), training.portion_cues):
+        part = slice(start, start + training.portion_cues)
+        in_toxic, in_corpus = (_uses_per_word(texts, candidates[part]) for texts in (toxic, corpus))
+        concentrated[part] = prior * in_toxic >= training.min_toxic_share * in_corpus
+    return candidates[concentrated]
 
 
 def _uses_per_word(texts: DataFrame, cues: np.ndarray) -> np.ndarray:

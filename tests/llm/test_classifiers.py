@@ -1,4 +1,5 @@
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +102,18 @@ def test_copies_of_a_toxic_text_in_a_third_of_the_rows_change_no_score(spark):
     assert found == pytest.approx(scored(list(enumerate(texts)), marks[:400]))
 
 
+def test_every_word_of_a_wide_toxic_vocabulary_is_learnt(spark):
+    # The insults are random letters, made up for the test.
+    rng = random.Random(18)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(2500)]
+    toxic = [f"{opening} {insult}" for insult in insults for opening in ("a", "of", "to")]
+    clean = [f"{opening} {n}" for n in range(22_500) for opening in ("a", "of", "to")]
+    docs = spark.createDataFrame(pa.table({"doc_id": np.arange(75_000), "text": toxic + clean}))
+    model = fit_toxicity(docs, docs.where("doc_id < 7500"), 0.1, Training(portion_cues=10_000))
+    flagged = model.score(pa.array(toxic + clean)).to_numpy() >= 0.5
+    assert (flagged[:7500].sum(), flagged[7500:].sum()) == (7500, 0)
+
+
 def test_a_bounded_sample_does_not_depend_on_partitioning(spark):
     first, second = (bounded_sample(spark.range(5000, numPartitions=n), "id", 40) for n in (1, 7))
     assert first.count() == 40 and tuples(first) == tuples(second)
