@@ -59,7 +59,7 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
         return ""
     page = _Page(lines, elements)
     eligible = page.outside_furniture()
-    eligible &= page.declared_content(eligible)
+    eligible &= page.declared_content(*page.cluster(eligible, smoothing), eligible)
     content, solid = page.cluster(eligible, smoothing)
     if not content.any():
         return ""
@@ -126,15 +126,22 @@ class _Page:
         elsewhere = self._inside([e for e in furniture if not titles(e) or e.tag == "aside"])
         return ~self._inside(furniture) | (self.is_title & in_article & ~elsewhere)
 
-    def declared_content(self, eligible: np.ndarray) -> np.ndarray:
-        """The lines of ``article`` and ``main`` elements that aren't teasers; without such, all."""
+    def declared_content(
+        self, content: np.ndarray, solid: np.ndarray, eligible: np.ndarray
+    ) -> np.ndarray:
+        """The lines of ``article`` and ``main`` elements that aren't teasers.
+
+        Without such, or if the clustered content shows the story to be elsewhere, all lines.
+        """
         prose, titles = _summed(self.prose * eligible), _summed(self.is_title & eligible)
         quarter = (self.prose * eligible).sum() / 4
         declared = [each for each in self.elements if each.tag in DECLARED]
         declared = [each for each in declared if prose(each) or each.first == each.end]
         if len(declared) > 1:
             declared = [e for e in declared if e.tag == "main" or titles(e) or prose(e) >= quarter]
-        return self._inside(declared) if declared else eligible
+        inside = self._inside(declared)
+        holds = declared and not self._is_outdone(inside, eligible & ~inside, content, solid)
+        return inside if holds else eligible
 
     def region_around(
         self, content: np.ndarray, solid: np.ndarray, eligible: np.ndarray
@@ -142,8 +149,15 @@ class _Page:
         """The lines of the container in which the content opens, and of all that continue it."""
         held, titles, total = _summed(content), _summed(self.is_title & eligible), content.sum()
         articles = [each for each in self.containers if each.tag == "article"]
-        if story := next((e for e in articles if titles(e) or 2 * held(e) > total), None):
-            return self._inside([story])
+        stories = [each for each in articles if titles(each) or 2 * held(each) > total]
+        if stories:
+            story, rest = self._inside([max(stories, key=held)]), eligible & ~self._inside(articles)
+            if not self._is_outdone(story, rest, content, solid):
+                return story
+            rivals = self._inside([each for each in articles if titles(each)])
+            if rivals.any() and (self.is_title & rest).any():
+                left = ~rivals
+                return self.region_around(content * left, solid & left, eligible & left) & left
 
         body, summary = _summed(content * ~self.is_title), min(total / 4, ARTICLE_CHARACTERS)
         teasers = self._inside([each for each in articles if held(each) < summary])
@@ -156,6 +170,18 @@ class _Page:
                 return self._widened(core, solid & own, eligible) & own
         return self._run_around(np.flatnonzero(content), eligible)
 
+    def _is_outdone(
+        self, inside: np.ndarray, rest: np.ndarray, content: np.ndarray, solid: np.ndarray
+    ) -> bool:
+        """Whether the rest, posts aside, has the only title with a lead, or a longer story."""
+        if not (rest & solid).any():
+            return False
+        body = content[rest & solid & ~self.is_title & ~self._in_threads()].sum()
+        has_title = (self.is_title & rest).any()
+        if has_title and not (self.is_title & inside).any():
+            return body > 0
+        return body > content[inside].sum() and (has_title or body >= ARTICLE_CHARACTERS)
+
     def _widened(self, core: Element, solid: np.ndarray, eligible: np.ndarray) -> np.ndarray:
         """The core, the containers of all solid lines outside it, and the paragraphs around."""
         more = solid & ~self._inside([core])

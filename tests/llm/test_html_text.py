@@ -66,6 +66,20 @@ def test_an_article_spread_over_several_containers_stays_whole(layout):
     assert main_text(page).splitlines() == ["T", *paragraphs]
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("wrapper", ["main", "div"])
+def test_a_titled_teaser_does_not_replace_the_story(wrapper, tag):
+    teaser = f"<article><h1>Elsewhere</h1><p>{prose(random.Random(20), 3)}</p></article>"
+    assert main_text(f"<{wrapper}>{teaser}<{tag}>{TITLED}</{tag}></{wrapper}>") == ARTICLE
+
+
+def test_an_article_element_yields_to_the_rest_of_its_story_but_not_to_posts():
+    opening = f"<article><h1>Title</h1><p>{PARAGRAPHS[0]}</p></article>"
+    rest = "".join(f"<p>{each}</p>" for each in PARAGRAPHS[1:])
+    assert main_text(f"{opening}<div>{rest}</div>") == ARTICLE
+    assert main_text(f"<article>{TITLED}</article><div>{CHATTER}</div>") == ARTICLE
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
