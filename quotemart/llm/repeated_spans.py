@@ -43,13 +43,13 @@ class SpanRule:
     """What counts as a repeated passage.
 
     A span is a run of ``sentences`` sentences, or of fewer if they have ``long_span_words``.
-    A stretch of sentences covered by repeated spans goes if it has ``min_removed_words``; very
-    short sentences repeat by chance.
+    Every stretch of sentences covered by repeated spans goes, unless ``min_removed_words`` is
+    raised to spare the shorter ones.
     """
 
     sentences: int = 3
     long_span_words: int = 30
-    min_removed_words: int = 20
+    min_removed_words: int = 1
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:

@@ -10,6 +10,7 @@ from tests.builders import tuples
 from tests.llm.corpus import documents, prose, sentences
 
 ANY_LENGTH = SpanRule(sentences=2, min_removed_words=1)
+SPARING = [SpanRule(min_removed_words=20), SpanRule(sentences=1, min_removed_words=20)]
 
 
 def kept_words_by_hand(texts: list[str], rule: SpanRule) -> list[list[str]]:
@@ -32,7 +33,7 @@ def kept_words_by_hand(texts: list[str], rule: SpanRule) -> list[list[str]]:
     return results
 
 
-@pytest.mark.parametrize("rule", [SpanRule(), ANY_LENGTH, SpanRule(sentences=1)])
+@pytest.mark.parametrize("rule", [SpanRule(), ANY_LENGTH, SpanRule(sentences=1), *SPARING])
 def test_the_result_equals_that_of_reading_the_corpus_in_order(spark, rule):
     rng = random.Random(12)
     stock = [each for length in (1, 2, 9, 18, 35) for each in sentences(rng, 2, length)]
@@ -69,3 +70,9 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     assert found[:2] == [(*rows[1], 0, 0)] * 2
     assert found[2:-2] == [(n, " ".join(hosts[n]), 7, 56) for n in range(2, 500)]
     assert found[-2:] == [(900, None, 0, 0), (None, " ".join(hosts[0]), 7, 56)]
+
+
+def test_a_repeated_span_goes_however_few_words_it_has(spark):
+    texts = ["One. Read on. Sign up. Thank you.", "Two. Read on. Sign up. Thank you.", "Read on."]
+    found = tuples(remove_repeated_spans(documents(spark, texts)))
+    assert found == [(0, texts[0], 0, 0), (1, "Two.", 3, 6), (2, texts[2], 0, 0)]
