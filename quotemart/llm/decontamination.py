@@ -7,6 +7,9 @@ weighted Jaccard similarity of their shingles confirms it. The corpus is scanned
 Items of nearly the same length share a window size, that of the shortest, and a longer one is
 indexed by all its windows of that size. So the work per word grows only with the logarithm of the
 range of item lengths, and a verbatim copy still always meets an identical fingerprint.
+
+A partial or edited quotation can be similar enough and yet lie outside the radius. So wherever the
+fingerprints show no verbatim copy, every window with enough of an item's shingles is verified too.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemart.llm.frames import document_id, without_documents
 from quotemart.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, window_fingerprints
-from quotemart.llm.words import by_chunks, in_chunks, mix, plain_words, ranges
+from quotemart.llm.words import by_chunks, in_chunks, mix, plain_words, ranges, running_total
 from quotemart.operators.frames import union_all
 from quotemart.sources.scratch import materialize
 
@@ -109,6 +112,13 @@ class _WeightedWords(NamedTuple):
             weights += self.weights[at + offset]
         return passages, keys, weights
 
+    def sliding(self, width: int) -> np.ndarray:
+        """A key for the ``width`` words from each position, also where they span two texts."""
+        keys = np.zeros(max(len(self.hashes) - width + 1, 0), np.uint64)
+        for offset in range(width):
+            keys = mix(keys + self.hashes[offset : offset + len(keys)])
+        return keys
+
 
 class _WordWeights:
     """Words that many items share weigh less. All others weigh ``MAX_WEIGHT``."""
@@ -136,6 +146,62 @@ def _word_weights(items: DataFrame, count: int) -> _WordWeights:
     return _WordWeights(dict(common.collect()))
 
 
+class _OverlapFilter:
+    """Finds every window that could reach the least similarity with an item.
+
+    Such a window holds at least that share of the weight of the item's shingles. Those that most
+    items have in common are taken as present, up to half of this weight, rather than looked up.
+    """
+
+    def __init__(self, items: _WeightedWords, matching: Matching):
+        self.width, self.lengths = matching.shingle_words, np.diff(items.bounds)
+        owners, _, weights = items.shingles(items.bounds[:-1], items.bounds[1:], self.width)
+        counts = np.bincount(owners, minlength=len(self.lengths))
+        numbers, keys = pd.factorize(items.sliding(self.width)[ranges(items.bounds[:-1], counts)])
+        needed = matching.min_similarity * np.bincount(owners, weights, len(counts))
+
+        uses = np.bincount(numbers)[numbers]
+        order = np.lexsort((-uses, owners))
+        numbers, weights, uses = numbers[order], weights[order].astype(np.int64), uses[order]
+        totals = running_total(weights)
+        so_far = totals[1:] - totals[running_total(counts)[owners]]
+        granted = (uses > 1) & (2 * so_far <= needed[owners])
+        needed -= np.bincount(owners, weights * granted, len(counts))
+        self.needed = np.maximum(needed.astype(np.int64), 1)
+
+        entries = np.unique(np.column_stack([numbers, owners, weights])[~granted], axis=0)
+        numbers, self.owners, self.weights = entries.T
+        self.keys = pd.Index(keys)
+        self.bounds = running_total(np.bincount(numbers, minlength=len(keys)))
+
+    def windows(self, words: _WeightedWords, settled: np.ndarray) -> np.ndarray:
+        """The (text, item, start) of each, except for pairs that ``pairs`` numbers as settled."""
+        numbers = self.keys.get_indexer(words.sliding(self.width))
+        at = np.flatnonzero(numbers >= 0)
+        firsts = self.bounds[numbers[at]]
+        counts = self.bounds[numbers[at] + 1] - firsts
+        at, entries = np.repeat(at, counts), ranges(firsts, counts)
+        rows = np.searchsorted(words.bounds, at, side="right") - 1
+        pairs = self.pairs(rows, self.owners[entries])
+        in_one_text = at + self.width <= words.bounds[rows + 1]
+        hits = np.flatnonzero(in_one_text & ~np.isin(pairs, settled))
+        hits = hits[np.argsort(pairs[hits], kind="stable")]
+        at, rows, pairs, items = at[hits], rows[hits], pairs[hits], self.owners[entries[hits]]
+
+        # A window must reach from its first hit to the one that makes up the weight needed.
+        totals = running_total(self.weights[entries[hits]])
+        lasts = np.searchsorted(totals, totals[:-1] + self.needed[items]) - 1
+        earliest = np.append(at, 0)[lasts] + self.width - self.lengths[items]
+        later = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
+        earliest[later] = np.maximum(earliest[later], at[later - 1] + 1)
+        counts = np.maximum(at - earliest + 1, 0) * (np.append(pairs, -1)[lasts] == pairs)
+        starts = ranges(earliest, counts)
+        return np.column_stack([np.repeat(rows, counts), np.repeat(items, counts), starts])
+
+    def pairs(self, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
+        return rows * len(self.lengths) + items
+
+
 class _ItemIndex:
     """One portion of a benchmark, with a Hamming index for each window size."""
 
@@ -145,6 +211,7 @@ class _ItemIndex:
         self.item_ids = items["item_id"].combine_chunks()
         self.items = weights.weigh(items["text"].combine_chunks())
         self.lengths = np.diff(self.items.bounds)
+        self.overlap = _OverlapFilter(self.items, matching)
 
         windows = self._window_sizes()
         sizes = set(windows.tolist()) - {0}
@@ -159,13 +226,13 @@ class _ItemIndex:
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
             words = self.weights.weigh(batch["text"])
-            rows, items, aligned = self._candidates(words).T
-            starts = np.maximum(aligned, words.bounds[rows])
-            ends = np.minimum(aligned + self.lengths[items], words.bounds[rows + 1])
-            similarity = np.zeros(len(rows))
-            slices = self.lengths[items].sum() // _VERIFIED_WORDS + 1
-            for part in np.array_split(np.arange(len(rows)), slices):
-                similarity[part] = self._similarity(words, starts[part], ends[part], items[part])
+            rows, items, *_, similarity = near = self._verify(words, self._candidates(words))
+            verbatim = similarity == 1
+            settled = self.overlap.pairs(rows, items)[verbatim]
+            partial = self._verify(words, self.overlap.windows(words, settled))
+            rows, items, starts, ends, similarity = (
+                np.append(first[verbatim], second) for first, second in zip(near, partial)
+            )
 
             leaks = np.flatnonzero(similarity >= self.matching.min_similarity)
             leaks = leaks[np.argsort(-similarity[leaks], kind="stable")]
@@ -174,6 +241,17 @@ class _ItemIndex:
             places = (each[leaks] - words.bounds[rows[leaks]] for each in (starts, ends))
             yield pa.record_batch([*ids, similarity[leaks], *places], schema=LEAKS)
 
+    def _verify(self, words: _WeightedWords, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each candidate's text and item, its start and end within that text, and similarity."""
+        rows, items, aligned = candidates.T
+        starts = np.maximum(aligned, words.bounds[rows])
+        ends = np.minimum(aligned + self.lengths[items], words.bounds[rows + 1])
+        similarity = np.zeros(len(rows))
+        slices = self.lengths[items].sum() // _VERIFIED_WORDS + 1
+        for part in np.array_split(np.arange(len(rows)), slices):
+            similarity[part] = self._similarity(words, starts[part], ends[part], items[part])
+        return rows, items, starts, ends, similarity
+
     def _window_sizes(self) -> np.ndarray:
         """The window size of each item; 0 for one that is too short to be looked for."""
         sought = self.lengths[self.lengths >= self.matching.shingle_words]

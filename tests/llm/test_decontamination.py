@@ -66,3 +66,23 @@ def test_the_similarity_is_the_weighted_jaccard_index_of_shingles(spark):
     docs = documents(spark, [" ".join([*item[:20], "other", *item[21:]])])
     leaks = find_leaks(docs, benchmark(spark, [" ".join(item)]))
     assert tuples(leaks, "similarity") == [(35 / 41,)]
+
+
+def test_partial_quotations_are_found_as_by_comparing_every_window(spark):
+    rng = random.Random(21)
+    items = [[f"i{n}w{at}" for at in range(rng.randrange(8, 60))] for n in range(300)]
+    texts, expected = [], []
+    for n, item in enumerate(items):
+        quoted = edited(rng, " ".join(item[: round(rng.uniform(0.55, 0.9) * len(item))]), n % 2)
+        text = [*words(rng, rng.choice([0, 30])), *quoted.split(), *words(rng, rng.choice([0, 30]))]
+        texts.append(" ".join(text))
+        theirs, windows = set(zip(item, item[1:], item[2:])), []
+        for at in range(1 - len(item), len(text)):
+            start, end = max(at, 0), min(at + len(item), len(text))
+            ours = list(zip(text[start:end], text[start + 1 : end], text[start + 2 : end]))
+            shared = len(theirs.intersection(ours))
+            windows.append((shared / (len(ours) + len(theirs) - shared), start, end))
+        if (best := max(windows, key=lambda window: window[0]))[0] >= 0.5:
+            expected.append((n, n, *best))
+    found = tuples(find_leaks(documents(spark, texts), benchmark(spark, map(" ".join, items))))
+    assert len(found) == len(expected) > 100 and found == expected
