@@ -120,3 +120,17 @@ def test_each_length_band_has_its_own_benjamini_hochberg_cutoff(spark):
         own = sorted(p for length, p in tested if length.bit_length() - 1 == band)
         cleared = max((n for n, p in enumerate(own, 1) if p <= 0.05 * n / len(own)), default=0)
         assert cleared - 1 <= sum(p <= cutoffs.get(band, 0) for p in own) <= cleared
+
+
+def test_keys_within_urls_and_paths_are_covered_whole(spark):
+    key = "".join(random.Random(7).choices(string.ascii_letters + string.digits, k=40))
+    url_safe, plain = f"{key[:14]}-{key[14:28]}_{key[28:]}", f"{key[:25]}/{key[25:32]}+{key[32:]}"
+    cases = {
+        f"é example.com/api-v1/{key}": [f"v1/{key}"],
+        f"example.com/api/{url_safe}/download": [f"com/api/{url_safe}/download"],
+        f"x_key-{plain} a-/{url_safe}/{url_safe}": [f"x_key-{plain}", f"{url_safe}/{url_safe}"],
+        "example.com/release-notes/AbstractSingletonProxyFactoryBean": [],
+    }
+    found = dict(with_secrets(documents(spark, cases)).select("doc_id", "secrets").collect())
+    for n, (text, keys) in enumerate(cases.items()):
+        assert [text[span.start : span.end] for span in found[n]] == keys
