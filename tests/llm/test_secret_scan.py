@@ -37,7 +37,7 @@ PATTERNED = [
 
 def spans_by_hand(text: str) -> list[str]:
     found = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end()}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
         for match in pattern.finditer(text)
         if len(match[group]) >= least
@@ -89,6 +89,12 @@ def test_pattern_spans_equal_those_of_a_plain_regex_search(spark, tmp_path):
         assert [s for s in spans.split(",") if s and not s.startswith("random")] == expected
 
 
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_must_be_long(spark):
+    docs = documents(spark, [f'𝔸 Token = "{"f" * 24}" password=short'])
+    spans = with_secrets(docs).select(F.inline("secrets")).where("kind != 'random'")
+    assert tuples(spans) == [("assign", 2, 35), ("hex", 11, 35)]
+
+
 def test_the_battery_computes_what_its_formulas_say(spark):
     token = F.col("text")
     docs = documents(spark, [*random_keys(random.Random(4), 4), *PATTERNED, "a+b_c", "7"])
