@@ -2,15 +2,18 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from quotemart.operators.frames import join_summary
 from quotemart.operators.staging import stage_prices
+from quotemart.plans.facts import fact_table
 from quotemart.queries.catalog import all_queries
 from quotemart.sources.feeds import DAILY
 from quotemart.sources.inputs import read_raw
-from tests.builders import day
+from quotemart.sources.tables import Schema
+from tests.builders import bars_of, day, price_history
 
 
 @pytest.fixture
@@ -37,8 +40,8 @@ def test_a_hot_symbol_is_reduced_to_its_sessions_before_it_meets_a_window(final_
     steps = [name for name in ran if name.endswith(("Aggregate", "Exchange", "Window"))]
     assert steps == [
         *("HashAggregate", "Exchange", "HashAggregate"),
-        *("SortAggregate", "Exchange", "SortAggregate"),
-        *("Exchange", "Window", "Window", "Window"),
+        *("Exchange", "SortAggregate", "SortAggregate"),
+        *("Window", "Window", "Window"),
     ]
     assert "Sort" not in ran[ran.index("Window") :]
 
@@ -85,3 +88,12 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, fi
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     rows = session.range(30_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     assert "skew=true" in final_plan(join_summary(rows, rows.groupBy("key").count(), ["key"]))
+
+
+def test_monthly_partitions_are_written_compactly_and_unshuffled(spark, tmp_path, final_plan):
+    fact = fact_table(Schema(spark, str(tmp_path), "marts"), "fact", "month")
+    bars = bars_of(spark, price_history("AAA", range(40)))
+    assert operators(final_plan(fact.partitioning.arrange(bars))).count("Exchange") == 2
+    assert fact.replace(bars).read().count() == 40
+    footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
