@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from quotemart.operators.frames import join_summary
 from quotemart.operators.staging import stage_prices
+from quotemart.plans.build import prepare
 from quotemart.plans.facts import fact_table
+from quotemart.plans.warehouse import Warehouse
 from quotemart.queries.catalog import all_queries
 from quotemart.sources.feeds import DAILY
 from quotemart.sources.inputs import read_raw
@@ -97,3 +99,9 @@ def test_monthly_partitions_are_written_compactly_and_unshuffled(spark, tmp_path
     assert fact.replace(bars).read().count() == 40
     footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_a_build_keeps_its_bars_dealt_by_ticker(spark, awkward_folder, tmp_path, final_plan):
+    bars = prepare(awkward_folder, Warehouse(spark, str(tmp_path))).measured_bars
+    assert "Exchange" not in final_plan(bars.groupBy("ticker", "trade_date").count())
+    assert not spark.catalog.listTables(pattern="buckets_*")
