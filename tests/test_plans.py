@@ -11,11 +11,12 @@ from quotemart.operators.staging import stage_prices
 from quotemart.plans.build import prepare
 from quotemart.plans.facts import fact_table
 from quotemart.plans.warehouse import Warehouse
+from quotemart.quality.checks import CrossCheck, unique
 from quotemart.queries.catalog import all_queries
 from quotemart.sources.feeds import DAILY
 from quotemart.sources.inputs import read_raw
 from quotemart.sources.tables import Schema
-from tests.builders import bars_of, day, price_history
+from tests.builders import bars_of, day, price_history, tuples
 
 
 @pytest.fixture
@@ -105,3 +106,23 @@ def test_a_build_keeps_its_bars_dealt_by_ticker(spark, awkward_folder, tmp_path,
     bars = prepare(awkward_folder, Warehouse(spark, str(tmp_path))).measured_bars
     assert "Exchange" not in final_plan(bars.groupBy("ticker", "trade_date").count())
     assert not spark.catalog.listTables(pattern="buckets_*")
+
+
+def test_a_relation_is_not_shuffled_to_list_its_few_failing_rows(spark, final_plan):
+    rows = spark.range(1_000_000).selectExpr("string(id % 999999) AS ticker", "0 AS trade_date")
+    first = CrossCheck("bars", "first", lambda relations: relations["bars"].where("ticker = '0'"))
+    for check in (unique("bars", "ticker", "trade_date"), first):
+        failing = check.failing_rows({"bars": rows})
+        assert set(tuples(failing)) == {("0", 0)}
+        assert "SortMergeJoin LeftSemi" not in (plan := final_plan(failing))
+        assert "BroadcastHashJoin LeftSemi" in plan
+
+
+def test_a_table_has_buckets_only_while_its_rows_were_written_in_them(spark, tmp_path, final_plan):
+    table, rows = Schema(spark, f"{tmp_path}/the lake", "marts").table("numbers"), spark.range(9)
+    table.replace(rows).replace_in_buckets(rows.repartition("id"), ["id"])
+    for statement in table.definition():
+        spark.sql(statement)
+    assert tuples(table.read()) == tuples(rows)
+    assert "Exchange" not in final_plan(table.read().distinct())
+    assert tuples(table.replace(rows.union(rows)).read().distinct()) == tuples(rows)
