@@ -136,20 +136,19 @@ def signals_as_known(observations: DataFrame) -> DataFrame:
 
     A signal rests on the last 50 sessions known at the time. Each extract names those sessions
     and looks up their closes as of its own stamp, so the work grows with the number of extracts
-    rather than with its square, and a hot symbol's extracts spread over the cluster.
+    rather than with its square, and a hot symbol's extracts spread over the cluster. Only closes
+    that changed after the extract are looked up in the log; all others are their session's last.
     """
-    extract = ("ticker", EXTRACTED_AT)
-    closes = materialize(observations.select(*BAR_KEY, EXTRACTED_AT, "close_price"), "closes")
-    sessions = materialize(
-        closes.groupBy(*BAR_KEY).agg(
-            F.min(EXTRACTED_AT).alias("first_seen"),
-            F.max_by("close_price", EXTRACTED_AT).alias("close_price"),
-        ),
-        "sessions",
-    )
+    extract, stamp = ("ticker", EXTRACTED_AT), F.col(EXTRACTED_AT)
+    closes = materialize(_close_histories(observations), "closes")
+    sessions = closes.where(stamp.eqNullSafe(F.col("settled_at")))
+    restated = closes.where("is_news AND settled_at > first_seen")
     extracts = materialize(closes.select(*extract).distinct(), "extracts")
-    needed = _last_known_sessions(extracts, sessions)
-    known = SESSION_LOG.fitted_to(extracts, ["ticker"]).as_of(needed, closes, ["close_price"])
+    needed = materialize(_last_known_sessions(extracts, sessions), "needed")
+    looked_up = SESSION_LOG.fitted_to(extracts, ["ticker"]).as_of(
+        needed.where("NOT is_settled").drop("close_price"), restated, ["close_price"]
+    )
+    known = needed.where("is_settled").unionByName(looked_up)
     signals = closing_trend(known, (*extract, "sessions_known"))
     final = with_metrics(sessions).select(*BAR_KEY, F.col(TREND_FLAG).alias("final_flag"))
     return signals.join(final, list(BAR_KEY)).select(
@@ -166,9 +165,26 @@ def signals_as_known(observations: DataFrame) -> DataFrame:
     )
 
 
+def _close_histories(observations: DataFrame) -> DataFrame:
+    """Each observed close, whether it was news, and when its session's first and last news came."""
+    stamp, close = F.col(EXTRACTED_AT), F.col("close_price")
+    history = Window.partitionBy(*BAR_KEY).orderBy(stamp)
+    is_news = F.lag(stamp).over(history).isNull() | ~close.eqNullSafe(F.lag(close).over(history))
+    return observations.select(*BAR_KEY, stamp, close, is_news.alias("is_news")).withColumns(
+        {
+            "first_seen": F.min(stamp).over(whole(history)),
+            "settled_at": F.max(F.when(F.col("is_news"), stamp)).over(whole(history)),
+        }
+    )
+
+
 def _last_known_sessions(extracts: DataFrame, sessions: DataFrame) -> DataFrame:
-    """For each extract, the latest sessions that had been seen by then, as many as metrics need."""
-    newest_first = F.sort_array(F.collect_list(F.struct("trade_date", "first_seen")), asc=False)
+    """For each extract, the latest sessions that had been seen by then, as many as metrics need.
+
+    Each comes with its final close, and ``is_settled`` says whether that held by then.
+    """
+    entry = F.struct("trade_date", "first_seen", "settled_at", "close_price")
+    newest_first = F.sort_array(F.collect_list(entry), asc=False)
     calendars = sessions.groupBy("ticker").agg(newest_first.alias("calendar"))
     slice_extracts = SLICE_ROWS // DAILY_TREND.bars_needed
     extracts = TICKER_LOG.fitted_to(extracts, slice_rows=slice_extracts).sliced(extracts)
@@ -176,13 +192,16 @@ def _last_known_sessions(extracts: DataFrame, sessions: DataFrame) -> DataFrame:
     known = F.filter("calendar", lambda session: session["first_seen"] <= F.col(EXTRACTED_AT))
     return (
         extracts.join(calendar_per_slice, ["ticker", SLICE])
-        .select("ticker", EXTRACTED_AT, once(known=known["trade_date"]))
+        .select("ticker", EXTRACTED_AT, once(known=known))
         .select(
             "ticker",
             EXTRACTED_AT,
             F.size("known").cast("bigint").alias("sessions_known"),
             F.slice("known", 1, DAILY_TREND.bars_needed).alias("recent"),
         )
-        .select("*", F.posexplode("recent").alias("age", "trade_date"))
-        .drop("recent")
+        .select("*", F.posexplode("recent").alias("age", "bar"))
+        .select(
+            *("ticker", EXTRACTED_AT, "sessions_known", "age", "bar.trade_date", "bar.close_price"),
+            (F.col("bar.settled_at") <= F.col(EXTRACTED_AT)).alias("is_settled"),
+        )
     )

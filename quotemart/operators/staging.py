@@ -30,6 +30,8 @@ from quotemart.schemas import (
 STAGED_PRICE_COLUMNS = (*BAR_KEY, *BAR_VALUES, EXTRACTED_AT)
 STAGED_COMPANY_COLUMNS = ("ticker", *PROFILE, EXTRACTED_AT)
 
+_ROWS_PER_TASK = 400_000
+
 
 class UnreadableValueError(ValueError):
     """Strict staging met text that isn't a value of its column's type."""
@@ -176,8 +178,19 @@ def stage_companies(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def price_observations(raw: DataFrame) -> DataFrame:
-    """What each extract said about each session: one typed row per ticker, date and stamp."""
-    return greatest_per_key(PRICE_LOG.readable_rows(raw), (*BAR_KEY, EXTRACTED_AT), BAR_VALUES)
+    """What each extract said about each session: one typed row per ticker, date and stamp.
+
+    The log is dealt by ticker and session, so work on a bar's history needs no further shuffle. An
+    extract has a hundred sessions, over which a hot symbol's rows spread. They travel as text, in
+    which a repeated bar compresses to little, and are parsed afterwards on all cores.
+    """
+    session = F.col("_session")
+    # Spark would size the tasks by shuffled bytes, which says little about rows packed this well.
+    tasks = max(raw.count() // _ROWS_PER_TASK, raw.sparkSession.sparkContext.defaultParallelism)
+    dated = raw.withColumn("_session", DATE_TEXT.parse("trade_date"))
+    dealt = dated.repartition(tasks, "symbol", session)
+    typed = PRICE_LOG.readable_rows(dealt, session).withColumn("trade_date", session)
+    return greatest_per_key(typed, (*BAR_KEY, EXTRACTED_AT), BAR_VALUES)
 
 
 def profile_observations(raw: DataFrame) -> DataFrame:

@@ -17,12 +17,12 @@ from quotemart.queries.common import bars, scratch_schema, scratch_table
 from quotemart.schemas import BAR_KEY
 from quotemart.session import run_together
 from quotemart.sources.feeds import DAILY, OVERVIEW
-from quotemart.sources.inputs import on_all_cores, read_raw
+from quotemart.sources.inputs import read_raw
 from quotemart.sources.scratch import materialize
 
 
 def _price_observations(spark: SparkSession, folder: str) -> DataFrame:
-    return price_observations(on_all_cores(read_raw(spark, folder, DAILY)))
+    return price_observations(read_raw(spark, folder, DAILY))
 
 
 def _session_log(spark: SparkSession, folder: str) -> Timeline:

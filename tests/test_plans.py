@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quotemart.operators import history
 from quotemart.operators.frames import join_summary
-from quotemart.operators.staging import stage_prices
+from quotemart.operators.staging import price_observations, stage_prices
+from quotemart.operators.timeline import Timeline
 from quotemart.plans.build import prepare
 from quotemart.plans.facts import fact_table
 from quotemart.plans.warehouse import Warehouse
@@ -16,7 +18,7 @@ from quotemart.queries.catalog import all_queries
 from quotemart.sources.feeds import DAILY
 from quotemart.sources.inputs import read_raw
 from quotemart.sources.tables import Schema
-from tests.builders import bars_of, day, price_history, tuples
+from tests.builders import at, bars_of, day, price_history, price_row, raw_prices, tuples
 
 
 @pytest.fixture
@@ -126,3 +128,20 @@ def test_a_table_has_buckets_only_while_its_rows_were_written_in_them(spark, tmp
     assert tuples(table.read()) == tuples(rows)
     assert "Exchange" not in final_plan(table.read().distinct())
     assert tuples(table.replace(rows.union(rows)).read().distinct()) == tuples(rows)
+
+
+def test_a_signal_looks_up_only_the_closes_that_changed_later(spark, monkeypatch):
+    rows = price_history("AAA", [10] * 60)
+    for close, stamp in ((40, "2026-06-02"), (10, "2026-06-03"), (10, "2026-06-04")):
+        rows.append(price_row("AAA", rows[59]["trade_date"], close, at(stamp)))
+    sizes, as_of = [], Timeline.as_of
+
+    def counted(timeline, probes, events, columns):
+        sizes.append((probes.count(), events.count()))
+        return as_of(timeline, probes, events, columns)
+
+    monkeypatch.setattr(Timeline, "as_of", counted)
+    signals = history.signals_as_known(price_observations(raw_prices(spark, rows)))
+    means = tuples(signals, "_extracted_at", "close_ma_30_session")
+    assert [mean for _, mean in means] == [10, 11, 10, 10]
+    assert sizes == [(2, 3)]
