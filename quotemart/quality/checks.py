@@ -79,14 +79,21 @@ class RowRule(Check):
 
 @dataclass(frozen=True)
 class UniqueKey(Check):
-    """No key occurs twice. A null isn't a value of a one-column key, but is part of longer ones."""
+    """No key occurs twice. A null isn't a value of a one-column key, but is part of longer ones.
+
+    ``wide`` keys are only shuffled if their hashes, which are much shorter, aren't all different.
+    """
 
     columns: tuple[str, ...]
+    wide: bool = False
 
     def violations(self, relations: Relations) -> DataFrame:
         rows = relations[self.relation]
         if len(self.columns) == 1:
             rows = rows.where(F.isnotnull(self.columns[0]))
+        if self.wide:
+            shared_hashes = rows.groupBy(F.xxhash64(*self.columns)).count().where("count > 1")
+            rows = rows.where(F.lit(not shared_hashes.isEmpty()))
         counts = rows.groupBy(*self.columns).agg(F.count("*").alias("occurrences"))
         return counts.where(F.col("occurrences") > 1)
 
@@ -155,9 +162,9 @@ def not_null(relation: str, *columns: str) -> list[RowRule]:
     return [RowRule(relation, NOT_NULL + name, f"`{name}` IS NOT NULL") for name in columns]
 
 
-def unique(relation: str, *columns: str) -> UniqueKey:
+def unique(relation: str, *columns: str, wide: bool = False) -> UniqueKey:
     """A check that the columns are a key of the relation."""
-    return UniqueKey(relation, f"unique:{','.join(columns)}", columns)
+    return UniqueKey(relation, f"unique:{','.join(columns)}", columns, wide)
 
 
 def accepted(

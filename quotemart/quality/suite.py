@@ -102,7 +102,7 @@ NOT_NULL_CHECKS = (
 KEY_CHECKS = (
     unique(STAGED_COMPANIES, "ticker"),
     unique(DIMENSION, "ticker"),
-    unique(PRICE_FACT, PRICE_KEY),
+    unique(PRICE_FACT, PRICE_KEY, wide=True),
     *(
         unique(relation, *BAR_KEY)
         for relation in (STAGED_PRICES, RETURNS, ROLLING, PRICE_FACT, PERFORMANCE, REPORT)

@@ -14,6 +14,7 @@ from quotemart.plans.build import prepare
 from quotemart.plans.facts import fact_table
 from quotemart.plans.warehouse import Warehouse
 from quotemart.quality.checks import CrossCheck, unique
+from quotemart.quality.suite import KEY_CHECKS
 from quotemart.queries.catalog import all_queries
 from quotemart.sources.feeds import DAILY
 from quotemart.sources.inputs import read_raw
@@ -145,3 +146,11 @@ def test_a_signal_looks_up_only_the_closes_that_changed_later(spark, monkeypatch
     means = tuples(signals, "_extracted_at", "close_ma_30_session")
     assert [mean for _, mean in means] == [10, 11, 10, 10]
     assert sizes == [(2, 3)]
+
+
+def test_price_keys_are_only_shuffled_if_some_may_repeat(spark, final_plan):
+    (check,) = (check for check in KEY_CHECKS if check.name == "unique:daily_price_key")
+    keys = spark.range(50).selectExpr("md5(string(id)) AS daily_price_key")
+    assert "Exchange" not in final_plan(check.violations({check.relation: keys}))
+    repeated = check.violations({check.relation: keys.union(keys.limit(3))})
+    assert tuples(repeated, "occurrences") == [(2,)] * 3
