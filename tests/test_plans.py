@@ -12,6 +12,7 @@ from quotemart.operators.staging import price_observations, stage_prices
 from quotemart.operators.timeline import Timeline
 from quotemart.plans.build import prepare
 from quotemart.plans.facts import fact_table
+from quotemart.plans.merges import upserted, with_new_tails
 from quotemart.plans.warehouse import Warehouse
 from quotemart.quality.checks import CrossCheck, unique
 from quotemart.quality.suite import KEY_CHECKS
@@ -154,3 +155,11 @@ def test_price_keys_are_only_shuffled_if_some_may_repeat(spark, final_plan):
     assert "Exchange" not in final_plan(check.violations({check.relation: keys}))
     repeated = check.violations({check.relation: keys.union(keys.limit(3))})
     assert tuples(repeated, "occurrences") == [(2,)] * 3
+
+
+def test_new_tails_replace_the_stored_ones_without_a_shuffle(spark, final_plan):
+    stored = spark.range(12).selectExpr("id % 3 AS ticker", "id AS position", "'old' AS origin")
+    tails = stored.where("ticker = 0 OR ticker = 1 AND id > 5").withColumn("origin", F.lit("new"))
+    merged = with_new_tails(stored, tails, ["ticker", "position"])
+    assert tuples(merged) == tuples(upserted(stored, tails, ["ticker", "position"]))
+    assert "hashpartitioning" not in final_plan(merged)
