@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.clock import utc
 from quotemart.functions.rows import names_that_hold
-from quotemart.operators.frames import union_all
+from quotemart.operators.frames import side_by_side, union_all
 from quotemart.operators.models import MARTS
 from quotemart.quality.checks import ERROR, RowRule, list_rule_failures
 from quotemart.quality.suite import full_suite
@@ -85,9 +85,9 @@ def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     compared = {n: kind for n, kind in new.dtypes if n not in (*BAR_KEY, *RECENCY_COLUMNS)}
     changed = names_that_hold({name: differs(name, kind) for name, kind in compared.items()})
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    columns = (*BAR_KEY, *compared)
     return (
-        old.select(*BAR_KEY, F.struct(*compared).alias("old"))
-        .join(new.select(*BAR_KEY, F.struct(*compared).alias("new")), list(BAR_KEY), "full")
+        side_by_side({"old": old.select(*columns), "new": new.select(*columns)}, BAR_KEY)
         .select(
             *BAR_KEY,
             change.alias("change"),

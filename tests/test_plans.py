@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemart.operators import history
-from quotemart.operators.frames import join_summary
+from quotemart.operators.frames import join_summary, side_by_side
 from quotemart.operators.staging import price_observations, stage_prices
 from quotemart.operators.timeline import Timeline
 from quotemart.plans.build import prepare
@@ -163,3 +163,15 @@ def test_new_tails_replace_the_stored_ones_without_a_shuffle(spark, final_plan):
     merged = with_new_tails(stored, tails, ["ticker", "position"])
     assert tuples(merged) == tuples(upserted(stored, tails, ["ticker", "position"]))
     assert "hashpartitioning" not in final_plan(merged)
+
+
+def test_stored_reports_are_compared_without_a_shuffle(final_plan):
+    assert "Exchange" not in final_plan("report_diff")
+
+
+def test_rows_side_by_side_are_those_of_a_full_join_also_for_null_and_repeated_keys(spark):
+    old = spark.range(9).selectExpr("nullif(id % 4, 0) AS key", "id")
+    new = spark.range(9).selectExpr("nullif(id % 4 + 2, 5) AS key", "id")
+    joined = old.join(new.toDF("key", "new_id"), "key", "full")
+    paired = side_by_side({"old": old, "new": new}, ["key"])
+    assert tuples(paired.selectExpr("key", "old.id", "new.id AS new_id")) == tuples(joined)
