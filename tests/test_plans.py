@@ -175,3 +175,8 @@ def test_rows_side_by_side_are_those_of_a_full_join_also_for_null_and_repeated_k
     joined = old.join(new.toDF("key", "new_id"), "key", "full")
     paired = side_by_side({"old": old, "new": new}, ["key"])
     assert tuples(paired.selectExpr("key", "old.id", "new.id AS new_id")) == tuples(joined)
+
+
+def test_the_log_is_compacted_in_one_shuffle(spark, awkward_folder, final_plan):
+    versions = history.bar_versions(price_observations(read_raw(spark, awkward_folder, DAILY)))
+    assert operators(final_plan(versions)).count("Exchange") == 1
