@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 
 from quotemart.functions.clock import utc
 from quotemart.operators import dashboard
-from quotemart.operators.metrics import with_metrics
 from quotemart.operators.models import PRICE_FACT, REPORT, derive_models
 from quotemart.operators.staging import PRICE_LOG, PROFILE_LOG, stage_companies, stage_prices
-from quotemart.plans.build import BuildResult, publish, record
+from quotemart.plans.build import BuildResult, measure, publish, record
 from quotemart.plans.facts import (
     fact_table,
     latest_stored_session,
@@ -44,7 +43,7 @@ def refresh_report(
     raw_prices = without_withdrawn(raw_prices, marts)
     bars, companies = run_together(
         warehouse.spark,
-        partial(materialize, with_metrics(stage_prices(raw_prices)), "bars"),
+        partial(measure, stage_prices(raw_prices)),
         partial(materialize, stage_companies(raw_profiles), "companies"),
     )
     models = derive_models(bars, companies, run_at)

@@ -13,11 +13,12 @@ from quotemart.operators.timeline import Timeline
 from quotemart.plans.build import prepare
 from quotemart.plans.facts import fact_table
 from quotemart.plans.merges import upserted, with_new_tails
+from quotemart.plans.serve import refresh_report
 from quotemart.plans.warehouse import Warehouse
 from quotemart.quality.checks import CrossCheck, unique
 from quotemart.quality.suite import KEY_CHECKS
 from quotemart.queries.catalog import all_queries
-from quotemart.sources.feeds import DAILY
+from quotemart.sources.feeds import DAILY, OVERVIEW
 from quotemart.sources.inputs import read_raw
 from quotemart.sources.tables import Schema
 from tests.builders import at, bars_of, day, price_history, price_row, raw_prices, tuples
@@ -180,3 +181,9 @@ def test_rows_side_by_side_are_those_of_a_full_join_also_for_null_and_repeated_k
 def test_the_log_is_compacted_in_one_shuffle(spark, awkward_folder, final_plan):
     versions = history.bar_versions(price_observations(read_raw(spark, awkward_folder, DAILY)))
     assert operators(final_plan(versions)).count("Exchange") == 1
+
+
+def test_a_refresh_keeps_its_bars_dealt_by_ticker(spark, awkward_folder, tmp_path, final_plan):
+    raw = (read_raw(spark, awkward_folder, feed) for feed in (DAILY, OVERVIEW))
+    bars = refresh_report(*raw, Warehouse(spark, str(tmp_path))).models["ticker_performance"]
+    assert "Exchange" not in final_plan(bars.groupBy("ticker", "trade_date").count())
