@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemart.operators import history
+from quotemart.operators.changes import changed_bars
 from quotemart.operators.frames import join_summary, side_by_side
 from quotemart.operators.staging import price_observations, stage_prices
 from quotemart.operators.timeline import Timeline
@@ -20,6 +21,7 @@ from quotemart.quality.suite import KEY_CHECKS
 from quotemart.queries.catalog import all_queries
 from quotemart.sources.feeds import DAILY, OVERVIEW
 from quotemart.sources.inputs import read_raw
+from quotemart.sources.scratch import materialize
 from quotemart.sources.tables import Schema
 from tests.builders import at, bars_of, day, price_history, price_row, raw_prices, tuples
 
@@ -187,3 +189,11 @@ def test_a_refresh_keeps_its_bars_dealt_by_ticker(spark, awkward_folder, tmp_pat
     raw = (read_raw(spark, awkward_folder, feed) for feed in (DAILY, OVERVIEW))
     bars = refresh_report(*raw, Warehouse(spark, str(tmp_path))).models["ticker_performance"]
     assert "Exchange" not in final_plan(bars.groupBy("ticker", "trade_date").count())
+
+
+def test_only_the_stored_bars_move_to_be_compared_with_staged_ones(spark, final_plan):
+    stored = materialize(bars_of(spark, price_history("AAA", [1, 2])), "stored")
+    changed = changed_bars(bars_of(spark, price_history("AAA", [1, 5, 6])), stored)
+    ran = operators(final_plan(changed))
+    assert ran.count("Exchange") == 3 and "Exchange" not in ran[: ran.index("Union")]
+    assert tuples(changed, "close_price") == [(5,), (6,)]
