@@ -197,3 +197,7 @@ def test_only_the_stored_bars_move_to_be_compared_with_staged_ones(spark, final_
     ran = operators(final_plan(changed))
     assert ran.count("Exchange") == 3 and "Exchange" not in ran[: ran.index("Union")]
     assert tuples(changed, "close_price") == [(5,), (6,)]
+
+
+def test_the_ages_of_restatements_take_one_shuffle_of_the_log_and_two_of_counts(final_plan):
+    assert operators(final_plan("restatement_ages")).count("Exchange") == 3
