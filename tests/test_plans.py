@@ -201,3 +201,9 @@ def test_only_the_stored_bars_move_to_be_compared_with_staged_ones(spark, final_
 
 def test_the_ages_of_restatements_take_one_shuffle_of_the_log_and_two_of_counts(final_plan):
     assert operators(final_plan("restatement_ages")).count("Exchange") == 3
+
+
+def test_restatements_take_one_shuffle_that_spreads_a_symbol_over_its_sessions(final_plan):
+    plan = final_plan("price_restatements")
+    assert operators(plan).count("Exchange") == 1
+    assert re.search(r"hashpartitioning\(symbol#\d+, _session#\d+", plan)
