@@ -7,28 +7,45 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.functions.windows import by_session, so_far
+from quotemart.functions.windows import by_session, earlier, so_far
 from quotemart.operators.frames import join_summary
 from quotemart.schemas import BAR_KEY, EXTRACTED_AT
 from quotemart.sources.scratch import materialize
 
 
 def stale_price_runs(bars: DataFrame, min_sessions: int = 5) -> DataFrame:
-    """Runs of sessions with the very same close, the mark of a halt or of a feed that is stuck."""
-    close = F.col("close_price")
+    """Runs of sessions with the very same close, the mark of a halt or of a feed that is stuck.
+
+    Nearly every bar is a run of its own, so grouping by run would hold them all in memory. Each
+    bar carries its run's start instead, and the last one reports the run.
+    """
+    close, history = F.col("close_price"), by_session()
+    traded = F.count_if(F.col("volume") > 0)
+    start = F.struct(
+        "trade_date",
+        F.count("*").over(earlier(history)).alias("sessions"),
+        traded.over(earlier(history)).alias("traded"),
+    )
     return (
-        bars.withColumn("moved", ~close.eqNullSafe(F.lag(close).over(by_session())))
-        .withColumn("run", F.count_if("moved").over(so_far(by_session())))
-        .where(close.isNotNull())
-        .groupBy("ticker", "run", "close_price")
-        .agg(
-            F.min("trade_date").alias("first_date"),
-            F.max("trade_date").alias("last_date"),
-            F.count("*").alias("sessions"),
-            F.count_if(F.col("volume") > 0).alias("sessions_with_volume"),
+        bars.withColumns(
+            {
+                "_start": F.when(~close.eqNullSafe(F.lag(close).over(history)), start),
+                "_is_last": ~close.eqNullSafe(F.lead(close).over(history)),
+                "_sessions": F.count("*").over(so_far(history)),
+                "_traded": traded.over(so_far(history)),
+            }
+        )
+        .withColumn("_start", F.last("_start", ignorenulls=True).over(so_far(history)))
+        .where(F.col("_is_last") & close.isNotNull())
+        .select(
+            "ticker",
+            "close_price",
+            F.col("_start.trade_date").alias("first_date"),
+            F.col("trade_date").alias("last_date"),
+            (F.col("_sessions") - F.col("_start.sessions")).alias("sessions"),
+            (F.col("_traded") - F.col("_start.traded")).alias("sessions_with_volume"),
         )
         .where(F.col("sessions") >= min_sessions)
-        .drop("run")
     )
 
 

@@ -17,6 +17,7 @@ from quotemart.plans.merges import upserted, with_new_tails
 from quotemart.plans.serve import refresh_report
 from quotemart.plans.warehouse import Warehouse
 from quotemart.quality.checks import CrossCheck, unique
+from quotemart.quality.diagnostics import stale_price_runs
 from quotemart.quality.suite import KEY_CHECKS
 from quotemart.queries.catalog import all_queries
 from quotemart.sources.feeds import DAILY, OVERVIEW
@@ -207,3 +208,12 @@ def test_restatements_take_one_shuffle_that_spreads_a_symbol_over_its_sessions(f
     plan = final_plan("price_restatements")
     assert operators(plan).count("Exchange") == 1
     assert re.search(r"hashpartitioning\(symbol#\d+, _session#\d+", plan)
+
+
+def test_stale_runs_are_found_without_a_table_of_all_runs(spark, final_plan):
+    rows = price_history("AAA", [1, 1, 2, None, None, 2, 2, 2])
+    rows[6]["volume"] = "0"
+    runs = stale_price_runs(bars_of(spark, rows), min_sessions=2)
+    ran = operators(final_plan(runs))
+    assert not re.search("Aggregate", " ".join(ran[: ran.index("Window")]))
+    assert tuples(runs, "close_price", "sessions", "sessions_with_volume") == [(1, 2, 2), (2, 3, 2)]
