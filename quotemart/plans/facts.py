@@ -114,7 +114,10 @@ def retract(
     stand_ins = price_fact(stage_prices(remaining), run_at)
 
     def swap(stored: DataFrame) -> DataFrame:
-        return stand_ins.unionByName(stored.join(affected, list(BAR_KEY), "left_anti"))
+        # The extracts are a hundred times fewer than their bars, so Spark can broadcast them.
+        gone = sources.toDF("_ticker", "_stamp")
+        is_affected = f"ticker = _ticker AND {EXTRACTED_AT} = _stamp AND trade_date IS NOT NULL"
+        return stand_ins.unionByName(stored.join(gone, F.expr(is_affected), "left_anti"))
 
     return write_merged(fact, affected, swap).publish()
 

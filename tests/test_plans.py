@@ -12,7 +12,7 @@ from quotemart.operators.frames import join_summary, side_by_side
 from quotemart.operators.staging import price_observations, stage_prices
 from quotemart.operators.timeline import Timeline
 from quotemart.plans.build import prepare
-from quotemart.plans.facts import fact_table
+from quotemart.plans.facts import fact_table, merge_price_log, retract
 from quotemart.plans.merges import upserted, with_new_tails
 from quotemart.plans.serve import refresh_report
 from quotemart.plans.warehouse import Warehouse
@@ -217,3 +217,18 @@ def test_stale_runs_are_found_without_a_table_of_all_runs(spark, final_plan):
     ran = operators(final_plan(runs))
     assert not re.search("Aggregate", " ".join(ran[: ran.index("Window")]))
     assert tuples(runs, "close_price", "sessions", "sessions_with_volume") == [(1, 2, 2), (2, 3, 2)]
+
+
+def test_a_retraction_drops_stored_rows_by_extract(spark, tmp_path, monkeypatch, final_plan):
+    raw = raw_prices(spark, price_history("AAA", [1, 2]) + price_history("BBB", [3]))
+    fact = merge_price_log(fact_table(Schema(spark, str(tmp_path), "marts"), "fact", "month"), raw)
+    plans, write = [], fact.write
+
+    def explained(rows, replacing):
+        plans.append(final_plan(rows))
+        return write(rows, replacing)
+
+    monkeypatch.setattr(fact, "write", explained)
+    assert tuples(retract(fact, raw, raw.where("symbol = 'AAA'")).read(), "ticker") == [("BBB",)]
+    keys = re.findall(r"Left keys (.*)\n.*\nJoin type: LeftAnti", plans[0])
+    assert keys and not any("trade_date" in key for key in keys)
