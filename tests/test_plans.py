@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quotemart.operators import history
 from quotemart.operators.changes import changed_bars
 from quotemart.operators.frames import join_summary, side_by_side
+from quotemart.operators.marts import price_fact
 from quotemart.operators.staging import price_observations, stage_prices
 from quotemart.operators.timeline import Timeline
 from quotemart.plans.build import prepare
@@ -20,6 +21,7 @@ from quotemart.quality.checks import CrossCheck, unique
 from quotemart.quality.diagnostics import stale_price_runs
 from quotemart.quality.suite import KEY_CHECKS
 from quotemart.queries.catalog import all_queries
+from quotemart.queries.common import scratch_fact
 from quotemart.sources.feeds import DAILY, OVERVIEW
 from quotemart.sources.inputs import read_raw
 from quotemart.sources.scratch import materialize
@@ -232,3 +234,9 @@ def test_a_retraction_drops_stored_rows_by_extract(spark, tmp_path, monkeypatch,
     assert tuples(retract(fact, raw, raw.where("symbol = 'AAA'")).read(), "ticker") == [("BBB",)]
     keys = re.findall(r"Left keys (.*)\n.*\nJoin type: LeftAnti", plans[0])
     assert keys and not any("trade_date" in key for key in keys)
+
+
+def test_a_first_merge_writes_the_fact_where_it_was_staged(spark, awkward_folder, final_plan):
+    fact = scratch_fact(spark, "fact")
+    rows = price_fact(stage_prices(read_raw(spark, awkward_folder, DAILY)))
+    assert "rangepartitioning" not in final_plan(fact.partitioning.arrange(rows))
