@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.prices import SESSIONS_PER_YEAR
+from quotemart.schemas import BAR_KEY
 
 
-def _smoothed(values: Column, weight: float) -> Column:
-    """An array in which each value moves the level ``weight`` of its way; nulls leave it be."""
+def _smoothed(rows: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """Columns in which each value moves its ticker's level by a weight; nulls leave it be."""
 
-    @F.pandas_udf("array<double>")
-    def smooth(histories: pd.Series) -> pd.Series:
-        return histories.map(
-            lambda history: pd.Series(history, dtype=float)
-            .ewm(alpha=weight, adjust=False, ignore_na=True)
-            .mean()
-            .to_numpy()
-        )
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = []
+        for batch in filter(len, batches):
+            levels = pa.Table.from_batches([*carried, batch])
+            tickers, _ = pd.factorize(levels["ticker"].to_pandas())
+            for name, weight in weights.items():
+                histories = levels[name].to_pandas().groupby(tickers)
+                means = histories.ewm(alpha=weight, adjust=False, ignore_na=True).mean()
+                column = pa.array(means.droplevel(0).sort_index())
+                levels = levels.set_column(levels.column_names.index(name), name, column)
+            (done,) = levels.slice(len(carried)).combine_chunks().to_batches()
+            carried = [done.slice(len(done) - 1).cast(batch.schema)]
+            yield done
 
-    return smooth(values)
+    in_order = rows.repartition("ticker").sortWithinPartitions(*BAR_KEY)
+    return in_order.mapInArrow(smooth, rows.schema.toNullable())
 
 
 def exponential_trend(
@@ -29,24 +39,18 @@ def exponential_trend(
 ) -> DataFrame:
     """Exponential moving averages of the close and an exponentially weighted volatility.
 
-    The recursion reaches back to a ticker's first bar, which no window frame can express. Each
-    history, at most one entry per date, is smoothed as an array and unpacked again.
+    The recursion reaches back to a ticker's first bar, which no window frame can express. The bars
+    stream through Python in date order, one batch at a time, and each batch starts from the last
+    levels of the one before. Memory depends on neither the number nor the length of the histories.
     """
-    session = F.struct(
-        "trade_date",
-        F.col("close_price").cast("double").alias("close"),
-        (F.col("daily_return") * F.col("daily_return")).alias("square"),
+    averages = {f"ema_{span}": 2 / (span + 1) for span in spans}
+    values = returns.select(
+        *BAR_KEY,
+        *(F.col("close_price").cast("double").alias(name) for name in averages),
+        (F.col("daily_return") * F.col("daily_return")).alias("variance"),
     )
-    histories = returns.groupBy("ticker").agg(F.sort_array(F.collect_list(session)).alias("bars"))
-    averages = {f"ema_{span}": _smoothed(F.col("bars.close"), 2 / (span + 1)) for span in spans}
-    series = {
-        "trade_date": F.col("bars.trade_date"),
-        **averages,
-        "variance": _smoothed(F.col("bars.square"), 1 - decay),
-    }
     return (
-        histories.withColumns(series)
-        .select("ticker", F.inline(F.arrays_zip(*series)))
+        _smoothed(values, {**averages, "variance": 1 - decay})
         .withColumn("ewma_volatility", F.sqrt(F.col("variance") * SESSIONS_PER_YEAR))
         .drop("variance")
     )

@@ -10,6 +10,8 @@ from quotemart.operators import history
 from quotemart.operators.changes import changed_bars
 from quotemart.operators.frames import join_summary, side_by_side
 from quotemart.operators.marts import price_fact
+from quotemart.operators.metrics import daily_returns
+from quotemart.operators.smoothing import exponential_trend
 from quotemart.operators.staging import price_observations, stage_prices
 from quotemart.operators.timeline import Timeline
 from quotemart.plans.build import prepare
@@ -26,7 +28,7 @@ from quotemart.sources.feeds import DAILY, OVERVIEW
 from quotemart.sources.inputs import read_raw
 from quotemart.sources.scratch import materialize
 from quotemart.sources.tables import Schema
-from tests.builders import at, bars_of, day, price_history, price_row, raw_prices, tuples
+from tests.builders import at, bars_of, by_date, day, price_history, price_row, raw_prices, tuples
 
 
 @pytest.fixture
@@ -240,3 +242,15 @@ def test_a_first_merge_writes_the_fact_where_it_was_staged(spark, awkward_folder
     fact = scratch_fact(spark, "fact")
     rows = price_fact(stage_prices(read_raw(spark, awkward_folder, DAILY)))
     assert "rangepartitioning" not in final_plan(fact.partitioning.arrange(rows))
+
+
+def test_histories_are_smoothed_in_batches_of_bars_whose_size_changes_nothing(spark, final_plan):
+    rows = price_history("AAA", [None, None, 4, None, 8, 2, 2]) + price_history("BBB", [None, 1, 3])
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    whole, in_pairs = (
+        exponential_trend(daily_returns(bars_of(own, rows)), spans=(3,)) for own in (spark, session)
+    )
+    assert "collect_list" not in final_plan(in_pairs)
+    assert by_date(in_pairs, "ema_3") == [None, None, 4, 4, 6, 4, 3, None, 1, 2]
+    assert tuples(in_pairs) == tuples(whole)
