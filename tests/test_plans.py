@@ -15,7 +15,7 @@ from quotemart.operators.smoothing import exponential_trend
 from quotemart.operators.staging import price_observations, stage_prices
 from quotemart.operators.timeline import Timeline
 from quotemart.plans.build import prepare
-from quotemart.plans.facts import fact_table, merge_price_log, retract
+from quotemart.plans.facts import fact_table, merge_bars, merge_price_log, retract
 from quotemart.plans.merges import upserted, with_new_tails
 from quotemart.plans.serve import refresh_report
 from quotemart.plans.warehouse import Warehouse
@@ -254,3 +254,10 @@ def test_histories_are_smoothed_in_batches_of_bars_whose_size_changes_nothing(sp
     assert "collect_list" not in final_plan(in_pairs)
     assert by_date(in_pairs, "ema_3") == [None, None, 4, 4, 6, 4, 3, None, 1, 2]
     assert tuples(in_pairs) == tuples(whole)
+
+
+def test_a_later_merge_rewrites_its_months_without_dealing_them_anew(spark, final_plan):
+    bars = bars_of(spark, price_history("AAA", range(40)))
+    fact = merge_bars(scratch_fact(spark, "fact"), bars, cutoff=None)
+    merged = upserted(fact.read(), price_fact(bars.where("close_price > 35")), ["daily_price_key"])
+    assert "rangepartitioning" not in final_plan(fact.partitioning.arrange(merged))
