@@ -23,7 +23,7 @@ from quotemart.quality.checks import CrossCheck, unique
 from quotemart.quality.diagnostics import stale_price_runs
 from quotemart.quality.suite import KEY_CHECKS
 from quotemart.queries.catalog import all_queries
-from quotemart.queries.common import scratch_fact
+from quotemart.queries.common import report, scratch_fact
 from quotemart.sources.feeds import DAILY, OVERVIEW
 from quotemart.sources.inputs import read_raw
 from quotemart.sources.scratch import materialize
@@ -261,3 +261,8 @@ def test_a_later_merge_rewrites_its_months_without_dealing_them_anew(spark, fina
     fact = merge_bars(scratch_fact(spark, "fact"), bars, cutoff=None)
     merged = upserted(fact.read(), price_fact(bars.where("close_price > 35")), ["daily_price_key"])
     assert "rangepartitioning" not in final_plan(fact.partitioning.arrange(merged))
+
+
+def test_the_report_deals_its_typed_bars_by_ticker_alone(spark, awkward_folder, final_plan):
+    plan = final_plan(report(spark, awkward_folder))
+    assert not re.search(r"hashpartitioning\(ticker#\d+, trade_date", plan)
