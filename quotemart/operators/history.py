@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemart.functions.clock import utc_date
 from quotemart.functions.rows import names_that_hold, once
 from quotemart.functions.windows import so_far, whole
-from quotemart.operators.frames import greatest_per_key
+from quotemart.operators.frames import greatest_per_key, join_summary
 from quotemart.operators.metrics import DAILY_TREND, closing_trend, with_metrics
 from quotemart.operators.timeline import SLICE, SLICE_ROWS, Timeline
 from quotemart.schemas import (
@@ -187,7 +187,10 @@ def _last_known_sessions(extracts: DataFrame, sessions: DataFrame) -> DataFrame:
     newest_first = F.sort_array(F.collect_list(entry), asc=False)
     calendars = sessions.groupBy("ticker").agg(newest_first.alias("calendar"))
     slice_extracts = SLICE_ROWS // DAILY_TREND.bars_needed
-    extracts = TICKER_LOG.fitted_to(extracts, slice_rows=slice_extracts).sliced(extracts)
+    # Every slice gets a copy of the calendar, so only tickers with many extracts have several.
+    slices = extracts.groupBy("ticker").agg(F.ceil(F.count("*") / slice_extracts).alias("slices"))
+    own_slice = F.pmod(F.xxhash64(EXTRACTED_AT), F.col("slices"))
+    extracts = join_summary(extracts, slices, ["ticker"]).withColumn(SLICE, own_slice)
     calendar_per_slice = extracts.select("ticker", SLICE).distinct().join(calendars, "ticker")
     known = F.filter("calendar", lambda session: session["first_seen"] <= F.col(EXTRACTED_AT))
     return (
