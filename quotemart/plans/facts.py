@@ -110,7 +110,9 @@ def retract(
     affected = fact.read().join(sources, sources.columns, "left_semi").select(*BAR_KEY)
     # A readable date has one spelling, so raw rows can be picked before anything is parsed.
     sessions = affected.selectExpr("ticker AS symbol", "string(trade_date) AS trade_date")
-    remaining = without_withdrawn(raw.join(sessions, sessions.columns, "left_semi"), fact.schema)
+    # The symbols are few enough to broadcast, which keeps the rest of the log out of the shuffle.
+    own = raw.join(withdrawn.read().select("symbol"), "symbol", "left_semi")
+    remaining = without_withdrawn(own.join(sessions, sessions.columns, "left_semi"), fact.schema)
     stand_ins = price_fact(stage_prices(remaining), run_at)
 
     def swap(stored: DataFrame) -> DataFrame:
