@@ -18,6 +18,7 @@ from quotemart.functions.clock import instant
 from quotemart.functions.parsing import COUNT_TEXT, DATE_TEXT, MONEY_TEXT, TextType
 from quotemart.functions.rows import all_of, once
 from quotemart.operators.frames import greatest_per_key
+from quotemart.operators.repeats import with_all_stamps
 from quotemart.schemas import (
     BAR_KEY,
     BAR_VALUES,
@@ -177,19 +178,26 @@ def stage_companies(raw: DataFrame, strict: bool = False) -> DataFrame:
     return newest.select(*STAGED_COMPANY_COLUMNS)
 
 
-def price_observations(raw: DataFrame) -> DataFrame:
+def price_observations(raw: DataFrame, fold_first: bool = False) -> DataFrame:
     """What each extract said about each session: one typed row per ticker, date and stamp.
 
     The log is dealt by ticker and session, so work on a bar's history needs no further shuffle. An
     extract has a hundred sessions, over which a hot symbol's rows spread. They travel as text, in
     which a repeated bar compresses to little, and are parsed afterwards on all cores.
+
+    ``fold_first`` has Python workers fold repeated rows as they are read. Such a bar then travels
+    and is parsed once, with the list of its stamps.
     """
     session = F.col("_session")
     # Spark would size the tasks by shuffled bytes, which says little about rows packed this well.
     tasks = max(raw.count() // _ROWS_PER_TASK, raw.sparkSession.sparkContext.defaultParallelism)
+    if fold_first:
+        raw = with_all_stamps(raw.select(*PRICE_LOG.names, EXTRACTED_AT))
     dated = raw.withColumn("_session", DATE_TEXT.parse("trade_date"))
     dealt = dated.repartition(tasks, "symbol", session)
     typed = PRICE_LOG.readable_rows(dealt, session).withColumn("trade_date", session)
+    if fold_first:
+        typed = typed.withColumn(EXTRACTED_AT, F.explode(EXTRACTED_AT))
     return greatest_per_key(typed, (*BAR_KEY, EXTRACTED_AT), BAR_VALUES)
 
 

@@ -44,7 +44,8 @@ def raw_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The daily log stored as one row per version of each bar, with unreadable rows aside."""
     raw = read_raw(spark, folder, DAILY)
     compacted = scratch_table(spark, "bar_versions")
-    versions = history.bar_versions(_price_observations(spark, folder), _session_log(spark, folder))
+    observations = price_observations(raw, fold_first=True)
+    versions = history.bar_versions(observations, _session_log(spark, folder))
     run_together(
         spark,
         partial(compacted.replace, versions),

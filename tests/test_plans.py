@@ -266,3 +266,11 @@ def test_a_later_merge_rewrites_its_months_without_dealing_them_anew(spark, fina
 def test_the_report_deals_its_typed_bars_by_ticker_alone(spark, awkward_folder, final_plan):
     plan = final_plan(report(spark, awkward_folder))
     assert not re.search(r"hashpartitioning\(ticker#\d+, trade_date", plan)
+
+
+def test_a_folded_log_is_compacted_with_every_observation(spark, awkward_folder, final_plan):
+    raw = read_raw(spark, awkward_folder, DAILY)
+    folded = price_observations(raw, fold_first=True)
+    ran = operators(final_plan(history.bar_versions(folded)))
+    assert ran.count("Exchange") == 1 and "MapInArrow" in ran[ran.index("Exchange") :]
+    assert tuples(folded) == tuples(price_observations(raw))
