@@ -193,8 +193,14 @@ def price_observations(raw: DataFrame, fold_first: bool = False) -> DataFrame:
     tasks = max(raw.count() // _ROWS_PER_TASK, raw.sparkSession.sparkContext.defaultParallelism)
     if fold_first:
         raw = with_all_stamps(raw.select(*PRICE_LOG.names, EXTRACTED_AT))
-    dated = raw.withColumn("_session", DATE_TEXT.parse("trade_date"))
-    dealt = dated.repartition(tasks, "symbol", session)
+    # The date is read here, so its text need not travel nor be read again.
+    dealt = (
+        raw.select("*", once(_session=DATE_TEXT.parse("trade_date")))
+        .where(F.isnull("trade_date") | session.isNotNull())
+        .drop("trade_date")
+        .repartition(tasks, "symbol", session)
+        .withColumn("trade_date", F.lit(None).cast("string"))
+    )
     typed = PRICE_LOG.readable_rows(dealt, session).withColumn("trade_date", session)
     if fold_first:
         typed = typed.withColumn(EXTRACTED_AT, F.explode(EXTRACTED_AT))

@@ -274,3 +274,13 @@ def test_a_folded_log_is_compacted_with_every_observation(spark, awkward_folder,
     ran = operators(final_plan(history.bar_versions(folded)))
     assert ran.count("Exchange") == 1 and "MapInArrow" in ran[ran.index("Exchange") :]
     assert tuples(folded) == tuples(price_observations(raw))
+
+
+def test_the_text_of_a_date_stays_out_of_the_shuffle_of_observations(spark, final_plan):
+    # Made-up dates: a real one, an impossible one and a missing one.
+    dates = enumerate(("2026-01-05", "2026-02-30", None))
+    rows = [price_row("AAA", text, close) | {"trade_date": text} for close, text in dates]
+    observations = price_observations(raw_prices(spark, rows))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", final_plan(observations))
+    assert shuffled and not any("trade_date" in columns for columns in shuffled)
+    assert tuples(observations, "trade_date", "close_price") == [(day("2026-01-05"), 0), (None, 2)]
