@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.functions.clock import instant
@@ -178,7 +178,9 @@ def stage_companies(raw: DataFrame, strict: bool = False) -> DataFrame:
     return newest.select(*STAGED_COMPANY_COLUMNS)
 
 
-def price_observations(raw: DataFrame, fold_first: bool = False) -> DataFrame:
+def price_observations(
+    raw: DataFrame, fold_first: bool = False, only_reworded: bool = False
+) -> DataFrame:
     """What each extract said about each session: one typed row per ticker, date and stamp.
 
     The log is dealt by ticker and session, so work on a bar's history needs no further shuffle. An
@@ -187,6 +189,9 @@ def price_observations(raw: DataFrame, fold_first: bool = False) -> DataFrame:
 
     ``fold_first`` has Python workers fold repeated rows as they are read. Such a bar then travels
     and is parsed once, with the list of its stamps.
+
+    ``only_reworded`` leaves out, unparsed, the sessions whose rows all have the same text. None of
+    them can hold a restatement.
     """
     session = F.col("_session")
     # Spark would size the tasks by shuffled bytes, which says little about rows packed this well.
@@ -201,6 +206,10 @@ def price_observations(raw: DataFrame, fold_first: bool = False) -> DataFrame:
         .repartition(tasks, "symbol", session)
         .withColumn("trade_date", F.lit(None).cast("string"))
     )
+    if only_reworded:
+        text, own = F.struct(*RAW_BAR_VALUES), Window.partitionBy("symbol", session)
+        reworded = F.min(text).over(own) != F.max(text).over(own)
+        dealt = dealt.withColumn("_reworded", reworded).where("_reworded")
     typed = PRICE_LOG.readable_rows(dealt, session).withColumn("trade_date", session)
     if fold_first:
         typed = typed.withColumn(EXTRACTED_AT, F.explode(EXTRACTED_AT))

@@ -32,7 +32,8 @@ def _session_log(spark: SparkSession, folder: str) -> Timeline:
 
 def price_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Every time the service changed a bar that it had reported before."""
-    return history.restatements(_price_observations(spark, folder), _session_log(spark, folder))
+    observations = price_observations(read_raw(spark, folder, DAILY), only_reworded=True)
+    return history.restatements(observations, _session_log(spark, folder))
 
 
 def restatement_ages(spark: SparkSession, folder: str) -> DataFrame:

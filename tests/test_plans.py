@@ -284,3 +284,23 @@ def test_the_text_of_a_date_stays_out_of_the_shuffle_of_observations(spark, fina
     shuffled = re.findall(r"\) Exchange\nInput (.*)", final_plan(observations))
     assert shuffled and not any("trade_date" in columns for columns in shuffled)
     assert tuples(observations, "trade_date", "close_price") == [(day("2026-01-05"), 0), (None, 2)]
+
+
+def test_restatements_are_sought_only_in_sessions_whose_text_changed(spark):
+    early, late = at("2026-01-06"), at("2026-01-07")
+    rows = [
+        price_row(symbol, "2026-01-05", 1, stamp) | fields
+        for symbol, reports in {
+            "SAME": ({}, {}),
+            "SPELT": ({}, {"close": "1.00"}),
+            "MOVED": ({}, {"volume": "7"}),
+            "GAP": ({"open": None}, {"high": None}),
+        }.items()
+        for stamp, fields in zip((early, late), reports)
+    ]
+    raw = raw_prices(spark, rows * 2)
+    reworded = price_observations(raw, only_reworded=True)
+    assert set(tuples(reworded, "ticker")) == {("SPELT",), ("MOVED",), ("GAP",)}
+    found = tuples(history.restatements(reworded))
+    assert found == tuples(history.restatements(price_observations(raw)))
+    assert [row[0] for row in found] == ["GAP", "MOVED"]
