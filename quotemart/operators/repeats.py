@@ -27,6 +27,11 @@ def with_all_stamps(log: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
     return _folded(log, "list", schema, chunk_bytes)
 
 
+def with_newest_stamp(log: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """As ``with_all_stamps``, but each row keeps only the newest of its stamps."""
+    return _folded(log, "max", log.schema, chunk_bytes)
+
+
 def _folded(log: DataFrame, aggregate: str, schema: StructType, chunk_bytes: int) -> DataFrame:
     content = [name for name in log.columns if name != EXTRACTED_AT]
     names = log.columns

@@ -18,7 +18,7 @@ from quotemart.functions.clock import instant
 from quotemart.functions.parsing import COUNT_TEXT, DATE_TEXT, MONEY_TEXT, TextType
 from quotemart.functions.rows import all_of, once
 from quotemart.operators.frames import greatest_per_key
-from quotemart.operators.repeats import with_all_stamps
+from quotemart.operators.repeats import with_all_stamps, with_newest_stamp
 from quotemart.schemas import (
     BAR_KEY,
     BAR_VALUES,
@@ -142,16 +142,23 @@ def newest_bars(typed: DataFrame) -> DataFrame:
     return bars.select(*STAGED_PRICE_COLUMNS)
 
 
-def stage_prices(raw: DataFrame, strict: bool = False, since: date | None = None) -> DataFrame:
+def stage_prices(
+    raw: DataFrame, strict: bool = False, since: date | None = None, fold_first: bool = False
+) -> DataFrame:
     """One bar per ticker and session: the newest readable row of the daily log.
 
     ``since`` keeps only sessions from that date on. Readable dates sort like their text, so the
     filter goes to the Parquet scan.
+
+    ``fold_first`` has Python workers fold repeated rows as they are read, so that one shuffle by
+    ticker does for two. It suits plans that read the bars once, since each reader parses them anew.
     """
     if strict:
         PRICE_LOG.require_readable(raw)
     if since:
         raw = raw.where(F.col("trade_date") >= since.isoformat())
+    if fold_first:
+        raw = with_newest_stamp(raw.select(*PRICE_LOG.names, EXTRACTED_AT)).repartition("symbol")
     return newest_bars(PRICE_LOG.sightings(raw))
 
 

@@ -77,7 +77,7 @@ def merge_price_log(
     ticker, wait for ``repair_price_fact`` or a full refresh. Withdrawn extracts stay out.
     """
     cutoff = None if full_refresh else merge_cutoff(fact, lookback_days)
-    bars = stage_prices(without_withdrawn(raw, fact.schema), since=cutoff)
+    bars = stage_prices(without_withdrawn(raw, fact.schema), since=cutoff, fold_first=True)
     return merge_bars(fact, bars, cutoff, run_at)
 
 

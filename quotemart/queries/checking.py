@@ -124,7 +124,7 @@ def metric_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_marts_agree(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions on which the merged price fact and the rebuilt performance fact disagree."""
-    performance = performance_fact(with_metrics(bars(spark, folder)), RUN_AT)
+    performance = performance_fact(with_metrics(bars(spark, folder, fold_first=True)), RUN_AT)
     return suite.disagreeing_closes(twice_merged_fact(spark, folder).read(), performance)
 
 

@@ -304,3 +304,26 @@ def test_restatements_are_sought_only_in_sessions_whose_text_changed(spark):
     found = tuples(history.restatements(reworded))
     assert found == tuples(history.restatements(price_observations(raw)))
     assert [row[0] for row in found] == ["GAP", "MOVED"]
+
+
+def test_a_folded_log_is_staged_in_one_shuffle_to_the_same_bars(spark, awkward_folder, final_plan):
+    raw = read_raw(spark, awkward_folder, DAILY)
+    bars = stage_prices(raw, fold_first=True)
+    assert operators(final_plan(bars)).count("Exchange") == 1
+    assert tuples(bars) == tuples(stage_prices(raw))
+
+
+def test_the_facts_are_compared_after_one_shuffle_of_the_log_each(
+    spark, awkward_folder, monkeypatch, final_plan
+):
+    fact = scratch_fact(spark, "fact")
+    plans, write = [final_plan("check_marts_agree")], fact.write
+
+    def explained(rows):
+        plans.append(final_plan(rows))
+        return write(rows)
+
+    monkeypatch.setattr(fact, "write", explained)
+    merge_price_log(fact, read_raw(spark, awkward_folder, DAILY))
+    assert operators(plans[1]).count("Exchange") == 1
+    assert not re.search(r"hashpartitioning\(symbol#\d+, trade_date", "".join(plans))

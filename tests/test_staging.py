@@ -2,6 +2,7 @@ from decimal import Decimal
 
 import pytest
 
+from quotemart.operators.repeats import with_newest_stamp
 from quotemart.operators.staging import (
     PRICE_LOG,
     UnreadableValueError,
@@ -119,3 +120,12 @@ def test_a_finished_week_replaces_the_unfinished_one(spark):
     rows = [price_row("AAA", "2026-01-07", 10, EARLY), price_row("AAA", "2026-01-11", 11, LATE)]
     weeks = stage_weekly_prices(raw_prices(spark, rows))
     assert tuples(weeks, "week_start", "close_price") == [(day("2026-01-05"), 11)]
+
+
+def test_repeats_are_folded_one_chunk_at_a_time(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    rows = [price_row("AAA", "2026-01-05", None, stamp) for stamp in (LATE, EARLY, EARLY)]
+    log = raw_prices(session, rows).coalesce(1)
+    assert tuples(with_newest_stamp(log), "close", "_extracted_at") == [(None, LATE)]
+    assert tuples(with_newest_stamp(log, chunk_bytes=1), "_extracted_at") == [(EARLY,), (LATE,)]
