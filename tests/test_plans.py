@@ -16,7 +16,7 @@ from quotemart.operators.staging import price_observations, stage_prices
 from quotemart.operators.timeline import Timeline
 from quotemart.plans.build import prepare
 from quotemart.plans.facts import fact_table, merge_bars, merge_price_log, retract
-from quotemart.plans.merges import upserted, with_new_tails
+from quotemart.plans.merges import upserted, with_new_tails, with_recent_sessions
 from quotemart.plans.serve import refresh_report
 from quotemart.plans.warehouse import Warehouse
 from quotemart.quality.checks import CrossCheck, unique
@@ -327,3 +327,18 @@ def test_the_facts_are_compared_after_one_shuffle_of_the_log_each(
     merge_price_log(fact, read_raw(spark, awkward_folder, DAILY))
     assert operators(plans[1]).count("Exchange") == 1
     assert not re.search(r"hashpartitioning\(symbol#\d+, trade_date", "".join(plans))
+
+
+def test_a_merge_joins_only_the_sessions_that_both_sides_can_have(spark):
+    def sessions(first, end, origin):
+        dates = spark.range(first, end).selectExpr("id", "date_from_unix_date(id) AS trade_date")
+        return dates.withColumn("origin", F.lit(origin))
+
+    stored, rows = sessions(0, 10, "old"), sessions(7, 15, "new").where("id != 8")
+    for new in (rows, rows.limit(0)):
+        merged = with_recent_sessions(stored, new, ["id"])
+        assert tuples(merged) == tuples(upserted(stored, new, ["id"]))
+    # Under a key that all rows share, exactly the stored rows that reach the join are lost.
+    alike = (side.withColumn("key", F.lit(0)) for side in (stored, rows))
+    unjoined = with_recent_sessions(*alike, ["key"]).where("origin = 'old'")
+    assert tuples(unjoined, "id") == [(n,) for n in range(7)]
