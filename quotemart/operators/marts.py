@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,13 +55,17 @@ def latest_session(bars: DataFrame) -> Column:
     return bars.where(F.isnotnull("ticker")).agg(newest).scalar()
 
 
-def ticker_report(performance: DataFrame, companies: DataFrame) -> DataFrame:
+def ticker_report(
+    performance: DataFrame, companies: DataFrame, latest: date | None = None
+) -> DataFrame:
     """The flat dashboard table: performance with company attributes, a label and recency.
 
     Tickers without a profile drop out, but their sessions still count for the latest date. The
-    dimension grows with the market, so Spark chooses the join from its measured size.
+    dimension grows with the market, so Spark chooses the join from its measured size. A caller
+    who knows the ``latest`` date saves a pass over the performance rows.
     """
-    days_behind = F.datediff(latest_session(performance), "trade_date").cast("bigint")
+    last_date = F.lit(latest) if latest else latest_session(performance)
+    days_behind = F.datediff(last_date, "trade_date").cast("bigint")
     return (
         performance.withColumn("days_from_latest", days_behind)
         .join(companies.select("ticker", *PROFILE), "ticker")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -55,6 +56,10 @@ ROLLING_COLUMNS = (
 # Holds the total of one price per date over ten thousand years, and its differences stay exact.
 _RUNNING_TOTAL = DecimalType(MONEY.precision + 8, MONEY.scale)
 
+# A price's last place, and the amount up to which a double tells those places apart with ease.
+_UNIT = Decimal(1).scaleb(-MONEY.scale)
+_EXACT_AS_DOUBLE = 10 ** (15 - MONEY.scale)
+
 
 @dataclass(frozen=True)
 class TrendSpec:
@@ -167,12 +172,21 @@ def _trailing_mean(length: int, history: WindowSpec) -> Column:
 
 
 def _mean(total: Column, closes: Column, length: int) -> Column:
-    """The casts keep enough digits in the quotient for its ninth place to be right."""
-    digits = len(str(length))
-    return F.try_divide(
+    """The quotient to nine places, half away from zero.
+
+    Dividing decimals is slow, so everyday totals are divided as whole numbers of their last place.
+    For the others, the casts keep enough digits in the quotient for its ninth place to be right.
+    """
+    digits, amount = len(str(length)), total.cast("double")
+    units = F.rint(amount * 10**MONEY.scale).cast("bigint")
+    rounded = F.call_function("div", 2 * units + closes, 2 * closes)
+    everyday = rounded.cast(DecimalType(18, 0)) * F.lit(_UNIT)
+    general = F.try_divide(
         total.cast(DecimalType(MONEY.precision + digits, MONEY.scale)),
         closes.cast(DecimalType(digits, 0)),
     ).cast(MONEY)
+    is_everyday = (amount > 0) & (amount < _EXACT_AS_DOUBLE)
+    return F.when(is_everyday, everyday.cast(MONEY)).otherwise(general)
 
 
 def closing_trend(bars: DataFrame, keys: Sequence[str], spec: TrendSpec = DAILY_TREND) -> DataFrame:
@@ -204,7 +218,10 @@ def closing_trend(bars: DataFrame, keys: Sequence[str], spec: TrendSpec = DAILY_
 
 def with_metrics(bars: DataFrame) -> DataFrame:
     """Bars with every column of the returns and rolling-window models."""
-    return with_trend(with_returns(bars))
+    # Every window decodes and encodes each wide decimal of a row, but copies a struct as it is.
+    unused = [name for name in PRICES if name in bars.columns and name != "close_price"]
+    measured = with_trend(with_returns(bars.withColumn("_prices", F.struct(*unused))))
+    return measured.withColumns({name: F.col("_prices")[name] for name in unused}).drop("_prices")
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:

@@ -162,6 +162,21 @@ def stage_prices(
     return newest_bars(PRICE_LOG.sightings(raw))
 
 
+def latest_staged_session(raw: DataFrame) -> date | None:
+    """The greatest date among the tickers' bars in ``stage_prices``, without staging them.
+
+    Only the rows of the log's last date are parsed, unless none of them is readable.
+    """
+    dates = raw.select("trade_date").distinct().select(once(day=DATE_TEXT.parse("trade_date")))
+    last = dates.agg(F.max("day")).first()[0]
+
+    def latest(rows: DataFrame) -> date | None:
+        readable = PRICE_LOG.sightings(rows).where(F.isnotnull("ticker"))
+        return readable.agg(F.max("trade_date")).first()[0]
+
+    return last and (latest(raw.where(F.col("trade_date") == last.isoformat())) or latest(raw))
+
+
 def stage_weekly_prices(raw: DataFrame, strict: bool = False) -> DataFrame:
     """One bar per ticker and Monday-based week.
 

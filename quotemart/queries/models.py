@@ -7,14 +7,19 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemart.operators import marts, metrics, models
-from quotemart.operators.staging import extracted_before, stage_companies, stage_prices
+from quotemart.operators.staging import (
+    extracted_before,
+    latest_staged_session,
+    stage_companies,
+    stage_prices,
+)
 from quotemart.plans.facts import merge_price_log
 from quotemart.plans.stage import quarantine
 from quotemart.queries.common import (
     FACT_GRAIN,
     RUN_AT,
     bars,
-    report,
+    companies,
     scratch_fact,
     scratch_schema,
     scratch_table,
@@ -80,4 +85,7 @@ def ticker_performance(spark: SparkSession, folder: str, run_at: datetime = RUN_
 
 def ticker_report(spark: SparkSession, folder: str) -> DataFrame:
     """The flat dashboard table: performance, company attributes, trend label and recency."""
-    return scratch_table(spark, models.REPORT).replace(report(spark, folder)).read()
+    performance = metrics.with_metrics(bars(spark, folder))
+    latest = latest_staged_session(read_raw(spark, folder, DAILY))
+    rows = marts.ticker_report(performance, companies(spark, folder), latest)
+    return scratch_table(spark, models.REPORT).replace(rows).read()

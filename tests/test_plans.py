@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on a large log."""
 
 import re
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from quotemart.operators import history
 from quotemart.operators.changes import changed_bars
 from quotemart.operators.frames import join_summary, side_by_side
 from quotemart.operators.marts import price_fact
-from quotemart.operators.metrics import daily_returns
+from quotemart.operators.metrics import daily_returns, with_metrics
 from quotemart.operators.smoothing import exponential_trend
 from quotemart.operators.staging import price_observations, stage_prices
 from quotemart.operators.timeline import Timeline
@@ -342,3 +343,19 @@ def test_a_merge_joins_only_the_sessions_that_both_sides_can_have(spark):
     alike = (side.withColumn("key", F.lit(0)) for side in (stored, rows))
     unjoined = with_recent_sessions(*alike, ["key"]).where("origin = 'old'")
     assert tuples(unjoined, "id") == [(n,) for n in range(7)]
+
+
+def test_windows_carry_unused_prices_packed_and_give_exact_means(spark, final_plan):
+    unit = Decimal("1e-9")
+    levels = ("-5", "0", "0.1", "33333.33333333", "33333.34", "1e15")
+    closes = {level: [Decimal(level) + n * n % 7 * unit for n in range(60)] for level in levels}
+    closes["tie"] = [Decimal(7) + n % 2 * unit for n in range(60)]
+    rows = [row for symbol, own in closes.items() for row in price_history(symbol, own)]
+    measured = with_metrics(bars_of(spark, rows))
+    carried = re.findall(r"\) Window\nInput (.*)", final_plan(measured))
+    assert carried and not any("open_price" in columns for columns in carried)
+    assert by_date(measured.where("session_index >= 30"), "close_ma_30_session") == [
+        (sum(own[end - 30 : end]) / 30).quantize(unit, ROUND_HALF_UP)
+        for _, own in sorted(closes.items())
+        for end in range(30, 61)
+    ]

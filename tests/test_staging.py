@@ -6,6 +6,7 @@ from quotemart.operators.repeats import with_newest_stamp
 from quotemart.operators.staging import (
     PRICE_LOG,
     UnreadableValueError,
+    latest_staged_session,
     stage_companies,
     stage_prices,
     stage_weekly_prices,
@@ -129,3 +130,12 @@ def test_repeats_are_folded_one_chunk_at_a_time(spark):
     log = raw_prices(session, rows).coalesce(1)
     assert tuples(with_newest_stamp(log), "close", "_extracted_at") == [(None, LATE)]
     assert tuples(with_newest_stamp(log, chunk_bytes=1), "_extracted_at") == [(EARLY,), (LATE,)]
+
+
+def test_the_latest_session_is_that_of_a_readable_row_with_a_symbol(spark):
+    # Made-up rows that are broken on purpose, all dated after the sound ones.
+    broken = [price_row("AAA", "2026-02-30", 1), price_row("AAA", "2026-01-09", "-")]
+    broken.append(price_row(None, "2026-01-08", 1))
+    sound, last = price_history("AAA", [1, 2]), day("2026-01-06")
+    for rows, expected in ((sound, last), (sound + broken, last), (broken, None), ([], None)):
+        assert latest_staged_session(raw_prices(spark, rows)) == expected
