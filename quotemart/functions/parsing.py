@@ -19,6 +19,10 @@ _DECIMAL = rf"^ *{_DIGITS_AND_POINT} *\z"
 _SCIENTIFIC = rf"^ *{_DIGITS_AND_POINT}[eE][+-]?[0-9]+ *\z"
 _INTEGER = r"^ *[+-]?[0-9]++ *\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DAY_OF_EVERY_YEAR = (
+    r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
 
 
 def _money(text: str) -> str:
@@ -61,4 +65,4 @@ class TextType:
 
 MONEY_TEXT = TextType(_money, r"[0-9]{1,18}+(?:\.[0-9]*+)?+")
 COUNT_TEXT = TextType(_count, r"[0-9]{1,18}+")
-DATE_TEXT = TextType(_date, r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])")
+DATE_TEXT = TextType(_date, r"[12][0-9]{3}-" + _DAY_OF_EVERY_YEAR)

@@ -1,7 +1,10 @@
+import re
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
+from quotemart.functions.parsing import DATE_TEXT
 from quotemart.operators.repeats import with_newest_stamp
 from quotemart.operators.staging import (
     PRICE_LOG,
@@ -139,3 +142,9 @@ def test_the_latest_session_is_that_of_a_readable_row_with_a_symbol(spark):
     sound, last = price_history("AAA", [1, 2]), day("2026-01-06")
     for rows, expected in ((sound, last), (sound + broken, last), (broken, None), ([], None)):
         assert latest_staged_session(raw_prices(spark, rows)) == expected
+
+
+def test_exactly_the_days_that_every_year_has_pass_without_being_parsed():
+    texts = (f"2026-{month:02}-{number:02}" for month in range(20) for number in range(40))
+    passing = [text for text in texts if re.fullmatch(DATE_TEXT.everyday, text)]
+    assert passing == [str(day("2026-01-01") + timedelta(n)) for n in range(365)]
