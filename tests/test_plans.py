@@ -12,24 +12,42 @@ from quotemart.operators.changes import changed_bars
 from quotemart.operators.frames import join_summary, side_by_side
 from quotemart.operators.marts import price_fact
 from quotemart.operators.metrics import daily_returns, with_metrics
+from quotemart.operators.models import (
+    PERFORMANCE,
+    PRICE_FACT,
+    RETURNS,
+    ROLLING,
+    STAGED_PRICES,
+    derive_models,
+)
 from quotemart.operators.smoothing import exponential_trend
 from quotemart.operators.staging import price_observations, stage_prices
 from quotemart.operators.timeline import Timeline
-from quotemart.plans.build import prepare
+from quotemart.plans.build import measure, prepare
 from quotemart.plans.facts import fact_table, merge_bars, merge_price_log, retract
 from quotemart.plans.merges import upserted, with_new_tails, with_recent_sessions
 from quotemart.plans.serve import refresh_report
 from quotemart.plans.warehouse import Warehouse
-from quotemart.quality.checks import CrossCheck, unique
+from quotemart.quality.checks import CrossCheck, count_rule_failures, unique
 from quotemart.quality.diagnostics import stale_price_runs
-from quotemart.quality.suite import KEY_CHECKS
+from quotemart.quality.suite import KEY_CHECKS, full_suite
 from quotemart.queries.catalog import all_queries
 from quotemart.queries.common import report, scratch_fact
 from quotemart.sources.feeds import DAILY, OVERVIEW
 from quotemart.sources.inputs import read_raw
 from quotemart.sources.scratch import materialize
 from quotemart.sources.tables import Schema
-from tests.builders import at, bars_of, by_date, day, price_history, price_row, raw_prices, tuples
+from tests.builders import (
+    at,
+    bars_of,
+    by_date,
+    companies_of,
+    day,
+    price_history,
+    price_row,
+    raw_prices,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -359,3 +377,14 @@ def test_windows_carry_unused_prices_packed_and_give_exact_means(spark, final_pl
         for _, own in sorted(closes.items())
         for end in range(30, 61)
     ]
+
+
+def test_the_rules_of_five_models_take_two_scans_of_their_bars(spark, final_plan):
+    bars = measure(bars_of(spark, price_history("AAA", [1, 2])))
+    models = derive_models(bars, companies_of(spark, []))
+    of_bars = (STAGED_PRICES, RETURNS, ROLLING, PRICE_FACT, PERFORMANCE)
+    checks = [check for check in full_suite(day("2026-06-01")) if check.relation in of_bars]
+    plan = final_plan(count_rule_failures(checks, models))
+    open("/tmp/run-uRZU83/plan.txt", "w").write(plan)
+    # The second scan holds the averages against the range of closes that the first one found.
+    assert operators(plan).count("Scan") == 2

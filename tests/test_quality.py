@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quotemart.operators.metrics import with_metrics
 from quotemart.operators.models import PERFORMANCE, PRICE_FACT, derive_models
-from quotemart.quality.checks import RowRule, accepted, run_checks, unique
+from quotemart.quality.checks import AcceptedValues, RowRule, accepted, not_null, run_checks, unique
 from quotemart.quality.freshness import table_freshness
 from quotemart.quality.gate import UNREADABLE_ROWS, WARN_ONLY, CheckResult, Verdict, audit
 from quotemart.quality.suite import SESSION_GAPS, full_suite
@@ -102,6 +102,33 @@ def test_nulls_pass_rules_and_lists_and_count_only_in_longer_keys(spark):
     assert tuples(unique("t", "a", "b").violations(relations)) == [(None, None, 2)]
 
 
+def test_checks_that_share_a_scan_count_their_own_violations_on_odd_and_no_rows(spark):
+    rows = [(None, None), (None, None), ("x", 1), ("x", -1), ("x", -1), ("", 0), ("y", 2)]
+    stored = materialize(literal_rows(spark, rows, "a string, b int"), "rows")
+    relations = {
+        "all": stored,
+        "negated": stored.withColumn("b", -F.col("b")),
+        "some": stored.where("a = 'y'"),
+        "none": stored.where(F.lit(False)),
+    }
+    checks = [
+        check
+        for name in relations
+        for check in (RowRule(name, "positive", "b > 0"), accepted(name, "a", ["y"]))
+    ]
+    checks += not_null("all", "a", "b")
+    found = {(r.relation, r.check_name): r.failures for r in audit(checks, relations).results}
+    assert found == {(c.relation, c.name): c.violations(relations).count() for c in checks}
+    assert found["all", "accepted:a"] == 2
+
+
+def test_a_list_that_no_row_breaks_takes_no_query_of_its_own(spark, monkeypatch):
+    relations = {"t": literal_rows(spark, [("x",), (None,)], "a string")}
+    monkeypatch.setattr(AcceptedValues, "violations", None)
+    verdict = audit([accepted("t", "a", ["x"], "warn")], relations)
+    assert verdict.results == (CheckResult("t", "accepted:a", "warn", 0),)
+
+
 def test_a_gap_of_five_days_passes_and_six_does_not(spark):
     rows = [price_row("AAA", date, 1) for date in ("2026-01-01", "2026-01-06", "2026-01-12")]
     gaps = SESSION_GAPS.violations({SESSION_GAPS.relation: with_metrics(bars_of(spark, rows))})
