@@ -22,7 +22,7 @@ from quotemart.plans.facts import (
 from quotemart.plans.warehouse import Warehouse
 from quotemart.quality.checks import CrossCheck
 from quotemart.quality.gate import Severities, audit
-from quotemart.quality.suite import full_suite
+from quotemart.quality.suite import full_suite, with_screens
 from quotemart.session import run_together
 from quotemart.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def refresh_report(
         "prices": PRICE_LOG.unreadable_rows(raw_prices),
         "profiles": PROFILE_LOG.unreadable_rows(raw_profiles),
     }
-    verdict = audit(checks, models, unreadable).with_severities(severities)
+    verdict = audit(with_screens(checks), models, unreadable).with_severities(severities)
     record(verdict, warehouse.work)
     if verdict.passed:
         publish(marts, [fact_table(marts, REPORT, grain).write(models[REPORT])], run_at)

@@ -30,7 +30,7 @@ from quotemart.plans.serve import refresh_report
 from quotemart.plans.warehouse import Warehouse
 from quotemart.quality.checks import CrossCheck, count_rule_failures, unique
 from quotemart.quality.diagnostics import stale_price_runs
-from quotemart.quality.suite import KEY_CHECKS, full_suite
+from quotemart.quality.suite import KEY_CHECKS, full_suite, with_screens
 from quotemart.queries.catalog import all_queries
 from quotemart.queries.common import report, scratch_fact
 from quotemart.sources.feeds import DAILY, OVERVIEW
@@ -66,7 +66,7 @@ def final_plan(spark, awkward_folder, capsys):
 def operators(plan: str) -> list[str]:
     """The operators that ran, subqueries included, each tree from its top down."""
     trees = re.findall(r"== Final Plan ==(.*?)== Initial Plan ==", plan, re.DOTALL)
-    return re.findall(r"([A-Z]\w+)[\w ]* \(\d+\)", "".join(trees))
+    return re.findall(r"([A-Z]\w+)[\w .]* \(\d+\)", "".join(trees))
 
 
 def test_a_hot_symbol_is_reduced_to_its_sessions_before_it_meets_a_window(final_plan):
@@ -385,6 +385,17 @@ def test_the_rules_of_five_models_take_two_scans_of_their_bars(spark, final_plan
     of_bars = (STAGED_PRICES, RETURNS, ROLLING, PRICE_FACT, PERFORMANCE)
     checks = [check for check in full_suite(day("2026-06-01")) if check.relation in of_bars]
     plan = final_plan(count_rule_failures(checks, models))
-    open("/tmp/run-uRZU83/plan.txt", "w").write(plan)
     # The second scan holds the averages against the range of closes that the first one found.
     assert operators(plan).count("Scan") == 2
+
+
+def test_with_screens_one_scan_serves_the_rules_and_keys_of_five_models(spark, final_plan):
+    bars = measure(bars_of(spark, price_history("AAA", range(100, 140))))
+    models = derive_models(bars, companies_of(spark, []))
+    of_bars = (STAGED_PRICES, RETURNS, ROLLING, PRICE_FACT, PERFORMANCE)
+    checks = [check for check in full_suite(day("2026-06-01")) if check.relation in of_bars]
+    counts = count_rule_failures(with_screens(checks), models)
+    plan = final_plan(counts)
+    assert operators(plan).count("Scan") == 1 and "hashpartitioning" not in plan
+    found = [(row.check_name, row.failures) for row in counts.collect()]
+    assert found.count(("unique:ticker,trade_date", 0)) == 5 and ("ma_30_in_bounds", 0) in found

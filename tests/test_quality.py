@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemart.operators.metrics import with_metrics
-from quotemart.operators.models import PERFORMANCE, PRICE_FACT, derive_models
+from quotemart.operators.models import PERFORMANCE, PRICE_FACT, ROLLING, derive_models
 from quotemart.quality.checks import AcceptedValues, RowRule, accepted, not_null, run_checks, unique
 from quotemart.quality.freshness import table_freshness
 from quotemart.quality.gate import UNREADABLE_ROWS, WARN_ONLY, CheckResult, Verdict, audit
-from quotemart.quality.suite import SESSION_GAPS, full_suite
-from quotemart.schemas import MA_30, MA_50, TREND_FLAG, VOLATILITY
+from quotemart.quality.suite import AVERAGE_IN_BOUNDS, SESSION_GAPS, full_suite, with_screens
+from quotemart.schemas import BAR_KEY, MA_30, MA_50, TREND_FLAG, VOLATILITY
 from quotemart.sources.feeds import DAILY, OVERVIEW, WEEKLY
 from quotemart.sources.inputs import literal_rows
 from quotemart.sources.scratch import materialize
@@ -129,6 +129,32 @@ def test_a_list_that_no_row_breaks_takes_no_query_of_its_own(spark, monkeypatch)
     assert verdict.results == (CheckResult("t", "accepted:a", "warn", 0),)
 
 
+# Made-up rows of ticker, date, close and average, each with the failures that they should give.
+@pytest.mark.parametrize(
+    ("rows", "averages_beyond", "null_closes", "repeated_keys"),
+    [
+        ([], 0, 0, 0),
+        ([("A", "2026-01-31", 1, 9), ("A", "2025-01-31", 5, 1), ("", "2026-01-31", 9, 5)], 0, 0, 0),
+        ([("A", "2026-01-31", 1, 2)] * 3 + [("A", "2026-01-01", None, 1)] * 2, 3, 2, 2),
+        ([("A", None, 5, 4), ("A", None, 6, None), ("B", None, None, 5)], 1, 1, 1),
+        ([(None, "2026-01-05", None, 4)] * 2, 0, 2, 1),
+    ],
+)
+def test_screens_change_no_count(spark, rows, averages_beyond, null_closes, repeated_keys):
+    dated = [(ticker, text and day(text), *values) for ticker, text, *values in rows]
+    schema = f"ticker string, trade_date date, close_price int, {MA_30} int"
+    relations = {ROLLING: literal_rows(spark, dated, schema)}
+    checks = [AVERAGE_IN_BOUNDS, *not_null(ROLLING, "close_price"), unique(ROLLING, *BAR_KEY)]
+    verdict = audit(with_screens(checks), relations)
+    assert [r.failures for r in verdict.results] == [averages_beyond, null_closes, repeated_keys]
+    assert verdict == audit(checks, relations)
+
+
+def test_a_scattered_relation_keeps_its_own_checks():
+    own = [check for check in SUITE if check.relation == PRICE_FACT]
+    assert with_screens(own, scattered=[PRICE_FACT]) == own != with_screens(own)
+
+
 def test_a_gap_of_five_days_passes_and_six_does_not(spark):
     rows = [price_row("AAA", date, 1) for date in ("2026-01-01", "2026-01-06", "2026-01-12")]
     gaps = SESSION_GAPS.violations({SESSION_GAPS.relation: with_metrics(bars_of(spark, rows))})
