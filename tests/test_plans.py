@@ -15,6 +15,7 @@ from quotemart.operators.metrics import daily_returns, with_metrics
 from quotemart.operators.models import (
     PERFORMANCE,
     PRICE_FACT,
+    REPORT,
     RETURNS,
     ROLLING,
     STAGED_PRICES,
@@ -23,7 +24,7 @@ from quotemart.operators.models import (
 from quotemart.operators.smoothing import exponential_trend
 from quotemart.operators.staging import price_observations, stage_prices
 from quotemart.operators.timeline import Timeline
-from quotemart.plans.build import measure, prepare
+from quotemart.plans.build import dated_report, measure, prepare
 from quotemart.plans.facts import fact_table, merge_bars, merge_price_log, retract
 from quotemart.plans.merges import upserted, with_new_tails, with_recent_sessions
 from quotemart.plans.serve import refresh_report
@@ -45,8 +46,10 @@ from tests.builders import (
     day,
     price_history,
     price_row,
+    profile_row,
     raw_prices,
     tuples,
+    write_inputs,
 )
 
 
@@ -399,3 +402,23 @@ def test_with_screens_one_scan_serves_the_rules_and_keys_of_five_models(spark, f
     assert operators(plan).count("Scan") == 1 and "hashpartitioning" not in plan
     found = [(row.check_name, row.failures) for row in counts.collect()]
     assert found.count(("unique:ticker,trade_date", 0)) == 5 and ("ma_30_in_bounds", 0) in found
+
+
+def test_recent_bars_and_the_latest_date_are_read_from_the_last_months(spark, tmp_path, final_plan):
+    # Made-up odd rows: repeats, a bar without a date, and a later one without a symbol.
+    rows = [price_row("AAA", text, 1) for text in ("2026-01-30", "2026-02-02", "2026-02-03")] * 2
+    rows += [price_row("AAA", None, 1) | {"trade_date": None}, price_row(None, "2026-03-02", 1)]
+    raw = write_inputs(tmp_path / "raw", rows, profiles=[profile_row("AAA")])
+    candidates = prepare(raw, Warehouse(spark, str(tmp_path)))
+    models = derive_models(candidates.measured_bars, candidates.companies)
+    # Made-up damage, which fails any read of January.
+    (january,) = tmp_path.glob("work/staged_bars/*/*=2026-01-01/*.parquet")
+    january.write_bytes(bytes(january.stat().st_size))
+
+    recent = candidates.bars_since(day("2026-02-03"))
+    assert tuples(recent) == tuples(models[STAGED_PRICES].where("trade_date >= '2026-02-03'"))
+    dated = dated_report(models, recent)
+    assert "Subquery" not in final_plan(dated)
+    stale = dated_report(models, candidates.bars_since(day("2026-03-01")))
+    assert tuples(dated) == tuples(stale) == tuples(models[REPORT])
+    assert by_date(dated, "days_from_latest") == [4, 1, 0, None]
