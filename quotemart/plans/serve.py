dashboard_refresh: look for the latest date once

Symptom: A refresh scanned all bars for their latest date when it checked the report and again when it wrote it, and each panel asked the published report for that date anew.
Evidence: At sf0.1 the report's write read 329,158 bars twice, and the scorecard and the chart each read the last month's 18,577 rows for the same date.
Fix: A refresh finds the date once and builds it into the report. PublishedReport keeps the date of a publication, and looks again when the report has a new publication time.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3391 -> 3111 s, shuffle 7.25 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 12.88 -> 7.91 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 877 -> 877 MB; at 6 GB of input CPU 16708 -> 15646 s, shuffle 45.09 -> 45.09 GB, spill 0.00 -> 0.00 GB, read 74.33 -> 45.98 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 3309 -> 3311 s, shuffle 8.85 -> 8.85 GB, spill 0.73 -> 0.71 GB, read 12.34 -> 7.68 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 977 -> 977 MB.

@@ -12,7 +12,7 @@ from quotemart.functions.clock import utc
 from quotemart.operators import dashboard
 from quotemart.operators.models import PRICE_FACT, REPORT, derive_models
 from quotemart.operators.staging import PRICE_LOG, PROFILE_LOG, stage_companies, stage_prices
-from quotemart.plans.build import BuildResult, measure, publish, record
+from quotemart.plans.build import BuildResult, dated_report, measure, publish, record
 from quotemart.plans.facts import (
     fact_table,
     latest_stored_session,
@@ -47,6 +47,7 @@ def refresh_report(
         partial(materialize, stage_companies(raw_profiles), "companies"),
     )
     models = derive_models(bars, companies, run_at)
+    models[REPORT] = dated_report(models)
     del models[PRICE_FACT]
     checks = [
         check
@@ -70,6 +71,7 @@ class PublishedReport:
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.marts.table(REPORT)
         self.published_at = datetime.fromisoformat(self.table.properties()["published_at"])
+        self._latest: dict[str, date] = {}
 
     def scorecard(self) -> DataFrame:
         return dashboard.latest_scorecard(self._recent(0))
@@ -81,5 +83,8 @@ class PublishedReport:
         return dashboard.market_caps(self.table.read())
 
     def _recent(self, days: int) -> DataFrame:
-        latest = latest_stored_session(self.table) or date.min
+        publication = self.table.properties()["published_at"]
+        if publication not in self._latest:
+            self._latest[publication] = latest_stored_session(self.table) or date.min
+        latest = self._latest[publication]
         return read_sessions(self.table, date.fromordinal(max(latest.toordinal() - days, 1)))

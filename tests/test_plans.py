@@ -2,6 +2,7 @@
 
 import re
 from decimal import ROUND_HALF_UP, Decimal
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,13 +25,15 @@ from quotemart.operators.models import (
 from quotemart.operators.smoothing import exponential_trend
 from quotemart.operators.staging import price_observations, stage_prices
 from quotemart.operators.timeline import Timeline
+from quotemart.plans import serve
 from quotemart.plans.build import dated_report, measure, prepare
 from quotemart.plans.facts import fact_table, merge_bars, merge_price_log, retract
 from quotemart.plans.merges import upserted, with_new_tails, with_recent_sessions
-from quotemart.plans.serve import refresh_report
+from quotemart.plans.serve import PublishedReport, refresh_report
 from quotemart.plans.warehouse import Warehouse
 from quotemart.quality.checks import CrossCheck, count_rule_failures, unique
 from quotemart.quality.diagnostics import stale_price_runs
+from quotemart.quality.gate import WARN_ONLY
 from quotemart.quality.suite import KEY_CHECKS, full_suite, with_screens
 from quotemart.queries.catalog import all_queries
 from quotemart.queries.common import report, scratch_fact
@@ -48,6 +51,7 @@ from tests.builders import (
     price_row,
     profile_row,
     raw_prices,
+    raw_profiles,
     tuples,
     write_inputs,
 )
@@ -422,3 +426,22 @@ def test_recent_bars_and_the_latest_date_are_read_from_the_last_months(spark, tm
     stale = dated_report(models, candidates.bars_since(day("2026-03-01")))
     assert tuples(dated) == tuples(stale) == tuples(models[REPORT])
     assert by_date(dated, "days_from_latest") == [4, 1, 0, None]
+
+
+def test_the_dashboard_seeks_its_latest_date_once(spark, tmp_path, monkeypatch, final_plan):
+    # Made-up odd rows, each twice. The last has no symbol, so its date is not the latest.
+    rows = [price_row("AAA", "2026-01-30", 1), price_row("AAA", "2026-02-02", 2)]
+    prices = raw_prices(spark, [*rows, price_row(None, "2026-03-02", 3)] * 2)
+    profiles, warehouse = raw_profiles(spark, [profile_row("AAA")]), Warehouse(spark, str(tmp_path))
+    built = refresh_report(prices, profiles, warehouse, at("2026-06-02"), WARN_ONLY).models[REPORT]
+    assert "Subquery" not in final_plan(built)
+
+    search = Mock(wraps=serve.latest_stored_session)
+    monkeypatch.setattr(serve, "latest_stored_session", search)
+    published = PublishedReport(warehouse)
+    assert tuples(published.scorecard(), "close_price") == [(2,)]
+    assert by_date(published.trend(3, ["ENERGY"]), "days_from_latest") == [3, 0]
+    assert search.call_count == 1
+
+    refresh_report(prices.where("close = '1'"), profiles, warehouse, at("2026-06-03"))
+    assert tuples(published.scorecard(), "close_price") == [(1,)]
