@@ -33,7 +33,7 @@ from quotemart.plans.serve import PublishedReport, refresh_report
 from quotemart.plans.warehouse import Warehouse
 from quotemart.quality.checks import CrossCheck, count_rule_failures, unique
 from quotemart.quality.diagnostics import stale_price_runs
-from quotemart.quality.gate import WARN_ONLY
+from quotemart.quality.gate import WARN_ONLY, faulty_tickers
 from quotemart.quality.suite import KEY_CHECKS, full_suite, with_screens
 from quotemart.queries.catalog import all_queries
 from quotemart.queries.common import report, scratch_fact
@@ -445,3 +445,25 @@ def test_the_dashboard_seeks_its_latest_date_once(spark, tmp_path, monkeypatch,
 
     refresh_report(prices.where("close = '1'"), profiles, warehouse, at("2026-06-03"))
     assert tuples(published.scorecard(), "close_price") == [(1,)]
+
+
+def test_faulty_tickers_are_found_in_one_scan_of_the_bars(spark, final_plan):
+    # Made-up faults, beside a sound ticker and rows with a null and an empty symbol.
+    rows = price_history("GAP", [None, None]) + price_history("SOUND", [1, 2])
+    rows += [price_row("SHORT", "2026-01-05", 1, volume="-1"), price_row("SHORT", "2026-01-06", 1)]
+    rows += [price_row(None, "2026-07-01", 1), price_row("", "2026-01-05", 1)]
+    bars = measure(bars_of(spark, rows))
+    profiles = companies_of(spark, map(profile_row, ("GAP", "SOUND", "NO_BARS", None)))
+    repeated = materialize(profiles.union(profiles), "companies")
+    faulty = faulty_tickers(bars, repeated, {}, day("2026-06-01"))
+    (ran,) = re.findall(r"== Final Plan ==(.*?)== Initial Plan ==", final_plan(faulty), re.DOTALL)
+    assert ran.count("buckets_") == 1
+    assert tuples(faulty) == [
+        ("", "no_profile"),
+        ("GAP", "missing_value"),
+        ("SHORT", "negative_volume"),
+        ("SHORT", "no_profile"),
+        (None, "future_date"),
+        (None, "no_profile"),
+    ]
+    assert faulty_tickers(bars.limit(0), repeated, {}, day("2026-06-01")).isEmpty()
